@@ -1,0 +1,129 @@
+"""The folders and tables of one environment.
+
+``bronze`` holds what arrived, ``quarantine`` what failed a check, ``silver`` the cleaned records,
+``gold`` the reporting tables and ``live`` the tables that streams keep current.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from perilbook.operators.rules import flagged_rows
+from perilbook.plans.activity.rollup import Cleaned
+from perilbook.plans.feeds.cleaning import FEEDS, Feed
+from perilbook.plans.storms.cleaning import LINE_ORDER
+from perilbook.sources.folders import Folder
+from perilbook.sources.inputs import SCHEMAS
+from perilbook.sources.scratch import new_scratch_folder
+from perilbook.sources.tables import AppendTable, KeyedTable, VersionedTable
+
+# The columns of a raw feed table that do not come from the documents.
+RAW_LINEAGE = {
+    "_poll_id": "bigint",
+    "_fetched_at": "timestamp",
+    "_ingest_file": "string",
+    "_ingest_timestamp": "timestamp",
+    "_rescued": "string",
+}
+
+
+def raw_documents(raw: DataFrame) -> DataFrame:
+    """The rows of a raw feed table in the form that cleaning takes."""
+    polls = raw.select("_poll_id", "_fetched_at", "_ingest_timestamp", "features")
+    return polls.withColumnsRenamed({"_poll_id": "poll_id", "_fetched_at": "fetched_at"})
+
+
+def without_bookkeeping(rows: DataFrame) -> DataFrame:
+    """Leave out processing times and partition numbers, whose names begin with an underscore."""
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """An environment under ``root``. Arriving files may be kept elsewhere.
+
+    The partition counts of the keyed tables must not change once those tables exist. More
+    partitions make a small upsert cheaper.
+    """
+
+    spark: SparkSession
+    root: str
+    landing_root: str | None = None
+    staging_root: str | None = None
+    storm_partitions: int = 64
+    quake_partitions: int = 16
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
+        """A new, empty environment in the session's shared folder."""
+        return cls(spark, new_scratch_folder(spark))
+
+    def folder(self, name: str) -> Folder:
+        """A folder of this environment, such as ``gold/states``."""
+        return Folder(self.spark, f"{self.root}/{name}")
+
+    def checkpoint(self, name: str) -> str:
+        """Where the named stream records its progress."""
+        return f"{self.root}/checkpoints/{name}"
+
+    def landing(self) -> Folder:
+        """Where feed snapshots arrive."""
+        return Folder(self.spark, self.landing_root or f"{self.root}/landing")
+
+    def staging(self) -> Folder:
+        """Where storm extracts arrive."""
+        return Folder(self.spark, self.staging_root or f"{self.root}/staging")
+
+    def raw(self, feed: Feed) -> AppendTable:
+        """One row per snapshot, with a column for every field seen so far."""
+        lineage = ", ".join(f"{name} {kind}" for name, kind in RAW_LINEAGE.items())
+        return AppendTable(self.folder(f"bronze/{feed.source}"), lambda: self._empty(f"{lineage}, {feed.schema}"))
+
+    def sightings(self, feed: Feed) -> AppendTable:
+        """The features that passed the feed's rules."""
+        return AppendTable(self.folder(f"silver/{feed.source}"), lambda: feed.sightings(self._no_documents(feed)))
+
+    def rejects(self, feed: Feed) -> AppendTable:
+        """The features that did not."""
+        return AppendTable(self.folder(f"quarantine/{feed.source}"), lambda: feed.rejects(self._no_documents(feed)))
+
+    def storm_events(self, layer: str = "bronze") -> KeyedTable:
+        """The newest valid line of each storm event."""
+        return KeyedTable(self.folder(f"{layer}/storm_events"), ["event_id"], self._event_partition(), LINE_ORDER)
+
+    def storm_quarantine(self, name: str = "storm_lines") -> AppendTable:
+        """The flagged lines of every load."""
+        return AppendTable(
+            self.folder(f"quarantine/{name}"), lambda: flagged_rows(self._empty(SCHEMAS["storm_rows"]), [])
+        )
+
+    def storms(self) -> VersionedTable:
+        """The cleaned storm events."""
+        return VersionedTable(self.folder("silver/storms"), partition_by="event_year")
+
+    def states(self, layer: str = "gold") -> VersionedTable:
+        """The state dimension, of which ``silver`` and ``gold`` each have a copy."""
+        return VersionedTable(self.folder(f"{layer}/states"))
+
+    def rollup(self) -> VersionedTable:
+        """Hazard activity by state and day."""
+        return VersionedTable(self.folder("gold/daily_activity"), partition_by="_year")
+
+    def id_sketches(self) -> VersionedTable:
+        """Sketches of the quake and alert ids of each state and day."""
+        return VersionedTable(self.folder("gold/daily_id_sketches"))
+
+    def cleaned(self) -> Cleaned:
+        """The stored cleaned rows of all three sources."""
+        return {feed.source: self.sightings(feed).read() for feed in FEEDS} | {"storms": self.storms().read()}
+
+    def _event_partition(self) -> Column:
+        # Ids are issued in order, so runs of 65,536 stay together and an edition touches few partitions.
+        return F.pmod(F.shiftright(F.zeroifnull("event_id"), 16), F.lit(self.storm_partitions))
+
+    def _no_documents(self, feed: Feed) -> DataFrame:
+        return raw_documents(self.raw(feed).template())
+
+    def _empty(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
