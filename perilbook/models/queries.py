@@ -1 +1,41 @@
 """Named queries that fit a model and apply it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from perilbook.models import aftershocks, damage, narratives, regions, storm_counts
+from perilbook.plans.feeds.cleaning import EARTHQUAKES
+from perilbook.plans.views import Views
+
+
+def storm_damage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each storm after 2022 damaged property, learned from the years before."""
+    return damage.damage_risk(Views(spark, data_dir).storms())
+
+
+def storm_damage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated losses of storms with unreported damage, and of later ones to check them by."""
+    return damage.damage_estimates(Views(spark, data_dir).storms())
+
+
+def storm_type_from_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested type for lines that lack one, and for events after 2022 to check it by."""
+    views = Views(spark, data_dir)
+    return narratives.suggest_types(views.storm_events(), views.storm_lines())
+
+
+def storm_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's expected storms in every month of 2023 and 2024, beside the actual ones."""
+    views = Views(spark, data_dir)
+    return storm_counts.forecast_counts(views.storms(), views.states())
+
+
+def quake_source_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quake's place among 20 learned seismic regions, also offshore and abroad."""
+    return regions.source_regions(Views(spark, data_dir).newest(EARTHQUAKES))
+
+
+def quake_aftershock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aftershocks to expect within 25 km and a day of each quake of magnitude 4 or more."""
+    views = Views(spark, data_dir)
+    watched = aftershocks.watched_slots(views.polls(EARTHQUAKES))
+    return aftershocks.forecast_aftershocks(views.newest(EARTHQUAKES), watched)

@@ -34,15 +34,16 @@ def expectation_metrics(feed: Feed, documents: DataFrame) -> DataFrame:
     return pass_counts(feed.features(dated), feed.expectations, ["fetch_date"])
 
 
-def poll_gaps(polls: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """The outages of each ``source`` and collector, with the polls that failed during them.
+def has_features(payload: Column) -> Column:
+    """Whether a poll succeeded: it brought a whole document with a list of features, even if empty."""
+    features = parse_document(payload, "features array<string>")["features"]
+    return is_whole_object(payload) & features.isNotNull()
 
-    A poll succeeded if it brought a whole document with a list of features, even an empty one.
-    """
-    payload = F.col("payload")
-    has_features = parse_document(payload, "features array<string>")["features"].isNotNull()
+
+def poll_gaps(polls: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """The outages of each ``source`` and collector, with the polls that failed during them."""
     keys = ["source", "collector"]
-    attempts = polls.select(*keys, "fetched_at", evaluated_once(good=is_whole_object(payload) & has_features))
+    attempts = polls.select(*keys, "fetched_at", evaluated_once(good=has_features(F.col("payload"))))
     return silences(attempts, keys, "fetched_at", "good", longest_pause).select(
         *keys,
         "gap_start",

@@ -28,23 +28,24 @@ def aftershock_flags(
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each quake, the stronger ones shortly before it and nearby: how many, and the strongest."""
-    located = materialize(with_points(quakes))
-    # Reports of the same shock under several ids are compared once.
-    shocks = materialize(
-        located.groupBy("point", "mag").agg(F.count("*").alias("reports"), F.min(_strength()).alias("best"))
-    )
-    earlier = shocks.select(F.col("point").alias("other"), "reports", "best")
+    # As a plain number, the strongest trigger is found in a hash table, without sorting the pairs.
+    by_strength = materialize(with_points(quakes)).orderBy(_strength())
+    ranked = materialize(by_strength.withColumn("rank", F.monotonically_increasing_id()))
+    # Reports of one shock under several ids are compared once.
+    shocks = ranked.groupBy("point", "mag").agg(F.count("*").alias("reports"), F.min("rank").alias("rank"))
+    earlier = shocks.withColumnsRenamed({"point": "other", "mag": "other_mag"})
     triggers = (
         earlier_neighbours(shocks.select("point", "mag"), earlier, radius_km, window, tile_rows)
-        .where(-F.col("best.weakness") > F.col("mag"))
+        .where("other_mag > mag")
         .groupBy("point", "mag")
-        .agg(F.sum("reports").alias("triggers"), F.min("best").alias("mainshock"))
+        .agg(F.sum("reports").alias("triggers"), F.min("rank").alias("rank"))
+        .join(ranked.select("rank", F.col("id").alias("mainshock_id")), "rank")
     )
-    return located.join(triggers, ["point", "mag"], "left").select(
+    return ranked.drop("rank").join(triggers, ["point", "mag"], "left").select(
         "id",
         F.col("triggers").isNotNull().alias("is_aftershock"),
         F.zeroifnull("triggers").alias("trigger_count"),
-        F.col("mainshock.id").alias("mainshock_id"),
+        "mainshock_id",
     )
 
 
