@@ -13,11 +13,31 @@ def parse_document(text: Column, schema: DataType | str, **options: str) -> Colu
 
 
 def is_whole_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object. Never null.
+    """Whether the text is exactly one JSON object. Never null."""
+    return F.coalesce(text.rlike(r"^\s*\{") & _reached_marker(parse_framed(text)), F.lit(False))
+
+
+def parse_framed(text: Column, fields: str | None = None) -> Column:
+    """Parse the fields in a way that shows whether the text was whole; see ``whole_document``.
 
     Spark's parsers ignore whatever follows the first value. The text is therefore read as the first
     element of an array: the parser reaches the marker behind it only if nothing else is in the way.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"end_of_frame":true}]'))
-    marker = F.get(parse_document(framed, "array<struct<end_of_frame: boolean>>"), 1)
-    return F.coalesce(text.rlike(r"^\s*\{") & marker["end_of_frame"], F.lit(False))
+    framed = F.concat(F.lit('{"values":['), text, F.lit(',{"end_of_frame":true}]}'))
+    members = ", ".join(filter(None, [fields, "end_of_frame boolean"]))
+    schema = f"values array<struct<{members}>>, misfit string"
+    return parse_document(framed, schema, columnNameOfCorruptRecord="misfit")
+
+
+def whole_document(text: Column, framed: Column) -> Column:
+    """The fields of a column made by ``parse_framed``; null unless the text is one JSON object.
+
+    Most texts are thus parsed once. The parser recovers alike from a value of the wrong type and
+    from some broken syntax, so only after a misfit is the text checked again by itself.
+    """
+    is_sound = framed["misfit"].isNull() | is_whole_object(text)
+    return F.when(_reached_marker(framed) & is_sound, F.get(framed["values"], 0))
+
+
+def _reached_marker(framed: Column) -> Column:
+    return F.get(framed["values"], 1)["end_of_frame"]

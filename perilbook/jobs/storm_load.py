@@ -66,30 +66,28 @@ def rebuild_cleaned(
 
 def merge_by_publication(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Merge the lines one publication date at a time, oldest first, and report on each merge."""
-    table, nothing = warehouse.storm_events(), lines.limit(0)
-    evidence = [_merge_evidence(None, nothing, nothing, nothing, rules)]
-    for day in sorted(row[0] for row in lines.select("file_created").distinct().collect()):
-        load = lines.where(F.col("file_created") == day)
-        before = table.read() if table.version() else nothing
-        merge_lines(warehouse, load, rules)
-        evidence.append(_merge_evidence(day, load, before, table.read(), rules))
-
+    table = warehouse.storm_events()
+    days = sorted(row[0] for row in lines.select("file_created").distinct().collect())
+    held = []
+    for day in days:
+        merge_lines(warehouse, lines.where(F.col("file_created") == day), rules)
+        held.append(table.read())
+
+    def dated(tables: Sequence[DataFrame], dates: Sequence[date]) -> DataFrame:
+        states = (rows.withColumn("file_created", F.lit(day)) for rows, day in zip(tables, dates))
+        return stack(rows.select("file_created", "event_id", "deaths_direct") for rows in (lines.limit(0), *states))
+
+    keys = ["file_created", "event_id"]
+    arrived = lines.groupBy(*keys).agg(
+        F.count("*").alias("lines"), F.count_if(~fails_any(rules, lines.schema, ERROR)).alias("valid_lines")
+    )
+    before = dated(held, days[1:]).selectExpr(*keys, "true AS stored")
+    after = dated(held, days).selectExpr("file_created", "1 AS table_rows", "deaths_direct AS table_deaths_direct")
     was_stored, is_valid = F.col("stored").isNotNull(), F.col("valid_lines") > 0
-    return stack(evidence).groupBy("file_created").agg(
+    return stack([arrived.join(before, keys, "left"), after]).groupBy("file_created").agg(
         *totals("lines", "valid_lines"),
         F.count_if(is_valid & ~was_stored).alias("inserted"),
         F.count_if(is_valid & was_stored).alias("replaced"),
         F.count_if(~is_valid & was_stored).alias("failed_corrections"),
         *totals("table_rows", "table_deaths_direct"),
     )
-
-
-def _merge_evidence(
-    day: date | None, load: DataFrame, before: DataFrame, after: DataFrame, rules: Sequence[Rule]
-) -> DataFrame:
-    """A row for each event in a load, marked if it was stored, and one for each stored afterwards."""
-    is_valid = ~fails_any(rules, load.schema, ERROR)
-    events = load.groupBy("event_id").agg(F.count("*").alias("lines"), F.count_if(is_valid).alias("valid_lines"))
-    arrived = events.join(before.selectExpr("event_id", "true AS stored"), "event_id", "left")
-    stored = after.selectExpr("1 AS table_rows", "deaths_direct AS table_deaths_direct")
-    return stack([arrived, stored]).withColumn("file_created", F.lit(day).cast("date"))

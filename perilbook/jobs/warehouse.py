@@ -43,8 +43,9 @@ def without_bookkeeping(rows: DataFrame) -> DataFrame:
 class Warehouse:
     """An environment under ``root``. Arriving files may be kept elsewhere.
 
-    The partition counts of the keyed tables must not change once those tables exist. More
-    partitions make a small upsert cheaper.
+    The other fields lay out the keyed tables, and must not change once those exist. More partitions
+    make a small upsert cheaper. Storm ids are issued in order, so they are dealt out in stripes:
+    with about a month's events to a stripe, a year's extract touches about twelve partitions.
     """
 
     spark: SparkSession
@@ -52,6 +53,7 @@ class Warehouse:
     landing_root: str | None = None
     staging_root: str | None = None
     storm_partitions: int = 64
+    storm_ids_per_stripe: int = 16_384
     quake_partitions: int = 16
 
     @classmethod
@@ -119,8 +121,8 @@ class Warehouse:
         return {feed.source: self.sightings(feed).read() for feed in FEEDS} | {"storms": self.storms().read()}
 
     def _event_partition(self) -> Column:
-        # Ids are issued in order, so runs of 65,536 stay together and an edition touches few partitions.
-        return F.pmod(F.shiftright(F.zeroifnull("event_id"), 16), F.lit(self.storm_partitions))
+        stripe = F.expr(f"zeroifnull(event_id) div {self.storm_ids_per_stripe}")
+        return F.pmod(stripe, F.lit(self.storm_partitions))
 
     def _no_documents(self, feed: Feed) -> DataFrame:
         return raw_documents(self.raw(feed).template())

@@ -4,41 +4,40 @@ Both models are ridge regressions on the event's kind, state, month, strength an
 learn from the years up to ``last_training_year`` only, so later years are a fair test.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.times import whole_seconds_between
-from perilbook.sources.scratch import materialize
+from perilbook.sources.scratch import cached, materialize
 
 LAST_TRAINING_YEAR = 2022
 
-# Hashing keeps the model's size fixed however many spellings turn up, and takes unseen ones.
-HASHED_CATEGORIES = 2**13
+# Only the most common categories get an effect of their own, however many spellings turn up.
+MAX_CATEGORIES = 500
 
 # Pulls the effect of a rare category towards none, about as much as this many average events would.
 SHRINKAGE = 1.0
 
-_FITTING = {"standardization": False, "maxIter": 40, "tol": 1e-5}
-_CATEGORIES = ("kind", "state", "event_month")
 _SIZES = ("strength", "duration")
 
 
 def damage_risk(storms: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """For each later event, whether it was ``damaged``, if known, and the estimated ``probability``."""
     events = _with_features(storms, last_training_year).withColumn("damaged", F.col("reported_usd") > 0)
-    training = events.where("is_past AND damaged IS NOT NULL")
+    known = events.where("is_past AND damaged IS NOT NULL")
     later = events.where("NOT is_past")
-    if not (size := training.count()):
-        return later.select("event_id", "damaged", F.lit(0.5).alias("probability"))
-
-    labelled = training.withColumn("label", F.col("damaged").cast("double"))
-    model = LogisticRegression(regParam=SHRINKAGE / size, **_FITTING).fit(labelled)
-    probability = (1 - vector_to_array(F.col("probability"))[0]).alias("probability")
-    return model.transform(later).select("event_id", "damaged", probability)
+    with cached(known.selectExpr("features", "double(damaged) AS label")) as training:
+        size, share = training.agg(F.count("*"), F.avg("label")).first()
+        if share in (None, 0, 1):
+            later = later.withColumn("probability", F.lit(0.5 if share is None else share))
+        else:
+            logistic = GeneralizedLinearRegression(
+                family="binomial", regParam=SHRINKAGE / size, tol=0.01, predictionCol="probability"
+            )
+            later = logistic.fit(training).transform(later)
+    return later.select("event_id", "damaged", "probability")
 
 
 def damage_estimates(storms: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
@@ -52,7 +51,8 @@ def damage_estimates(storms: DataFrame, last_training_year: int = LAST_TRAINING_
     if least == most:
         log_loss = F.lit(least or 0.0)
     else:
-        wanted = LinearRegression(regParam=SHRINKAGE / size, **_FITTING).fit(training).transform(wanted)
+        ridge = LinearRegression(regParam=SHRINKAGE / size, standardization=False, solver="normal")
+        wanted = ridge.fit(training).transform(wanted)
         log_loss = _clip(F.col("prediction"), least, most)
     return wanted.select("event_id", "role", reported, F.exp(log_loss).alias("estimated_usd"))
 
@@ -85,14 +85,16 @@ def _with_features(storms: DataFrame, last_training_year: int) -> DataFrame:
         return _clip(F.zeroifnull(score), -4.0, 4.0)
 
     scaled = events.join(materialize(norms), "kind", "left").withColumns({s: unusualness(s) for s in _SIZES})
-    hasher = FeatureHasher(
-        numFeatures=HASHED_CATEGORIES,
-        inputCols=list(_CATEGORIES),
-        categoricalCols=list(_CATEGORIES),
-        outputCol="categories",
-    )
-    assembler = VectorAssembler(inputCols=["categories", *_SIZES], outputCol="features")
-    return assembler.transform(hasher.transform(scaled))
+    categories = [F.concat_ws("=", F.lit(name), name) for name in ("kind", "state", "event_month")]
+    described = scaled.withColumn("categories", F.array(*categories))
+    assembler = VectorAssembler(inputCols=["indicators", *_SIZES], outputCol="features")
+    return assembler.transform(_category_encoder(described.where("is_past")).transform(described))
+
+
+def _category_encoder(past: DataFrame) -> CountVectorizerModel:
+    counts = past.select(F.explode("categories").alias("category")).groupBy("category").count()
+    common = [row.category for row in counts.orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)]
+    return CountVectorizerModel.from_vocabulary(common or ["none"], "categories", "indicators")
 
 
 def _clip(value: Column, least: float, most: float) -> Column:

@@ -31,13 +31,17 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     A component is named after an arbitrary one of its nodes. Loops and edges with a null end are
     ignored, so a node without a link to another gets no row.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    edges = edges.where(F.col("a") != F.col("b")).select("a", "b")
     renamings = []
-    while not renamings or not edges.isEmpty():
-        renamings.append(materialize(_contract(edges, len(renamings), edges_at_once)))
-        edges = materialize(_rename_ends(edges, renamings[-1]))
+    while True:
+        edges = materialize(edges.distinct())
+        renaming = materialize(_contract(edges, len(renamings), edges_at_once))
+        labels = renaming.drop("settled")
+        if renaming.where("NOT settled").isEmpty():
+            break
+        renamings.append(labels)
+        edges = _rename_ends(edges, labels)
 
-    labels = renamings.pop()
     while renamings:
         final = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         joined = renamings.pop().join(final, "component", "left")
@@ -52,7 +56,10 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
-    """Choose a new name for every node. Edges stay spread evenly, also those of a hub."""
+    """Choose a new name for every node, which is ``settled`` if all its edges agree on it.
+
+    The edges stay spread evenly over the tasks, also those of a hub.
+    """
 
     def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_at_once):
@@ -61,14 +68,17 @@ def _contract(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
     labels = ranked.mapInArrow(label_chunks, f"node {kind}, component {kind}, rank bigint")
-    return labels.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
+    return labels.groupBy("node").agg(
+        F.min_by("component", "rank").alias("component"),
+        (F.min("component") == F.max("component")).alias("settled"),
+    )
 
 
 def _rename_ends(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     for end in "ab":
         edges = edges.join(renaming.toDF(end, f"new_{end}"), end)
     ends = (F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-    return edges.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
+    return edges.where(F.col("new_a") != F.col("new_b")).select(*ends)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

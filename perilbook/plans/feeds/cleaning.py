@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import evaluated_once
-from perilbook.functions.documents import is_whole_object, parse_document
+from perilbook.functions.documents import parse_framed, whole_document
 from perilbook.functions.places import state_of_zone
 from perilbook.functions.times import from_epoch_millis, from_iso_text
 from perilbook.operators.expectations import Expectations, failing, passing
@@ -28,17 +28,17 @@ class Feed:
     source: str
     polls_table: str
     schema: str
-    columns: Callable[[Column], list[Column]]
+    columns: Callable[[], list[Column]]
     expectations: Expectations
 
     def documents(self, polls: DataFrame) -> DataFrame:
         """Each poll's ``features``; null unless its payload is one whole JSON object."""
-        return with_features(polls, F.col("payload"), self.schema)
+        return parse_polls(polls, self.schema)
 
     def features(self, documents: DataFrame) -> DataFrame:
         """One flat row per element of ``features``, with the documents' other columns."""
         elements = one_row_per_feature(documents)
-        return elements.select("*", *self.columns(F.col("feature"))).drop("feature")
+        return elements.select("*", *self.columns()).drop("feature")
 
     def sightings(self, documents: DataFrame) -> DataFrame:
         """The features that meet all rules."""
@@ -49,10 +49,12 @@ class Feed:
         return failing(self.features(documents), self.expectations)
 
 
-def with_features(polls: DataFrame, text: Column, schema: str) -> DataFrame:
-    """``poll_id``, ``fetched_at`` and the ``features`` read from the text of every whole payload."""
-    features = F.when(is_whole_object(F.col("payload")), parse_document(text, schema)["features"])
-    return polls.select("poll_id", "fetched_at", features.alias("features"))
+def parse_polls(polls: DataFrame, schema: str) -> DataFrame:
+    """``poll_id``, ``fetched_at`` and the ``features`` of a whole payload, as the schema types them."""
+    payload = F.col("payload")
+    parsed = polls.withColumn("framed", parse_framed(payload, schema))
+    features = whole_document(payload, F.col("framed"))["features"]
+    return parsed.select("poll_id", "fetched_at", features.alias("features"))
 
 
 def one_row_per_feature(documents: DataFrame) -> DataFrame:
@@ -80,32 +82,30 @@ def newest_with_history(sightings: DataFrame) -> DataFrame:
     return per_id.select("id", "newest.*", "sightings", "first_seen", "last_seen")
 
 
-def _quake_columns(feature: Column) -> list[Column]:
-    values, position = feature["properties"], feature["geometry"]["coordinates"]
+def _properties(*fields: str) -> list[Column]:
+    return [F.expr(f"feature.properties.{field}") for field in fields]
+
+
+def _quake_columns() -> list[Column]:
+    position = enumerate(("longitude", "latitude", "depth_km"))
     return [
-        feature["id"].alias("id"),
-        *(values[name].alias(name) for name in ("mag", "place")),
-        values["type"].alias("event_type"),
-        values["status"].alias("status"),
-        (values["tsunami"] != 0).alias("tsunami_flag"),
-        from_epoch_millis(values["time"]).alias("event_time"),
-        *(F.get(position, i).alias(n) for i, n in enumerate(("longitude", "latitude", "depth_km"))),
+        F.expr("feature.id"),
+        *_properties("mag", "place", "type AS event_type", "status", "tsunami != 0 AS tsunami_flag"),
+        from_epoch_millis(F.col("feature.properties.time")).alias("event_time"),
+        *(F.expr(f"get(feature.geometry.coordinates, {i}) AS {name}") for i, name in position),
     ]
 
 
-def _alert_columns(feature: Column) -> list[Column]:
-    values = feature["properties"]
-    zones = values["geocode"]["UGC"]
-    unchanged = ("id", "event", "severity", "certainty", "urgency", "headline")
+def _alert_columns() -> list[Column]:
+    zones, effective, expires = _properties("geocode.UGC", "effective", "expires")
     return [
-        *(values[name].alias(name) for name in unchanged),
-        values["areaDesc"].alias("area_desc"),
+        *_properties("id", "event", "severity", "certainty", "urgency", "headline"),
+        *_properties("areaDesc AS area_desc"),
         state_of_zone(F.get(zones, 0)).alias("state_abbr"),
-        evaluated_once(effective=from_iso_text(values["effective"])),
-        from_iso_text(values["expires"]).alias("expires"),
-        values["senderName"].alias("sender_name"),
+        evaluated_once(effective=from_iso_text(effective)),
+        from_iso_text(expires).alias("expires"),
+        *_properties("senderName AS sender_name", "references.identifier AS updates"),
         zones.alias("zones"),
-        values["references"]["identifier"].alias("updates"),
     ]
 
 

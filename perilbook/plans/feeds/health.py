@@ -12,7 +12,7 @@ from perilbook.functions.times import utc_date, whole_seconds_between
 from perilbook.operators.expectations import pass_counts
 from perilbook.operators.schema_growth import RESCUED
 from perilbook.operators.sessions import silences
-from perilbook.plans.feeds.cleaning import Feed, one_row_per_feature, with_features
+from perilbook.plans.feeds.cleaning import Feed, one_row_per_feature, parse_polls
 
 # Polls come every 15 minutes, so a longer pause than this means that one was missed.
 LONGEST_PAUSE = timedelta(minutes=20)
@@ -56,11 +56,8 @@ def poll_gaps(polls: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> Dat
 def type_conflicts(polls: DataFrame, declared: Mapping[str, str] = QUAKE_PROPERTY_TYPES) -> DataFrame:
     """Every property value whose JSON type is not the declared one, as it was written."""
     fields = ", ".join(f"`{name}`: string" for name in declared)
-    documents = with_features(
-        polls,
-        _tag_values(F.col("payload"), list(declared)),
-        f"features array<struct<properties: struct<{fields}>>>",
-    )
+    tagged = polls.withColumn("payload", _tag_values(F.col("payload"), list(declared)))
+    documents = parse_polls(tagged, f"features array<struct<properties: struct<{fields}>>>")
 
     def conflict(name: str) -> Column:
         value = F.col("feature.properties")[name]

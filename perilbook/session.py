@@ -32,3 +32,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A sibling session that also has these settings, except where the given one sets its own."""
+    sibling = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling

@@ -39,6 +39,9 @@ SCHEMAS = {
 # A stream works off a backlog in batches of this size, so a failure repeats only one of them.
 BYTES_PER_BATCH = 256 * 2**30
 
+# Half of the least that Spark reads in one task.
+SMALL_BYTES_PER_CORE = 2 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
@@ -52,6 +55,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a scan out to all cores if its files are too small for Spark to split.
+
+    Spark splits by compressed size, which hides how much work it is to parse a payload.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return rows.repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows
+
+
 def _literal(path: str) -> str:
     """Keep Spark from reading special characters of a path as a pattern."""
     return re.sub(r"([*?\[\]{}])", r"\\\1", str(path))

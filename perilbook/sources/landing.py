@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.documents import is_whole_object, parse_document
 from perilbook.functions.times import utc_date
+from perilbook.session import session_with
 from perilbook.sources.folders import Folder
 from perilbook.sources.scratch import materialize
 
@@ -27,6 +28,12 @@ _RECEIPT = "source string, poll_id bigint, landed boolean, folder string, featur
 # A stream works off a backlog in batches of this many snapshots.
 FILES_PER_BATCH = 200_000
 
+# By default Spark looks up each file of a batch in a task of its own, and reads only 32 per task.
+_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "65536",
+}
+
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,19 +47,14 @@ def land_snapshots(polls: DataFrame, landing: Folder) -> DataFrame:
     payload, landed = F.col("payload"), F.col("landed")
     day = F.date_format(utc_date(F.col("fetched_at")), "'year='yyyy'/month='MM'/day='dd")
     features = parse_document(payload, "features array<string>")["features"]
-    files = (
-        polls.select("source", "poll_id", "fetched_at", "payload")
-        .hint("rebalance", "poll_id")
-        .withColumn("landed", is_whole_object(payload))
-        .select(
-            "source",
-            "poll_id",
-            "landed",
-            F.when(landed, F.concat_ws("/", "source", F.lit("raw"), day)).alias("folder"),
-            F.when(landed, F.zeroifnull(F.array_size(features))).alias("feature_count"),
-            F.format_string(_FILE_NAME, "poll_id", F.unix_micros("fetched_at")).alias("name"),
-            "payload",
-        )
+    files = polls.withColumn("landed", is_whole_object(payload)).select(
+        "source",
+        "poll_id",
+        "landed",
+        F.when(landed, F.concat_ws("/", "source", F.lit("raw"), day)).alias("folder"),
+        F.when(landed, F.zeroifnull(F.array_size(features))).alias("feature_count"),
+        F.format_string(_FILE_NAME, "poll_id", F.unix_micros("fetched_at")).alias("name"),
+        "payload",
     )
     root = landing.qualified()
     return materialize(files.mapInArrow(lambda batches: _write_files(batches, root), _RECEIPT))
@@ -65,7 +67,7 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
     """
     folder = landing / f"{source}/raw"
     folder.create()
-    reader = landing.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = session_with(landing.spark, _SMALL_FILES).readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     files = reader.text(folder.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
 
     def name_part(index: int) -> Column:

@@ -182,13 +182,13 @@ class KeyedTable(VersionedTable):
         self._newest_by = newest_by
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace stored ones in all columns. Creates the table if absent."""
+        """Insert new keys and replace stored ones in all columns. Creates the table if absent.
+
+        The keys are read first and the rows afterwards, so cache rows that are costly to compute.
+        """
         rows = rows.withColumn(self.partition_by, self._partition)
         if self.version() is None:
             self.replace(latest_per_key(rows, self.keys, self._newest_by) if self._newest_by else rows)
-            return
-        with cached(rows):
-            touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-            if touched:
-                merged = upsert_rows(self.read(partitions=touched), rows, self.keys, self._newest_by)
-                self.replace_partitions(merged, touched)
+        elif touched := [row[0] for row in rows.select(self.partition_by).distinct().collect()]:
+            merged = upsert_rows(self.read(partitions=touched), rows, self.keys, self._newest_by)
+            self.replace_partitions(merged, touched)
