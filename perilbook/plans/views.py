@@ -17,7 +17,7 @@ from perilbook.plans.feeds.cleaning import FEEDS, Feed, newest_sightings
 from perilbook.plans.states import state_dimension
 from perilbook.plans.storms.cleaning import clean_storms, current_events
 from perilbook.sources.extracts import empty_text_as_null
-from perilbook.sources.inputs import read_table, spread_if_small
+from perilbook.sources.inputs import read_polls, read_table
 
 # The present, as the named queries see it. A fixed instant keeps their results repeatable.
 REPORT_TIME = datetime(2025, 1, 1, tzinfo=UTC)
@@ -56,8 +56,8 @@ class Views:
 
     def polls(self, feed: Feed) -> DataFrame:
         """The fetches of a feed."""
-        polls = self._arrived(self.table(feed.polls_table), "fetched_at", F.lit)
-        return spread_if_small(polls, "poll_id")
+        polls = read_polls(self.spark, self.data_dir, feed.polls_table)
+        return self._arrived(polls, "fetched_at", F.lit)
 
     def documents(self, feed: Feed) -> DataFrame:
         """The parsed features of each poll."""

@@ -17,12 +17,21 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets streams, each of which runs in a session of its own, share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# By default Spark looks up each file in a task of its own, and reads at most 32 files in one.
+_SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "65536",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -34,10 +43,10 @@ def build_session(
     return builder.getOrCreate()
 
 
-def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A sibling session that also has these settings, except where the given one sets its own."""
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A sibling session for reading many small files. Whatever the given one sets still holds."""
     sibling = spark.newSession()
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if sibling.conf.isModifiable(key):
+    for key, value in (_SMALL_FILE_SETTINGS | spark.conf.getAll).items():
+        if sibling.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
     return sibling

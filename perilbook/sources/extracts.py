@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
+from perilbook.session import for_small_files
 from perilbook.sources.folders import Folder
 from perilbook.sources.inputs import BYTES_PER_BATCH, SCHEMAS
 from perilbook.sources.scratch import new_scratch_folder
@@ -48,13 +49,14 @@ def stage_extracts(lines: DataFrame, staging: Folder) -> None:
         .hint("rebalance", "source_file")
         .write.partitionBy("source_file")
         .options(**CSV_FORMAT, maxRecordsPerFile=LINES_PER_FILE)
+        .option("zlib.compress.level", "BEST_SPEED")
         .csv(staging.path, mode="append", compression="gzip")
     )
 
 
 def read_extracts(staging: Folder) -> DataFrame:
     """The typed lines of all staged files."""
-    return _staged_lines(staging.spark.read, staging)
+    return _staged_lines(for_small_files(staging.spark).read, staging)
 
 
 def stream_extracts(staging: Folder) -> DataFrame:

@@ -55,14 +55,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a scan out to all cores if its files are too small for Spark to split.
+def read_polls(spark: SparkSession, data_dir: str, name: str, as_stream: bool = False) -> DataFrame:
+    """A table of polls, dealt out to all cores if its files are too small for Spark to split.
 
-    Spark splits by compressed size, which hides how much work it is to parse a payload.
+    Spark splits by compressed size, which hides how much work it is to parse the payloads.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return rows.repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows
+    stored, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    polls = stream_table(spark, data_dir, name) if as_stream else stored
+    return polls.repartition(cores, "poll_id") if size < cores * SMALL_BYTES_PER_CORE else polls
 
 
 def _literal(path: str) -> str:

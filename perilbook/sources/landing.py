@@ -17,23 +17,18 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.documents import is_whole_object, parse_document
 from perilbook.functions.times import utc_date
-from perilbook.session import session_with
+from perilbook.session import for_small_files
 from perilbook.sources.folders import Folder
 from perilbook.sources.scratch import materialize
 
 _FILE_NAME = "poll_%d_at_%d.json"
-_FILE_NAME_PARTS = r"^poll_(-?\d+)_at_(-?\d+)\.json\z"
+_FILE_NAME_PARTS = r"/poll_(-?\d+)_at_(-?\d+)\.json\z"
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _RECEIPT = "source string, poll_id bigint, landed boolean, folder string, feature_count int"
 
 # A stream works off a backlog in batches of this many snapshots.
 FILES_PER_BATCH = 200_000
 
-# By default Spark looks up each file of a batch in a task of its own, and reads only 32 per task.
-_SMALL_FILES = {
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.files.openCostInBytes": "65536",
-}
-
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,20 +62,23 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
     """
     folder = landing / f"{source}/raw"
     folder.create()
-    reader = session_with(landing.spark, _SMALL_FILES).readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    files = reader.text(folder.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = (
+        for_small_files(landing.spark)
+        .readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True, pathGlobFilter="*.json")
+        .load(folder.path, "binaryFile", _FILE)
+    )
 
     def name_part(index: int) -> Column:
-        return F.regexp_extract("_metadata.file_name", _FILE_NAME_PARTS, index).try_cast("bigint")
+        return F.regexp_extract("path", _FILE_NAME_PARTS, index).try_cast("bigint")
 
-    fetched_at = F.coalesce(F.timestamp_micros(name_part(2)), "_metadata.file_modification_time")
-    return files.where(is_whole_object(F.col("value"))).select(
+    snapshots = files.select(
         name_part(1).alias("_poll_id"),
-        fetched_at.alias("_fetched_at"),
-        F.col("_metadata.file_path").alias("_ingest_file"),
+        F.coalesce(F.timestamp_micros(name_part(2)), "modificationTime").alias("_fetched_at"),
+        F.col("path").alias("_ingest_file"),
         F.current_timestamp().alias("_ingest_timestamp"),
-        F.col("value").alias("payload"),
+        F.col("content").cast("string").alias("payload"),
     )
+    return snapshots.where(is_whole_object(F.col("payload")))
 
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:

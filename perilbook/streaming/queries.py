@@ -7,12 +7,13 @@ from perilbook.jobs.warehouse import Warehouse
 from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS, Feed
 from perilbook.plans.views import Views
 from perilbook.sources.extracts import stage_extracts
-from perilbook.sources.inputs import stream_table
+from perilbook.sources.inputs import read_polls, stream_table
 from perilbook.streaming import alerts, daily, quakes, storms
 
 
 def _sightings(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return feed.sightings(feed.documents(stream_table(spark, data_dir, feed.polls_table)))
+    polls = read_polls(spark, data_dir, feed.polls_table, as_stream=True)
+    return feed.sightings(feed.documents(polls))
 
 
 def stream_quake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
