@@ -14,7 +14,8 @@ def load_rules(path: str | Path | None = None) -> list[Rule]:
     """The rules of a TOML, JSON or YAML file; by default the packaged storm rules.
 
     The file holds a list of rules, by itself or under ``rules``. See ``storm_rules.toml`` for their
-    keys. ``check`` may also be a mapping with the check's ``function`` and ``arguments``.
+    keys. ``check`` may also be a mapping with the check's ``function`` and ``arguments``. Column
+    names are read in lower case, like the headers of the extracts.
     """
     content = _read(path, "storm_rules.toml")
     rules = [_rule(entry) for entry in (content["rules"] if isinstance(content, dict) else content)]
@@ -35,6 +36,7 @@ def _rule(entry: Mapping) -> Rule:
     check, where = settings.pop("check"), settings.pop("filter", None)
     if isinstance(check, Mapping):
         check, settings = check["function"], settings | check["arguments"]
+    settings["column"] = settings["column"].lower()
     settings.setdefault("name", f"{settings['column']}_{check}")
     rule = Rule(check=check, where=where, **settings)
     if rule.check not in CHECKS:

@@ -1,9 +1,17 @@
-"""Strict reading of JSON documents held as text."""
+"""Strict reading of JSON documents held as text.
 
-from pyspark.sql import Column
+Spark's parsers ignore whatever follows the first value of a text. To learn whether a text is one
+whole document, it is therefore *framed*: read as the first element of an array, followed by a marker
+that the parser reaches only if nothing else is in the way.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# The type for elements that are only counted; the parser skips their content.
+UNREAD = "struct<>"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -14,30 +22,39 @@ def parse_document(text: Column, schema: DataType | str, **options: str) -> Colu
 
 def is_whole_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object. Never null."""
-    return F.coalesce(text.rlike(r"^\s*\{") & _reached_marker(parse_framed(text)), F.lit(False))
+    return (text.rlike(r"^\s*\{") & _reached_marker(_parse_framed(text))).eqNullSafe(True)
+
+
+def parse_elements(text: Column, member: str, element_type: str) -> Column:
+    """A document's array ``member``, parsed element by element so that an odd one spoils no other."""
+    elements = parse_document(text, f"{member} array<string>")[member]
+    return F.transform(elements, lambda element: parse_document(element, element_type))
 
 
-def parse_framed(text: Column, fields: str | None = None) -> Column:
-    """Parse the fields in a way that shows whether the text was whole; see ``whole_document``.
+def with_array_member(rows: DataFrame, text: str, member: str, element_type: str) -> DataFrame:
+    """Add whether the text ``is_whole`` and, if so, its array ``member``.
 
-    Spark's parsers ignore whatever follows the first value. The text is therefore read as the first
-    element of an array: the parser reaches the marker behind it only if nothing else is in the way.
+    Most texts are parsed once. The parser recovers alike from a value of the wrong type and from
+    some broken syntax, so only a text with such a misfit is looked at again, more closely.
     """
+    framed, is_whole = F.col("_framed"), F.col("is_whole")
+    fits, document = framed["misfit"].isNull(), F.get(framed["values"], 0)
+    plainly_whole = (_reached_marker(framed) & document.isNotNull()).eqNullSafe(True)
+    elements = F.when(fits, document[member]).otherwise(parse_elements(F.col(text), member, element_type))
+    return (
+        rows.withColumn("_framed", _parse_framed(F.col(text), f"{member} array<{element_type}>"))
+        .withColumn("is_whole", F.when(fits, plainly_whole).otherwise(is_whole_object(F.col(text))))
+        .withColumn(member, F.when(is_whole, elements))
+        .drop("_framed")
+    )
+
+
+def _parse_framed(text: Column, *fields: str) -> Column:
     framed = F.concat(F.lit('{"values":['), text, F.lit(',{"end_of_frame":true}]}'))
-    members = ", ".join(filter(None, [fields, "end_of_frame boolean"]))
+    members = ", ".join([*fields, "end_of_frame boolean"])
     schema = f"values array<struct<{members}>>, misfit string"
     return parse_document(framed, schema, columnNameOfCorruptRecord="misfit")
 
 
-def whole_document(text: Column, framed: Column) -> Column:
-    """The fields of a column made by ``parse_framed``; null unless the text is one JSON object.
-
-    Most texts are thus parsed once. The parser recovers alike from a value of the wrong type and
-    from some broken syntax, so only after a misfit is the text checked again by itself.
-    """
-    is_sound = framed["misfit"].isNull() | is_whole_object(text)
-    return F.when(_reached_marker(framed) & is_sound, F.get(framed["values"], 0))
-
-
 def _reached_marker(framed: Column) -> Column:
     return F.get(framed["values"], 1)["end_of_frame"]

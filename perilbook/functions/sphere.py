@@ -42,5 +42,5 @@ def squared_chord(one: Column, other: Column) -> Column:
 
 def great_circle_km(one: Column, other: Column) -> Column:
     """The distance along the surface between two structs that hold unit vectors."""
-    half_chord = F.least(F.sqrt(squared_chord(one, other)) / 2, F.lit(1.0))
-    return F.asin(half_chord) * (2 * EARTH_RADIUS_KM)
+    half_chord = F.sqrt(squared_chord(one, other)) / 2
+    return F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord)) * (2 * EARTH_RADIUS_KM)

@@ -1,83 +1,83 @@
-"""The daily job: load the state dimension, then build the stored rollup or bring it up to date."""
+"""The daily job: load the state dimension, then build the stored rollup or bring it up to date.
 
-from collections.abc import Collection, Mapping
-from datetime import date
+The rollup's notes hold its *marks*: how far it has read each cleaned table, and with which states.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.jobs.warehouse import Warehouse
-from perilbook.plans.activity import rollup
+from perilbook.plans.activity.rollup import Cleaned, changed_days, daily_measures, has_activity
 from perilbook.plans.activity.sketches import daily_id_sketches
 from perilbook.plans.feeds.cleaning import FEEDS
-from perilbook.plans.states import state_dimension
+from perilbook.plans.states import state_dimension, with_state_name
 from perilbook.sources.extracts import read_state_list
+from perilbook.sources.tables import NO_LOAD
+from perilbook.warehouse import Warehouse
 
-
-def load_states(warehouse: Warehouse, states_csv: str) -> None:
-    """Replace the state dimension of the cleaned and the reporting layer."""
-    states = state_dimension(read_state_list(warehouse.spark, states_csv))
-    for layer in ("silver", "gold"):
-        warehouse.states(layer).replace(states)
+Marks = Mapping[str, int | None]
 
 
-def build_rollup(warehouse: Warehouse, states_csv: str, cleaned: rollup.Cleaned | None = None) -> None:
-    """Load the states and replace the whole rollup, from the stored cleaned tables or given rows."""
+def run_daily_job(warehouse: Warehouse, states_csv: str, cleaned: Cleaned | None = None) -> None:
+    """Load the states and refresh the rollup; with ``cleaned`` rows, replace it by theirs instead."""
     load_states(warehouse, states_csv)
     if cleaned is None:
-        _replace(warehouse, warehouse.cleaned(), _input_marks(warehouse))
+        refresh_rollup(warehouse)
     else:
         _replace(warehouse, cleaned, {})
 
 
-def refresh_rollup(warehouse: Warehouse) -> None:
-    """Recompute only the dates that the cleaned tables have changed on since the last refresh.
+def load_states(warehouse: Warehouse, states_csv: str) -> None:
+    """Replace the state dimension of the cleaned and the reporting layer."""
+    states = state_dimension(read_state_list(warehouse.spark, states_csv))
+    for layer in ("silver", "gold"):
+        warehouse.states(layer).replace(states)
+
+
+def refresh_rollup(warehouse: Warehouse, in_full: bool = False) -> None:
+    """Update the days on which the cleaned tables have changed, and delete those left empty.
 
     The result equals a full build, which is what happens if the rollup does not stem from these
     tables or the states have changed. With nothing new, nothing is written.
     """
-    seen, marks = warehouse.rollup().notes(), _input_marks(warehouse)
-    if not seen or seen["states"] != marks["states"]:
-        _replace(warehouse, warehouse.cleaned(), marks)
+    table, states = warehouse.rollup(), warehouse.states().read()
+    seen, marks = table.notes(), _current_marks(warehouse)
+    if in_full or not seen or seen["states"] != marks["states"]:
+        _replace(warehouse, _news(warehouse, {}, marks), marks)
     elif seen != marks:
-        _replace_dates(warehouse, _dates_touched(warehouse, seen), marks)
+        days = changed_days(table.read(), _news(warehouse, seen, marks), states)
+        table.upsert(_stored_form(days, states), marks, keep=has_activity())
 
 
-def store_id_sketches(warehouse: Warehouse, sightings: rollup.Cleaned, states: DataFrame) -> None:
+def store_id_sketches(warehouse: Warehouse, sightings: Cleaned, states: DataFrame) -> None:
     """Replace the daily sketches from which distinct quakes and alerts are estimated."""
     warehouse.id_sketches().replace(daily_id_sketches(sightings, states))
 
 
-def _input_marks(warehouse: Warehouse) -> dict[str, int | None]:
-    """How far each input has come: the feeds' last loads, the storm version, a hash of the states."""
+def _current_marks(warehouse: Warehouse) -> Marks:
     return {feed.source: warehouse.sightings(feed).last_load() for feed in FEEDS} | {
         "storms": warehouse.storms().current().number,
         "states": warehouse.states().read().agg(F.bit_xor(F.xxhash64("*"))).first()[0],
     }
 
 
-def _dates_touched(warehouse: Warehouse, seen: Mapping[str, int | None]) -> set[date]:
-    new = {feed.source: warehouse.sightings(feed).read(after_load=seen[feed.source]) for feed in FEEDS}
-    dates, storms = rollup.activity_dates(new), warehouse.storms()
-    if storms.current().number != seen["storms"]:
-        before = storms.read(storms.version(seen["storms"]))
-        dates = dates.union(rollup.dates_of_changed_storms(before, storms.read()))
-    return {row[0] for row in dates.collect()}
-
-
-def _stored_form(warehouse: Warehouse, cleaned: rollup.Cleaned) -> DataFrame:
-    rows = rollup.daily_activity(cleaned, warehouse.states().read())
-    return rows.withColumns({"_refreshed_at": F.current_timestamp(), "_year": F.year("activity_date")})
+def _news(warehouse: Warehouse, seen: Marks, marks: Marks) -> Cleaned:
+    """What lies between two marks. Loads that ingestion adds meanwhile wait for the next refresh."""
+    news = {
+        feed.source: warehouse.sightings(feed).read(seen.get(feed.source, NO_LOAD), marks[feed.source])
+        for feed in FEEDS
+    }
+    if seen.get("storms") != marks["storms"]:
+        storms = warehouse.storms()
+        news["storms"] = storms.read(storms.version(marks["storms"]))
+    return news
 
 
-def _replace(warehouse: Warehouse, cleaned: rollup.Cleaned, marks: Mapping) -> None:
-    warehouse.rollup().replace(_stored_form(warehouse, cleaned), marks)
+def _replace(warehouse: Warehouse, cleaned: Cleaned, marks: Marks) -> None:
+    states = warehouse.states().read()
+    warehouse.rollup().replace(_stored_form(daily_measures(cleaned, states), states), marks)
 
 
-def _replace_dates(warehouse: Warehouse, dates: Collection[date], marks: Mapping) -> None:
-    table, years = warehouse.rollup(), {day.year for day in dates}
-    rows = table.read(partitions=years)
-    if dates:
-        untouched = rows.where(~rollup.is_one_of("activity_date", dates))
-        rows = untouched.unionByName(_stored_form(warehouse, rollup.on_dates(warehouse.cleaned(), dates)))
-    table.replace_partitions(rows, years, marks)
+def _stored_form(days: DataFrame, states: DataFrame) -> DataFrame:
+    return with_state_name(days, states).withColumn("_refreshed_at", F.current_timestamp())

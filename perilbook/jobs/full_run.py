@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from perilbook.config import load_rules
 from perilbook.functions.columns import totals
-from perilbook.jobs.daily_rollup import build_rollup
+from perilbook.jobs.daily_rollup import run_daily_job
 from perilbook.jobs.feed_ingest import ingest_feeds
 from perilbook.jobs.parallel import side_by_side
 from perilbook.jobs.storm_load import run_storm_job
-from perilbook.jobs.warehouse import Warehouse
 from perilbook.operators.keyed import stack
 from perilbook.plans.activity.rollup import HAZARDS
 from perilbook.plans.feeds.cleaning import FEEDS
+from perilbook.plans.feeds.raw import feature_count
 from perilbook.plans.views import Views
 from perilbook.sources.extracts import stage_extracts, stage_state_list
+from perilbook.warehouse import Warehouse
 
 
 def run_environment(warehouse: Warehouse, inputs: Views) -> None:
@@ -28,30 +29,31 @@ def run_environment(warehouse: Warehouse, inputs: Views) -> None:
 
     load_feeds = partial(ingest_feeds, warehouse, inputs.polls, keep_rejects=True)
     side_by_side(warehouse.spark, [load_feeds, load_storms])
-    build_rollup(warehouse, stage_state_list(inputs.table("state_codes")))
+    run_daily_job(warehouse, stage_state_list(inputs.table("state_codes")))
 
 
 def reconciliation(warehouse: Warehouse, inputs: Views) -> DataFrame:
     """Per source, its number of rows in the input and in each stored layer."""
-
-    def tally(source: str, rows: DataFrame, **amounts: Column) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), *(v.alias(n) for n, v in amounts.items()))
-
     one, activity = F.lit(1), warehouse.rollup().read()
     tallies = [
-        tally("storms", inputs.storm_lines(), input_rows=one),
-        tally("storms", warehouse.storm_events().read(), bronze_rows=one, bronze_records=one),
+        _tally("storms", inputs.storm_lines(), input_rows=one),
+        _tally("storms", warehouse.storm_events().read(), bronze_rows=one, bronze_records=one),
     ]
     for feed in FEEDS:
-        raw, features = warehouse.raw(feed).read(), F.array_size("features")
-        tallies.append(tally(feed.source, inputs.polls(feed), input_rows=one))
-        tallies.append(tally(feed.source, raw, bronze_rows=one, bronze_records=features))
+        raw = warehouse.raw(feed).read()
+        tallies.append(_tally(feed.source, inputs.polls(feed), input_rows=one))
+        tallies.append(_tally(feed.source, raw, bronze_rows=one, bronze_records=feature_count()))
     for source, rows in warehouse.cleaned().items():
         records = F.col(HAZARDS[source].count)
-        tallies.append(tally(source, rows, silver_rows=one))
-        tallies.append(
-            tally(source, activity.where(records > 0), gold_records=records, gold_rows=one, state=F.col("state_abbr"))
-        )
+        days = activity.where(records > 0)
+        tallies.append(_tally(source, rows, silver_rows=one))
+        tallies.append(_tally(source, days, gold_records=records, gold_rows=one, state=F.col("state_abbr")))
 
     layers = ("input_rows", "bronze_rows", "bronze_records", "silver_rows", "gold_records", "gold_rows")
     return stack(tallies).groupBy("source").agg(*totals(*layers), F.count_distinct("state").alias("states"))
+
+
+def _tally(source: str, rows: DataFrame, **amounts: Column) -> DataFrame:
+    """What each of the rows adds to the source's figures."""
+    columns = [amount.alias(name) for name, amount in amounts.items()]
+    return rows.select(F.lit(source).alias("source"), *columns)

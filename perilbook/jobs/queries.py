@@ -9,13 +9,14 @@ from perilbook.config import load_rules
 from perilbook.functions.columns import comma_list
 from perilbook.jobs import daily_rollup, feed_ingest, full_run, storm_load
 from perilbook.jobs.parallel import side_by_side
-from perilbook.jobs.warehouse import Warehouse, without_bookkeeping
+from perilbook.operators.keyed import without_bookkeeping
 from perilbook.plans.activity.sketches import distinct_by_state_and_month
 from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS, Feed
 from perilbook.plans.storms.quality import quarantine_listing
 from perilbook.plans.views import Views, per_feed
-from perilbook.sources.extracts import stage_extracts, stage_state_list
+from perilbook.sources.extracts import read_extracts, stage_extracts, stage_state_list
 from perilbook.sources.landing import land_snapshots
+from perilbook.warehouse import Warehouse
 
 
 def land_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +43,27 @@ def alert_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features that cleaning drops, and list them with the rules they broke."""
     views, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)
-    side_by_side(
-        spark, [partial(warehouse.rejects(feed).append, feed.rejects(views.documents(feed)), 0) for feed in FEEDS]
-    )
+
+    def store(feed: Feed) -> None:
+        warehouse.rejects(feed).append(feed.rejects(views.documents(feed)), load=0)
+
+    side_by_side(spark, [partial(store, feed) for feed in FEEDS])
     rules = comma_list(F.col("failed_rules")).alias("failed_rules")
     return per_feed(lambda feed: warehouse.rejects(feed).read().select("poll_id", "pos", "id", rules))
 
 
+def storm_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All storm lines as the load sees them: staged as gzip CSV, and read back into typed columns."""
+    staging = Warehouse.scratch(spark).staging()
+    stage_extracts(Views(spark, data_dir).storm_lines(), staging)
+    return read_extracts(staging)
+
+
 def storm_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table, after staging all extracts as CSV and loading them."""
     warehouse = Warehouse.scratch(spark)
     stage_extracts(Views(spark, data_dir).storm_lines(), warehouse.staging())
-    storm_load.load_extracts(warehouse, load_rules(), run=1)
+    storm_load.load_lines(warehouse, read_extracts(warehouse.staging()), load_rules(), run=1)
     events = without_bookkeeping(warehouse.storm_events().read())
     return events.select("event_id", *events.drop("event_id").columns)
 
@@ -89,7 +99,7 @@ def state_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def hazard_activity_by_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rollup: earthquakes, alerts and storms for every state and day with any."""
     views, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)
-    daily_rollup.build_rollup(warehouse, stage_state_list(views.table("state_codes")), views.cleaned())
+    daily_rollup.run_daily_job(warehouse, stage_state_list(views.table("state_codes")), views.cleaned())
     return without_bookkeeping(warehouse.rollup().read())
 
 

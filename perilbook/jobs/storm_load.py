@@ -1,21 +1,21 @@
-"""The storm job: staged extracts into the event table and the quarantine, then the cleaned table.
+"""The storm job: extracts into the event table and the quarantine, then the cleaned table.
 
 Meant to be run on demand, after new extracts have been staged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import totals
-from perilbook.jobs.warehouse import Warehouse
 from perilbook.operators.keyed import stack
 from perilbook.operators.rules import ERROR, Rule, fails_any, flagged_rows, valid_rows
 from perilbook.plans.storms.cleaning import clean_storms
 from perilbook.sources.extracts import read_extracts
 from perilbook.sources.scratch import cached
+from perilbook.warehouse import Warehouse
 
 
 def run_storm_job(
@@ -23,20 +23,21 @@ def run_storm_job(
     rules: Sequence[Rule],
     as_of: datetime | None = None,
     century_split: int | None = None,
+    lines: DataFrame | None = None,
 ) -> None:
-    """Load all staged files, and rebuild the cleaned table once that has succeeded.
+    """Load the lines, by default those of all staged files, and then rebuild the cleaned table.
 
     A run counts as finished when the cleaned table bears its number. After a stop the job therefore
     takes the same number again, and the quarantine gets each run's lines exactly once.
     """
     run = warehouse.storms().notes().get("run", 0) + 1
-    load_extracts(warehouse, rules, run)
+    load_lines(warehouse, read_extracts(warehouse.staging()) if lines is None else lines, rules, run)
     rebuild_cleaned(warehouse, as_of, century_split, run)
 
 
-def load_extracts(warehouse: Warehouse, rules: Sequence[Rule], run: int) -> None:
-    """Upsert the valid lines of all staged files, and quarantine the flagged ones."""
-    with cached(read_extracts(warehouse.staging())) as lines:
+def load_lines(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], run: int) -> None:
+    """Upsert the valid lines and quarantine the flagged ones, reading their files only once."""
+    with cached(lines):
         merge_lines(warehouse, lines, rules)
         quarantine_lines(warehouse, lines, rules, run)
 
@@ -66,28 +67,38 @@ def rebuild_cleaned(
 
 def merge_by_publication(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Merge the lines one publication date at a time, oldest first, and report on each merge."""
-    table = warehouse.storm_events()
     days = sorted(row[0] for row in lines.select("file_created").distinct().collect())
-    held = []
+    held = {}
     for day in days:
         merge_lines(warehouse, lines.where(F.col("file_created") == day), rules)
-        held.append(table.read())
+        held[day] = warehouse.storm_events().read()
+    return _merge_report(lines, rules, before=dict(zip(days[1:], held.values())), after=held)
 
-    def dated(tables: Sequence[DataFrame], dates: Sequence[date]) -> DataFrame:
-        states = (rows.withColumn("file_created", F.lit(day)) for rows, day in zip(tables, dates))
-        return stack(rows.select("file_created", "event_id", "deaths_direct") for rows in (lines.limit(0), *states))
 
+def _merge_report(
+    lines: DataFrame, rules: Sequence[Rule], before: Mapping[date, DataFrame], after: Mapping[date, DataFrame]
+) -> DataFrame:
+    """Hold each publication's lines against the event table as it was before and after the merge."""
     keys = ["file_created", "event_id"]
+
+    def dated(tables: Mapping[date, DataFrame]) -> DataFrame:
+        states = [rows.withColumn("file_created", F.lit(day)) for day, rows in tables.items()]
+        return stack(rows.select(*keys, "deaths_direct") for rows in (lines.limit(0), *states))
+
     arrived = lines.groupBy(*keys).agg(
         F.count("*").alias("lines"), F.count_if(~fails_any(rules, lines.schema, ERROR)).alias("valid_lines")
     )
-    before = dated(held, days[1:]).selectExpr(*keys, "true AS stored")
-    after = dated(held, days).selectExpr("file_created", "1 AS table_rows", "deaths_direct AS table_deaths_direct")
+    matched = arrived.join(dated(before).selectExpr(*keys, "true AS stored"), keys, "left")
+    sizes = dated(after).selectExpr("file_created", "1 AS table_rows", "deaths_direct AS table_deaths_direct")
     was_stored, is_valid = F.col("stored").isNotNull(), F.col("valid_lines") > 0
-    return stack([arrived.join(before, keys, "left"), after]).groupBy("file_created").agg(
-        *totals("lines", "valid_lines"),
-        F.count_if(is_valid & ~was_stored).alias("inserted"),
-        F.count_if(is_valid & was_stored).alias("replaced"),
-        F.count_if(~is_valid & was_stored).alias("failed_corrections"),
-        *totals("table_rows", "table_deaths_direct"),
+    return (
+        stack([matched, sizes])
+        .groupBy("file_created")
+        .agg(
+            *totals("lines", "valid_lines"),
+            F.count_if(is_valid & ~was_stored).alias("inserted"),
+            F.count_if(is_valid & was_stored).alias("replaced"),
+            F.count_if(~is_valid & was_stored).alias("failed_corrections"),
+            *totals("table_rows", "table_deaths_direct"),
+        )
     )

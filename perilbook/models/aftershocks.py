@@ -1,9 +1,7 @@
-"""How earthquakes trigger one another, and how many aftershocks to expect.
+"""How many aftershocks to expect, from a ``TriggerModel`` fitted to the catalog.
 
-The model is an epidemic-type aftershock sequence (Ogata 1988). Quakes occur at a local background
-rate, and each raises the rate within the radius for a day, by an amount that grows exponentially
-with its magnitude. The decay over the day is a step function. It is fitted by expectation
-maximization, which shares every quake out among its possible causes (Marsan and Lengliné 2008).
+The fit is by expectation maximization, which shares every quake out among its possible causes
+(Marsan and Lengliné 2008). The neighbours are found once; each iteration is then one aggregation.
 
 The feed shows only the past hour and polling has outages. Quakes and exposure are therefore counted
 only in *watched* time, so that a silent feed is not mistaken for a quiet Earth.
@@ -12,8 +10,6 @@ only in *watched* time, so that a silent feed is not mistaken for a quiet Earth.
 import json
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -22,73 +18,38 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.sphere import EARTH_RADIUS_KM
 from perilbook.functions.times import HOUR, slot_number
+from perilbook.models.triggering import (
+    BACKGROUND,
+    DELAY_EDGES,
+    HORIZON,
+    MAGNITUDES,
+    SLOT,
+    STEP_WIDTHS,
+    STEPS,
+    TriggerModel,
+)
 from perilbook.operators.keyed import stack
 from perilbook.operators.proximity import earlier_neighbours, point
-from perilbook.plans.feeds.health import has_features
+from perilbook.plans.feeds.health import with_outcome
 from perilbook.sources.scratch import materialize
 
-# Time runs in slots. A forecast covers the day that follows the slot of its quake.
-SLOT = timedelta(minutes=5)
-
-# The steps of the decay: delays of more than one edge and up to the next, in slots.
-DELAY_EDGES = np.array([0, 1, 3, 6, 12, 24, 48, 96, 288])
-STEPS, HORIZON = len(DELAY_EDGES) - 1, int(DELAY_EDGES[-1])
-
-# The middles of the magnitude classes, which are half a unit wide.
-MAGNITUDES = np.arange(-1.75, 10.5, 0.5)
-
-# Quakes of one slot and class within such a square are handled as one group. However dense a swarm
-# is, a group therefore has a bounded number of neighbours.
+# Quakes of one slot and class within such a square are handled as one *group*. However dense a
+# swarm is, a group therefore has a bounded number of neighbours.
 GROUP_DEGREES = 0.05
 
-# A cause is an earlier quake, numbered ``class * STEPS + step``, or the background.
-BACKGROUND = len(MAGNITUDES) * STEPS
-
 MAX_ITERATIONS = 25
-TOLERANCE = 0.01
-
-
-@dataclass(frozen=True)
-class TriggerModel:
-    """A quake of magnitude m triggers ``exp(exponent * m) * decay[step]`` others per slot."""
-
-    exponent: float
-    decay: np.ndarray
-    background_share: float
-    class_shares: np.ndarray
 
-    def productivity(self) -> np.ndarray:
-        """The factor of each magnitude class."""
-        return np.exp(self.exponent * MAGNITUDES)
-
-    def branching_ratio(self) -> float:
-        """How many quakes the average one triggers directly."""
-        return float((self.class_shares @ self.productivity()) * self.remaining(0).sum())
-
-    def rates(self) -> np.ndarray:
-        """The rate that one unit of each cause gives."""
-        return np.append(np.outer(self.productivity(), self.decay), self.background_share)
+# The fit ends once less than this share of the quakes changes its cause.
+TOLERANCE = 0.01
 
-    def with_offspring(self, direct: np.ndarray) -> np.ndarray:
-        """Quakes per step, given those triggered in each slot and all that they trigger in turn."""
-        offspring = self.remaining(0) * (self.class_shares @ self.productivity())
-        # A sequence dies out, even if a short and busy history suggests otherwise.
-        offspring /= max(1.0, offspring.sum() / 0.95)
-        quakes = direct.astype(float)
-        for slot in range(HORIZON - 1):
-            quakes[slot + 1 :] += quakes[slot] * offspring[: HORIZON - slot - 1]
-        return np.add.reduceat(quakes, DELAY_EDGES[:-1])
+_GROUP_KEYS = ["row", "column", "slot", "size"]
 
-    def remaining(self, age: int) -> np.ndarray:
-        """The decay over the coming slots, for a quake that is so many slots old."""
-        return np.pad(np.repeat(self.decay, np.diff(DELAY_EDGES))[age:], (0, age))
 
-    def outlook(self) -> np.ndarray:
-        """Per cause and step, the quakes still to come from one unit of that cause."""
-        ages = (DELAY_EDGES[:-1] + DELAY_EDGES[1:] + 1) // 2
-        by_age = np.array([self.with_offspring(self.remaining(age)) for age in ages])
-        background = self.with_offspring(np.full(HORIZON, self.background_share))
-        return np.vstack([np.kron(self.productivity()[:, None], by_age), background])
+def watched_slots(polls: DataFrame) -> DataFrame:
+    """Each ``slot`` that lies wholly in the hour before a successful poll."""
+    now = slot_number(F.col("fetched_at"), SLOT)
+    hour = F.sequence(now - (HOUR // SLOT - 1), now - 1)
+    return with_outcome(polls).where("succeeded").select(F.explode(hour).alias("slot")).distinct()
 
 
 def forecast_aftershocks(
@@ -109,64 +70,51 @@ def forecast_aftershocks(
     last_training_slot = watched.agg(F.percentile_approx("slot", training_share)).first()[0]
     is_training = (F.col("slot") <= F.lit(last_training_slot)).eqNullSafe(True)
 
-    members = materialize(_with_group(quakes))
-    groups = materialize(_groups(members, watched, is_training, radius_km))
-    causes = materialize(groups.join(_causes(groups, radius_km), "group"))
-    model = _fit(causes.where(is_training))
+    columns = ["id", "mag", "event_time", "latitude", "longitude"]
+    members = materialize(_with_group_keys(quakes.select(*columns)))
+    groups = materialize(_groups(members, watched, is_training))
+    background = _background(groups, is_training, watched.where(is_training).count(), radius_km)
+    explained = materialize(groups.join(_causes(groups, background, radius_km), "group"))
+    model = _fit(explained.where(is_training))
 
     strong = members.where(F.col("mag") >= min_magnitude)
-    followers = _followers(groups, groups.join(strong, "group", "left_semi"), radius_km)
-    productivity = F.exp(F.col("mag") * model.exponent)
-    direct, own = model.remaining(0), model.with_offspring(model.remaining(0))
-    widths, exposure = np.diff(DELAY_EDGES), F.col("watched_after")
-    outlook = _constant(model.outlook() / widths)
-    from_others = _sum_over(F.col("causes"), lambda one: one["amount"] * _dot(outlook[one["cause"]], exposure))
-    return strong.join(causes, "group").join(followers, "group", "left").select(
-        *members.drop("group").columns,
-        F.when(is_training, "train").otherwise("test").alias("role"),
-        (productivity * float(own.sum())).alias("expected_aftershocks"),
-        (-F.expm1(-productivity * float(direct.sum()))).alias("aftershock_probability"),
-        (_sum_over(exposure, lambda slots: slots) * (SLOT / HOUR)).alias("watched_hours"),
-        (productivity * _dot(_constant(own / widths), exposure) + from_others).alias("expected_nearby"),
-        F.zeroifnull("followers").alias("observed_nearby"),
-        F.lit(model.exponent).alias("productivity_exponent"),
-        F.lit(model.branching_ratio()).alias("branching_ratio"),
+    followers = _followers(groups, groups.join(strong, _GROUP_KEYS, "left_semi"), radius_km)
+    return (
+        strong.join(explained, _GROUP_KEYS)
+        .join(followers, "group", "left")
+        .select(
+            *columns,
+            F.when(is_training, "train").otherwise("test").alias("role"),
+            *_expectations(model),
+            F.zeroifnull("followers").alias("observed_nearby"),
+            F.lit(model.exponent).alias("productivity_exponent"),
+            F.lit(model.branching_ratio()).alias("branching_ratio"),
+        )
     )
 
 
-def watched_slots(polls: DataFrame) -> DataFrame:
-    """Each ``slot`` that lies wholly in the hour before a successful poll."""
-    latest = polls.where(has_features(F.col("payload"))).select(slot_number(F.col("fetched_at"), SLOT).alias("now"))
-    hour = F.sequence(F.col("now") - (HOUR // SLOT - 1), F.col("now") - 1)
-    return latest.select(F.explode(hour).alias("slot")).distinct()
-
-
-def _with_group(quakes: DataFrame) -> DataFrame:
-    group = F.struct(
-        *(F.floor(F.col(name) / GROUP_DEGREES).alias(name) for name in ("latitude", "longitude")),
-        slot_number(F.col("event_time"), SLOT).alias("slot"),
-        F.floor((F.col("mag") + 2) * 2).cast("int").alias("size"),
+def _with_group_keys(quakes: DataFrame) -> DataFrame:
+    return quakes.withColumns(
+        {
+            "row": F.floor(F.col("latitude") / GROUP_DEGREES),
+            "column": F.floor(F.col("longitude") / GROUP_DEGREES),
+            "slot": slot_number(F.col("event_time"), SLOT),
+            "size": F.floor((F.col("mag") + 2) * 2).cast("int"),
+        }
     )
-    return quakes.select("id", "mag", "event_time", "latitude", "longitude", group.alias("group"))
 
 
-def _groups(members: DataFrame, watched: DataFrame, is_training: Column, radius_km: float) -> DataFrame:
-    """Each group's ``quakes`` and ``point``, its watched time, and the ``usual_rate`` around it."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    counted = members.groupBy("group", "group.slot", "group.size").agg(
-        F.count("*").alias("quakes"), F.avg(latitude).alias("latitude"), F.avg(longitude).alias("longitude")
+def _groups(members: DataFrame, watched: DataFrame, is_training: Column) -> DataFrame:
+    """Each group's number, ``quakes``, ``point`` and square degree, and the watched time after it."""
+    latitude, longitude = F.avg("latitude"), F.avg("longitude")
+    counted = members.groupBy(*_GROUP_KEYS).agg(
+        F.count("*").alias("quakes"),
+        point(latitude, longitude, F.timestamp_seconds(F.col("slot") * SLOT.seconds)).alias("point"),
+        (F.least(F.floor(latitude), F.lit(89)) + 0.5).alias("north"),
+        F.floor(longitude).alias("east"),
     )
-    slots = _watched_time(members.select("group.slot"), watched, is_training)
-    square = {"north": F.least(F.floor(latitude), F.lit(89)) + 0.5, "east": F.floor(longitude)}
-    groups = materialize(counted.join(slots, "slot").withColumns(square))
-
-    # The rate of all training quakes in the square degree, scaled to the area within the radius.
-    square_km2 = math.radians(EARTH_RADIUS_KM) ** 2 * F.cos(F.radians("north"))
-    rate = F.sum("quakes") / max(1, watched.where(is_training).count()) * math.pi * radius_km**2 / square_km2
-    rates = groups.where(is_training & F.col("is_watched")).groupBy(*square).agg(rate.alias("usual_rate"))
-    spot = point(latitude, longitude, F.timestamp_seconds(F.col("slot") * SLOT.seconds))
-    located = groups.join(rates, list(square), "left").fillna(0.0, "usual_rate").withColumn("point", spot)
-    return located.drop("latitude", "longitude", *square)
+    timed = counted.join(_watched_time(members.select("slot"), watched, is_training), "slot")
+    return timed.withColumn("group", F.monotonically_increasing_id())
 
 
 def _watched_time(slots: DataFrame, watched: DataFrame, is_training: Column) -> DataFrame:
@@ -185,47 +133,59 @@ def _watched_time(slots: DataFrame, watched: DataFrame, is_training: Column) ->
         return F.array(*(later - earlier for earlier, later in pairwise(so_far)))
 
     is_watched = F.col("is_watched")
-    return (
-        calendar.withColumn("day", F.explode(F.array(own_day - 1, own_day)))
-        .withColumns({"watched_after": per_step(is_watched), "training_after": per_step(is_watched & is_training)})
-        .where(F.col("day") == own_day)
-        .drop("day")
+    ahead = {"watched_after": per_step(is_watched), "training_after": per_step(is_watched & is_training)}
+    days = calendar.withColumn("day", F.explode(F.array(own_day - 1, own_day)))
+    return days.withColumns(ahead).where(F.col("day") == own_day).drop("day")
+
+
+def _background(groups: DataFrame, is_training: Column, training_slots: int, radius_km: float) -> DataFrame:
+    """The background as a cause: the training rate of the square degree, scaled to the radius."""
+    square = ["north", "east"]
+    square_km2 = math.radians(EARTH_RADIUS_KM) ** 2 * F.cos(F.radians("north"))
+    rate = F.sum("quakes") / max(1, training_slots) * math.pi * radius_km**2 / square_km2
+    rates = groups.where(is_training & F.col("is_watched")).groupBy(*square).agg(rate.alias("rate"))
+    return groups.join(rates, square, "left").select(
+        "group", F.lit(BACKGROUND).alias("cause"), F.zeroifnull("rate").alias("amount")
     )
 
 
 def _pairs(later: DataFrame, earlier: DataFrame, radius_km: float) -> DataFrame:
-    parents = earlier.selectExpr("group AS parent", "quakes AS parents", "point AS other")
-    return earlier_neighbours(later.select("group", "quakes", "point"), parents, radius_km, SLOT * HORIZON)
+    columns = ("group", "slot", "size", "quakes")
+    parents = earlier.selectExpr("point AS other", *(f"{name} AS parent_{name}" for name in columns))
+    return earlier_neighbours(later.select("point", *columns), parents, radius_km, SLOT * HORIZON)
 
 
-def _causes(groups: DataFrame, radius_km: float) -> DataFrame:
-    """Each group's possible causes with their amounts; one entry per class and step at the most."""
-    delay = F.col("group.slot") - F.col("parent.slot")
+def _causes(groups: DataFrame, background: DataFrame, radius_km: float) -> DataFrame:
+    """Each group's possible ``causes`` with their amounts; one entry per class and step at the most."""
+    delay = F.col("slot") - F.col("parent_slot")
     step = sum((delay > int(edge)).cast("int") for edge in DELAY_EDGES[1:-1])
-    cause = (F.col("parent.size") * STEPS + step).alias("cause")
-    earlier = _pairs(groups, groups, radius_km).groupBy("group", cause).agg(F.sum("parents").alias("amount"))
-    background = groups.select("group", F.lit(BACKGROUND).alias("cause"), F.col("usual_rate").alias("amount"))
-    return stack([background, earlier]).groupBy("group").agg(F.collect_list(F.struct("cause", "amount")).alias("causes"))
+    earlier = (
+        _pairs(groups, groups, radius_km)
+        .groupBy("group", (F.col("parent_size") * STEPS + step).alias("cause"))
+        .agg(F.sum("parent_quakes").alias("amount"))
+    )
+    causes = F.collect_list(F.struct("cause", "amount")).alias("causes")
+    return stack([background, earlier]).groupBy("group").agg(causes)
 
 
 def _followers(groups: DataFrame, leaders: DataFrame, radius_km: float) -> DataFrame:
     pairs = _pairs(groups.where("is_watched"), leaders, radius_km)
-    return pairs.groupBy(F.col("parent").alias("group")).agg(F.sum("quakes").alias("followers"))
+    return pairs.groupBy(F.col("parent_group").alias("group")).agg(F.sum("quakes").alias("followers"))
 
 
 def _fit(training: DataFrame) -> TriggerModel:
-    """Alternate between sharing the quakes out among their causes, in Spark, and refitting to that."""
+    """Alternate between sharing the quakes out among their causes and refitting to that."""
     exposure, per_class = np.zeros((len(MAGNITUDES), STEPS)), np.zeros(len(MAGNITUDES))
     steps = training.select("size", "quakes", F.posexplode("training_after").alias("step", "slots"))
     sums = steps.groupBy("size", "step").agg(F.sum(F.col("quakes") * F.col("slots")), F.sum("quakes"))
     for size, step, slots, quakes in sums.collect():
         exposure[size, step], per_class[size] = slots, quakes
 
-    model = TriggerModel(0.5, 0.02 / DELAY_EDGES[1:], 0.5, per_class / max(1, per_class.sum()))
+    model = TriggerModel.first_guess(per_class / max(1, per_class.sum()))
     observed, credit = training.where("is_watched"), np.zeros(BACKGROUND + 1)
     for _ in range(MAX_ITERATIONS):
         previous, credit = credit, _share_out(observed, model)
-        model = _refit(credit, exposure, model.class_shares)
+        model = model.refitted(credit, exposure)
         if np.abs(credit - previous).sum() <= TOLERANCE * credit.sum():
             break
     return model
@@ -235,27 +195,33 @@ def _share_out(observed: DataFrame, model: TriggerModel) -> np.ndarray:
     """How many of the observed quakes each cause accounts for under the model."""
     rates = _constant(model.rates())
     rate = _sum_over(F.col("causes"), lambda one: one["amount"] * rates[one["cause"]])
-    parts = observed.withColumn("weight", F.col("quakes") / rate).select("weight", F.inline("causes"))
+    parts = observed.withColumn("weight", F.try_divide("quakes", rate)).select("weight", F.inline("causes"))
+    weighted = F.zeroifnull(F.sum(F.col("weight") * F.col("amount")))
     credit = np.zeros(BACKGROUND + 1)
-    for cause, amount in parts.groupBy("cause").agg(F.sum(F.col("weight") * F.col("amount"))).collect():
+    for cause, amount in parts.groupBy("cause").agg(weighted).collect():
         credit[cause] = amount
     return credit * model.rates()
 
 
-def _refit(credit: np.ndarray, exposure: np.ndarray, class_shares: np.ndarray) -> TriggerModel:
-    """The most likely model. For a given exponent the decay has a closed form, so all are tried."""
-    triggered = credit[:BACKGROUND].reshape(exposure.shape)
-    exponents = np.linspace(0, 2.5, 251)
-    decays = triggered.sum(axis=0) / (np.exp(np.outer(exponents, MAGNITUDES)) @ exposure + 1e-9)
-    likelihood = exponents * (MAGNITUDES @ triggered.sum(axis=1)) + np.log(decays + 1e-300) @ triggered.sum(axis=0)
-    best = likelihood.argmax()
-    background_share = credit[BACKGROUND] / credit.sum() if credit.any() else 1.0
-    return TriggerModel(float(exponents[best]), decays[best], float(background_share), class_shares)
+def _expectations(model: TriggerModel) -> list[Column]:
+    """What the model expects after a quake, given its ``mag``, ``causes`` and ``watched_after``."""
+    productivity, exposure = F.exp(F.col("mag") * model.exponent), F.col("watched_after")
+    direct = model.remaining(0)
+    own, outlook = model.with_offspring(direct), _constant(model.outlook() / STEP_WIDTHS)
+    from_itself = productivity * _dot(_constant(own / STEP_WIDTHS), exposure)
+    from_others = _sum_over(F.col("causes"), lambda c: c["amount"] * _dot(outlook[c["cause"]], exposure))
+    return [
+        (productivity * float(own.sum())).alias("expected_aftershocks"),
+        (-F.expm1(-productivity * float(direct.sum()))).alias("aftershock_probability"),
+        (_sum_over(exposure, lambda slots: slots) * (SLOT / HOUR)).alias("watched_hours"),
+        (from_itself + from_others).alias("expected_nearby"),
+    ]
 
 
 def _constant(values: np.ndarray) -> Column:
     """An array literal, sent as one text instead of number by number."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+    kind = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), kind)
 
 
 def _sum_over(elements: Column, term: Callable[[Column], Column]) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.models.damage import LAST_TRAINING_YEAR
@@ -20,11 +20,10 @@ def suggest_types(
 
     Without any narrative to learn from, the prediction is null.
     """
-    columns = ("line_id", "role", "event_type", "event_narrative")
-    role = F.when(F.col("file_year") > last_training_year, "test")
-    told = materialize(events.where("event_narrative IS NOT NULL").withColumn("role", role).select(*columns))
-    untyped = lines.where("event_narrative IS NOT NULL AND event_type IS NULL").withColumn("role", F.lit("missing"))
-    training, wanted = told.where("role IS NULL"), stack([told.where("role = 'test'"), untyped.select(*columns)])
+    is_later = F.col("file_year") > last_training_year
+    told = materialize(_narrated(events, F.when(is_later, "test").otherwise("train")))
+    untyped = _narrated(lines.where("event_type IS NULL"), F.lit("missing"))
+    training, wanted = told.where("role = 'train'"), stack([told.where("role = 'test'"), untyped])
 
     indexer = StringIndexer(inputCol="event_type", outputCol="label").fit(training)
     if len(indexer.labels) < 2:
@@ -37,6 +36,11 @@ def suggest_types(
     return predicted.select("line_id", "role", "event_type", "predicted_type")
 
 
+def _narrated(lines: DataFrame, role: Column) -> DataFrame:
+    told = lines.where("event_narrative IS NOT NULL")
+    return told.select("line_id", role.alias("role"), "event_type", "event_narrative")
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
     """Add ``features``: which words occur anywhere in the narrative."""
     words = F.regexp_extract_all(F.lower("event_narrative"), F.lit(r"\p{L}+"), 0)

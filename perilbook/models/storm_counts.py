@@ -26,7 +26,8 @@ def forecast_counts(
     trend = yearly_trend(per_year, last_training_year, years)
 
     def shares(key: str) -> DataFrame:
-        return past.groupBy(key).agg(F.try_divide(F.sum("count"), F.lit(sum(per_year.values()))).alias(f"{key}_share"))
+        share = F.try_divide(F.sum("count"), F.lit(sum(per_year.values())))
+        return past.groupBy(key).agg(share.alias(f"{key}_share"))
 
     coming = F.create_map(*(F.lit(part) for entry in trend.items() for part in entry))
     grid = states.select("state_abbr", F.explode(coming).alias("event_year", "year_total"))
@@ -36,7 +37,8 @@ def forecast_counts(
         .join(shares("state_abbr"), "state_abbr", "left")
         .join(shares("event_month"), "event_month", "left")
         .join(counts, cell, "left")
-        .select(*cell, F.zeroifnull(expected).alias("expected_events"), F.zeroifnull("count").alias("actual_events"))
+        .select(*cell, expected.alias("expected_events"), F.col("count").alias("actual_events"))
+        .fillna(0)
     )
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import totals
-from perilbook.functions.times import DAY, slot_number, slots_touched
+from perilbook.functions.times import DAY, slot_number
 from perilbook.operators.keyed import stack
 from perilbook.operators.ordered import rows_before, rows_so_far
+from perilbook.sources.scratch import materialize
 
 
 def _marks(*marks: dict[str, Column]) -> Column:
@@ -21,8 +22,16 @@ def _marks(*marks: dict[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def _one_row_per_day(intervals: DataFrame) -> DataFrame:
-    return intervals.withColumn("_day", F.explode(slots_touched(F.col("start"), F.col("end"), DAY)))
+def _with_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("_day", slot_number(F.col(time), DAY))
+
+
+def _one_row_per_day(intervals: DataFrame, points: DataFrame) -> DataFrame:
+    """Repeat each interval for its days between the first and the last ``_day`` of the points."""
+    first, last = (F.lit(day or 0) for day in points.agg(F.min("_day"), F.max("_day")).first())
+    low = F.greatest(slot_number(F.col("start"), DAY), first)
+    high = F.least(slot_number(F.col("end"), DAY), last)
+    return intervals.withColumn("_day", F.explode(F.when(low <= high, F.sequence(low, high))))
 
 
 def _join_touching(intervals: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
@@ -44,8 +53,8 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], sums: Sequence[st
     Intervals are merged by start, then by day, so the last pass sees only each day's spells.
     """
     by_start = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"), *totals(*sums))
-    dated = by_start.withColumn("_day", slot_number(F.col("start"), DAY))
-    return _join_touching(_join_touching(dated, [*keys, "_day"], sums), keys, sums)
+    by_day = _join_touching(_with_day(by_start, "start"), [*keys, "_day"], sums)
+    return _join_touching(by_day, keys, sums)
 
 
 def peak_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +73,7 @@ def peak_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
 
     since_midnight = rows_so_far(Window.partitionBy(*keys, "_day").orderBy("at"))
-    dated = steps.withColumn("_day", slot_number(F.col("at"), DAY))
+    dated = _with_day(steps, "at")
     days = highest(dated.withColumn("level", F.sum("change").over(since_midnight)), [*keys, "_day"])
     at_midnight = F.sum("change").over(rows_before(Window.partitionBy(*keys).orderBy("_day")))
     peaks = highest(days.withColumn("level", F.col("level") + F.zeroifnull(at_midnight)), keys)
@@ -77,55 +86,57 @@ def with_covering_intervals(
     """Add to each point how many intervals of its key are ``covering`` it, and the ``earliest``.
 
     Intervals have an ``id``. ``earliest`` is the ``(start, id)`` that is least among the covering
-    ones, or null.
+    ones, or null. Equal points and equal intervals enter the sweep once.
     """
-    block = Window.partitionBy(*keys, "_day")
+    dated, block = materialize(_with_day(points, time)), Window.partitionBy(*keys, "_day")
+    alike = intervals.groupBy(*keys, "start", "end").agg(F.count("*").alias("n"), F.min("id").alias("id"))
     # An interval is the earliest one from the moment that all those before it have ended.
     handover = F.max("end").over(rows_before(block.orderBy("start", "id")))
-    pieces = _one_row_per_day(intervals).withColumn("leads_from", F.greatest("start", handover))
+    pieces = _one_row_per_day(alike, dated).withColumn("leads_from", F.greatest("start", handover))
     leader = F.when(F.col("leads_from") < F.col("end"), F.struct("start", "id"))
     edges = _marks(
-        {time: F.col("start"), "_change": F.lit(1), "earliest": F.lit(None)},
-        {time: F.col("end"), "_change": F.lit(-1), "earliest": F.lit(None)},
+        {time: F.col("start"), "_change": F.col("n"), "earliest": F.lit(None)},
+        {time: F.col("end"), "_change": -F.col("n"), "earliest": F.lit(None)},
         {time: F.col("leads_from"), "_change": F.lit(0), "earliest": leader},
     )
-    probes = points.withColumn("_day", slot_number(F.col(time), DAY))
     so_far = rows_so_far(block.orderBy(time, F.asc_nulls_last("_change")))
-    covering = F.zeroifnull(F.sum("_change").over(so_far))
-    earliest = F.when(covering > 0, F.last("earliest", ignorenulls=True).over(so_far))
-    return (
-        stack([probes, pieces.select(*keys, "_day", edges)])
-        .withColumns({"covering": covering, "earliest": earliest})
-        .where(F.col("_change").isNull())
-        .select(*points.columns, "covering", "earliest")
+    standing = {
+        "covering": F.sum("_change").over(so_far),
+        "earliest": F.last("earliest", ignorenulls=True).over(so_far),
+    }
+    covered = (
+        stack([dated.select(*keys, "_day", time).distinct(), pieces.select(*keys, "_day", edges)])
+        .withColumns(standing)
+        .where("_change IS NULL AND covering > 0")
+        .select(*keys, time, *standing)
     )
+    return dated.join(covered, [*keys, time], "left").fillna(0, "covering").select(*points.columns, *standing)
 
 
-def count_covered_points(
+def coverage_by_group(
     intervals: DataFrame, points: DataFrame, keys: Sequence[str], time: str, groups: Sequence[str]
 ) -> DataFrame:
-    """Per ``groups`` and interval ``id``, the ``points`` of the same key that it covers.
+    """Per group of intervals that covers a point of its key: its ``hits`` and distinct ``points``.
 
-    An id may have one interval in each of several keys. ``new_points`` leaves out the points that
-    an earlier interval of the group covers, so it adds up to the group's distinct points.
+    A hit is an ``id`` with such an interval; an id may have one in each of several keys. The
+    intervals are read twice.
     """
     block = [*keys, "_day"]
-    edges = _one_row_per_day(intervals).select(
+    instants = materialize(_with_day(points, time).groupBy(*block, time).agg(F.count("*").alias("points")))
+    edges = _one_row_per_day(intervals, instants).select(
         *block, *groups, "id", F.explode(F.array("start", "end")).alias(time)
     )
-    instants = points.groupBy(*keys, time).agg(F.count("*").alias("_points"))
-    in_order = Window.partitionBy(*block).orderBy(time, F.asc_nulls_first("_points"))
+    marks = stack([edges.select(*block, time), instants]).groupBy(*block, time).agg(*totals("points"))
+    passed = F.sum("points").over(rows_before(Window.partitionBy(*block).orderBy(time)))
     # With a block's points numbered in time order, an interval covers those in (low, high].
-    ranges = (
-        stack([edges, instants.withColumn("_day", slot_number(F.col(time), DAY))])
-        .withColumn("passed", F.zeroifnull(F.sum("_points").over(rows_so_far(in_order))))
-        .where(F.col("_points").isNull())
+    ranges = materialize(
+        edges.join(marks.withColumn("passed", F.zeroifnull(passed)), [*block, time])
         .groupBy(*block, *groups, "id")
         .agg(F.min("passed").alias("low"), F.max("passed").alias("high"))
+        .where("high > low")
     )
-    taken = F.max("high").over(rows_before(Window.partitionBy(*block, *groups).orderBy("low", "id")))
-    counts = {
-        "points": F.col("high") - F.col("low"),
-        "new_points": F.greatest(F.col("high") - F.greatest("low", taken), F.lit(0)),
-    }
-    return ranges.withColumns(counts).groupBy(*groups, "id").agg(*totals(*counts))
+    widest = ranges.groupBy(*block, *groups, "low").agg(F.max("high").alias("high"))
+    taken = F.max("high").over(rows_before(Window.partitionBy(*block, *groups).orderBy("low")))
+    untaken = F.greatest(F.col("high") - F.greatest("low", taken), F.lit(0)).alias("points")
+    parts = stack([ranges.select(*groups, "id").distinct(), widest.select(*groups, untaken)])
+    return parts.groupBy(*groups).agg(F.count("id").alias("hits"), *totals("points"))

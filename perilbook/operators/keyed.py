@@ -6,12 +6,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many rows of a few keys and numbers take some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def without_bookkeeping(rows: DataFrame) -> DataFrame:
+    """Leave out processing times, partition numbers and the like, which begin with an underscore."""
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows and mark them for broadcast if they are few; otherwise a join shuffles them.
+
+    This is for checkpointed results, whose size Spark can only guess. It knows the size of files.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,16 +49,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str
     return top_per_key(rows, keys, [F.desc(name) for name in newest_by], 1, "_age").drop("_age")
 
 
-def upsert_rows(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()
-) -> DataFrame:
+def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows after a merge that replaces matching keys, adds new ones and deletes none.
 
-    With ``newest_by``, an incoming row must be the newest of its key to win, which makes the result
-    independent of the order and number of merges.
+    The incoming rows have unique keys, and are read more than once.
     """
-    if newest_by:
-        return latest_per_key(stack([stored, incoming]), keys, newest_by)
-    arrived = incoming.select(F.struct(*keys).alias("_key"))
     # Keys are compared as structs, in which null equals null.
+    arrived = broadcast_if_small(incoming.select(F.struct(*keys).alias("_key")))
     return stack([stored.join(arrived, F.struct(*keys) == F.col("_key"), "left_anti"), incoming])

@@ -31,7 +31,8 @@ def all_rows(window: WindowSpec) -> WindowSpec:
 def split_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``_block``, which cuts the rows in that order into pieces of about equal size.
 
-    The cuts come from a sample, so the result is checkpointed to show every reader the same ones.
+    The cuts come from a sample, so the rows are read twice, and the result is checkpointed to show
+    every reader the same cuts.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
 

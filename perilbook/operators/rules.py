@@ -102,21 +102,25 @@ def valid_rows(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return rows.where(all_of(~rule.fails(schema) for rule in rules if rule.criticality == ERROR))
 
 
-def flagged_rows(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """The rows that fail any rule, with a ``(name, message)`` list of errors and one of warnings."""
+def flagged_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that fail any rule, ``with_flags``."""
+    schema = rows.schema
+    return with_flags(rows.where(any_of(rule.fails(schema) for rule in rules)), rules)
+
+
+def with_flags(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add a ``(name, message)`` list of the errors that each row has, and one of its warnings."""
     schema = rows.schema
-    failures = {rule: rule.fails(schema) for rule in rules}
 
     def reasons(criticality: str) -> Column:
         entries = [
-            F.when(failed, F.struct(F.lit(rule.name), F.lit(rule.describe())))
-            for rule, failed in failures.items()
+            F.when(rule.fails(schema), F.struct(F.lit(rule.name), F.lit(rule.describe())))
+            for rule in rules
             if rule.criticality == criticality
         ]
         return F.array_compact(F.array(*entries)).cast("array<struct<name: string, message: string>>")
 
-    flagged = rows.where(any_of(failures.values()))
-    return flagged.withColumns({name: reasons(level) for level, name in FLAG_COLUMNS.items()})
+    return rows.withColumns({name: reasons(level) for level, name in FLAG_COLUMNS.items()})
 
 
 def one_row_per_flag(flagged: DataFrame) -> DataFrame:

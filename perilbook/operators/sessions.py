@@ -14,7 +14,8 @@ from perilbook.functions.times import micros, slot_number
 from perilbook.operators.ordered import rows_before, rows_so_far
 
 
-def _further_apart(earlier: Column, later: Column, gap: timedelta) -> Column:
+def further_apart(earlier: Column, later: Column, gap: timedelta) -> Column:
+    """Whether more than ``gap`` passes from the one instant to the other."""
     return F.unix_micros(later) - F.unix_micros(earlier) > micros(gap)
 
 
@@ -25,7 +26,7 @@ def with_session_start(
     slotted = rows.withColumn("_slot", slot_number(F.col(time), gap))
     slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
     in_order = Window.partitionBy(*keys).orderBy("_slot")
-    continues = ~_further_apart(F.lag("last").over(in_order), F.col("first"), gap)
+    continues = ~further_apart(F.lag("last").over(in_order), F.col("first"), gap)
     starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first"))).select(
         *keys, "_slot", F.max("start").over(rows_so_far(in_order)).alias("session_start")
     )
@@ -72,5 +73,5 @@ def silences(
                 earlier + F.col("before_first") - F.lag(earlier + F.col("up_to_last")).over(in_order)
             ).alias("failures"),
         )
-        .where(_further_apart(F.col("gap_start"), F.col("gap_end"), gap))
+        .where(further_apart(F.col("gap_start"), F.col("gap_end"), gap))
     )

@@ -4,10 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.plans.activity import reports, unlocated
 from perilbook.plans.activity.rollup import daily_activity
-from perilbook.plans.feeds.cleaning import FEEDS
+from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS
 from perilbook.plans.views import Views
 
 
+def earthquakes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earthquake sightings and magnitudes per state and day, reading no other source."""
+    views = Views(spark, data_dir)
+    return daily_activity({EARTHQUAKES.source: views.sightings(EARTHQUAKES)}, views.states())
+
+
+def alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert sightings, and the severe ones, per state and day, reading no other source."""
+    views = Views(spark, data_dir)
+    return daily_activity({ALERTS.source: views.sightings(ALERTS)}, views.states())
+
+
+def storms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm events and their toll per state and day, reading no other source."""
+    views = Views(spark, data_dir)
+    return daily_activity({"storms": views.storms()}, views.states())
+
+
 def top_storm_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the most storm events."""
     return reports.top_states(Views(spark, data_dir).rollup(), "storm_event_count")

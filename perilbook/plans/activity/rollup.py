@@ -4,24 +4,27 @@ Each source is reduced to its located records. These are stacked and aggregated
 takes one shuffle of partial sums and no join between the sources. It works on streams as well.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilbook.functions.columns import any_of
 from perilbook.functions.impact import is_severe
 from perilbook.functions.places import state_of_place
-from perilbook.functions.times import DAY, midnight, utc_date
-from perilbook.operators.keyed import stack
-from perilbook.plans.states import in_known_states, with_state_by_name
+from perilbook.functions.times import utc_date
+from perilbook.operators.keyed import stack, without_bookkeeping
+from perilbook.plans.states import in_known_states, with_state_by_name, with_state_name
 
 KEYS = ("state_abbr", "activity_date")
 
 # Cleaned rows by source: "earthquakes", "alerts", "storms", or some of them.
 Cleaned = Mapping[str, DataFrame]
 
+# The sum is a decimal, so a mean that ends in a half rounds the same in any order of the rows.
+_MEAN_MAGNITUDE = "double(round(try_divide(_magnitude_sum, earthquake_count), 2))"
+
 
 @dataclass(frozen=True)
 class Hazard:
@@ -54,8 +57,8 @@ HAZARDS = {
         inputs=("mag",),
         measures={
             "earthquake_count": "count_if(source = 'earthquakes')",
-            # In decimals, a mean that ends in a half rounds the same whatever the order of the rows.
-            "avg_magnitude": "double(round(sum(CAST(mag AS decimal(18, 16))) / count(mag), 2))",
+            "_magnitude_sum": "sum(CAST(mag AS decimal(18, 16)))",
+            "avg_magnitude": _MEAN_MAGNITUDE,
             "max_magnitude": "max(mag)",
         },
     ),
@@ -102,60 +105,56 @@ def located_records(cleaned: Cleaned, states: DataFrame, *keep: str) -> DataFram
 
 
 def daily_measures(cleaned: Cleaned, states: DataFrame) -> DataFrame:
-    """The measures of the given sources, for every state and date on which one has a record."""
-    measures = [
-        F.expr(sql).alias(name) for source in cleaned for name, sql in HAZARDS[source].measures.items()
-    ]
-    return located_records(cleaned, states).groupBy(*KEYS).agg(*measures)
+    """The measures of the given sources, for every state and date on which one has a record.
+
+    ``_magnitude_sum`` is there so that ``changed_days`` can carry the mean forward exactly.
+    """
+    measures = {name: sql for source in cleaned for name, sql in HAZARDS[source].measures.items()}
+    days = located_records(cleaned, states).groupBy(*KEYS)
+    return days.agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
 
 
 def daily_activity(cleaned: Cleaned, states: DataFrame) -> DataFrame:
-    """The rollup: ``daily_measures`` with the name of each state."""
-    return daily_measures(cleaned, states).join(states.select("state_abbr", "state_name"), "state_abbr")
+    """The rollup: the measures of the given sources, with the name of each state."""
+    return with_state_name(without_bookkeeping(daily_measures(cleaned, states)), states)
 
 
-def activity_dates(cleaned: Cleaned) -> DataFrame:
-    """The distinct dates on which the records fall. The calendar bounds their number."""
-    times = (rows.select(F.col(HAZARDS[source].time).alias("time")) for source, rows in cleaned.items())
-    return stack(times).select(utc_date(F.col("time")).alias("activity_date")).distinct()
+def has_activity() -> Column:
+    """Whether a row of the rollup counts any record."""
+    return any_of(F.col(name) > 0 for name in COUNTS)
 
 
-def dates_of_changed_storms(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The dates on which two states of the cleaned storms differ, in what the rollup uses of them.
+def changed_days(stored: DataFrame, news: Cleaned, states: DataFrame) -> DataFrame:
+    """The new ``daily_measures`` of the states and dates on which the news change the stored ones.
 
-    Hashes of the rows are added up by date, with opposite signs, so no event is shuffled. An event
-    that has moved shows on its old date and on its new one.
+    The news are the sightings of both feeds since then, which add to what is stored, so the older
+    ones are never read again. Corrections can move or spoil a storm event, so ``storms``, if given,
+    are all cleaned storms and replace the stored figures. That may leave a day without activity.
     """
-    storms = HAZARDS["storms"]
-    digest = F.xxhash64("event_id", "state_name", *map(F.zeroifnull, storms.inputs)).cast("decimal(20)")
-    day = utc_date(F.col(storms.time)).alias("activity_date")
-    signed = before.select(day, (-digest).alias("digest")).union(after.select(day, digest))
-    balance = signed.groupBy("activity_date").agg(F.sum("digest").alias("balance"))
-    return balance.where("balance != 0").drop("balance")
-
-
-def is_one_of(column: str, dates: Collection[date]) -> Column:
-    """Whether a date column holds one of the dates. Thousands are quicker to pass as SQL text."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-    return F.expr(f"{column} IN ({listed})")
-
+    arrived, types = daily_measures(news, states), dict(stored.dtypes)
+    old, new = F.col("old"), F.col("new")
 
-def on_dates(cleaned: Cleaned, dates: Collection[date]) -> Cleaned:
-    """The records of the given dates, with filters that let a scan skip partitions and files."""
-    start, end = midnight(min(dates)), midnight(max(dates) + DAY)
+    def figure(side: Column, name: str) -> Column:
+        return F.coalesce(side[name], F.lit(0).cast(types[name]))
 
-    def restricted(source: str) -> DataFrame:
-        rows, time = cleaned[source], F.col(HAZARDS[source].time)
-        if "event_year" in rows.columns:
-            rows = rows.where(F.col("event_year").isin({day.year for day in dates}))
-        in_range = rows.where((time >= start) & (time < end)).withColumn("_day", utc_date(time))
-        return in_range.where(is_one_of("_day", dates)).drop("_day")
+    added = ("earthquake_count", "_magnitude_sum", "alert_count", "severe_alert_count")
+    figures = {name: (figure(old, name) + figure(new, name)).cast(types[name]) for name in added}
+    for name in HAZARDS["storms"].measures:
+        figures[name] = figure(new if "storms" in news else old, name)
 
-    return {source: restricted(source) for source in cleaned}
+    return (
+        stored.select(*KEYS, F.struct(*MEASURES).alias("old"))
+        .join(arrived.select(*KEYS, F.struct("*").alias("new")), list(KEYS), "full")
+        .where(any_of(value != figure(old, name) for name, value in figures.items()))
+        .withColumns(figures | {"max_magnitude": F.greatest(old["max_magnitude"], new["max_magnitude"])})
+        .withColumn("avg_magnitude", F.expr(_MEAN_MAGNITUDE))
+        .select(*KEYS, *MEASURES)
+    )
 
 
 def compare_rollups(before: DataFrame, after: DataFrame) -> DataFrame:
     """The measures after a refresh, with a ``status``: added, kept, or removed and without any."""
     status = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").otherwise("kept")
     old, new = before.select(*KEYS, F.lit(True).alias("was")), after.withColumn("is", F.lit(True))
-    return old.join(new, list(KEYS), "full").select(*KEYS, status.alias("status"), *MEASURES)
+    compared = old.join(new, list(KEYS), "full").select(*KEYS, status.alias("status"), *MEASURES)
+    return without_bookkeeping(compared)

@@ -1,11 +1,11 @@
 """Where and when alerts were in force. All functions take one row per alert."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import totals
 from perilbook.functions.impact import is_severe
-from perilbook.functions.places import distinct_zones, state_of_zone
+from perilbook.functions.places import areas_of, distinct_zones
 from perilbook.functions.times import DAY, slots_touched
 from perilbook.operators.intervals import merge_intervals, peak_overlap
 from perilbook.plans.states import in_known_states
@@ -22,11 +22,6 @@ def zone_periods(alerts: DataFrame) -> DataFrame:
     return periods(alerts).withColumn("ugc", F.explode(distinct_zones(F.col("zones"))))
 
 
-def areas_of(zones: Column) -> Column:
-    """The distinct states and waters that a list of zone codes lies in."""
-    return F.array_distinct(F.transform(zones, state_of_zone))
-
-
 def in_force_by_state_and_day(alerts: DataFrame, states: DataFrame) -> DataFrame:
     """Per state and UTC date: the alerts in force, the severe and the new ones, and their zones."""
     zones, area = F.col("zones"), F.left("ugc", F.lit(2))

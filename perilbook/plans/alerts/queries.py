@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.plans.alerts import catalog, coverage, skill
 from perilbook.plans.feeds.cleaning import ALERTS
+from perilbook.plans.states import storms_in_zones
 from perilbook.plans.views import Views
 
 
@@ -37,12 +38,12 @@ def alert_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each storm struck a zone under an alert, and how much notice people had."""
     views = Views(spark, data_dir)
-    storms = skill.storms_in_zones(views.storms("cz_type"), views.states())
+    storms = storms_in_zones(views.storms("cz_type"), views.states())
     return skill.lead_times(storms, views.newest(ALERTS))
 
 
 def alert_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each forecast office's alerts were followed by a reported storm."""
     views = Views(spark, data_dir)
-    storms = skill.storms_in_zones(views.storms("cz_type"), views.states())
+    storms = storms_in_zones(views.storms("cz_type"), views.states())
     return skill.verification(storms, views.newest(ALERTS))

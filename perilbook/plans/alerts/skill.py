@@ -1,28 +1,20 @@
 """Alerts held against the storms that were reported later.
 
 An alert *covers* a storm event if it names the event's zone and is in force when the event begins.
+Both functions take the rows of ``storms_in_zones`` and one row per alert.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import total
-from perilbook.functions.places import zone_code
 from perilbook.functions.times import whole_seconds_between
-from perilbook.operators.intervals import count_covered_points, with_covering_intervals
+from perilbook.operators.intervals import coverage_by_group, with_covering_intervals
 from perilbook.operators.keyed import stack
 from perilbook.plans.alerts.coverage import zone_periods
-from perilbook.plans.states import with_state_by_name
 from perilbook.sources.scratch import materialize
 
 
-def storms_in_zones(storms: DataFrame, states: DataFrame, *keep: str) -> DataFrame:
-    """Id, zone code and begin of the cleaned storms, with ``cz_type``, that lie in a state's zone."""
-    ugc = zone_code(F.col("state_abbr"), F.col("cz_type"), F.col("cz_fips"))
-    zoned = with_state_by_name(storms, states).select("event_id", ugc.alias("ugc"), "begin_time", *keep)
-    return zoned.where("ugc IS NOT NULL")
-
-
 def lead_times(zoned_storms: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each storm event, the alerts that covered it and the notice that the first one gave."""
     covers = zone_periods(alerts).select("ugc", "id", "start", "end")
@@ -38,15 +30,15 @@ def verification(zoned_storms: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per office and kind of alert: how many covered a storm, and the share of false alarms."""
     groups = ["sender_name", "event"]
     issued = materialize(alerts.select("id", *groups, "zones", "effective", "expires"))
-    covered = count_covered_points(zone_periods(issued), zoned_storms, ["ugc"], "begin_time", groups)
-    count, verified = F.count("issued"), F.count_if(F.col("points") > 0)
+    covered = coverage_by_group(zone_periods(issued), zoned_storms, ["ugc"], "begin_time", groups)
+    count, verified = F.count("issued"), total("hits")
     return (
         stack([issued.select(*groups, F.lit(True).alias("issued")), covered])
         .groupBy(*groups)
         .agg(
             count.alias("alerts"),
             verified.alias("verified_alerts"),
-            total("new_points").alias("storm_events"),
+            total("points").alias("storm_events"),
             ((count - verified) / count).alias("false_alarm_ratio"),
         )
     )

@@ -1,4 +1,4 @@
-"""Giving metered usage a name and a price.
+"""Giving metered usage the name of the job or flow that ran.
 
 There are two views. The *budget* view covers the hazard workloads and joins the tables as they are,
 so repeated records, saved versions of a name and overlapping prices all multiply the cost. The
@@ -8,15 +8,16 @@ so repeated records, saved versions of a name and overlapping prices all multipl
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.columns import any_of, total
+from perilbook.functions.columns import any_of, total, totals
 from perilbook.functions.times import HOUR, first_of_month, slot_number
 from perilbook.operators.ordered import as_of_join
+from perilbook.plans.costs.prices import price_periods, price_timeline, spend, with_cost
 from perilbook.sources.scratch import materialize
 
-CURRENCY = "USD"
+_SPEND = ("records", "uncosted_records", "cost_usd")
 
 
 @dataclass(frozen=True)
@@ -44,45 +45,80 @@ HAZARD_WORKLOADS = Workloads(
 )
 
 
-def price_periods(prices: DataFrame) -> DataFrame:
-    """The dollar rows of the price list: product, ``valid_from``, ``valid_to`` and unit price."""
-    return prices.where(F.col("currency_code") == CURRENCY).select(
-        F.col("sku_name").alias("product"),
-        F.col("price_start_time").alias("valid_from"),
-        F.col("price_end_time").alias("valid_to"),
-        F.col("pricing.default").alias("unit_price_usd"),
-    )
+def priced_usage(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
+    """The budget view: one row per usage record, version of its names, and price in force."""
+    jobs, flows = (names.drop("change_time") for names in (billing.job_names, billing.flow_names))
+    named = _of_workloads(_with_ids(billing.usage), jobs, flows, workloads)
+    columns = ["record_id", "usage_date", "usage_start_time", "sku_name", "usage_quantity"]
+    return with_cost(named.select(*columns, "resource_name"), price_periods(billing.prices))
 
 
-def _in_period(product: str, instant: str) -> Column:
-    has_ended = (F.col(instant) >= F.col("valid_to")).eqNullSafe(True)
-    return (F.col(product) == F.col("product")) & (F.col(instant) >= F.col("valid_from")) & ~has_ended
+def cost_facts(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
+    """``priced_usage`` in short: each row stands for ``records`` of its rows, costing ``cost_usd``.
+
+    Usage is summed by resource, day and product before it meets the names, and equal names are
+    counted instead of repeated. A busy job is thus no larger in the join than any other.
+    """
+    daily = (
+        with_cost(_with_ids(billing.usage), price_periods(billing.prices))
+        .groupBy("job_id", "pipeline_id", "usage_date", "sku_name")
+        .agg(F.sum("cost_usd").alias("cost_usd"), F.count("*").alias("records"))
+    )
+    return _with_counted_names(daily, billing, workloads).select(
+        "resource_name",
+        "usage_date",
+        "sku_name",
+        *((F.col(name) * F.col("versions")).alias(name) for name in ("cost_usd", "records")),
+    )
 
 
-def price_timeline(prices: DataFrame) -> DataFrame:
-    """The ``price_periods`` recut so that they do not overlap, with the number of list rows in each.
+def overcount(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
+    """Per month, the budget view's cost split into what was really spent and what multiplies it.
 
-    The price is that of the row that started last, then the highest; rows without one are ignored.
+    The causes are added in turn: repeated records, then overlapping prices, then name versions.
     """
-    listed = price_periods(prices)
-    edges = listed.select(F.col("product").alias("sku"), F.explode(F.array("valid_from", "valid_to")).alias("start"))
-    following = F.lead("start").over(Window.partitionBy("sku").orderBy("start"))
-    pieces = edges.dropna().repartition("sku").distinct().withColumn("end", following)
-    price = F.col("unit_price_usd")
-    precedence = F.when(price.isNotNull(), F.struct("valid_from", price))
-    return (
-        pieces.join(listed, _in_period("sku", "start"))
-        .groupBy("sku", "start", "end")
-        .agg(F.max_by(price, precedence), F.count("*"))
-        .toDF(*listed.columns, "list_rows")
+    records = _with_ids(billing.usage)
+    exported = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+    copies, month = F.col("copies"), first_of_month(F.col("usage_date")).alias("month")
+    resources = (
+        with_cost(exported, price_timeline(billing.prices))
+        .groupBy("job_id", "pipeline_id", month)
+        .agg(
+            total("cost_usd").alias("once"),
+            total(F.col("cost_usd") * copies).alias("all_copies"),
+            total(F.col("usage_quantity") * F.col("listed_usd") * copies).alias("all_prices"),
+        )
+    )
+    named = _with_counted_names(resources, billing, workloads)
+    covered = named.groupBy(*resources.columns).agg(*totals("versions"))
+    budget = F.sum(F.col("all_prices") * F.col("versions"))
+    return covered.groupBy("month").agg(
+        budget.alias("budget_view_usd"),
+        F.sum("once").alias("spent_usd"),
+        (F.sum("all_copies") - F.sum("once")).alias("repeated_records_usd"),
+        (F.sum("all_prices") - F.sum("all_copies")).alias("overlapping_prices_usd"),
+        (budget - F.sum("all_prices")).alias("name_versions_usd"),
     )
 
 
-def with_cost(usage: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``unit_price_usd`` and ``cost_usd`` of each period that holds the usage's start, if any."""
-    priced = usage.join(periods, _in_period("sku_name", "usage_start_time"), "left")
-    cost = F.col("usage_quantity") * F.col("unit_price_usd")
-    return priced.withColumn("cost_usd", cost).drop("product", "valid_from", "valid_to")
+def chargeback(billing: Billing) -> DataFrame:
+    """The monthly spend of the whole account, under the name each resource had when it ran.
+
+    Records are summed by resource and instant before they look for a name. Those that find a job's
+    are summed by month at once, so that only the others look among the flows.
+    """
+    month, job_name = first_of_month(F.col("usage_date")).alias("month"), F.col("job_name")
+    instants = (
+        with_cost(_with_ids(billing.usage).distinct(), price_timeline(billing.prices))
+        .groupBy("job_id", "pipeline_id", "usage_start_time", month)
+        .agg(*spend())
+    )
+    by_job = _with_name_at_use(materialize(instants), billing.job_names, "job_id", "job_name")
+    if_unnamed = [F.when(job_name.isNull(), F.col(n)).alias(n) for n in ("pipeline_id", "usage_start_time")]
+    rest = by_job.groupBy("job_name", "month", *if_unnamed).agg(*totals(*_SPEND))
+    named = _with_name_at_use(materialize(rest), billing.flow_names, "pipeline_id", "flow_name")
+    resource = F.coalesce(job_name, "flow_name", F.lit("(unattributed)")).alias("resource_name")
+    return named.groupBy(resource, "month").agg(*totals(*_SPEND))
 
 
 def _with_ids(usage: DataFrame) -> DataFrame:
@@ -101,77 +137,19 @@ def _of_workloads(usage: DataFrame, jobs: DataFrame, flows: DataFrame, workloads
     )
 
 
-def priced_usage(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
-    """The budget view: one row per usage record, version of its names, and price in force."""
-    jobs, flows = (names.drop("change_time") for names in (billing.job_names, billing.flow_names))
-    named = _of_workloads(_with_ids(billing.usage), jobs, flows, workloads)
-    columns = ["record_id", "usage_date", "usage_start_time", "sku_name", "usage_quantity"]
-    return with_cost(named.select(*columns, "resource_name"), price_periods(billing.prices))
-
-
-def cost_facts(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
-    """``priced_usage`` in short: each row stands for ``records`` of its rows, costing ``cost_usd``.
-
-    Usage is summed by resource, day and product before it meets the names, and equal names are
-    counted instead of repeated. A busy job is thus no larger in the join than any other.
-    """
-    daily = (
-        with_cost(_with_ids(billing.usage), price_periods(billing.prices))
-        .groupBy("job_id", "pipeline_id", "usage_date", "sku_name")
-        .agg(F.sum("cost_usd").alias("cost_usd"), F.count("*").alias("records"))
-    )
+def _with_counted_names(usage: DataFrame, billing: Billing, workloads: Workloads) -> DataFrame:
+    """Like ``_of_workloads``, with one row for so many ``versions`` that bear the same names."""
     jobs = billing.job_names.groupBy("job_id", "name").agg(F.count("*").alias("job_versions"))
     flows = billing.flow_names.groupBy("pipeline_id", "name").agg(F.count("*").alias("flow_versions"))
-    copies = F.coalesce("job_versions", F.lit(1)) * F.coalesce("flow_versions", F.lit(1))
-    return _of_workloads(daily, jobs, flows, workloads).select(
-        "resource_name",
-        "usage_date",
-        "sku_name",
-        *((F.col(name) * copies).alias(name) for name in ("cost_usd", "records")),
-    )
-
-
-def spend() -> list[Column]:
-    """The aggregates of the chargeback view: records, those without a cost, and the cost."""
-    return [
-        F.count("*").alias("records"),
-        F.count_if(F.col("cost_usd").isNull()).alias("uncosted_records"),
-        total("cost_usd").alias("cost_usd"),
-    ]
+    versions = F.coalesce("job_versions", F.lit(1)) * F.coalesce("flow_versions", F.lit(1))
+    return _of_workloads(usage, jobs, flows, workloads).withColumn("versions", versions)
 
 
 def _with_name_at_use(usage: DataFrame, names: DataFrame, key: str, column: str) -> DataFrame:
     saved = F.col("change_time").alias("usage_start_time")
     versions = names.where("name IS NOT NULL").groupBy(key, saved).agg(F.max("name").alias(column))
-    return as_of_join(usage, versions, [key], "usage_start_time", lambda time: slot_number(time, HOUR))
+    return as_of_join(usage, versions, [key], "usage_start_time", _hour_of)
 
 
-def chargeback(billing: Billing) -> DataFrame:
-    """The monthly spend of the whole account, under the name each resource had when it ran."""
-    records = materialize(_with_ids(billing.usage).distinct().drop("record_id"))
-    by_job = materialize(_with_name_at_use(records, billing.job_names, "job_id", "job_name"))
-    named = _with_name_at_use(by_job, billing.flow_names, "pipeline_id", "flow_name")
-    resource = F.coalesce("job_name", "flow_name", F.lit("(unattributed)")).alias("resource_name")
-    month = first_of_month(F.col("usage_date")).alias("month")
-    return with_cost(named, price_timeline(billing.prices)).groupBy(resource, month).agg(*spend())
-
-
-def pricing_audit(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per product, the records that the price list prices once, never, twice or without an amount."""
-    records = usage.select("record_id", "sku_name", "usage_start_time", "usage_quantity").distinct()
-    finding = (
-        F.when(F.col("list_rows").isNull(), "no_period")
-        .when(F.col("list_rows") > 1, "overlap")
-        .when(F.col("unit_price_usd").isNull(), "no_amount")
-        .otherwise("priced")
-    )
-    return (
-        with_cost(records, price_timeline(prices))
-        .groupBy("sku_name", finding.alias("finding"))
-        .agg(
-            F.count("*").alias("records"),
-            total("usage_quantity").alias("usage_quantity"),
-            F.min("usage_start_time").alias("first_usage"),
-            F.max("usage_start_time").alias("last_usage"),
-        )
-    )
+def _hour_of(instant: Column) -> Column:
+    return slot_number(instant, HOUR)

@@ -24,8 +24,8 @@ def cost_by(facts: DataFrame, *dimensions: str) -> DataFrame:
 
 def running_total(facts: DataFrame, cap_usd: float = BUDGET_CAP_USD) -> DataFrame:
     """Daily and cumulative cost per resource and for ``(all)``, marking the first day at the cap."""
-    by_day = facts.groupingSets([["resource_name", "usage_date"], ["usage_date"]], "resource_name", "usage_date")
-    days = by_day.agg(total("cost_usd").alias("day_cost_usd"))
+    keys = ["resource_name", "usage_date"]
+    days = facts.groupingSets([keys, ["usage_date"]], *keys).agg(total("cost_usd").alias("day_cost_usd"))
     so_far = rows_so_far(Window.partitionBy("resource_name").orderBy("usage_date"))
     at_cap = F.col("running_cost_usd") >= cap_usd
     return (
@@ -41,9 +41,8 @@ def trend_forecast(facts: DataFrame, horizon_days: int = 30) -> DataFrame:
     Every resource is fitted over the days of all the facts. Days without usage cost nothing and add
     nothing to the sums, so the line follows in closed form without filling them in.
     """
-    daily = materialize(
-        facts.groupBy("resource_name", F.unix_date("usage_date").alias("day")).agg(total("cost_usd").alias("cost"))
-    )
+    by_day = facts.groupBy("resource_name", F.unix_date("usage_date").alias("day"))
+    daily = materialize(by_day.agg(total("cost_usd").alias("cost")))
     first, last = (edge or 0 for edge in daily.agg(F.min("day"), F.max("day")).first())
     days, middle = last - first + 1, (first + last) / 2
     spread = days * (days**2 - 1) / 12

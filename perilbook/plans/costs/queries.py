@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilbook.plans.costs import billing, budget
+from perilbook.plans.costs import billing, budget, prices
 from perilbook.plans.views import Views
 
 
@@ -45,6 +45,11 @@ def cost_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.trend_forecast(_cost_facts(spark, data_dir))
 
 
+def budget_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's budget figure is real, and how much is counted more than once."""
+    return billing.overcount(Views(spark, data_dir).billing())
+
+
 def cost_by_name_at_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly chargeback for the whole account, with no record counted twice."""
     return billing.chargeback(Views(spark, data_dir).billing())
@@ -53,4 +58,4 @@ def cost_by_name_at_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_pricing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage that falls into gaps or overlaps of the price list."""
     views = Views(spark, data_dir)
-    return billing.pricing_audit(views.table("compute_usage"), views.table("list_prices"))
+    return prices.pricing_audit(views.table("compute_usage"), views.table("list_prices"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import evaluated_once
-from perilbook.functions.documents import parse_framed, whole_document
+from perilbook.functions.documents import UNREAD, with_array_member
 from perilbook.functions.places import state_of_zone
 from perilbook.functions.times import from_epoch_millis, from_iso_text
 from perilbook.operators.expectations import Expectations, failing, passing
@@ -27,13 +27,13 @@ class Feed:
 
     source: str
     polls_table: str
-    schema: str
+    feature_type: str
     columns: Callable[[], list[Column]]
     expectations: Expectations
 
-    def documents(self, polls: DataFrame) -> DataFrame:
-        """Each poll's ``features``; null unless its payload is one whole JSON object."""
-        return parse_polls(polls, self.schema)
+    def documents(self, polls: DataFrame, *keep: str) -> DataFrame:
+        """Each poll's id, time and ``features``, with any further columns of the poll."""
+        return with_features(polls, self.feature_type).select("poll_id", "fetched_at", "features", *keep)
 
     def features(self, documents: DataFrame) -> DataFrame:
         """One flat row per element of ``features``, with the documents' other columns."""
@@ -49,12 +49,9 @@ class Feed:
         return failing(self.features(documents), self.expectations)
 
 
-def parse_polls(polls: DataFrame, schema: str) -> DataFrame:
-    """``poll_id``, ``fetched_at`` and the ``features`` of a whole payload, as the schema types them."""
-    payload = F.col("payload")
-    parsed = polls.withColumn("framed", parse_framed(payload, schema))
-    features = whole_document(payload, F.col("framed"))["features"]
-    return parsed.select("poll_id", "fetched_at", features.alias("features"))
+def with_features(polls: DataFrame, feature_type: str = UNREAD) -> DataFrame:
+    """Add whether the payload ``is_whole``, and its ``features``, which a failed poll has as null."""
+    return with_array_member(polls, "payload", "features", feature_type)
 
 
 def one_row_per_feature(documents: DataFrame) -> DataFrame:
@@ -112,13 +109,13 @@ def _alert_columns() -> list[Column]:
 EARTHQUAKES = Feed(
     source="earthquakes",
     polls_table="quake_polls",
-    schema="""features array<struct<
+    feature_type="""struct<
         id: string,
         geometry: struct<coordinates: array<double>>,
         properties: struct<
             mag: double, place: string, type: string, status: string, tsunami: bigint, time: bigint
         >
-    >>""",
+    >""",
     columns=_quake_columns,
     expectations={
         "valid_event_id": "id IS NOT NULL",
@@ -131,7 +128,7 @@ EARTHQUAKES = Feed(
 ALERTS = Feed(
     source="alerts",
     polls_table="alert_polls",
-    schema="""features array<struct<
+    feature_type="""struct<
         properties: struct<
             id: string, event: string, severity: string, certainty: string, urgency: string,
             headline: string, areaDesc: string, senderName: string,
@@ -139,7 +136,7 @@ ALERTS = Feed(
             geocode: struct<UGC: array<string>>,
             references: array<struct<identifier: string>>
         >
-    >>""",
+    >""",
     columns=_alert_columns,
     expectations={
         "valid_alert_id": "id IS NOT NULL",

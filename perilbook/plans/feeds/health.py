@@ -1,4 +1,4 @@
-"""How well the feeds arrive and keep their shape: outages, rule failures, new and drifting fields."""
+"""How well the feeds arrive and keep their shape: outages, rule failures and drifting types."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -6,13 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.columns import evaluated_once, names_where
-from perilbook.functions.documents import is_whole_object, parse_document
+from perilbook.functions.columns import evaluated_once
 from perilbook.functions.times import utc_date, whole_seconds_between
 from perilbook.operators.expectations import pass_counts
-from perilbook.operators.schema_growth import RESCUED
 from perilbook.operators.sessions import silences
-from perilbook.plans.feeds.cleaning import Feed, one_row_per_feature, parse_polls
+from perilbook.plans.feeds.cleaning import Feed, one_row_per_feature, with_features
 
 # Polls come every 15 minutes, so a longer pause than this means that one was missed.
 LONGEST_PAUSE = timedelta(minutes=20)
@@ -34,17 +32,16 @@ def expectation_metrics(feed: Feed, documents: DataFrame) -> DataFrame:
     return pass_counts(feed.features(dated), feed.expectations, ["fetch_date"])
 
 
-def has_features(payload: Column) -> Column:
-    """Whether a poll succeeded: it brought a whole document with a list of features, even if empty."""
-    features = parse_document(payload, "features array<string>")["features"]
-    return is_whole_object(payload) & features.isNotNull()
+def with_outcome(polls: DataFrame) -> DataFrame:
+    """Add whether a poll ``succeeded``: it brought a whole document with features, even if none."""
+    succeeded = evaluated_once(succeeded=F.col("features").isNotNull())
+    return with_features(polls).select(*polls.columns, succeeded)
 
 
 def poll_gaps(polls: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """The outages of each ``source`` and collector, with the polls that failed during them."""
     keys = ["source", "collector"]
-    attempts = polls.select(*keys, "fetched_at", evaluated_once(good=has_features(F.col("payload"))))
-    return silences(attempts, keys, "fetched_at", "good", longest_pause).select(
+    return silences(with_outcome(polls), keys, "fetched_at", "succeeded", longest_pause).select(
         *keys,
         "gap_start",
         "gap_end",
@@ -57,7 +54,7 @@ def type_conflicts(polls: DataFrame, declared: Mapping[str, str] = QUAKE_PROPERT
     """Every property value whose JSON type is not the declared one, as it was written."""
     fields = ", ".join(f"`{name}`: string" for name in declared)
     tagged = polls.withColumn("payload", _tag_values(F.col("payload"), list(declared)))
-    documents = parse_polls(tagged, f"features array<struct<properties: struct<{fields}>>>")
+    documents = with_features(tagged, f"struct<properties: struct<{fields}>>").select("poll_id", "features")
 
     def conflict(name: str) -> Column:
         value = F.col("feature.properties")[name]
@@ -86,38 +83,3 @@ def _tag_values(text: Column, names: Sequence[str]) -> Column:
     member = rf'("(?:{"|".join(names)})"\s*:\s*)'
     texts_tagged = F.regexp_replace(text, f'{member}"', '$1"s')
     return F.regexp_replace(texts_tagged, rf"{member}(-?\d[\d.eE+-]*)", '$1"n$2"')
-
-
-def field_census(raw: DataFrame, members: Sequence[str]) -> DataFrame:
-    """For each field of a raw feed table, how often it has a value and since when.
-
-    ``members`` are the columns that come from the documents. Rescued documents are counted from
-    their text, since their columns lack the values that did not fit.
-    """
-    property_names = raw.schema["features"].dataType.elementType["properties"].dataType.names
-    rescued = F.col(RESCUED)
-
-    def filled(record: Column, names: Sequence[str]) -> Column:
-        return names_where({name: record[name].isNotNull() for name in names})
-
-    def filled_keys(entries: Column) -> Column:
-        keys = F.map_keys(F.map_filter(entries, lambda _, value: value.isNotNull()))
-        return F.coalesce(keys, F.array())
-
-    as_maps = parse_document(rescued, "features array<struct<properties: map<string, string>>>")
-    in_document = F.when(rescued.isNull(), filled(F.struct("*"), members)).otherwise(
-        filled_keys(parse_document(rescued, "map<string, string>"))
-    )
-    in_properties = F.when(
-        rescued.isNull(), F.transform("features.properties", lambda one: filled(one, property_names))
-    ).otherwise(F.transform(as_maps["features"]["properties"], filled_keys))
-
-    levels = raw.select(
-        "_fetched_at", in_document.alias("document"), F.flatten(in_properties).alias("properties")
-    )
-    return (
-        levels.unpivot("_fetched_at", ["document", "properties"], "level", "fields")
-        .withColumn("field", F.explode("fields"))
-        .groupBy("level", "field")
-        .agg(F.count("*").alias("filled_count"), F.min("_fetched_at").alias("first_fetched_at"))
-    )

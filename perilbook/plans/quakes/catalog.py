@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.places import state_of_place
 from perilbook.functions.sphere import great_circle_km
+from perilbook.functions.times import DAY, HOUR, first_of_month, utc_date, whole_seconds_between
 from perilbook.operators.ordered import split_into_blocks, with_neighbours
 from perilbook.operators.proximity import point, within_radius
 from perilbook.plans.feeds.cleaning import SIGHTING_ORDER, newest_with_history
@@ -33,7 +34,7 @@ def revision_log(sightings: DataFrame) -> DataFrame:
     """One row per run of sightings that report a quake alike."""
     values = F.col("values")
     rows = sightings.select("id", *SIGHTING_ORDER, F.struct(*VERSIONED_COLUMNS).alias("values"))
-    blocks = split_into_blocks(rows, ["id", *SIGHTING_ORDER])
+    blocks = split_into_blocks(materialize(rows), ["id", *SIGHTING_ORDER])
     first_of_runs = (
         with_neighbours(blocks, ["id"], SIGHTING_ORDER, values)
         .where(~values.eqNullSafe(F.col("previous")))
@@ -54,6 +55,27 @@ def revision_log(sightings: DataFrame) -> DataFrame:
     )
 
 
+def reporting_delay(sightings: DataFrame, states: DataFrame) -> DataFrame:
+    """Per state, or none, and month: how long quakes took to appear on the feed.
+
+    Those first seen ``on_a_later_date`` change a day of the rollup that had already ended.
+    """
+    happened, seen = F.col("event_time"), F.col("first_seen")
+    delay = whole_seconds_between(happened, seen)
+    return (
+        latest_quakes(sightings, states)
+        .groupBy("state_abbr", first_of_month(utc_date(happened)).alias("month"))
+        .agg(
+            F.count("*").alias("quakes"),
+            F.count_if(delay <= HOUR.total_seconds()).alias("within_an_hour"),
+            F.count_if(delay > DAY.total_seconds()).alias("over_a_day"),
+            F.count_if(utc_date(seen) > utc_date(happened)).alias("on_a_later_date"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def nearest_state(
     quakes: DataFrame, zones: DataFrame, states: DataFrame, radius_km: float = 100.0
 ) -> DataFrame:

@@ -18,6 +18,12 @@ def quake_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.revision_log(Views(spark, data_dir).sightings(EARTHQUAKES))
 
 
+def quake_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly quakes reach the feed, and so how long a day's figures stay provisional."""
+    views = Views(spark, data_dir)
+    return catalog.reporting_delay(views.sightings(EARTHQUAKES), views.states())
+
+
 def quake_nearest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A state for the quakes whose place names none, from the nearest zone within 100 km."""
     views = Views(spark, data_dir)

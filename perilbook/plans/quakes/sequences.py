@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilbook.functions.sphere import AXES
 from perilbook.operators.proximity import earlier_neighbours, point, with_cluster
 from perilbook.operators.tiles import TILE_ROWS
 from perilbook.sources.scratch import materialize
@@ -34,14 +35,17 @@ def aftershock_flags(
     # Reports of one shock under several ids are compared once.
     shocks = ranked.groupBy("point", "mag").agg(F.count("*").alias("reports"), F.min("rank").alias("rank"))
     earlier = shocks.withColumnsRenamed({"point": "other", "mag": "other_mag"})
+    keys = [*AXES, "t", "mag"]
     triggers = (
         earlier_neighbours(shocks.select("point", "mag"), earlier, radius_km, window, tile_rows)
         .where("other_mag > mag")
-        .groupBy("point", "mag")
+        .select("point.*", "mag", "reports", "rank")
+        .groupBy(*keys)
         .agg(F.sum("reports").alias("triggers"), F.min("rank").alias("rank"))
         .join(ranked.select("rank", F.col("id").alias("mainshock_id")), "rank")
     )
-    return ranked.drop("rank").join(triggers, ["point", "mag"], "left").select(
+    flagged = ranked.select("id", "point.*", "mag").join(triggers, keys, "left")
+    return flagged.select(
         "id",
         F.col("triggers").isNotNull().alias("is_aftershock"),
         F.zeroifnull("triggers").alias("trigger_count"),

@@ -2,11 +2,15 @@
 
 No source can be trusted by itself: places may be abroad, zones may be at sea, and the storm
 publisher's state numbers are its own. Storms are therefore matched by name.
+
+The dimension is read from a file of a few kilobytes, so Spark broadcasts it in all these joins.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilbook.functions.places import zone_code
+
 
 def state_dimension(codes: DataFrame) -> DataFrame:
     """Type the list of states, which is all text in its file."""
@@ -27,3 +31,15 @@ def with_state_by_name(storms: DataFrame, states: DataFrame, how: str = "inner")
     """Add the ``state_abbr`` of the state whose upper-cased name is exactly ``state_name``."""
     names = states.select("state_abbr", F.upper("state_name").alias("state_name"))
     return storms.join(names, "state_name", how)
+
+
+def with_state_name(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Add the ``state_name`` of each row's ``state_abbr``."""
+    return rows.join(states.select("state_abbr", "state_name"), "state_abbr", "left")
+
+
+def storms_in_zones(storms: DataFrame, states: DataFrame, *keep: str) -> DataFrame:
+    """Id, zone code and begin of the cleaned storms, with ``cz_type``, that lie in a state's zone."""
+    ugc = zone_code(F.col("state_abbr"), F.col("cz_type"), F.col("cz_fips"))
+    zoned = with_state_by_name(storms, states).select("event_id", ugc.alias("ugc"), "begin_time", *keep)
+    return zoned.where("ugc IS NOT NULL")

@@ -5,14 +5,15 @@ there are publication dates.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import comma_list, names_where, total
 from perilbook.operators.keyed import latest_per_key
 from perilbook.operators.rules import Rule, valid_rows
-from perilbook.plans.storms.cleaning import CASUALTY_COLUMNS, EDITION
+from perilbook.plans.storms.cleaning import CASUALTY_COLUMNS, EDITION, clean_storms
 
 PROFILED_COLUMNS = (
     "event_id",
@@ -104,7 +105,7 @@ def revision_history(
     lines: DataFrame, rules: Sequence[Rule], columns: Sequence[str] = VERSIONED_COLUMNS
 ) -> DataFrame:
     """Every version that the event table has held of an event, with the dates it was current."""
-    loads = latest_per_key(valid_rows(lines, rules), ["event_id", "file_created"], ["line_id"])
+    loads = _loaded_lines(lines, rules)
     in_order, values = Window.partitionBy("event_id").orderBy("file_created"), F.struct(*columns)
     marked = loads.withColumn("repeats", values.eqNullSafe(F.lag(values).over(in_order)))
     return marked.where("NOT repeats").select(
@@ -114,3 +115,36 @@ def revision_history(
         F.lead("file_created").over(in_order).alias("valid_to"),
         *columns,
     )
+
+
+def loss_development(lines: DataFrame, rules: Sequence[Rule], as_of: datetime) -> DataFrame:
+    """Each year's events, deaths and damage as they stood after every publication that touched it.
+
+    ``damage_factor`` is the growth since the publication before, which tells how far to trust a
+    recent year. A line adds its toll when it is loaded and takes it back when it is superseded, so
+    one pass gives all the past states.
+    """
+    superseded = F.lead("file_created").over(Window.partitionBy("event_id").orderBy("file_created"))
+    loads = _loaded_lines(lines, rules).withColumn("superseded", superseded)
+    entries = clean_storms(loads, as_of, keep=["file_created", "superseded"]).selectExpr(
+        "event_year",
+        "deaths_direct",
+        # In decimals, what is taken back cancels exactly.
+        "try_cast(damage_total_usd AS decimal(28, 6)) AS damage",
+        "stack(2, file_created, 1, superseded, -1) AS (file_created, sign)",
+    )
+    sign, in_order = F.col("sign"), Window.partitionBy("event_year").orderBy("file_created")
+    amounts = {"events": 1, "deaths_direct": F.col("deaths_direct"), "damage": F.col("damage")}
+    standing = (
+        entries.dropna(subset="file_created")
+        .groupBy("event_year", "file_created")
+        .agg(*(F.sum(total(sign * amount)).over(in_order).alias(name) for name, amount in amounts.items()))
+    )
+    damage = F.col("damage").cast("double")
+    growth = F.try_divide(damage, F.lag(damage).over(in_order))
+    return standing.withColumns({"damage_total_usd": damage, "damage_factor": growth}).drop("damage")
+
+
+def _loaded_lines(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The line that each publication date puts into the event table for an event."""
+    return latest_per_key(valid_rows(lines, rules), ["event_id", "file_created"], ["line_id"])

@@ -84,7 +84,8 @@ def yearly_state_totals(storms: DataFrame, states: DataFrame, *also_by: str) ->
 def loss_exceedance(storms: DataFrame) -> DataFrame:
     """All damaging events from the costliest down: how often such a loss occurs, and the share so far."""
     loss = F.col("loss_usd")
-    losses = materialize(storms.select("event_id", "event_year", F.round("damage_total_usd", 2).alias("loss_usd")))
+    in_cents = F.round("damage_total_usd", 2).alias("loss_usd")
+    losses = materialize(storms.select("event_id", "event_year", in_cents))
     years = losses.agg(F.count_distinct("event_year")).scalar()
 
     order = [loss.desc(), "event_id"]

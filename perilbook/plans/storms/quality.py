@@ -17,6 +17,9 @@ from perilbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Rules become expressions of one plan, which sets a limit to their number.
+MAX_RULES = 2_000
+
 
 def quarantine_listing(quarantine: DataFrame) -> DataFrame:
     """Each quarantined line with the names of its errors and warnings."""
@@ -29,6 +32,12 @@ def quarantine_listing(quarantine: DataFrame) -> DataFrame:
     )
 
 
+def flag_listing(quarantine: DataFrame) -> DataFrame:
+    """Each quarantined line once for every check that it failed."""
+    flags = one_row_per_flag(quarantine)
+    return flags.select("line_id", "source_file", "event_id", "check_name", "criticality")
+
+
 def quarantine_rate(events: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row: the sizes of the event table and the quarantine, and the latter's share of both."""
     held = F.col("held")
@@ -98,7 +107,8 @@ def review_sample(quarantine: DataFrame, size: int = 20, seed: int = 0) -> DataF
     lot = F.xxhash64(F.lit(seed), "check_name", "line_id")
     drawn = top_per_key(flags, ["check_name"], [lot, "line_id"], size, "draw")
     sizes = flags.groupBy("check_name").agg(F.count("*").alias("flagged_lines"))
-    return drawn.join(sizes, "check_name").select("check_name", "draw", "flagged_lines", "line_id", "event_id")
+    sample = drawn.join(sizes, "check_name")
+    return sample.select("check_name", "draw", "flagged_lines", "line_id", "event_id")
 
 
 def damage_spellings(events: DataFrame) -> DataFrame:
@@ -115,6 +125,9 @@ def damage_spellings(events: DataFrame) -> DataFrame:
 
 def rules_from_table(table: DataFrame) -> list[Rule]:
     """Read a rule set that is kept as a table. It is configuration, written by hand and small."""
+    rows = table.take(MAX_RULES + 1)
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"a rule set may have {MAX_RULES} rules; apply a larger one in parts")
     return [
         Rule(
             name=row.rule_name,
@@ -126,7 +139,7 @@ def rules_from_table(table: DataFrame) -> list[Rule]:
             allowed=row.allowed,
             where=None if row.only_event_type is None else F.col("event_type") == row.only_event_type,
         )
-        for row in table.collect()
+        for row in rows
     ]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.config import load_rules
-from perilbook.plans.storms import cleaning, editions, impact, quality
+from perilbook.plans.storms import cleaning, editions, impact, plausibility, quality
 from perilbook.plans.views import Views
 
 
@@ -18,6 +18,11 @@ def flags_by_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flags_by_check(Views(spark, data_dir).storm_quarantine())
 
 
+def storm_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed check of every quarantined line, to drill down from ``flags_by_check``."""
+    return quality.flag_listing(Views(spark, data_dir).storm_quarantine())
+
+
 def quarantine_rate_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the quality of a year's extract improves from one edition to the next."""
     return quality.flag_rate_by_edition(Views(spark, data_dir).storm_lines(), load_rules())
@@ -58,6 +63,18 @@ def storm_temporal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.temporal_rejects(views.storm_events(), views.as_of)
 
 
+def storm_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms that may have been reported under several ids, and the toll counted too often if so."""
+    return plausibility.duplicate_reports(Views(spark, data_dir).storms("cz_type"))
+
+
+def storm_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms whose coordinates are impossible, or over 100 km from the zone that they name."""
+    views = Views(spark, data_dir)
+    storms = views.storms("cz_type", "begin_lat", "begin_lon")
+    return plausibility.misplaced_events(storms, views.table("zone_points"), views.states())
+
+
 def storm_history_with_century(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storm history with the years 50 to 99 read as last century's."""
     views = Views(spark, data_dir)
@@ -79,6 +96,12 @@ def storm_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.revision_history(Views(spark, data_dir).storm_lines(), load_rules())
 
 
+def storm_loss_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's reported toll has moved from one publication to the next."""
+    views = Views(spark, data_dir)
+    return editions.loss_development(views.storm_lines(), load_rules(), views.as_of)
+
+
 def storm_impact_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly casualties and damage of each kind of storm."""
     return impact.impact_by_type(Views(spark, data_dir).storms())

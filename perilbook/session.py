@@ -1,10 +1,9 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for. Results do not depend on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results are the same without these; they make large runs faster and steadier.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -12,41 +11,42 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State that grows with the history belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Lets streams, each of which runs in a session of its own, share compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Every stream runs in a session of its own. Without isolation, sessions share their compiled code.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # By default Spark looks up each file in a task of its own, and reads at most 32 files in one.
-_SMALL_FILE_SETTINGS = {
+_MANY_SMALL_FILES = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.sources.ignoreDataLocality": "true",
     "spark.sql.files.openCostInBytes": "65536",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, overrides: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out when ``spark-submit`` names it."""
-    builder = SparkSession.builder.appName("perilbook").config(map={**SETTINGS, **(overrides or {})})
+    settings = {**SETTINGS, **_SHARED_CODE, **(overrides or {})}
+    builder = SparkSession.builder.appName("perilbook").config(map=settings)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
-def for_small_files(spark: SparkSession) -> SparkSession:
-    """A sibling session for reading many small files. Whatever the given one sets still holds."""
+def for_arrivals(spark: SparkSession) -> SparkSession:
+    """A sibling session for reading files as they arrive. Whatever the given one sets still holds."""
     sibling = spark.newSession()
-    for key, value in (_SMALL_FILE_SETTINGS | spark.conf.getAll).items():
+    for key, value in (_SHARED_CODE | _MANY_SMALL_FILES | spark.conf.getAll).items():
         if sibling.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
     return sibling

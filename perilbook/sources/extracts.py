@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
-from perilbook.session import for_small_files
+from perilbook.session import for_arrivals
 from perilbook.sources.folders import Folder
-from perilbook.sources.inputs import BYTES_PER_BATCH, SCHEMAS
+from perilbook.sources.inputs import SCHEMAS, stream_reader
 from perilbook.sources.scratch import new_scratch_folder
 
 # RFC 4180 quoting, with nothing trimmed or normalized, so that any text survives the round trip.
@@ -56,12 +56,12 @@ def stage_extracts(lines: DataFrame, staging: Folder) -> None:
 
 def read_extracts(staging: Folder) -> DataFrame:
     """The typed lines of all staged files."""
-    return _staged_lines(for_small_files(staging.spark).read, staging)
+    return _staged_lines(for_arrivals(staging.spark).read, staging)
 
 
 def stream_extracts(staging: Folder) -> DataFrame:
     """The typed lines of newly staged files, as a stream."""
-    return _staged_lines(staging.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH), staging)
+    return _staged_lines(stream_reader(staging.spark), staging)
 
 
 def _staged_lines(reader: DataFrameReader | DataStreamReader, staging: Folder) -> DataFrame:
@@ -75,25 +75,23 @@ def _line_schema() -> StructType:
 
 
 def read_published_extracts(spark: SparkSession, pattern: str) -> DataFrame:
-    """Lines ready for staging, from files as the publisher names them: ``*_d2023_c20240315.csv.gz``.
+    """The lines of files as the publisher names and fills them: ``*_d2023_c20240315.csv.gz``.
 
-    The files share one header. Its names are matched in any case and order; columns that it lacks
-    and values that do not fit their type are null. ``line_id`` rises within each file.
+    The files share one header, whose names are read in lower case and may come in any order. Known
+    columns get their types, and are null if absent or unreadable; all others are kept as text.
+    ``line_id`` rises within each file.
     """
     files = spark.read.options(**_READING_ANY_LINE_END).csv(pattern)
-    name = F.col("_metadata.file_name")
+    file_name = F.col("_metadata.file_name")
     values = {header.lower(): files[f"`{header}`"] for header in files.columns} | {
         "line_id": F.monotonically_increasing_id(),
-        "source_file": name,
-        "file_year": F.regexp_extract(name, _EDITION_IN_NAME, 1),
-        "file_created": F.to_date(F.regexp_extract(name, _EDITION_IN_NAME, 2), "yyyyMMdd"),
+        "source_file": file_name,
+        "file_year": F.regexp_extract(file_name, _EDITION_IN_NAME, 1),
+        "file_created": F.to_date(F.regexp_extract(file_name, _EDITION_IN_NAME, 2), "yyyyMMdd"),
     }
-    return files.select(
-        *(
-            values.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in _line_schema()
-        )
-    )
+    types = {field.name: field.dataType for field in _line_schema()}
+    known = [values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()]
+    return files.select(*known, *(value.alias(name) for name, value in values.items() if name not in types))
 
 
 def stage_state_list(codes: DataFrame) -> str:

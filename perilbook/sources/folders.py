@@ -32,13 +32,20 @@ class Folder:
         """Whether there is a file or folder of that name inside."""
         return self._system.exists(self._entry(name))
 
-    def numbers(self, prefix: str) -> list[int]:
-        """The numbers of the entries named ``<prefix><number>``, ascending."""
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or folder inside."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
+    def names(self) -> list[str]:
+        """The files and folders inside, sorted."""
         if not self._system.exists(self._to_path(self.path)):
             return []
         entries = self._system.listStatus(self._to_path(self.path))
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of the entries named ``<prefix><number>``, ascending."""
+        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -3,6 +3,10 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from perilbook.session import for_arrivals
+from perilbook.sources.folders import Folder
 
 SCHEMAS = {
     "quake_polls": """
@@ -48,11 +52,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for streams of files."""
+    return for_arrivals(spark).readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
 
 
 def read_polls(spark: SparkSession, data_dir: str, name: str, as_stream: bool = False) -> DataFrame:
@@ -60,9 +68,8 @@ def read_polls(spark: SparkSession, data_dir: str, name: str, as_stream: bool =
 
     Spark splits by compressed size, which hides how much work it is to parse the payloads.
     """
-    stored, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    polls = stream_table(spark, data_dir, name) if as_stream else stored
+    polls = (stream_table if as_stream else read_table)(spark, data_dir, name)
+    size, cores = Folder(spark, data_dir).size_of(f"{name}.parquet"), spark.sparkContext.defaultParallelism
     return polls.repartition(cores, "poll_id") if size < cores * SMALL_BYTES_PER_CORE else polls
 
 

@@ -15,9 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.documents import is_whole_object, parse_document
+from perilbook.functions.documents import UNREAD, is_whole_object, with_array_member
 from perilbook.functions.times import utc_date
-from perilbook.session import for_small_files
+from perilbook.session import for_arrivals
 from perilbook.sources.folders import Folder
 from perilbook.sources.scratch import materialize
 
@@ -39,15 +39,14 @@ def land_snapshots(polls: DataFrame, landing: Folder) -> DataFrame:
     ``polls`` has ``source``, ``poll_id``, ``fetched_at`` and ``payload``. The executors write the
     files, and all are in place when this returns.
     """
-    payload, landed = F.col("payload"), F.col("landed")
+    landed = F.col("is_whole")
     day = F.date_format(utc_date(F.col("fetched_at")), "'year='yyyy'/month='MM'/day='dd")
-    features = parse_document(payload, "features array<string>")["features"]
-    files = polls.withColumn("landed", is_whole_object(payload)).select(
+    files = with_array_member(polls, "payload", "features", UNREAD).select(
         "source",
         "poll_id",
-        "landed",
+        landed.alias("landed"),
         F.when(landed, F.concat_ws("/", "source", F.lit("raw"), day)).alias("folder"),
-        F.when(landed, F.zeroifnull(F.array_size(features))).alias("feature_count"),
+        F.when(landed, F.zeroifnull(F.array_size("features"))).alias("feature_count"),
         F.format_string(_FILE_NAME, "poll_id", F.unix_micros("fetched_at")).alias("name"),
         "payload",
     )
@@ -62,11 +61,10 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
     """
     folder = landing / f"{source}/raw"
     folder.create()
-    files = (
-        for_small_files(landing.spark)
-        .readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True, pathGlobFilter="*.json")
-        .load(folder.path, "binaryFile", _FILE)
+    reader = for_arrivals(landing.spark).readStream.options(
+        maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
+    files = reader.load(folder.path, "binaryFile", _FILE)
 
     def name_part(index: int) -> Column:
         return F.regexp_extract("path", _FILE_NAME_PARTS, index).try_cast("bigint")

@@ -1,4 +1,4 @@
-"""Stored Parquet tables that a failed job cannot leave half written.
+"""Folders of Parquet files that a failed job cannot leave half written.
 
 Spark writes every change into a fresh folder, and one rename then makes it visible. Nothing is
 overwritten or deleted, so a DataFrame keeps showing the table as it was when it was read. Each
@@ -10,14 +10,25 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perilbook.operators.keyed import latest_per_key, upsert_rows
 from perilbook.sources.folders import Folder
-from perilbook.sources.inputs import BYTES_PER_BATCH
-from perilbook.sources.scratch import cached
+from perilbook.sources.inputs import stream_reader
+from perilbook.sources.scratch import materialize
+
+LOAD = "_load"
+PARTITION = "_partition"
+
+# What ``AppendTable.last_load`` gives before the first load, which has the number 0 or a higher one.
+NO_LOAD = -1
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class AppendTable:
@@ -31,42 +42,47 @@ class AppendTable:
         self.folder = folder
         self.template = template
 
-    def last_load(self) -> int | None:
+    def loads(self) -> list[int]:
+        """The numbers of the stored loads, ascending."""
+        return self.folder.numbers(f"{LOAD}=")
+
+    def last_load(self) -> int:
         """The highest load number so far."""
-        return max(self.folder.numbers("_load="), default=None)
+        return max(self.loads(), default=NO_LOAD)
 
     def schema(self) -> StructType:
         """The columns of the latest load."""
         load = self.last_load()
-        if load is None:
+        if load == NO_LOAD:
             return self.template().schema
-        return StructType.fromJson(json.loads(self.folder.read_text(f"_load={load}/_schema.json")))
+        return StructType.fromJson(json.loads(self.folder.read_text(f"{LOAD}={load}/_schema.json")))
 
     def append(self, rows: DataFrame, load: int) -> None:
         """Store the rows as that load, unless an earlier attempt already did."""
-        if self.folder.holds(f"_load={load}"):
+        if self.folder.holds(f"{LOAD}={load}"):
             return
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.path}/{draft}")
         self.folder.write_text(f"{draft}/_schema.json", rows.schema.json())
-        self.folder.publish(draft, f"_load={load}")
+        self.folder.publish(draft, f"{LOAD}={load}")
 
-    def read(self, after_load: int | None = None) -> DataFrame:
-        """All rows, or those of the loads after the given one."""
+    def read(self, after: int = NO_LOAD, up_to: int | None = None) -> DataFrame:
+        """All rows, or those of a range of loads."""
         self.folder.create()
-        reader = self.folder.spark.read.schema(self.schema().add("_load", "long"))
-        rows = reader.parquet(self.folder.path)
-        if after_load is not None:
-            rows = rows.where(F.col("_load") > after_load)
-        return rows.drop("_load")
+        rows = self.folder.spark.read.schema(_with_load(self.schema())).parquet(self.folder.path)
+        if up_to is not None:
+            rows = rows.where(F.col(LOAD) <= up_to)
+        return rows.where(F.col(LOAD) > after).drop(LOAD)
 
     def stream(self) -> DataFrame:
         """The template's columns as a stream of new loads. Columns added since are not read."""
         self.folder.create()
-        schema = StructType(list(self.template().schema)).add("_load", "long")
-        reader = self.folder.spark.readStream.schema(schema)
-        rows = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(self.folder.path)
-        return rows.drop("_load")
+        reader = stream_reader(self.folder.spark).schema(_with_load(self.template().schema))
+        return reader.parquet(self.folder.path).drop(LOAD)
+
+
+def _with_load(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(LOAD, "long")
 
 
 @dataclass(frozen=True)
@@ -84,11 +100,15 @@ class VersionedTable:
 
     A small file per version lists the folders that belong to it. Jobs record their progress in its
     notes, which thereby change together with the data.
+
+    With ``compact``, a write first gathers the rows by partition, which gives few files and still
+    spreads a large partition over many tasks. Large tables are better off without that shuffle.
     """
 
-    def __init__(self, folder: Folder, partition_by: str | None = None):
+    def __init__(self, folder: Folder, partition_by: str | None = None, compact: bool = True):
         self.folder = folder
         self.partition_by = partition_by
+        self.compact = compact
 
     def version(self, number: int | None = None) -> Version | None:
         """The numbered version or else the current one; ``None`` before the first write."""
@@ -108,23 +128,33 @@ class VersionedTable:
         """The partitions that hold rows."""
         return sorted(map(int, self.current().folders))
 
+    def partitions_changed(self, since: Version | None) -> list[int]:
+        """The partitions that were added, rewritten or emptied after the given version."""
+        before, now = (version.folders if version else {} for version in (since, self.version()))
+        return sorted(int(key) for key in before | now if before.get(key) != now.get(key))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use. They may go once no running query reads them."""
+        versions = [self.version(number) for number in self.folder.numbers("_version-")]
+        used = {path for version in versions for path in version.folders.values()}
+        in_use = set(versions[-1].folders.values()) if versions else set()
+        return [f"{self.folder.path}/{path}" for path in sorted(used - in_use)]
+
     def notes(self) -> dict:
         """What the last writer recorded."""
         current = self.version()
         return current.notes if current else {}
 
-    def read(
-        self, version: Version | None = None, partitions: Collection[int] | None = None
-    ) -> DataFrame:
+    def read(self, version: Version | None = None, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given or current version, from all partitions or the listed ones."""
         version = version or self.current()
         spark, schema = self.folder.spark, StructType.fromJson(version.schema)
         wanted = version.folders.keys() if partitions is None else set(map(str, partitions))
         paths = [f"{self.folder.path}/{path}" for key, path in version.folders.items() if key in wanted]
         if not paths:
-            return spark.createDataFrame([], schema).limit(0)
+            return no_rows(spark, schema)
         rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-        return rows.select(*schema.names)
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make the rows, with their schema, the whole content of the table."""
@@ -139,11 +169,6 @@ class VersionedTable:
         kept = {key: path for key, path in stored.items() if key not in replaced}
         self._commit(rows, kept, current, notes)
 
-    def partitions_changed(self, since: Version | None) -> list[int]:
-        """The partitions that were added, rewritten or emptied after the given version."""
-        before, now = (version.folders if version else {} for version in (since, self.version()))
-        return sorted(int(key) for key in before | now if before.get(key) != now.get(key))
-
     def _commit(
         self, rows: DataFrame, kept: dict[str, str], base: Version | None, notes: Mapping | None
     ) -> None:
@@ -160,35 +185,63 @@ class VersionedTable:
         if column is None:
             rows.write.parquet(target.path)
             return {"all": name}
-        # Rebalancing gives each partition few files, and spreads a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(target.path)
+        gathered = rows.hint("rebalance", column) if self.compact else rows
+        gathered.write.partitionBy(column).parquet(target.path)
         return {str(value): f"{name}/{column}={value}" for value in target.numbers(f"{column}=")}
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key, in which an upsert rewrites only the partitions it touches.
+    """A table with one row per key, in which an upsert rewrites only the partitions it changes.
 
-    ``partition`` is an integer computed from the key, with a bounded number of values. Where rows
-    share a key, the one that is greatest in the ``newest_by`` columns stays, stored or incoming.
-    Without ``newest_by``, incoming keys must be unique and always win.
+    ``partition`` is an integer computed from the key, with a bounded number of values.
     """
 
-    def __init__(
-        self, folder: Folder, keys: Sequence[str], partition: Column, newest_by: Sequence[str] = ()
-    ):
-        super().__init__(folder, partition_by="_partition")
+    def __init__(self, folder: Folder, keys: Sequence[str], partition: Column, compact: bool = True):
+        super().__init__(folder, PARTITION, compact)
         self.keys = list(keys)
         self._partition = partition
-        self._newest_by = newest_by
 
-    def upsert(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Make the rows, whose keys are unique, the whole content of the table."""
+        super().replace(rows.withColumn(PARTITION, self._partition), notes)
+
+    def upsert(self, rows: DataFrame, notes: Mapping | None = None, keep: Column | None = None) -> None:
         """Insert new keys and replace stored ones in all columns. Creates the table if absent.
 
-        The keys are read first and the rows afterwards, so cache rows that are costly to compute.
+        Incoming keys are unique. A row that does not meet ``keep`` deletes its key instead.
         """
-        rows = rows.withColumn(self.partition_by, self._partition)
+        keep = F.lit(True) if keep is None else keep
         if self.version() is None:
-            self.replace(latest_per_key(rows, self.keys, self._newest_by) if self._newest_by else rows)
-        elif touched := [row[0] for row in rows.select(self.partition_by).distinct().collect()]:
-            merged = upsert_rows(self.read(partitions=touched), rows, self.keys, self._newest_by)
-            self.replace_partitions(merged, touched)
+            self.replace(rows.where(keep), notes)
+            return
+        changes = materialize(self._changes(rows.withColumn(PARTITION, self._partition)))
+        partitions = changes.select(F.explode(F.array(PARTITION, "_leaves"))).dropna().distinct()
+        touched = [row[0] for row in partitions.collect()]
+        if touched or notes:
+            merged = upsert_rows(self.read(partitions=touched), changes.drop("_leaves"), self.keys)
+            self.replace_partitions(merged.where(keep), touched, notes)
+
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        """The rows that take effect, each with the partition that its key ``_leaves``, if any."""
+        return incoming.withColumn("_leaves", F.col(PARTITION))
+
+
+class LatestTable(KeyedTable):
+    """A keyed table that holds the row that is greatest in the ``newest_by`` columns.
+
+    The content does not depend on the order of the upserts, and repeating one writes nothing. Keys
+    are not null. ``partition`` may be computed from any columns, so a key can move to another.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str], partition: Column, newest_by: Sequence[str]):
+        super().__init__(folder, keys, partition, compact=False)
+        self._newest_by = newest_by
+
+    def upsert(self, rows: DataFrame, notes: Mapping | None = None, keep: Column | None = None) -> None:
+        """Store the newest of each key's rows, unless the table holds one that is as new."""
+        super().upsert(latest_per_key(rows, self.keys, self._newest_by), notes, keep)
+
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        age, held = F.struct(*self._newest_by), F.col("_held")
+        stored = self.read().select(*self.keys, age.alias("_held"), F.col(PARTITION).alias("_leaves"))
+        return incoming.join(stored, self.keys, "left").where(held.isNull() | (age > held)).drop("_held")

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.impact import is_severe
-from perilbook.functions.places import state_of_place
+from perilbook.functions.places import areas_of, state_of_place
 from perilbook.functions.times import micros, slot_number
-from perilbook.jobs.warehouse import Warehouse
-from perilbook.plans.alerts.coverage import areas_of
-from perilbook.plans.states import in_known_states
+from perilbook.plans.states import in_known_states, with_state_name
+from perilbook.streaming.repeats import first_occurrences
 from perilbook.streaming.sinks import append_to_log
+from perilbook.warehouse import Warehouse
 
 
 def emit_severe_notices(warehouse: Warehouse, alerts: DataFrame, states: DataFrame) -> DataFrame:
     """Notify each state that a severe alert reaches, once per severity and kind of event."""
-    severe = alerts.where(is_severe(F.col("severity")))
-    notices = severe.select("id", F.explode(areas_of(F.col("zones"))).alias("state_abbr"), "severity", "event")
-    named = notices.join(states, "state_abbr").select(*notices.columns, "state_name")
-    name = "live/severe_notices"
-    return append_to_log(named.dropDuplicates(notices.columns), warehouse.folder(name).path, warehouse.checkpoint(name))
+    keys = ["id", "state_abbr", "severity", "event"]
+    reached = in_known_states(_severe(alerts), states, F.explode(areas_of(F.col("zones"))))
+    notices = with_state_name(first_occurrences(reached.select(*keys)), states)
+    return _emit(warehouse, "live/severe_notices", notices.select(*keys, "state_name"))
 
 
 def emit_quakes_after_alerts(
@@ -37,21 +36,24 @@ def emit_quakes_after_alerts(
     busy state is spread out and a quake meets only the alerts of the hours around it.
     """
     event_time, effective = F.col("event_time"), F.col("effective")
-    felt = (
-        in_known_states(quakes.where(F.col("mag") >= min_magnitude), states, state_of_place(F.col("place")))
-        .select("state_abbr", F.col("id").alias("quake_id"), event_time)
-        .dropDuplicates()
-        .withColumn("slot", slot_number(event_time, within))
-    )
+    strong = quakes.where(F.col("mag") >= min_magnitude).withColumnRenamed("id", "quake_id")
+    felt = in_known_states(strong, states, state_of_place(F.col("place")))
+    warned = in_known_states(_severe(alerts).withColumnRenamed("id", "alert_id"), states, F.col("state_abbr"))
+
+    shocks = first_occurrences(felt.select("state_abbr", "quake_id", event_time))
+    warnings = first_occurrences(warned.select("state_abbr", "alert_id", effective))
     first_slot = slot_number(effective, within)
-    warned = (
-        in_known_states(alerts.where(is_severe(F.col("severity"))), states, F.col("state_abbr"))
-        .select("state_abbr", F.col("id").alias("alert_id"), effective)
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    pairs = shocks.withColumn("slot", slot_number(event_time, within)).join(
+        warnings.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))), ["state_abbr", "slot"]
     )
     delay = F.unix_micros(event_time) - F.unix_micros(effective)
-    pairs = felt.join(warned, ["state_abbr", "slot"]).where(delay.between(0, micros(within)))
-    matches = pairs.select("quake_id", "alert_id", "state_abbr").dropDuplicates()
-    name = "live/quakes_after_alerts"
-    return append_to_log(matches, warehouse.folder(name).path, warehouse.checkpoint(name))
+    matches = pairs.where(delay.between(0, micros(within))).select("quake_id", "alert_id", "state_abbr")
+    return _emit(warehouse, "live/quakes_after_alerts", first_occurrences(matches))
+
+
+def _severe(alerts: DataFrame) -> DataFrame:
+    return alerts.where(is_severe(F.col("severity")))
+
+
+def _emit(warehouse: Warehouse, name: str, notices: DataFrame) -> DataFrame:
+    return append_to_log(notices, warehouse.folder(name), warehouse.checkpoint(name))

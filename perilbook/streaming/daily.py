@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.times import month_number
-from perilbook.jobs.warehouse import Warehouse, without_bookkeeping
 from perilbook.plans.activity.rollup import KEYS, Cleaned, daily_measures
-from perilbook.plans.costs.billing import price_timeline, spend, with_cost
-from perilbook.sources.scratch import materialize
+from perilbook.plans.costs.prices import price_timeline, spend, with_cost
 from perilbook.sources.tables import KeyedTable
+from perilbook.streaming.repeats import first_occurrences
 from perilbook.streaming.sinks import upsert_changes
+from perilbook.warehouse import Warehouse
 
 
 def update_state_activity(warehouse: Warehouse, sightings: Cleaned, states: DataFrame) -> DataFrame:
@@ -23,11 +23,10 @@ def update_spend(warehouse: Warehouse, usage: DataFrame, prices: DataFrame) -> D
     """Keep the spend per day and product current, counting each usage record once."""
     keys = ["usage_date", "sku_name"]
     records = usage.select("record_id", *keys, "usage_start_time", "usage_quantity")
-    priced = with_cost(records.dropDuplicates(["record_id"]), materialize(price_timeline(prices)))
+    priced = with_cost(first_occurrences(records, ["record_id"]), price_timeline(prices))
     return _keep(warehouse, "live/daily_spend", priced.groupBy(*keys).agg(*spend()), keys, "usage_date")
 
 
 def _keep(warehouse: Warehouse, name: str, figures: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     table = KeyedTable(warehouse.folder(name), keys, month_number(F.col(day)))
-    upsert_changes(figures, table, warehouse.checkpoint(name))
-    return without_bookkeeping(table.read())
+    return upsert_changes(figures, table, warehouse.checkpoint(name))

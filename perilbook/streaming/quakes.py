@@ -7,31 +7,24 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.places import state_of_place
 from perilbook.functions.times import month_number, utc_date
-from perilbook.jobs.warehouse import Warehouse, without_bookkeeping
-from perilbook.operators.keyed import stack
-from perilbook.operators.sessions import with_session_start
+from perilbook.operators.keyed import broadcast_if_small, stack, without_bookkeeping
+from perilbook.operators.sessions import further_apart, with_session_start
 from perilbook.plans.feeds.cleaning import SIGHTING_ORDER
 from perilbook.plans.states import in_known_states
-from perilbook.sources.scratch import cached
-from perilbook.sources.tables import KeyedTable, VersionedTable
+from perilbook.sources.scratch import cached, materialize
+from perilbook.sources.tables import KeyedTable, LatestTable, VersionedTable, no_rows
+from perilbook.streaming.repeats import first_occurrences
 from perilbook.streaming.sinks import for_each_batch, upsert_changes
-
-
-def _month_of(time: str) -> Column:
-    return month_number(utc_date(F.col(time)))
-
-
-def _in_states(sightings: DataFrame, states: DataFrame) -> DataFrame:
-    located = in_known_states(sightings, states, state_of_place(F.col("place")))
-    return located.select("state_abbr", "event_time", "id", "mag")
+from perilbook.warehouse import Warehouse
 
 
 def update_catalog(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
-    """Keep the newest sighting of each quake. A snapshot that comes late replaces no newer one."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(warehouse.quake_partitions))
-    table = KeyedTable(warehouse.folder("live/quakes"), ["id"], bucket, SIGHTING_ORDER)
-    upsert_changes(sightings, table, warehouse.checkpoint("live/quakes"))
-    return without_bookkeeping(table.read())
+    """Keep the newest sighting of each quake. A snapshot that comes late replaces no newer one.
+
+    Quakes are stored by the month they were last seen in, so a batch rewrites the recent ones only.
+    """
+    table = LatestTable(warehouse.folder("live/quakes"), ["id"], _month_of("fetched_at"), SIGHTING_ORDER)
+    return upsert_changes(sightings, table, warehouse.checkpoint("live/quakes"))
 
 
 def update_sliding_windows(
@@ -53,13 +46,14 @@ def update_sliding_windows(
         F.col("span.end").alias("window_end"),
         F.expr("stack(2, id, NULL, NULL, mag) AS (id, mag)"),
     )
-    windows = facts.dropDuplicates().groupBy("state_abbr", "window_start", "window_end").agg(
-        F.count("id").alias("quakes"), F.max("mag").alias("max_magnitude")
+    windows = (
+        first_occurrences(facts)
+        .groupBy("state_abbr", "window_start", "window_end")
+        .agg(F.count("id").alias("quakes"), F.max("mag").alias("max_magnitude"))
     )
     name = "live/quake_windows"
     table = KeyedTable(warehouse.folder(name), ["state_abbr", "window_start"], _month_of("window_start"))
-    upsert_changes(windows, table, warehouse.checkpoint(name))
-    return without_bookkeeping(table.read())
+    return upsert_changes(windows, table, warehouse.checkpoint(name))
 
 
 def update_swarms(
@@ -75,7 +69,7 @@ def update_swarms(
     the distinct shocks are a table, and a batch redoes the sessions from the first that it touches.
     """
     keys = ["state_abbr", "event_time", "id"]
-    shocks = KeyedTable(warehouse.folder("live/quake_shocks"), keys, _month_of("event_time"), ["mag"])
+    shocks = LatestTable(warehouse.folder("live/quake_shocks"), keys, _month_of("event_time"), ["mag"])
     sessions = VersionedTable(warehouse.folder("live/quake_sessions"), partition_by="_month")
 
     def update(batch: DataFrame, _: int) -> None:
@@ -86,10 +80,22 @@ def update_swarms(
             else:
                 _redo_sessions(sessions, shocks, batch, gap)
 
-    for_each_batch(_in_states(sightings, states), update, warehouse.checkpoint("live/quake_sessions"))
+    located = _in_states(sightings, states)
+    for_each_batch(located, update, warehouse.checkpoint("live/quake_sessions"))
+    if sessions.version() is None:
+        update(no_rows(warehouse.spark, located.schema), 0)
     return without_bookkeeping(sessions.read()).where(F.col("quakes") >= min_quakes)
 
 
+def _month_of(time: str) -> Column:
+    return month_number(utc_date(F.col(time)))
+
+
+def _in_states(sightings: DataFrame, states: DataFrame) -> DataFrame:
+    located = in_known_states(sightings, states, state_of_place(F.col("place")))
+    return located.select("state_abbr", "event_time", "id", "mag")
+
+
 def _sessions(shocks: DataFrame, gap: timedelta) -> DataFrame:
     return (
         with_session_start(shocks, ["state_abbr"], "event_time", gap)
@@ -104,15 +110,18 @@ def _sessions(shocks: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _redo_sessions(sessions: VersionedTable, shocks: KeyedTable, batch: DataFrame, gap: timedelta) -> None:
+    """Recompute each state's sessions ``since`` the first one that the batch extends or precedes."""
     arrivals = batch.groupBy("state_abbr").agg(F.min("event_time").alias("since"))
-    touched = sessions.read().join(arrivals, "state_abbr").where(F.col("last_time") >= F.col("since") - gap)
+    in_reach = ~further_apart(F.col("last_time"), F.col("since"), gap)
+    touched = sessions.read().join(arrivals, "state_abbr").where(in_reach)
     starts = stack([arrivals, touched.select("state_abbr", F.col("first_time").alias("since"))])
-    with cached(starts.groupBy("state_abbr").agg(F.min("since").alias("since"))) as redo:
-        first_month = redo.agg(F.min(_month_of("since"))).first()[0]
-        if first_month is None:
-            return
-        months = [month for month in shocks.partitions() if month >= first_month]
-        stored = sessions.read(partitions=months).join(redo, "state_abbr", "left")
-        kept = stored.where("since IS NULL OR first_time < since").drop("since")
-        again = shocks.read(partitions=months).join(redo, "state_abbr").where("event_time >= since")
-        sessions.replace_partitions(stack([kept, _sessions(again, gap)]), months)
+    redo = materialize(starts.groupBy("state_abbr").agg(F.min("since").alias("since")))
+    first_month = redo.agg(F.min(_month_of("since"))).first()[0]
+    if first_month is None:
+        return
+
+    months, redo = [month for month in shocks.partitions() if month >= first_month], broadcast_if_small(redo)
+    stored = sessions.read(partitions=months).join(redo, "state_abbr", "left")
+    kept = stored.where("since IS NULL OR first_time < since").drop("since")
+    again = shocks.read(partitions=months).join(redo, "state_abbr").where("event_time >= since")
+    sessions.replace_partitions(stack([kept, _sessions(again, gap)]), months)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.config import load_rules
-from perilbook.jobs.warehouse import Warehouse
 from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS, Feed
 from perilbook.plans.views import Views
 from perilbook.sources.extracts import stage_extracts
 from perilbook.sources.inputs import read_polls, stream_table
 from perilbook.streaming import alerts, daily, quakes, storms
+from perilbook.warehouse import Warehouse
 
 
 def _sightings(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -59,7 +59,8 @@ def stream_state_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_cost_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's spend per day and product, from usage records that may come late or twice."""
-    usage, prices = stream_table(spark, data_dir, "compute_usage"), Views(spark, data_dir).table("list_prices")
+    usage = stream_table(spark, data_dir, "compute_usage")
+    prices = Views(spark, data_dir).table("list_prices")
     return daily.update_spend(Warehouse.scratch(spark), usage, prices)
 
 

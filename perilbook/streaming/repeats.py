@@ -1,0 +1,21 @@
+"""Dropping the rows of a stream that have been seen before."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_occurrences(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Let each row through once, however late its copies come. Rows equal in ``keys`` are copies.
+
+    Spark would send every copy to the one task that remembers the row, so each task first drops the
+    copies within the batches of rows that it reads.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_batches, stream.schema).dropDuplicates(list(keys or stream.columns))

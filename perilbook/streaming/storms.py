@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from perilbook.functions.columns import totals
-from perilbook.jobs.warehouse import Warehouse
 from perilbook.operators.rules import Rule, flagged_rows, valid_rows
 from perilbook.plans.storms.cleaning import clean_storms
 from perilbook.plans.storms.impact import yearly_state_totals
@@ -14,6 +13,7 @@ from perilbook.sources.extracts import read_extracts, stream_extracts
 from perilbook.sources.scratch import cached
 from perilbook.sources.tables import KeyedTable, VersionedTable
 from perilbook.streaming.sinks import for_each_batch
+from perilbook.warehouse import Warehouse
 
 
 def update_yearly_totals(
@@ -37,7 +37,8 @@ def update_yearly_totals(
     if events.version() is None:
         events.upsert(read_extracts(warehouse.staging()).limit(0))
     _recount(subtotals, events, states, as_of)
-    return subtotals.read().groupBy("state_abbr", "event_year").agg(*totals("events", "deaths_direct", "damage_total_usd"))
+    years = subtotals.read().groupBy("state_abbr", "event_year")
+    return years.agg(*totals("events", "deaths_direct", "damage_total_usd"))
 
 
 def _recount(subtotals: VersionedTable, events: KeyedTable, states: DataFrame, as_of: datetime) -> None:

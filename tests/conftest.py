@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from perilbook.jobs.warehouse import Warehouse
 from perilbook.session import build_session
 from perilbook.sources.scratch import SHARED_FOLDER_SETTING
+from perilbook.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
