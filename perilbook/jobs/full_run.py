@@ -36,12 +36,12 @@ def reconciliation(warehouse: Warehouse, inputs: Views) -> DataFrame:
     """Per source, its number of rows in the input and in each stored layer."""
     one, activity = F.lit(1), warehouse.rollup().read()
     tallies = [
-        _tally("storms", inputs.storm_lines(), input_rows=one),
+        _tally("storms", inputs.storm_lines(), input_rows=F.count("*")),
         _tally("storms", warehouse.storm_events().read(), bronze_rows=one, bronze_records=one),
     ]
     for feed in FEEDS:
         raw = warehouse.raw(feed).read()
-        tallies.append(_tally(feed.source, inputs.polls(feed), input_rows=one))
+        tallies.append(_tally(feed.source, inputs.polls(feed), input_rows=F.count("*")))
         tallies.append(_tally(feed.source, raw, bronze_rows=one, bronze_records=feature_count()))
     for source, rows in warehouse.cleaned().items():
         records = F.col(HAZARDS[source].count)
@@ -54,6 +54,6 @@ def reconciliation(warehouse: Warehouse, inputs: Views) -> DataFrame:
 
 
 def _tally(source: str, rows: DataFrame, **amounts: Column) -> DataFrame:
-    """What each of the rows adds to the source's figures."""
+    """What the rows add to the source's figures. An aggregate gives a row even if there are none."""
     columns = [amount.alias(name) for name, amount in amounts.items()]
     return rows.select(F.lit(source).alias("source"), *columns)

@@ -1,5 +1,6 @@
 """Comparing the rows of a Spark query with those of a SQL statement or a plain Python list."""
 
+import glob
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
@@ -25,14 +26,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in found), key=_order)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def sql_result(name: str, data_dir: str | Path) -> pa.Table:
     """What the named ``.sql`` file gives over the input tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            path = glob.escape(f"{data_dir}/{table}.parquet")
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
         return database.sql(sql_files.statement(name)).to_arrow_table()
 
 

@@ -5,11 +5,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from perilbook.plans.states import state_dimension
 from perilbook.session import build_session
 from perilbook.sources.scratch import SHARED_FOLDER_SETTING
 from perilbook.warehouse import Warehouse
+from tests.builders import STATES, frame, write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +20,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        # No result may depend on the session's time zone, so the tests run far from UTC.
+        "spark.sql.session.timeZone": "Pacific/Marquesas",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -32,6 +37,29 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Ten times as much, for estimates that are exact on little data."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Input tables of corner cases, in a folder whose name looks like a pattern."""
+    return write_tables(tmp_path_factory.mktemp("odd") / "tables [1]", odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Input tables with nothing but the states."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "our warehouse"))
+
+
+@pytest.fixture
+def states(spark: SparkSession) -> DataFrame:
+    return state_dimension(frame(spark, "state_codes", STATES))
