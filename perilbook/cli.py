@@ -1,6 +1,7 @@
 """Run the hazard jobs, reports and named queries."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -26,6 +27,8 @@ from perilbook.warehouse import Warehouse
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments, by default those of the process, name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("perilbook").setLevel(logging.INFO)
     options.command(options)
 
 

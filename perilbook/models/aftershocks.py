@@ -28,7 +28,7 @@ from perilbook.models.triggering import (
     STEPS,
     TriggerModel,
 )
-from perilbook.operators.keyed import stack
+from perilbook.operators.keyed import as_lookup, stack
 from perilbook.operators.proximity import earlier_neighbours, point
 from perilbook.plans.feeds.health import with_outcome
 from perilbook.sources.scratch import materialize
@@ -144,7 +144,7 @@ def _background(groups: DataFrame, is_training: Column, training_slots: int, rad
     square_km2 = math.radians(EARTH_RADIUS_KM) ** 2 * F.cos(F.radians("north"))
     rate = F.sum("quakes") / max(1, training_slots) * math.pi * radius_km**2 / square_km2
     rates = groups.where(is_training & F.col("is_watched")).groupBy(*square).agg(rate.alias("rate"))
-    return groups.join(rates, square, "left").select(
+    return groups.join(as_lookup(rates), square, "left").select(
         "group", F.lit(BACKGROUND).alias("cause"), F.zeroifnull("rate").alias("amount")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.times import whole_seconds_between
+from perilbook.operators.keyed import as_lookup
 from perilbook.sources.scratch import cached, materialize
 
 LAST_TRAINING_YEAR = 2022
@@ -84,7 +85,7 @@ def _with_features(storms: DataFrame, last_training_year: int) -> DataFrame:
         score = (F.col(size) - F.col(f"usual_{size}")) / (F.col(f"spread_of_{size}") + 1e-3)
         return _clip(F.zeroifnull(score), -4.0, 4.0)
 
-    scaled = events.join(materialize(norms), "kind", "left").withColumns({s: unusualness(s) for s in _SIZES})
+    scaled = events.join(as_lookup(norms), "kind", "left").withColumns({s: unusualness(s) for s in _SIZES})
     categories = [F.concat_ws("=", F.lit(name), name) for name in ("kind", "state", "event_month")]
     described = scaled.withColumn("categories", F.array(*categories))
     assembler = VectorAssembler(inputCols=["indicators", *_SIZES], outputCol="features")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.sphere import AXES, direction, unit_vector
+from perilbook.operators.keyed import with_group_figures
 from perilbook.sources.scratch import materialize
 
 
@@ -21,7 +22,6 @@ def source_regions(quakes: DataFrame, regions: int = 20, seed: int = 0) -> DataF
         assigned = means.fit(vectors).transform(vectors)
 
     latitude, longitude = direction(*map(F.avg, AXES))
-    centres = assigned.groupBy("region_no").agg(
-        latitude.alias("centre_latitude"), longitude.alias("centre_longitude")
-    )
-    return assigned.join(centres, "region_no").select("id", *centres.columns)
+    centre = (latitude.alias("centre_latitude"), longitude.alias("centre_longitude"))
+    centred = with_group_figures(assigned, "region_no", *centre)
+    return centred.select("id", "region_no", "centre_latitude", "centre_longitude")

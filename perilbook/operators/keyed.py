@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perilbook.sources.scratch import materialize
+
 # So many rows of a few keys and numbers take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -28,6 +30,20 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a summary that is to be joined with much larger rows, and broadcast it if it is small."""
+    return broadcast_if_small(materialize(rows))
+
+
+def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Add aggregates over the rows of the same key, which is not null. The rows are read twice.
+
+    A window would gather a hot key in one task. This join is a broadcast or, as both its sides are
+    plain shuffles, one that adaptive execution can split.
+    """
+    return rows.join(as_lookup(rows.groupBy(key).agg(*figures)), key)
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.operators.keyed import stack
-from perilbook.sources.scratch import materialize
+from perilbook.operators.keyed import as_lookup, stack
 
 # About the most rows of either side that meet under one join key.
 TILE_ROWS = 2_000
@@ -29,7 +28,7 @@ def tiled_join(
     """
     keys = list(keys)
     if not right.groupBy(*keys).count().where(F.col("count") > tile_rows).isEmpty():
-        crowded = materialize(_crowded_keys(left, right, keys, tile_rows))
+        crowded = as_lookup(_crowded_keys(left, right, keys, tile_rows))
         left = _deal(left, crowded, keys, own="_left", other="_right")
         right = _deal(right, crowded, keys, own="_right", other="_left")
         keys += ["_left", "_right"]

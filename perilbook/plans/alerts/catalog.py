@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.places import distinct_zones
 from perilbook.operators.components import with_component
+from perilbook.operators.keyed import with_group_figures
 from perilbook.plans.feeds.cleaning import newest_with_history
 from perilbook.sources.scratch import materialize
 
@@ -22,10 +23,11 @@ def update_chains(alerts: DataFrame) -> DataFrame:
     """
     seen = materialize(alerts.select("id", "effective", "updates"))
     links = seen.select(F.col("id").alias("a"), F.explode("updates").alias("b"))
-    members = with_component(seen.drop("updates"), "id", links)
-    incidents = members.groupBy("component").agg(
+    members = with_group_figures(
+        with_component(seen.drop("updates"), "id", links),
+        "component",
         F.min(F.struct("effective", "id"))["id"].alias("incident_id"),
         F.min("effective").alias("incident_start"),
         F.count("*").alias("incident_alerts"),
     )
-    return members.select("component", "id").join(incidents, "component").drop("component")
+    return members.drop("component", "effective")

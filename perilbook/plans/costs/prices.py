@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import total
-from perilbook.operators.keyed import broadcast_if_small
-from perilbook.sources.scratch import materialize
+from perilbook.operators.keyed import as_lookup
 
 CURRENCY = "USD"
 
@@ -37,7 +36,7 @@ def price_timeline(prices: DataFrame) -> DataFrame:
         .agg(F.max_by(price, precedence), F.count("*"), F.sum(price))
         .toDF(*listed.columns, "list_rows", "listed_usd")
     )
-    return broadcast_if_small(materialize(timeline))
+    return as_lookup(timeline)
 
 
 def with_cost(usage: DataFrame, periods: DataFrame) -> DataFrame:

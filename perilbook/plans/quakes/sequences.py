@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.sphere import AXES
+from perilbook.operators.keyed import with_group_figures
 from perilbook.operators.proximity import earlier_neighbours, point, with_cluster
 from perilbook.operators.tiles import TILE_ROWS
 from perilbook.sources.scratch import materialize
 
 
-def with_points(quakes: DataFrame) -> DataFrame:
+def _with_points(quakes: DataFrame) -> DataFrame:
     """The id, magnitude and time of each quake, and its epicentre and time as a ``point``."""
     spot = point(F.col("latitude"), F.col("longitude"), F.col("event_time"))
     return quakes.select("id", "mag", "event_time", spot.alias("point"))
@@ -30,7 +31,7 @@ def aftershock_flags(
 ) -> DataFrame:
     """For each quake, the stronger ones shortly before it and nearby: how many, and the strongest."""
     # As a plain number, the strongest trigger is found in a hash table, without sorting the pairs.
-    by_strength = materialize(with_points(quakes)).orderBy(_strength())
+    by_strength = materialize(_with_points(quakes)).orderBy(_strength())
     ranked = materialize(by_strength.withColumn("rank", F.monotonically_increasing_id()))
     # Reports of one shock under several ids are compared once.
     shocks = ranked.groupBy("point", "mag").agg(F.count("*").alias("reports"), F.min("rank").alias("rank"))
@@ -57,10 +58,11 @@ def sequence_clusters(
     quakes: DataFrame, radius_km: float = 10.0, window: timedelta = timedelta(hours=6)
 ) -> DataFrame:
     """Each quake's chain of neighbours in space and time, named after its strongest shock."""
-    members = with_cluster(with_points(quakes), radius_km, window)
-    sequences = members.groupBy("cluster").agg(
+    members = with_group_figures(
+        with_cluster(_with_points(quakes), radius_km, window),
+        "cluster",
         F.min(_strength())["id"].alias("sequence_id"),
         F.count("*").alias("sequence_size"),
         F.min("event_time").alias("sequence_start"),
     )
-    return members.select("cluster", "id").join(sequences, "cluster").drop("cluster")
+    return members.select("id", "sequence_id", "sequence_size", "sequence_start")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import comma_list, names_where, total
-from perilbook.operators.keyed import latest_per_key
+from perilbook.operators.keyed import as_lookup, latest_per_key
 from perilbook.operators.rules import Rule, valid_rows
 from perilbook.plans.storms.cleaning import CASUALTY_COLUMNS, EDITION, clean_storms
 
@@ -80,7 +80,7 @@ def differences(lines: DataFrame) -> DataFrame:
     )
     placed = events.withColumns(
         {"before": F.lag(row).over(by_event), "seen_next": F.lead(created).over(by_event)}
-    ).join(editions, list(EDITION))
+    ).join(as_lookup(editions), list(EDITION))
 
     before, older, newer = F.col("before"), F.col("edition_before"), F.col("edition_after")
     was_there = before["file_created"].eqNullSafe(older)

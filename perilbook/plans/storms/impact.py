@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilbook.functions.columns import total, totals
 from perilbook.functions.impact import comparable_score
 from perilbook.functions.sphere import is_on_globe
-from perilbook.operators.keyed import top_per_key
+from perilbook.operators.keyed import top_per_key, with_group_figures
 from perilbook.operators.ordered import running_totals, split_into_blocks
 from perilbook.operators.proximity import point, with_cluster
 from perilbook.plans.states import with_state_by_name
@@ -91,10 +91,9 @@ def loss_exceedance(storms: DataFrame) -> DataFrame:
     order = [loss.desc(), "event_id"]
     blocks = split_into_blocks(losses.where(loss > 0).drop("event_year"), order)
     ranked = running_totals(blocks, order, {"position": F.lit(1), "so_far": loss})
-    reached = ranked.groupBy(loss).agg(F.max("position").alias("reached"))
     is_last = F.col("position") == F.col("position_total")
     share = F.when(is_last, 1.0).otherwise(F.least(F.col("so_far") / F.col("so_far_total"), F.lit(1.0)))
-    return ranked.join(reached, "loss_usd").select(
+    return with_group_figures(ranked, "loss_usd", F.max("position").alias("reached")).select(
         "event_id",
         loss,
         "position",

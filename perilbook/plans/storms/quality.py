@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from perilbook.config import load_dataset
 from perilbook.functions.columns import any_of, comma_list, names_where
 from perilbook.functions.impact import damage_dollars
-from perilbook.operators.keyed import stack, top_per_key
+from perilbook.operators.keyed import as_lookup, stack, top_per_key
 from perilbook.operators.ordered import as_of_join
 from perilbook.operators.rules import ERROR, WARN, Rule, fails_any, one_row_per_flag
 from perilbook.plans.storms.cleaning import EDITION, LINE_ORDER
@@ -75,24 +75,27 @@ def quarantine_resolution(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.struct(*LINE_ORDER).alias("line"),
         fails_any(rules, lines.schema, ERROR).alias("rejected"),
     )
-    rejected = judged.where("rejected").drop("rejected")
-    valid = materialize(
-        judged.where("NOT rejected").join(rejected.select("event_id").distinct(), "event_id", "left_semi")
+    rejected = F.col("rejected")
+    troubled = (
+        judged.groupBy(F.col("event_id").alias("troubled_id"))
+        .agg(F.bool_or(rejected).alias("any_rejected"), F.bool_or(~rejected).alias("loaded"))
+        .where("any_rejected")
     )
+    theirs = materialize(judged.join(as_lookup(troubled), F.expr("event_id <=> troubled_id")))
 
     def stretch_of_file(line: Column) -> Column:
         return F.struct(line["file_created"], F.shiftright(line["line_id"], 18))
 
-    corrections = valid.select("event_id", "line", F.col("line").alias("correction"))
-    followed = as_of_join(rejected, corrections, ["event_id"], "line", stretch_of_file, forward=True)
-    loaded = valid.select("event_id", F.lit(True).alias("loaded")).distinct()
+    corrections = theirs.where(~rejected).select("event_id", "line", F.col("line").alias("correction"))
+    errors = theirs.where(rejected).select("event_id", "line", "loaded")
+    followed = as_of_join(errors, corrections, ["event_id"], "line", stretch_of_file, forward=True)
     outcome = (
         F.when(F.col("event_id").isNull(), "no_id")
         .when(F.col("correction").isNotNull(), "corrected")
         .when(F.col("loaded"), "stale")
         .otherwise("missing")
     )
-    return followed.join(loaded, "event_id", "left").select(
+    return followed.select(
         "line.line_id",
         "event_id",
         outcome.alias("outcome"),

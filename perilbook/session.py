@@ -26,13 +26,6 @@ SETTINGS = {
 # Every stream runs in a session of its own. Without isolation, sessions share their compiled code.
 _SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
-# By default Spark looks up each file in a task of its own, and reads at most 32 files in one.
-_MANY_SMALL_FILES = {
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.sources.ignoreDataLocality": "true",
-    "spark.sql.files.openCostInBytes": "65536",
-}
-
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out when ``spark-submit`` names it."""
@@ -45,8 +38,14 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 def for_arrivals(spark: SparkSession) -> SparkSession:
     """A sibling session for reading files as they arrive. Whatever the given one sets still holds."""
+    # By default Spark looks up each file in a task of its own, and reads at most 32 files in one.
+    many_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.files.openCostInBytes": "65536",
+    }
     sibling = spark.newSession()
-    for key, value in (_SHARED_CODE | _MANY_SMALL_FILES | spark.conf.getAll).items():
+    for key, value in (_SHARED_CODE | many_small_files | spark.conf.getAll).items():
         if sibling.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
     return sibling

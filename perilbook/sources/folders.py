@@ -1,5 +1,6 @@
 """Folder listings and small text files, on whichever file system Spark itself would use."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,10 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._to_path(self.path)).toString()
 
+    def pattern(self, inside: str) -> str:
+        """A pattern for paths inside, in which the folder's own special characters mean nothing."""
+        return re.sub(r"([*?\[\]{}])", r"\\\1", self.path) + f"/{inside}"
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._to_path(self.path))

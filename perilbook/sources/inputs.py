@@ -1,7 +1,5 @@
 """The input tables: ``<name>.parquet`` in one folder, each a file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -49,7 +47,7 @@ SMALL_BYTES_PER_CORE = 2 * 2**20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(Folder(spark, data_dir).pattern(f"{name}.parquet"))
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -60,7 +58,8 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return stream_reader(spark).schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
+    files = Folder(spark, data_dir).pattern(f"{{{name}.parquet}}")
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(files)
 
 
 def read_polls(spark: SparkSession, data_dir: str, name: str, as_stream: bool = False) -> DataFrame:
@@ -71,8 +70,3 @@ def read_polls(spark: SparkSession, data_dir: str, name: str, as_stream: bool =
     polls = (stream_table if as_stream else read_table)(spark, data_dir, name)
     size, cores = Folder(spark, data_dir).size_of(f"{name}.parquet"), spark.sparkContext.defaultParallelism
     return polls.repartition(cores, "poll_id") if size < cores * SMALL_BYTES_PER_CORE else polls
-
-
-def _literal(path: str) -> str:
-    """Keep Spark from reading special characters of a path as a pattern."""
-    return re.sub(r"([*?\[\]{}])", r"\\\1", str(path))

@@ -59,12 +59,11 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
 
     Files that other tools put there have no poll id, and count as fetched when they were written.
     """
-    folder = landing / f"{source}/raw"
-    folder.create()
     reader = for_arrivals(landing.spark).readStream.options(
         maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    files = reader.load(folder.path, "binaryFile", _FILE)
+    # Given the folders of the days rather than their root, Spark has the executors list them.
+    files = reader.load(landing.pattern(f"{source}/raw/year=*/month=*/day=*"), "binaryFile", _FILE)
 
     def name_part(index: int) -> Column:
         return F.regexp_extract("path", _FILE_NAME_PARTS, index).try_cast("bigint")

@@ -6,6 +6,7 @@ table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -19,6 +20,8 @@ from perilbook.sources.folders import Folder
 from perilbook.sources.inputs import stream_reader
 from perilbook.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 LOAD = "_load"
 PARTITION = "_partition"
 
@@ -60,11 +63,13 @@ class AppendTable:
     def append(self, rows: DataFrame, load: int) -> None:
         """Store the rows as that load, unless an earlier attempt already did."""
         if self.folder.holds(f"{LOAD}={load}"):
+            log.info("%s already has load %d", self.folder.path, load)
             return
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.path}/{draft}")
         self.folder.write_text(f"{draft}/_schema.json", rows.schema.json())
         self.folder.publish(draft, f"{LOAD}={load}")
+        log.info("%s got load %d", self.folder.path, load)
 
     def read(self, after: int = NO_LOAD, up_to: int | None = None) -> DataFrame:
         """All rows, or those of a range of loads."""
@@ -178,6 +183,7 @@ class VersionedTable:
         number = base.number + 1 if base else 1
         version = Version(number, rows.schema.jsonValue(), kept | written, dict(notes or {}))
         self.folder.write_text(f"_version-{number}", json.dumps(asdict(version)))
+        log.info("%s is at version %d, keeping %d partitions", self.folder.path, number, len(kept))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         name = f"_write=w{uuid.uuid4().hex}"
