@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from perilbook.config import load_rules
 from perilbook.jobs.catalog import publish_tables
-from perilbook.jobs.daily_rollup import load_states, refresh_rollup
+from perilbook.jobs.daily_rollup import run_daily_job
 from perilbook.jobs.dashboards import REPORTS
 from perilbook.jobs.feed_ingest import ingest_feeds
 from perilbook.jobs.full_run import reconciliation, run_environment
 from perilbook.jobs.live import update_live_tables
 from perilbook.jobs.storm_load import run_storm_job
+from perilbook.plans.activity.rollup import counted_once
 from perilbook.plans.views import Views
 from perilbook.registry import named_queries
 from perilbook.session import build_session
@@ -70,8 +71,8 @@ def _storms(options: Namespace) -> None:
 def _rollup(options: Namespace) -> None:
     """Load the states and bring the daily rollup up to date."""
     warehouse = _warehouse(options)
-    load_states(warehouse, options.states)
-    refresh_rollup(warehouse, options.full)
+    cleaned = counted_once(warehouse.cleaned()) if options.count_once else None
+    run_daily_job(warehouse, options.states, cleaned, options.full)
 
 
 def _live(options: Namespace) -> None:
@@ -148,6 +149,7 @@ def _parser() -> ArgumentParser:
     rollup = command("rollup", _rollup, stored)
     rollup.add_argument("--states", required=True, help="CSV file of the states")
     rollup.add_argument("--full", action="store_true", help="rebuild instead of updating")
+    rollup.add_argument("--count-once", action="store_true", help="rebuild from the newest sightings only")
 
     command("live", _live, stored)
     command("report", _report, stored, result).add_argument("name", choices=REPORTS)

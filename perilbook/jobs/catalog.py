@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from perilbook.sources.tables import LOAD, AppendTable
+from perilbook.sources.tables import LOAD, AppendTable, load_folder
 from perilbook.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ def publish_tables(warehouse: Warehouse, prefix: str = "") -> list[str]:
             if not (loads := table.loads()):
                 continue
             schema, column = table.schema().add(LOAD, "long"), LOAD
-            folders = {str(load): f"{LOAD}={load}" for load in loads}
+            folders = {str(load): load_folder(load) for load in loads}
         elif version := table.version():
             schema, column, folders = StructType.fromJson(version.schema), table.partition_by, version.folders
         else:

@@ -19,11 +19,13 @@ from perilbook.warehouse import Warehouse
 Marks = Mapping[str, int | None]
 
 
-def run_daily_job(warehouse: Warehouse, states_csv: str, cleaned: Cleaned | None = None) -> None:
+def run_daily_job(
+    warehouse: Warehouse, states_csv: str, cleaned: Cleaned | None = None, in_full: bool = False
+) -> None:
     """Load the states and refresh the rollup; with ``cleaned`` rows, replace it by theirs instead."""
     load_states(warehouse, states_csv)
     if cleaned is None:
-        refresh_rollup(warehouse)
+        refresh_rollup(warehouse, in_full)
     else:
         _replace(warehouse, cleaned, {})
 

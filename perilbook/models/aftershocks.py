@@ -30,7 +30,7 @@ from perilbook.models.triggering import (
 )
 from perilbook.operators.keyed import as_lookup, stack
 from perilbook.operators.proximity import earlier_neighbours, point
-from perilbook.plans.feeds.health import with_outcome
+from perilbook.plans.feeds.health import with_success
 from perilbook.sources.scratch import materialize
 
 # Quakes of one slot and class within such a square are handled as one *group*. However dense a
@@ -49,7 +49,7 @@ def watched_slots(polls: DataFrame) -> DataFrame:
     """Each ``slot`` that lies wholly in the hour before a successful poll."""
     now = slot_number(F.col("fetched_at"), SLOT)
     hour = F.sequence(now - (HOUR // SLOT - 1), now - 1)
-    return with_outcome(polls).where("succeeded").select(F.explode(hour).alias("slot")).distinct()
+    return with_success(polls).where("succeeded").select(F.explode(hour).alias("slot")).distinct()
 
 
 def forecast_aftershocks(

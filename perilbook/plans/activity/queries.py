@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilbook.plans.activity import reports, unlocated
-from perilbook.plans.activity.rollup import daily_activity
-from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS
+from perilbook.plans.activity import reports, unlocated, zones
+from perilbook.plans.activity.rollup import counted_once, daily_activity
+from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES
 from perilbook.plans.views import Views
 
 
@@ -39,8 +39,7 @@ def top_earthquake_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def hazard_activity_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup with each quake and alert counted once instead of once per poll."""
     views = Views(spark, data_dir)
-    newest = {feed.source: views.newest(feed) for feed in FEEDS}
-    return daily_activity(newest | {"storms": views.storms()}, views.states())
+    return daily_activity(counted_once(views.cleaned()), views.states())
 
 
 def state_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +58,13 @@ def state_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_ranking(Views(spark, data_dir).rollup())
 
 
+def zone_hazard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each county and forecast zone has been exposed to: quakes, hours under alert, storms."""
+    views = Views(spark, data_dir)
+    hazards = (views.newest(EARTHQUAKES), views.newest(ALERTS), views.storms("cz_type"))
+    return zones.zone_profile(*hazards, views.table("zone_points"), views.states())
+
+
 def unlocated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location texts that keep records out of the rollup, and the states they may mean."""
     views = Views(spark, data_dir)

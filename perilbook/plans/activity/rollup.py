@@ -15,6 +15,7 @@ from perilbook.functions.impact import is_severe
 from perilbook.functions.places import state_of_place
 from perilbook.functions.times import utc_date
 from perilbook.operators.keyed import stack, without_bookkeeping
+from perilbook.plans.feeds.cleaning import FEEDS, newest_sightings
 from perilbook.plans.states import in_known_states, with_state_by_name, with_state_name
 
 KEYS = ("state_abbr", "activity_date")
@@ -88,6 +89,11 @@ COUNTS = tuple(hazard.count for hazard in HAZARDS.values())
 MEASURES = tuple(name for hazard in HAZARDS.values() for name in hazard.measures)
 
 
+def counted_once(cleaned: Cleaned) -> Cleaned:
+    """All three sources, with only the newest sighting of each quake and alert."""
+    return {**cleaned, **{feed.source: newest_sightings(cleaned[feed.source]) for feed in FEEDS}}
+
+
 def located_records(cleaned: Cleaned, states: DataFrame, *keep: str) -> DataFrame:
     """The records that lie in a state, with ``source``, state, date and what the measures need."""
 

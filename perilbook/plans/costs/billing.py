@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.columns import any_of, total, totals
+from perilbook.functions.columns import total, totals
 from perilbook.functions.times import HOUR, first_of_month, slot_number
 from perilbook.operators.ordered import as_of_join
 from perilbook.plans.costs.prices import price_periods, price_timeline, spend, with_cost
@@ -32,16 +32,16 @@ class Billing:
 
 @dataclass(frozen=True)
 class Workloads:
-    """The jobs and flows that a budget covers: those whose name contains one of these texts."""
+    """The jobs and flows that a budget covers: those in whose name these patterns are found."""
 
-    jobs: Sequence[str]
-    flows: Sequence[str]
+    jobs: str
+    flows: str
 
 
 # The names under which the hazard jobs and flows are deployed.
 HAZARD_WORKLOADS = Workloads(
-    jobs=("hazard_ingestion_job", "storm_events_etl", "gold_etl"),
-    flows=("dlt_earthquakes_pipeline", "dlt_alerts_pipeline", "dlt_gold_pipeline"),
+    jobs="hazard_ingestion_job|storm_events_etl|gold_etl",
+    flows="dlt_earthquakes_pipeline|dlt_alerts_pipeline|dlt_gold_pipeline",
 )
 
 
@@ -53,23 +53,21 @@ def priced_usage(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> D
     return with_cost(named.select(*columns, "resource_name"), price_periods(billing.prices))
 
 
-def cost_facts(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
+def cost_facts(
+    billing: Billing, by: Sequence[str] = ("usage_date", "sku_name"), workloads: Workloads = HAZARD_WORKLOADS
+) -> DataFrame:
     """``priced_usage`` in short: each row stands for ``records`` of its rows, costing ``cost_usd``.
 
-    Usage is summed by resource, day and product before it meets the names, and equal names are
+    Usage is summed by resource and the ``by`` columns before it meets the names, and equal names are
     counted instead of repeated. A busy job is thus no larger in the join than any other.
     """
-    daily = (
+    sums = (
         with_cost(_with_ids(billing.usage), price_periods(billing.prices))
-        .groupBy("job_id", "pipeline_id", "usage_date", "sku_name")
+        .groupBy("job_id", "pipeline_id", *by)
         .agg(F.sum("cost_usd").alias("cost_usd"), F.count("*").alias("records"))
     )
-    return _with_counted_names(daily, billing, workloads).select(
-        "resource_name",
-        "usage_date",
-        "sku_name",
-        *((F.col(name) * F.col("versions")).alias(name) for name in ("cost_usd", "records")),
-    )
+    multiplied = [(F.col(name) * F.col("versions")).alias(name) for name in ("cost_usd", "records")]
+    return _with_counted_names(sums, billing, workloads).select("resource_name", *by, *multiplied)
 
 
 def overcount(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
@@ -127,13 +125,14 @@ def _with_ids(usage: DataFrame) -> DataFrame:
 
 def _of_workloads(usage: DataFrame, jobs: DataFrame, flows: DataFrame, workloads: Workloads) -> DataFrame:
     """Pair usage with its job's and flow's names, and keep the pairs that a budget covers."""
-    job, flow = F.col("job_name"), F.col("flow_name")
-    covered = any_of([*map(job.contains, workloads.jobs), *map(flow.contains, workloads.flows)])
+    name = F.col("name")
+    jobs = jobs.withColumn("job_covered", name.rlike(workloads.jobs))
+    flows = flows.withColumn("flow_covered", name.rlike(workloads.flows))
     return (
         usage.join(jobs.withColumnRenamed("name", "job_name"), "job_id", "left")
         .join(flows.withColumnRenamed("name", "flow_name"), "pipeline_id", "left")
-        .where(covered)
-        .withColumn("resource_name", F.coalesce(job, flow))
+        .where("job_covered OR flow_covered")
+        .withColumn("resource_name", F.coalesce("job_name", "flow_name"))
     )
 
 

@@ -6,8 +6,8 @@ from perilbook.plans.costs import billing, budget, prices
 from perilbook.plans.views import Views
 
 
-def _cost_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return billing.cost_facts(Views(spark, data_dir).billing())
+def _cost_facts(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return billing.cost_facts(Views(spark, data_dir).billing(), by)
 
 
 def priced_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,22 +27,22 @@ def cost_by_resource(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per day."""
-    return budget.cost_by(_cost_facts(spark, data_dir), "usage_date")
+    return budget.cost_by(_cost_facts(spark, data_dir, "usage_date"), "usage_date")
 
 
 def cost_measures_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost measures for every way of slicing by resource, day and product."""
-    return budget.cost_dataset().by_every_subset(_cost_facts(spark, data_dir))
+    return budget.cost_dataset().by_every_subset(_cost_facts(spark, data_dir, "usage_date", "sku_name"))
 
 
 def budget_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative spending, overall and per resource, and the day it reached the cap."""
-    return budget.running_total(_cost_facts(spark, data_dir))
+    return budget.running_total(_cost_facts(spark, data_dir, "usage_date"))
 
 
 def cost_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's spending trend, and what it will cost in the next 30 days."""
-    return budget.trend_forecast(_cost_facts(spark, data_dir))
+    return budget.trend_forecast(_cost_facts(spark, data_dir, "usage_date"))
 
 
 def budget_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ SELECT
     poll_id,
     collector,
     make_timestamp(epoch_us(fetched_at)) AS fetched_at,
+    payload,
     CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN payload::JSON END AS document
 FROM (
     SELECT 'earthquakes' AS source, poll_id, collector, fetched_at, payload FROM quake_polls

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.columns import evaluated_once
+from perilbook.functions.columns import evaluated_once, total
 from perilbook.functions.times import utc_date, whole_seconds_between
 from perilbook.operators.expectations import pass_counts
 from perilbook.operators.sessions import silences
@@ -32,16 +32,38 @@ def expectation_metrics(feed: Feed, documents: DataFrame) -> DataFrame:
     return pass_counts(feed.features(dated), feed.expectations, ["fetch_date"])
 
 
-def with_outcome(polls: DataFrame) -> DataFrame:
+def with_success(polls: DataFrame) -> DataFrame:
     """Add whether a poll ``succeeded``: it brought a whole document with features, even if none."""
     succeeded = evaluated_once(succeeded=F.col("features").isNotNull())
     return with_features(polls).select(*polls.columns, succeeded)
 
 
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """Per ``source``, collector and day, how the polls ended, with one of each outcome to look at."""
+    payload, is_whole = F.col("payload"), F.col("is_whole")
+    outcome = (
+        F.when(F.col("features").isNotNull(), "delivered")
+        .when(is_whole, "no_features")
+        .when(payload.rlike(r"^\s*\{"), "broken_document")
+        .when(payload != "", "other_answer")
+        .otherwise("no_answer")
+    )
+    day = utc_date(F.col("fetched_at"))
+    return (
+        with_features(polls)
+        .groupBy("source", "collector", day.alias("fetch_date"), outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("polls"),
+            total(F.array_size("features")).alias("features"),
+            F.min("poll_id").alias("example_poll_id"),
+        )
+    )
+
+
 def poll_gaps(polls: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """The outages of each ``source`` and collector, with the polls that failed during them."""
     keys = ["source", "collector"]
-    return silences(with_outcome(polls), keys, "fetched_at", "succeeded", longest_pause).select(
+    return silences(with_success(polls), keys, "fetched_at", "succeeded", longest_pause).select(
         *keys,
         "gap_start",
         "gap_end",

@@ -18,6 +18,11 @@ def feed_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.type_conflicts(Views(spark, data_dir).polls(EARTHQUAKES))
 
 
+def feed_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls that deliver, and the ways in which the others fail, which landing skips silently."""
+    return health.poll_outcomes(per_feed(Views(spark, data_dir).polls))
+
+
 def feed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of each collector, during which quakes or alerts may have gone unseen."""
     return health.poll_gaps(per_feed(Views(spark, data_dir).polls))

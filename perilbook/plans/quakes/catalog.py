@@ -76,16 +76,12 @@ def reporting_delay(sightings: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def nearest_state(
+def nearest_zone(
     quakes: DataFrame, zones: DataFrame, states: DataFrame, radius_km: float = 100.0
 ) -> DataFrame:
-    """For each quake whose place names no state, the nearest zone of a state within the radius."""
+    """Each quake's id and magnitude, with the nearest zone of a state within the radius, if any."""
     position = point(F.col("latitude"), F.col("longitude"))
-    unlocated = materialize(
-        with_state_by_code(quakes, states, state_of_place(F.col("place")))
-        .where("state_abbr IS NULL")
-        .select("id", position.alias("point"))
-    )
+    epicentres = materialize(quakes.select("id", "mag", position.alias("point")))
     candidates = (
         in_known_states(zones, states, F.col("state_abbr"))
         .dropna(subset=["latitude", "longitude"])
@@ -93,12 +89,18 @@ def nearest_state(
     )
     distance = great_circle_km(F.col("point"), F.col("other")).alias("distance_km")
     nearest = (
-        within_radius(unlocated, candidates, radius_km)
+        within_radius(epicentres, candidates, radius_km)
         .groupBy("id")
         .agg(F.min(F.struct(distance, "ugc", "nearest_state_abbr")).alias("zone"))
     )
-    found = unlocated.join(nearest, "id", "left")
-    return found.select("id", "zone.ugc", "zone.nearest_state_abbr", "zone.distance_km")
+    found = epicentres.join(nearest, "id", "left")
+    return found.select("id", "mag", "zone.ugc", "zone.nearest_state_abbr", "zone.distance_km")
+
+
+def nearest_state(quakes: DataFrame, zones: DataFrame, states: DataFrame) -> DataFrame:
+    """The ``nearest_zone`` of each quake whose place names no state."""
+    located = with_state_by_code(quakes, states, state_of_place(F.col("place")))
+    return nearest_zone(located.where("state_abbr IS NULL"), zones, states).drop("mag")
 
 
 def magnitude_frequency(quakes: DataFrame, states: DataFrame, min_quakes: int = 10) -> DataFrame:

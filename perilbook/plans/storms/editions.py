@@ -1,19 +1,20 @@
 """What the successive editions of the extracts hold, and how they differ.
 
-Lines are first reduced to one per event and edition, so the windows here see no more rows than
-there are publication dates.
+Lines are first reduced to one row per edition and event, or edition and value, so the windows here
+see no more rows than there are editions.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import comma_list, names_where, total
 from perilbook.operators.keyed import as_lookup, latest_per_key
 from perilbook.operators.rules import Rule, valid_rows
 from perilbook.plans.storms.cleaning import CASUALTY_COLUMNS, EDITION, clean_storms
+from perilbook.sources.scratch import materialize
 
 PROFILED_COLUMNS = (
     "event_id",
@@ -30,6 +31,9 @@ PROFILED_COLUMNS = (
     "episode_narrative",
 )
 
+# Columns with a small vocabulary, whose mix should be much the same in every edition.
+CATEGORY_COLUMNS = ("state", "event_type", "cz_type")
+
 # A change in one of these makes a new version of an event.
 VERSIONED_COLUMNS = (
     "state",
@@ -47,13 +51,10 @@ _NARRATIVES = ("episode_narrative", "event_narrative")
 def profile(lines: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Per edition and column: missing and distinct values, and the range of numbers or lengths."""
     types = dict(lines.dtypes)
-    as_text = lines.select(*EDITION, *(F.col(name).cast("string") for name in columns))
-    cells = as_text.unpivot(list(EDITION), None, "column_name", "value")
-    values = cells.groupBy(*EDITION, "column_name", "value").count()
-
     column, value = F.col("column_name"), F.col("value")
     is_text = column.isin([name for name in columns if types[name] == "string"])
     size = F.when(is_text, F.length(value)).when(column != "event_id", value.try_cast("double"))
+    values = _value_counts(lines, columns)
     return values.groupBy(*EDITION, "column_name").agg(
         F.sum("count").alias("lines"),
         total(F.when(value.isNull(), F.col("count"))).alias("missing"),
@@ -63,6 +64,34 @@ def profile(lines: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> Data
     )
 
 
+def drift(lines: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Per edition and column, how far its mix of values lies from that of all other editions.
+
+    ``drift`` is the total variation distance: the share of its lines that would need another value
+    for the mixes to agree. ``novel_lines`` have a value that no other edition has.
+    """
+    own, keys = F.col("count"), [*EDITION, "column_name"]
+
+    def in_other_editions(count: Column, *alike: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*alike)) - count
+
+    values = materialize(_value_counts(lines, columns))
+    sizes = values.groupBy(*keys).agg(
+        F.sum(own).alias("own_lines"), in_other_editions(F.sum(own), "column_name").alias("other_lines")
+    )
+    surplus = own / F.col("own_lines") - F.try_divide("others", "other_lines")
+    return (
+        values.withColumn("others", in_other_editions(own, "column_name", "value"))
+        .join(sizes, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(own).alias("lines"),
+            total(F.when(F.col("others") == 0, own)).alias("novel_lines"),
+            F.sum(F.when(surplus < 0, 0.0).otherwise(surplus)).alias("drift"),
+        )
+    )
+
+
 def differences(lines: DataFrame) -> DataFrame:
     """The events that each edition adds, withdraws or changes against the year's edition before."""
     compared = [n for n in lines.columns if n not in ("line_id", "source_file", "event_id", *EDITION)]
@@ -145,6 +174,13 @@ def loss_development(lines: DataFrame, rules: Sequence[Rule], as_of: datetime) -
     return standing.withColumns({"damage_total_usd": damage, "damage_factor": growth}).drop("damage")
 
 
+def _value_counts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each edition has each ``value``, as text, under each ``column_name``."""
+    as_text = lines.select(*EDITION, *(F.col(name).cast("string") for name in columns))
+    cells = as_text.unpivot(list(EDITION), None, "column_name", "value")
+    return cells.groupBy(*EDITION, "column_name", "value").count()
+
+
 def _loaded_lines(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The line that each publication date puts into the event table for an event."""
     return latest_per_key(valid_rows(lines, rules), ["event_id", "file_created"], ["line_id"])

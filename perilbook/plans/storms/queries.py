@@ -86,6 +86,11 @@ def storm_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.profile(Views(spark, data_dir).storm_lines())
 
 
+def storm_extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each edition's mix of states and kinds of event is, to catch a faulty export."""
+    return editions.drift(Views(spark, data_dir).storm_lines())
+
+
 def storm_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that each republished extract adds, withdraws or changes."""
     return editions.differences(Views(spark, data_dir).storm_lines())

@@ -52,6 +52,11 @@ class Folder:
         """The numbers of the entries named ``<prefix><number>``, ascending."""
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
+    def highest_number(self, prefix: str) -> int | None:
+        """The last of the ``numbers``, if all have as many digits, without fetching the others."""
+        entries = self._system.globStatus(self._to_path(self.pattern(f"{prefix}*")))
+        return int(entries[-1].getPath().getName().removeprefix(prefix)) if entries else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._entry(name))

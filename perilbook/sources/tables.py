@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 LOAD = "_load"
 PARTITION = "_partition"
+_VERSION = "_version-"
 
 # What ``AppendTable.last_load`` gives before the first load, which has the number 0 or a higher one.
 NO_LOAD = -1
@@ -34,6 +35,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def load_folder(load: int) -> str:
+    """The name of the folder in which an ``AppendTable`` keeps that load."""
+    return f"{LOAD}={load:010d}"
+
+
+def _version_file(number: int) -> str:
+    return f"{_VERSION}{number:010d}"
+
+
 class AppendTable:
     """A table that grows by numbered loads, each of which is stored at most once.
 
@@ -51,24 +61,25 @@ class AppendTable:
 
     def last_load(self) -> int:
         """The highest load number so far."""
-        return max(self.loads(), default=NO_LOAD)
+        load = self.folder.highest_number(f"{LOAD}=")
+        return NO_LOAD if load is None else load
 
     def schema(self) -> StructType:
         """The columns of the latest load."""
         load = self.last_load()
         if load == NO_LOAD:
             return self.template().schema
-        return StructType.fromJson(json.loads(self.folder.read_text(f"{LOAD}={load}/_schema.json")))
+        return StructType.fromJson(json.loads(self.folder.read_text(f"{load_folder(load)}/_schema.json")))
 
     def append(self, rows: DataFrame, load: int) -> None:
         """Store the rows as that load, unless an earlier attempt already did."""
-        if self.folder.holds(f"{LOAD}={load}"):
+        if self.folder.holds(load_folder(load)):
             log.info("%s already has load %d", self.folder.path, load)
             return
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.path}/{draft}")
         self.folder.write_text(f"{draft}/_schema.json", rows.schema.json())
-        self.folder.publish(draft, f"{LOAD}={load}")
+        self.folder.publish(draft, load_folder(load))
         log.info("%s got load %d", self.folder.path, load)
 
     def read(self, after: int = NO_LOAD, up_to: int | None = None) -> DataFrame:
@@ -117,10 +128,10 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version | None:
         """The numbered version or else the current one; ``None`` before the first write."""
-        number = number or max(self.folder.numbers("_version-"), default=None)
+        number = number or self.folder.highest_number(_VERSION)
         if number is None:
             return None
-        return Version(**json.loads(self.folder.read_text(f"_version-{number}")))
+        return Version(**json.loads(self.folder.read_text(_version_file(number))))
 
     def current(self) -> Version:
         """The current version of a table that must exist."""
@@ -140,10 +151,10 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. They may go once no running query reads them."""
-        versions = [self.version(number) for number in self.folder.numbers("_version-")]
+        versions = [self.version(number) for number in self.folder.numbers(_VERSION)]
         used = {path for version in versions for path in version.folders.values()}
         in_use = set(versions[-1].folders.values()) if versions else set()
-        return [f"{self.folder.path}/{path}" for path in sorted(used - in_use)]
+        return [f"{self.folder.path}/{path}" for path in sorted(used - in_use) if self.folder.holds(path)]
 
     def notes(self) -> dict:
         """What the last writer recorded."""
@@ -182,7 +193,7 @@ class VersionedTable:
             raise ValueError(f"rows fall into partitions that were not listed: {sorted(strays)}")
         number = base.number + 1 if base else 1
         version = Version(number, rows.schema.jsonValue(), kept | written, dict(notes or {}))
-        self.folder.write_text(f"_version-{number}", json.dumps(asdict(version)))
+        self.folder.write_text(_version_file(number), json.dumps(asdict(version)))
         log.info("%s is at version %d, keeping %d partitions", self.folder.path, number, len(kept))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

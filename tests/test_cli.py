@@ -6,6 +6,7 @@ import pytest
 
 from perilbook.cli import main
 from perilbook.jobs.catalog import publish_tables
+from perilbook.operators.keyed import without_bookkeeping
 from perilbook.registry import named_queries
 from perilbook.sources.extracts import stage_state_list
 from tests.builders import STATES, frame
@@ -20,10 +21,14 @@ def shared_session(spark):
 
 
 @pytest.fixture(scope="module")
-def root(spark, odd_dir, tmp_path_factory):
+def states_csv(spark):
+    return stage_state_list(frame(spark, "state_codes", STATES))
+
+
+@pytest.fixture(scope="module")
+def root(odd_dir, states_csv, tmp_path_factory):
     """A warehouse that the scheduled commands have filled one after the other."""
     root = str(tmp_path_factory.mktemp("cli") / "team's data")
-    states_csv = stage_state_list(frame(spark, "state_codes", STATES))
     main(["ingest", "--warehouse", root, "--data", odd_dir])
     main(["storms", "--warehouse", root, "--data", odd_dir, "--as-of", "2025-01-01"])
     main(["rollup", "--warehouse", root, "--states", states_csv])
@@ -51,6 +56,13 @@ def test_reports_on_the_stored_tables_equal_their_sql(spark, root, odd_dir, tmp_
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), sql_result(name, odd_dir))
 
 
+def test_a_whole_run_can_be_recounted_without_repeated_sightings(warehouse, odd_dir, states_csv):
+    main(["run", "--warehouse", warehouse.root, "--data", odd_dir, "--as-of", "2025-01-01"])
+    main(["rollup", "--warehouse", warehouse.root, "--states", states_csv, "--count-once"])
+    stored = without_bookkeeping(warehouse.rollup().read())
+    assert_same_rows(stored, sql_result("hazard_activity_deduplicated", odd_dir))
+
+
 def test_the_live_job_follows_the_cleaned_tables(spark, root, odd_dir):
     main(["live", "--warehouse", root])
     notices = spark.read.parquet(f"{root}/live/severe_notices")

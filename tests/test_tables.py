@@ -47,8 +47,9 @@ def test_a_load_is_stored_once(log, rows):
 
 
 def test_older_loads_read_null_in_new_columns(log, rows):
-    log.append(rows((1, 0, "old")), 0)
-    log.append(rows((2, 0, "new")).withColumn("more", F.lit(7)), 1)
+    log.append(rows((1, 0, "old")), 9)
+    log.append(rows((2, 0, "new")).withColumn("more", F.lit(7)), 10)
+    assert log.last_load() == 10
     assert tuples(log.read(), "key", "more") == [(1, None), (2, 7)]
 
 
