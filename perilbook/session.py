@@ -1,53 +1,82 @@
-"""Spark sessions with the settings that the jobs are tuned for. Results do not depend on them."""
+"""The Spark settings that the jobs are tuned for. Results do not depend on them."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STREAM_SETTINGS = {
+    # State that grows with the history belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every stream runs in a copy of the session. Without isolation, all share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+SETTINGS = STREAM_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # State that grows with the history belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One run of the jobs generates far more than the 100 classes that Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Every stream runs in a session of its own. Without isolation, sessions share their compiled code.
-_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+# Streams run side by side, so a setting stays until the last block that needs it has ended.
+_blocks_needing: Counter[tuple[SparkSession, str]] = Counter()
+_tuning = threading.Lock()
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out when ``spark-submit`` names it."""
-    settings = {**SETTINGS, **_SHARED_CODE, **(overrides or {})}
-    builder = SparkSession.builder.appName("perilbook").config(map=settings)
+    builder = SparkSession.builder.appName("perilbook").config(map={**SETTINGS, **(overrides or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
-def for_arrivals(spark: SparkSession) -> SparkSession:
-    """A sibling session for reading files as they arrive. Whatever the given one sets still holds."""
-    # By default Spark looks up each file in a task of its own, and reads at most 32 files in one.
-    many_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
+    """For one block, fill in the settings for streams of files that the session leaves unset."""
+    settings = STREAM_SETTINGS | _sized_for(spark)
+    with _tuning:
+        ours = [key for key in settings if _blocks_needing[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _blocks_needing[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _tuning:
+            for key in ours:
+                _blocks_needing[spark, key] -= 1
+                if not _blocks_needing[spark, key]:
+                    spark.conf.unset(key)
+
+
+def _sized_for(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so it gets no fewer tasks than Spark's default.
+    tasks = str(cores if is_single_machine(spark) else max(cores, 200))
+    return {
+        # Each partition has its own state store, and no adaptive execution merges the small ones.
+        "spark.sql.shuffle.partitions": tasks,
+        # By default Spark looks up each file in a task of its own, and reads at most 32 files in one.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.sources.ignoreDataLocality": "true",
         "spark.sql.files.openCostInBytes": "65536",
     }
-    sibling = spark.newSession()
-    for key, value in (_SHARED_CODE | many_small_files | spark.conf.getAll).items():
-        if sibling.conf.isModifiable(key) or not key.startswith("spark."):
-            sibling.conf.set(key, value)
-    return sibling

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from perilbook.session import for_arrivals
 from perilbook.sources.folders import Folder
 
 SCHEMAS = {
@@ -52,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for streams of files."""
-    return for_arrivals(spark).readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.documents import UNREAD, is_whole_object, with_array_member
 from perilbook.functions.times import utc_date
-from perilbook.session import for_arrivals
+from perilbook.session import tuned_for_streams
 from perilbook.sources.folders import Folder
 from perilbook.sources.scratch import materialize
 
@@ -59,11 +59,12 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
 
     Files that other tools put there have no poll id, and count as fetched when they were written.
     """
-    reader = for_arrivals(landing.spark).readStream.options(
+    reader = landing.spark.readStream.options(
         maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    # Given the folders of the days rather than their root, Spark has the executors list them.
-    files = reader.load(landing.pattern(f"{source}/raw/year=*/month=*/day=*"), "binaryFile", _FILE)
+    with tuned_for_streams(landing.spark):
+        # Given the folders of the days rather than their root, Spark has the executors list them.
+        files = reader.load(landing.pattern(f"{source}/raw/year=*/month=*/day=*"), "binaryFile", _FILE)
 
     def name_part(index: int) -> Column:
         return F.regexp_extract("path", _FILE_NAME_PARTS, index).try_cast("bigint")

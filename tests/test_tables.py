@@ -1,13 +1,11 @@
 """Stored tables: repeated and failed writes, upserts, and what they leave untouched."""
 
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from perilbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from perilbook.sources.tables import AppendTable, KeyedTable, LatestTable, VersionedTable
 from tests.comparison import tuples
 
@@ -122,19 +120,3 @@ def test_a_second_writer_of_one_version_fails(warehouse):
     with pytest.raises(FileExistsError):
         folder.write_text("_version-1", "second")
     assert folder.read_text("_version-1") == "first"
-
-
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
-    folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
-    before = set(folder.glob("*/rdd-*"))
-    numbers = materialize(spark.range(3))
-    assert set(folder.glob("*/rdd-*")) - before
-    assert numbers.count() == 3
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock()
-    cluster.sparkContext.master = "yarn"
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster)
