@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 from perilbook.sources.folders import Folder
 from perilbook.sources.inputs import SCHEMAS, stream_reader
 from perilbook.sources.scratch import new_scratch_folder
+from perilbook.sources.tables import LOAD, load_folder
 
 # RFC 4180 quoting, with nothing trimmed or normalized, so that any text survives the round trip.
 CSV_FORMAT = {
@@ -37,20 +38,26 @@ def empty_text_as_null(lines: DataFrame) -> DataFrame:
 
 
 def stage_extracts(lines: DataFrame, staging: Folder) -> None:
-    """Write the lines into one folder per ``source_file``, skipping files that are already staged."""
+    """Write the lines into one folder per ``source_file``, skipping files that are already staged.
+
+    They appear together, as one load. Appending in place would not do: Spark would also commit the
+    files that a killed attempt had left there, and so stage their lines twice.
+    """
     staging.create()
     staged = staging.spark.read.format("binaryFile").load(staging.path)
     if "source_file" in staged.columns:
         names = staged.select(F.col("source_file").cast("string")).distinct()
         lines = lines.join(names, "source_file", "left_anti")
-    (
+    writer = (
         lines.select(*_line_schema().names)
         .hint("rebalance", "source_file")
         .write.partitionBy("source_file")
-        .options(**CSV_FORMAT, maxRecordsPerFile=LINES_PER_FILE)
+        .options(**CSV_FORMAT, compression="gzip", maxRecordsPerFile=LINES_PER_FILE)
         .option("zlib.compress.level", "BEST_SPEED")
-        .csv(staging.path, mode="append", compression="gzip")
     )
+    load = (staging.highest_number(f"{LOAD}=") or 0) + 1
+    with staging.draft_of(load_folder(load)) as draft:
+        writer.csv(draft)
 
 
 def read_extracts(staging: Folder) -> DataFrame:
@@ -65,8 +72,8 @@ def stream_extracts(staging: Folder) -> DataFrame:
 
 def _staged_lines(reader: DataFrameReader | DataStreamReader, staging: Folder) -> DataFrame:
     staging.create()
-    schema = _line_schema()
-    return reader.schema(schema).options(**_READING).csv(staging.path).select(*schema.names)
+    lines = reader.schema(_line_schema().add(LOAD, "long")).options(**_READING).csv(staging.path)
+    return lines.select(*_line_schema().names)
 
 
 def _line_schema() -> StructType:

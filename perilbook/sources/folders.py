@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,17 +69,19 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which readers see whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._entry(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.publish(draft, name)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished file or folder its final name, which must still be free."""
+        with self.draft_of(name) as draft:
+            stream = self._system.create(self._to_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def draft_of(self, name: str) -> Iterator[str]:
+        """A new path that Spark does not read. If the block succeeds, one rename gives it the name."""
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        yield draft
         if self.holds(name):
             raise FileExistsError(f"{self.path}/{name} exists; is another writer at work?")
-        if not self._system.rename(self._entry(draft), self._entry(name)):
-            raise OSError(f"could not rename {draft} to {name} in {self.path}")
+        if not self._system.rename(self._to_path(draft), self._entry(name)):
+            raise OSError(f"could not rename {draft} to {name}")

@@ -36,7 +36,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def load_folder(load: int) -> str:
-    """The name of the folder in which an ``AppendTable`` keeps that load."""
+    """The name of a load's folder, which sorts by number and which Spark reads as a partition."""
     return f"{LOAD}={load:010d}"
 
 
@@ -76,10 +76,9 @@ class AppendTable:
         if self.folder.holds(load_folder(load)):
             log.info("%s already has load %d", self.folder.path, load)
             return
-        draft = f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{draft}")
-        self.folder.write_text(f"{draft}/_schema.json", rows.schema.json())
-        self.folder.publish(draft, load_folder(load))
+        with self.folder.draft_of(load_folder(load)) as draft:
+            rows.write.parquet(draft)
+            Folder(self.folder.spark, draft).write_text("_schema.json", rows.schema.json())
         log.info("%s got load %d", self.folder.path, load)
 
     def read(self, after: int = NO_LOAD, up_to: int | None = None) -> DataFrame:

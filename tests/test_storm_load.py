@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from perilbook.config import load_rules
 from perilbook.jobs import dashboards, storm_load
@@ -42,6 +43,21 @@ def test_any_text_survives_staging_also_in_several_files_and_twice(spark, wareho
     assert_same_rows(extracts.read_extracts(warehouse.staging()), lines)
 
 
+def test_staging_that_was_broken_off_leaves_no_lines(spark, warehouse, monkeypatch):
+    lines, write_csv = frame(spark, "storm_rows", [line(1, 1), line(2, 2, JUNE)]), DataFrameWriter.csv
+
+    def write_and_stop(writer, path):
+        write_csv(writer, path)
+        raise ConnectionError("made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DataFrameWriter, "csv", write_and_stop)
+        extracts.stage_extracts(lines, warehouse.staging())
+    assert extracts.read_extracts(warehouse.staging()).isEmpty()
+    extracts.stage_extracts(lines, warehouse.staging())
+    assert_same_rows(extracts.read_extracts(warehouse.staging()), lines)
+
+
 def test_published_files_load_with_all_their_columns(spark, warehouse, tmp_path):
     header = "EVENT_TYPE,EVENT_ID,STATE,BEGIN_DATE_TIME,MAGNITUDE,TOR_F_SCALE,EPISODE_NARRATIVE\r\n"
     editions = {
