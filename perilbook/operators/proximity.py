@@ -17,6 +17,9 @@ from perilbook.operators.components import with_component
 from perilbook.operators.tiles import TILE_ROWS, tiled_join
 from perilbook.sources.scratch import materialize
 
+# A cell of the grid: a cube in space and a slot in time.
+GRID_KEYS = ["_cube", "_slot"]
+
 # A cube's number is its three indexes weighted by these, which is unique down to the least radius.
 _STRIDES = (2**42, 2**21, 1)
 MIN_RADIUS_KM = 0.02
@@ -54,15 +57,24 @@ def earlier_neighbours(
 
     Aggregate the result right away: the pairs then stream past and are never stored or shuffled.
     """
+    probes, homes = on_grid(rows, others, radius_km, window)
+    pairs = tiled_join(probes, homes, GRID_KEYS, is_earlier_neighbour(radius_km, window), tile_rows=tile_rows)
+    return pairs.drop(*GRID_KEYS)
+
+
+def on_grid(
+    rows: DataFrame, others: DataFrame, radius_km: float, window: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``GRID_KEYS``: to others their own cell, to rows each cell that may hold earlier neighbours."""
     here, there, reach = F.col("point"), F.col("other"), _reach(radius_km)
-    pairs = tiled_join(
-        _in_slots_up_to(_in_cubes_around(rows, here, reach), here, window),
-        _at_home(others, there, reach, window),
-        ["_cube", "_slot"],
-        (there["t"] < here["t"]) & _linked(here, there, reach, window),
-        tile_rows=tile_rows,
-    )
-    return pairs.drop("_cube", "_slot")
+    probes = _in_slots_up_to(_in_cubes_around(rows, here, reach), here, window)
+    return probes, _at_home(others, there, reach, window)
+
+
+def is_earlier_neighbour(radius_km: float, window: timedelta) -> Column:
+    """Whether ``other`` lies within the radius of ``point``, and before it by at most the window."""
+    here, there = F.col("point"), F.col("other")
+    return (there["t"] < here["t"]) & _linked(here, there, _reach(radius_km), window)
 
 
 def with_cluster(
@@ -103,7 +115,7 @@ def _neighbouring_cells(members: DataFrame, side: float, reach: float, window: t
     later, earlier, corner_reach = F.col("later"), F.col("earlier"), reach + side
     probes = _in_cubes_around(cells.toDF("a", "later"), later["low"], corner_reach)
     pairs = _in_slots_up_to(probes, later["low"], window).join(
-        _at_home(cells.toDF("b", "earlier"), earlier["low"], corner_reach, window), ["_cube", "_slot"]
+        _at_home(cells.toDF("b", "earlier"), earlier["low"], corner_reach, window), GRID_KEYS
     )
     once = (F.col("_slot") < _slot(later["low"], window)) | (F.col("a") < F.col("b"))
     close = _boxes_in_reach(later["low"], later["high"], earlier["low"], earlier["high"], reach, window)

@@ -10,6 +10,9 @@ from perilbook.operators.keyed import as_lookup, stack
 # About the most rows of either side that meet under one join key.
 TILE_ROWS = 2_000
 
+# A tile is where one group of a key's left rows meets one group of its right rows.
+TILE_KEYS = ["_left", "_right"]
+
 
 def tiled_join(
     left: DataFrame,
@@ -28,14 +31,23 @@ def tiled_join(
     """
     keys = list(keys)
     if not right.groupBy(*keys).count().where(F.col("count") > tile_rows).isEmpty():
-        crowded = as_lookup(_crowded_keys(left, right, keys, tile_rows))
-        left = _deal(left, crowded, keys, own="_left", other="_right")
-        right = _deal(right, crowded, keys, own="_right", other="_left")
-        keys += ["_left", "_right"]
+        left, right = deal_into_tiles(left, right, keys, tile_rows)
+        keys += TILE_KEYS
     right_keys = {key: f"{key}_of_right" for key in keys}
     matches = [F.col(key) == F.col(other) for key, other in right_keys.items()]
     joined = left.join(right.withColumnsRenamed(right_keys), [*matches, condition], how)
-    return joined.drop("_left", "_right", *right_keys.values())
+    return joined.drop(*TILE_KEYS, *right_keys.values())
+
+
+def deal_into_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE_KEYS``, copying rows so that a left and a right row of a key share one tile."""
+    crowded = as_lookup(_crowded_keys(left, right, keys, tile_rows))
+    return (
+        _deal(left, crowded, keys, own="_left", other="_right"),
+        _deal(right, crowded, keys, own="_right", other="_left"),
+    )
 
 
 def _crowded_keys(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
@@ -54,5 +66,5 @@ def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other:
         .fillna(1, [own, other])
         .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        .repartition(partitions, *keys, "_left", "_right")
+        .repartition(partitions, *keys, *TILE_KEYS)
     )

@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.sphere import AXES
 from perilbook.operators.keyed import with_group_figures
-from perilbook.operators.proximity import earlier_neighbours, point, with_cluster
-from perilbook.operators.tiles import TILE_ROWS
+from perilbook.operators.predecessors import EVENT_KEYS, stronger_predecessors
+from perilbook.operators.proximity import point, with_cluster
 from perilbook.sources.scratch import materialize
 
 
@@ -24,32 +23,23 @@ def _strength() -> Column:
 
 
 def aftershock_flags(
-    quakes: DataFrame,
-    radius_km: float = 10.0,
-    window: timedelta = timedelta(hours=24),
-    tile_rows: int = TILE_ROWS,
+    quakes: DataFrame, radius_km: float = 10.0, window: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """For each quake, the stronger ones shortly before it and nearby: how many, and the strongest."""
-    # As a plain number, the strongest trigger is found in a hash table, without sorting the pairs.
-    by_strength = materialize(_with_points(quakes)).orderBy(_strength())
+    # As a plain number, the strongest trigger is found in a hash table, without sorting.
+    by_strength = materialize(_with_points(quakes)).orderBy(_strength()).withColumnRenamed("mag", "strength")
     ranked = materialize(by_strength.withColumn("rank", F.monotonically_increasing_id()))
     # Reports of one shock under several ids are compared once.
-    shocks = ranked.groupBy("point", "mag").agg(F.count("*").alias("reports"), F.min("rank").alias("rank"))
-    earlier = shocks.withColumnsRenamed({"point": "other", "mag": "other_mag"})
-    keys = [*AXES, "t", "mag"]
-    triggers = (
-        earlier_neighbours(shocks.select("point", "mag"), earlier, radius_km, window, tile_rows)
-        .where("other_mag > mag")
-        .select("point.*", "mag", "reports", "rank")
-        .groupBy(*keys)
-        .agg(F.sum("reports").alias("triggers"), F.min("rank").alias("rank"))
-        .join(ranked.select("rank", F.col("id").alias("mainshock_id")), "rank")
-    )
-    flagged = ranked.select("id", "point.*", "mag").join(triggers, keys, "left")
+    reports = ranked.groupBy("point", "strength")
+    shocks = materialize(reports.agg(F.count("*").alias("weight"), F.min("rank").alias("rank")))
+
+    mainshocks = ranked.select("rank", F.col("id").alias("mainshock_id"))
+    triggers = stronger_predecessors(shocks, radius_km, window).join(mainshocks, "rank")
+    flagged = ranked.select("id", "point.*", "strength").join(triggers, EVENT_KEYS, "left")
     return flagged.select(
         "id",
-        F.col("triggers").isNotNull().alias("is_aftershock"),
-        F.zeroifnull("triggers").alias("trigger_count"),
+        F.col("weight").isNotNull().alias("is_aftershock"),
+        F.zeroifnull("weight").alias("trigger_count"),
         "mainshock_id",
     )
 

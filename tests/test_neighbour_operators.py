@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from perilbook.operators import proximity
 from perilbook.operators.components import connected_components
+from perilbook.operators.predecessors import EVENT_KEYS, stronger_predecessors
 from perilbook.operators.tiles import tiled_join
 from tests.builders import at
 from tests.comparison import tuples
@@ -104,3 +105,29 @@ def test_clusters_are_the_chains_of_links(spots, spot_rows, tile_rows):
     ]
     found = proximity.with_cluster(spot_rows, RADIUS_KM, WINDOW, tile_rows)
     assert groups_of(tuples(found, "name", "cluster")) == linked_groups(spots, links)
+
+
+@pytest.mark.parametrize(("crowd_rows", "tile_rows"), [(10_000, 10_000), (0, 10_000), (20, 150)])
+def test_crowded_cells_are_counted_as_exactly_as_sparse_ones(spark, spots, crowd_rows, tile_rows):
+    random = Random(6)
+    swarm = [(random.gauss(40, 0.03), random.gauss(-100, 0.04), random.randrange(150)) for _ in range(1200)]
+    one_epicentre = [(-20.0, 30.0, random.randrange(150)) for _ in range(400)]
+    drawn = {(random.randrange(12) / 2, spot) for spot in [*spots.values(), *swarm, *one_epicentre]}
+    by_rank = list(enumerate(sorted(drawn, reverse=True)))
+
+    expected = []
+    for rank, (strength, spot) in by_rank:
+        before = [
+            earlier
+            for earlier, (other_strength, other) in by_rank[:rank]
+            if other_strength > strength and 0 < spot[2] - other[2] <= WINDOW_MINUTES and is_near(spot, other)
+        ]
+        if before:
+            expected.append((rank, sum(1 + earlier % 3 for earlier in before), min(before)))
+
+    rows = [(rank, 1 + rank % 3, strength, *spot[:2], at(spot[2])) for rank, (strength, spot) in by_rank]
+    events = spark.createDataFrame(rows, ["rank", "weight", "strength", "north", "east", "time"])
+    events = events.withColumn("point", proximity.point(F.col("north"), F.col("east"), F.col("time")))
+    found = stronger_predecessors(events, RADIUS_KM, WINDOW, crowd_rows, tile_rows)
+    named = found.join(events.selectExpr("point.*", "strength", "rank AS own_rank"), EVENT_KEYS)
+    assert tuples(named, "own_rank", "weight", "rank") == expected
