@@ -3,7 +3,7 @@
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,10 +49,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
+def tuned_for_streams(spark: SparkSession) -> AbstractContextManager[None]:
     """For one block, fill in the settings for streams of files that the session leaves unset."""
-    settings = STREAM_SETTINGS | _sized_for(spark)
+    return tuned(spark, STREAM_SETTINGS | _sized_for(spark))
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For one block, fill in those of the settings that the session leaves unset."""
     with _tuning:
         ours = [key for key in settings if _blocks_needing[spark, key] or spark.conf.get(key, None) is None]
         for key in ours:

@@ -85,3 +85,13 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} exists; is another writer at work?")
         if not self._system.rename(self._to_path(draft), self._entry(name)):
             raise OSError(f"could not rename {draft} to {name}")
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new folder inside, and remove that folder when the block ends."""
+        name = f"perilbook-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._entry(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._entry(name), True)

@@ -4,15 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilbook.session import is_single_machine
+from perilbook.session import is_single_machine, tuned
+from perilbook.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -48,6 +51,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows to a new table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is read by column and Spark knows its size.
+    """
+    return _through_table(rows, new_scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``stored``, whose tables are removed when the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_folder() as folder:
+        yield lambda rows: _through_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table is written, nothing needs the shuffle files that led to it.
+    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(f"{path}/rows")
+    return spark.read.schema(rows.schema).parquet(Folder(spark, path).pattern("rows"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block. Their lineage stays, so lost parts are recomputed."""
