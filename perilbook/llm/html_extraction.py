@@ -106,7 +106,10 @@ def _prose(block: Block) -> float:
 
 
 def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The features that ``DEFAULT_WEIGHTS`` names. A container counts half for the one around it."""
+    """The features that ``DEFAULT_WEIGHTS`` names.
+
+    A container's prose counts half for the one around it, and links get no credit for their container.
+    """
     held: Counter = Counter()
     for block in blocks:
         container, prose = block.element.container, _prose(block)
@@ -120,7 +123,7 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
             log(len(block.text)),
             block.link_share,
             float(block.text[-1] in ".!?…。”\"'"),
-            held[block.element.container] / most,
+            held[block.element.container] / most * (1 - block.link_share),
             float(block.is_heading),
         )
         for block in blocks

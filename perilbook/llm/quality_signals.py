@@ -1,76 +1,92 @@
 """Counts that tell prose from junk, all as Spark expressions over whole texts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.llm.frames import spare_name
+from perilbook.llm.frames import with_fields
+
+# The marks of running text. A word with anything else beside its letters is irregular.
+_PROSE_MARKS = r""".,'"()\-:;?!¿¡„…、。，！？\p{M}\p{Pi}\p{Pf}\p{Pd}"""
 
 # In Java's patterns, \s is the space and the characters from tab to carriage return.
 _COUNTED_PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_non_letters": r"[^\p{L}\s\p{M}]",
+    "n_non_letters": r"[^\p{L}\s](?<!\p{M})",
     "n_capitals": r"\p{Lu}",
-    "n_sentence_ends": r"[.!?](?!\S)|[。！？]",
-    "n_punctuation_runs": r"([!-\-/:-@])\1++",
-    "n_letterless_words": r"\s[^\p{L}\s]++(?!\S)",
+    "n_sentence_ends": r"[.!?。！？](?:(?!\S)|(?<![.!?]))",
+    "n_punctuation_runs": r"""([!"#$%&'()*+,\-/:;<=>?@^_|~])\1++""",
+    "n_letterless_words": r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)",
+    "n_irregular_words": rf"[^\p{{L}}\s](?<![{_PROSE_MARKS}])\S*+",
 }
 
-# A word with anything but letters and the punctuation of running text, from the first such character on.
-_IRREGULAR_WORD = r"""[^\p{L}\s.,\p{M}'"()\-:;?!¿¡\p{Pi}\p{Pf}\p{Pd}„…、。，！？]\S*+"""
-
 
 def with_quality_signals(docs: DataFrame) -> DataFrame:
     """Add the counts below as long columns, replacing those of the same name. Null counts as empty.
 
-    - ``n_words`` between ASCII white space, ``word_chars``, their code points, and ``n_irregular_words``
-    - ``n_lines`` that hold a word, and ``n_dup_lines``, those of them that equal an earlier line
+    - ``n_words`` between ASCII white space, and ``word_chars``, their code points
     - ``n_repeat_words``, the words within any three consecutive words that the text has more than once
-    - ``n_symbols``, ``n_non_letters``, ``n_capitals``, ``n_sentence_ends``, ``n_punctuation_runs`` and
-      ``n_letterless_words``
-    """
-    text = F.concat(F.lit("\n"), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    words, lines, triples = spare_name(), spare_name(), spare_name()
-    # Each is read many times below. A generator keeps Spark from copying its expression to every use.
-    steps = {
-        words: F.regexp_extract_all(text, F.lit(r"\S++"), 0),
-        lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
-        triples: _sorted_triples(F.col(words)),
-    }
-    for name, value in steps.items():
-        docs = docs.withColumn(name, F.explode(F.array(value)))
-
-    patterns = _COUNTED_PATTERNS | {"n_irregular_words": _IRREGULAR_WORD}
-    signals = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_lines": F.size(lines),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col(triples)),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in patterns.items()},
-    }
-    return docs.withColumns({name: count.cast("bigint") for name, count in signals.items()}).drop(*steps)
-
-
-def _sorted_triples(words: Column) -> Column:
-    """Every three consecutive words with their position, equal triples side by side.
-
-    The hash in front settles nearly all comparisons of the sort, and the words behind it keep it exact.
+    - ``n_lines`` that hold a word, and ``n_dup_lines``, those of them that equal an earlier line
+    - ``n_symbols``, ``n_non_letters``, ``n_capitals``, ``n_sentence_ends``, ``n_punctuation_runs``,
+      ``n_letterless_words`` and ``n_irregular_words``
     """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+    def of_words(words: Column) -> Column:
+        return _counts(n_words=F.size(words), n_repeat_words=_words_in_repeats(words))
+
+    def of_lines(lines: Column) -> Column:
+        return _counts(n_lines=F.size(lines), n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines)))
+
+    matches = {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED_PATTERNS.items()}
+    word_chars = F.length(F.replace(text, F.lit(" "))) - F.regexp_count(text, F.lit(r"[\t-\r]"))
+    docs = with_fields(docs, _given(F.array_remove(F.split(text, r"\s++"), ""), of_words))
+    docs = with_fields(docs, _given(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), of_lines))
+    return with_fields(docs, _counts(word_chars=word_chars, **matches))
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """Sort the triples by hash, which is cheap, and then by their words those few whose hash repeats."""
+
+    def triple(position: Column) -> list[Column]:
+        return [F.get(words, position + step) for step in range(3)]
+
+    def hash_and_position(position: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*triple(position)), 32) + position
+
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), 32) == 0
+
+    def spelled_out(entry: Column) -> Column:
+        position = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *triple(position)).alias("words"), position.alias("position"))
+
+    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    suspects = _with_an_equal(F.transform(starts, hash_and_position), same_hash)
+    repeats = _with_an_equal(F.transform(suspects, spelled_out), lambda one, other: one.words == other.words)
+    covered = F.transform(repeats, lambda repeat: F.sequence(repeat.position, repeat.position + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_an_equal(entries: Column, equal: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are ``equal`` to a neighbour once they are sorted."""
+
+    def choose(in_order: Column) -> Column:
+        def equals_next(index: Column) -> Column:
+            return equal(F.get(in_order, index), F.get(in_order, index + 1))
 
-    def triple(first: Column, position: Column) -> Column:
-        joined = F.concat_ws(" ", first, words[position + 1], words[position + 2])
-        hashed = F.hash(first, words[position + 1], words[position + 2])
-        return F.struct(hashed.alias("hash"), joined.alias("words"), position.alias("position"))
+        firsts = F.filter(F.sequence(F.lit(0), F.size(in_order)), equals_next)
+        chosen = F.array_distinct(F.flatten(F.transform(firsts, lambda index: F.array(index, index + 1))))
+        return F.transform(chosen, lambda index: in_order[index])
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), triple))
+    return _given(F.sort_array(entries), choose)
 
 
-def _words_in_repeats(triples: Column) -> Column:
-    def equals_next(index: Column) -> Column:
-        return F.get(triples, index)["words"] == F.get(triples, index + 1)["words"]
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
-    def covered(index: Column) -> Column:
-        return F.array(*(triples[index + step]["position"] + word for step in (0, 1) for word in (0, 1, 2)))
 
-    repeats = F.filter(F.sequence(F.lit(0), F.size(triples)), equals_next)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+def _counts(**counts: Column) -> Column:
+    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
