@@ -2,9 +2,12 @@
 
 Spark's parsers ignore whatever follows the first value of a text. To learn whether a text is one
 whole document, it is therefore *framed*: read as the first element of an array, followed by a marker
-that the parser reaches only if nothing else is in the way.
+that the parser reaches only if nothing else is in the way. The frame's names are random, so that no text
+can imitate it.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -14,6 +17,8 @@ UNREAD = "struct<>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_VALUES, _MARKER = (f"frame_{uuid.uuid4().hex}" for _ in range(2))
+
 
 def parse_document(text: Column, schema: DataType | str, **options: str) -> Column:
     """Parse standard JSON. A value that does not fit its field's type reads as null."""
@@ -38,7 +43,7 @@ def with_array_member(rows: DataFrame, text: str, member: str, element_type: str
     some broken syntax, so only a text with such a misfit is looked at again, more closely.
     """
     framed, is_whole = F.col("_framed"), F.col("is_whole")
-    fits, document = framed["misfit"].isNull(), F.get(framed["values"], 0)
+    fits, document = framed["misfit"].isNull(), F.get(framed[_VALUES], 0)
     plainly_whole = (_reached_marker(framed) & document.isNotNull()).eqNullSafe(True)
     elements = F.when(fits, document[member]).otherwise(parse_elements(F.col(text), member, element_type))
     return (
@@ -50,11 +55,12 @@ def with_array_member(rows: DataFrame, text: str, member: str, element_type: str
 
 
 def _parse_framed(text: Column, *fields: str) -> Column:
-    framed = F.concat(F.lit('{"values":['), text, F.lit(',{"end_of_frame":true}]}'))
-    members = ", ".join([*fields, "end_of_frame boolean"])
-    schema = f"values array<struct<{members}>>, misfit string"
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    members = ", ".join([*fields, f"{_MARKER} boolean"])
+    schema = f"{_VALUES} array<struct<{members}>>, misfit string"
     return parse_document(framed, schema, columnNameOfCorruptRecord="misfit")
 
 
 def _reached_marker(framed: Column) -> Column:
-    return F.get(framed["values"], 1)["end_of_frame"]
+    """The marker is the last element, so there are exactly two if it is the second."""
+    return F.get(framed[_VALUES], 1)[_MARKER]

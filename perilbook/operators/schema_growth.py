@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    IntegralType,
     NullType,
     StringType,
     StructField,
@@ -27,6 +28,9 @@ from perilbook.functions.documents import parse_document
 
 RESCUED = "_rescued"
 
+# A field with only whole numbers yet may get fractions. Unlike a double, this also holds every 64-bit id.
+_WHOLE_SO_FAR = DecimalType(38, 18)
+
 
 def infer_schema(documents: DataFrame, text: str) -> StructType:
     """The types found in all documents. A field whose values differ in type is a variant."""
@@ -56,6 +60,8 @@ def widen(
             return old
         if isinstance(new, DecimalType):
             return DoubleType()
+        if isinstance(new, IntegralType):
+            return _WHOLE_SO_FAR
         # Text can hold any JSON value, so it serves where the type is mixed or still unknown.
         return StringType() if isinstance(new, VariantType | NullType) else new
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import evaluated_once, total
+from perilbook.functions.documents import is_whole_object
 from perilbook.functions.times import utc_date, whole_seconds_between
 from perilbook.operators.expectations import pass_counts
 from perilbook.operators.sessions import silences
@@ -75,7 +76,9 @@ def poll_gaps(polls: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> Dat
 def type_conflicts(polls: DataFrame, declared: Mapping[str, str] = QUAKE_PROPERTY_TYPES) -> DataFrame:
     """Every property value whose JSON type is not the declared one, as it was written."""
     fields = ", ".join(f"`{name}`: string" for name in declared)
-    tagged = polls.withColumn("payload", _tag_values(F.col("payload"), list(declared)))
+    # Tagging could mend a broken payload, so that is judged as it was received.
+    whole = polls.where(is_whole_object(F.col("payload")))
+    tagged = whole.withColumn("payload", _tag_values(F.col("payload"), list(declared)))
     documents = with_features(tagged, f"struct<properties: struct<{fields}>>").select("poll_id", "features")
 
     def conflict(name: str) -> Column:
@@ -102,6 +105,7 @@ def _tag_values(text: Column, names: Sequence[str]) -> Column:
     A JSON parser alone would hide what matters here: it respells numbers, and asked for text it
     reads ``12`` and ``"12"`` alike. No match can lie inside a text, where quotes are escaped.
     """
-    member = rf'("(?:{"|".join(names)})"\s*:\s*)'
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    member = rf'("(?:{"|".join(spellings)})"\s*:\s*)'
     texts_tagged = F.regexp_replace(text, f'{member}"', '$1"s')
     return F.regexp_replace(texts_tagged, rf"{member}(-?\d[\d.eE+-]*)", '$1"n$2"')

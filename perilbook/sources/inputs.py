@@ -40,7 +40,12 @@ SCHEMAS = {
 # A stream works off a backlog in batches of this size, so a failure repeats only one of them.
 BYTES_PER_BATCH = 256 * 2**30
 
-# Half of the least that Spark reads in one task.
+# By default Spark ignores a file that is a week older than the newest, as a backfill or restore may be.
+MAX_FILE_AGE = "365000d"
+
+# Tables of polls with fewer bytes per core than this setting names are dealt out anew; 0 turns that off.
+# The default is half of the least that Spark reads in one task.
+SPREAD_POLLS_SETTING = "perilbook.polls.spreadBelowBytesPerCore"
 SMALL_BYTES_PER_CORE = 2 * 2**20
 
 
@@ -49,9 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(Folder(spark, data_dir).pattern(f"{name}.parquet"))
 
 
-def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for streams of files."""
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for streams of files of any age. Batches are cut by bytes, or by a number of files."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,10 +70,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_polls(spark: SparkSession, data_dir: str, name: str, as_stream: bool = False) -> DataFrame:
-    """A table of polls, dealt out to all cores if its files are too small for Spark to split.
+    """A table of polls, dealt out to all cores if it is smaller than ``SPREAD_POLLS_SETTING`` says.
 
     Spark splits by compressed size, which hides how much work it is to parse the payloads.
     """
     polls = (stream_table if as_stream else read_table)(spark, data_dir, name)
     size, cores = Folder(spark, data_dir).size_of(f"{name}.parquet"), spark.sparkContext.defaultParallelism
-    return polls.repartition(cores, "poll_id") if size < cores * SMALL_BYTES_PER_CORE else polls
+    small = cores * int(spark.conf.get(SPREAD_POLLS_SETTING, str(SMALL_BYTES_PER_CORE)))
+    return polls.repartition(cores, "poll_id") if size < small else polls

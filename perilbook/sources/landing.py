@@ -8,6 +8,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +20,7 @@ from perilbook.functions.documents import UNREAD, is_whole_object, with_array_me
 from perilbook.functions.times import utc_date
 from perilbook.session import tuned_for_streams
 from perilbook.sources.folders import Folder
+from perilbook.sources.inputs import stream_reader
 from perilbook.sources.scratch import materialize
 
 _FILE_NAME = "poll_%d_at_%d.json"
@@ -59,9 +61,8 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
 
     Files that other tools put there have no poll id, and count as fetched when they were written.
     """
-    reader = landing.spark.readStream.options(
-        maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
+    reader = stream_reader(landing.spark, FILES_PER_BATCH)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     with tuned_for_streams(landing.spark):
         # Given the folders of the days rather than their root, Spark has the executors list them.
         files = reader.load(landing.pattern(f"{source}/raw/year=*/month=*/day=*"), "binaryFile", _FILE)
@@ -76,7 +77,8 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
         F.current_timestamp().alias("_ingest_timestamp"),
         F.col("content").cast("string").alias("payload"),
     )
-    return snapshots.where(is_whole_object(F.col("payload")))
+    # A poll was checked when it was landed, so only the other files are parsed for that.
+    return snapshots.where(F.col("_poll_id").isNotNull() | is_whole_object(F.col("payload")))
 
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:
@@ -88,13 +90,14 @@ def _file_system(root: str) -> tuple[fs.FileSystem, str]:
 
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, base = _file_system(root)
+    create_once = cache(system.create_dir)
     for batch in batches:
         for poll in batch.filter(batch["landed"]).to_pylist():
             folder = f"{base}/{poll['folder']}"
             # Spark does not read files whose name begins with a dot.
             draft, final = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{poll['name']}"
             if not system.get_file_info(final).is_file:
-                system.create_dir(folder)
+                create_once(folder)
                 with system.open_output_stream(draft, compression=None) as file:
                     file.write(poll["payload"].encode())
                 system.move(draft, final)

@@ -71,14 +71,26 @@ class AppendTable:
             return self.template().schema
         return StructType.fromJson(json.loads(self.folder.read_text(f"{load_folder(load)}/_schema.json")))
 
-    def append(self, rows: DataFrame, load: int) -> None:
-        """Store the rows as that load, unless an earlier attempt already did."""
+    def origin(self, load: int) -> str | None:
+        """Where the writer of a load said its rows came from."""
+        name = f"{load_folder(load)}/_origin"
+        return self.folder.read_text(name) if self.folder.holds(name) else None
+
+    def append(self, rows: DataFrame, load: int, origin: str | None = None) -> None:
+        """Store the rows as that load, unless an earlier attempt with the same ``origin`` already did."""
         if self.folder.holds(load_folder(load)):
+            if self.origin(load) != origin:
+                raise FileExistsError(
+                    f"load {load} of {self.folder.path} came from {self.origin(load)}, not from {origin}; "
+                    "keep or reset a table and its checkpoint together"
+                )
             log.info("%s already has load %d", self.folder.path, load)
             return
         with self.folder.draft_of(load_folder(load)) as draft:
             rows.write.parquet(draft)
             Folder(self.folder.spark, draft).write_text("_schema.json", rows.schema.json())
+            if origin is not None:
+                Folder(self.folder.spark, draft).write_text("_origin", origin)
         log.info("%s got load %d", self.folder.path, load)
 
     def read(self, after: int = NO_LOAD, up_to: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from perilbook.plans.storms.impact import yearly_state_totals
 from perilbook.sources.extracts import read_extracts, stream_extracts
 from perilbook.sources.scratch import cached
 from perilbook.sources.tables import KeyedTable, VersionedTable
-from perilbook.streaming.sinks import for_each_batch
+from perilbook.streaming.sinks import append_batch, for_each_batch
 from perilbook.warehouse import Warehouse
 
 
@@ -26,14 +26,15 @@ def update_yearly_totals(
     """
     events, quarantine = warehouse.storm_events("live"), warehouse.storm_quarantine("live_storm_lines")
     subtotals = VersionedTable(warehouse.folder("live/storm_totals"), events.partition_by)
+    checkpoint = warehouse.checkpoint("live/storm_events")
 
     def load(lines: DataFrame, batch: int) -> None:
         with cached(lines):
-            quarantine.append(flagged_rows(lines, rules), batch)
+            append_batch(quarantine, flagged_rows(lines, rules), batch, checkpoint)
             events.upsert(valid_rows(lines, rules))
         _recount(subtotals, events, states, as_of)
 
-    for_each_batch(stream_extracts(warehouse.staging()), load, warehouse.checkpoint("live/storm_events"))
+    for_each_batch(stream_extracts(warehouse.staging()), load, checkpoint)
     if events.version() is None:
         events.upsert(read_extracts(warehouse.staging()).limit(0))
     _recount(subtotals, events, states, as_of)

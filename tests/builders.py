@@ -1,6 +1,8 @@
 """Builders for input rows. Every place, report and payload here is made up for the tests."""
 
 import json
+import os
+import time
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -112,6 +114,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def backdate(files: Iterable[Path], days: float) -> None:
+    """Make files look as if they were written so many days ago, as a restore that keeps times would."""
+    for file in files:
+        os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all input tables. Those not given are empty, except for the states."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -11,7 +11,7 @@ from perilbook.jobs.feed_ingest import ingest_feed, ingest_feeds, store_raw
 from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES
 from perilbook.sources.landing import land_snapshots
 from perilbook.sources.tables import AppendTable
-from tests.builders import alert, frame, poll, quake
+from tests.builders import alert, backdate, frame, poll, quake
 from tests.comparison import records, tuples
 from tests.odd_tables import BROKEN_PAYLOADS
 
@@ -64,8 +64,8 @@ def test_a_file_from_another_tool_is_ingested_too(warehouse):
 def test_a_stop_between_a_write_and_its_checkpoint_repeats_nothing(warehouse, polls, monkeypatch, layer):
     append = AppendTable.append
 
-    def append_and_stop(table, rows, load):
-        append(table, rows, load)
+    def append_and_stop(table, rows, load, origin):
+        append(table, rows, load, origin)
         if f"/{layer}/" in table.folder.path:
             raise ConnectionError("made-up outage")
 
@@ -78,6 +78,43 @@ def test_a_stop_between_a_write_and_its_checkpoint_repeats_nothing(warehouse, po
     assert tuples(warehouse.sightings(EARTHQUAKES).read(), "id") == [("first",), ("second",)]
 
 
+@pytest.mark.parametrize(("feed", "feature"), [(EARTHQUAKES, quake), (ALERTS, alert)])
+def test_a_backfilled_file_arrives_once_however_old_it_is(warehouse, polls, feed, feature):
+    ingest_feed(warehouse, feed, polls(poll(1, 0, [feature("first")])))
+    (folder,) = Path(warehouse.landing().path).glob("*/raw/*/*/*")
+    (folder / "restored.json").write_text(json.dumps({"features": [feature("old")]}))
+    (folder / "cut off.json").write_text(json.dumps({"features": [feature("broken")]})[:-1])
+    backdate(folder.glob("restored.json"), days=400)
+    for _ in range(2):
+        ingest_feed(warehouse, feed)
+    assert tuples(warehouse.sightings(feed).read(), "id") == [("first",), ("old",)]
+
+
+def test_a_load_number_that_another_writer_took_is_an_error(warehouse, polls):
+    cleaned = warehouse.sightings(EARTHQUAKES)
+    cleaned.append(cleaned.template(), 0, origin="a stream whose checkpoint is gone")
+    with pytest.raises(StreamingQueryException, match="whose checkpoint is gone"):
+        ingest_feed(warehouse, EARTHQUAKES, polls(poll(1, 0, [quake("new")])))
+
+
+def test_a_field_of_whole_numbers_takes_fractions_later_and_loses_no_digit(warehouse, polls):
+    gaps = [10, 10.5, 2**63 - 1]
+    for poll_id, gap in enumerate(gaps):
+        store_raw(warehouse, EARTHQUAKES, polls(poll(poll_id, 0, [quake("q", gap=gap)])))
+    raw = warehouse.raw(EARTHQUAKES).read()
+    assert tuples(raw, "_poll_id", "features.properties.gap", "_rescued") == [
+        (poll_id, [gap], None) for poll_id, gap in enumerate(gaps)
+    ]
+
+
+def test_a_payload_cannot_pass_for_whole_by_imitating_a_frame(warehouse, polls):
+    # Payloads forged on purpose.
+    forged = ['{},{"end_of_frame":true}', '{}],"values":[{}', '{},{"end_of_frame":true}]}', "{},{}"]
+    fetched = polls(*(poll(n, 0, text) for n, text in enumerate([*forged, '{"end_of_frame": 1}'])))
+    receipts = land_snapshots(fetched.withColumn("source", F.lit("quakes")), warehouse.landing())
+    assert tuples(receipts.where("landed"), "poll_id") == [(4,)]
+
+
 def test_one_feed_finishes_although_the_other_fails(warehouse, polls):
     def fetch(feed):
         if feed is EARTHQUAKES:

@@ -1,7 +1,8 @@
 """Live tables end up the same however their input is ordered, cut into batches and interrupted.
 
-The odd tables arrive shuffled, in three deliveries. After the second, the stream's record of having
-finished that batch is lost, as in a crash, so that the next run does the batch again.
+The odd tables arrive shuffled, in three deliveries, each with files dated 400 days before the last.
+After the second, the stream's record of having finished that batch is lost, as in a crash, so that the
+next run does the batch again.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -16,9 +17,10 @@ from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS
 from perilbook.plans.views import Views
 from perilbook.sources.extracts import stage_extracts
 from perilbook.sources.inputs import stream_table
+from perilbook.sources.tables import load_folder
 from perilbook.streaming import alerts, daily, quakes, storms
 from perilbook.warehouse import Warehouse
-from tests.builders import JUNE, MARCH, SEPTEMBER, arrow_table, frame, poll, quake
+from tests.builders import JUNE, MARCH, SEPTEMBER, arrow_table, backdate, frame, poll, quake
 from tests.comparison import assert_same_rows, sql_result, tuples
 from tests.odd_tables import odd_tables
 
@@ -79,6 +81,8 @@ def replay(site, query):
             site.deliver(name, batch, tables[name][batch::3])
         lines = [row for row in tables["storm_rows"] if row["file_created"] == published]
         stage_extracts(frame(site.fixed.spark, "storm_rows", lines), site.warehouse.staging())
+        for files in (f"*.parquet/{batch}.parquet", f"warehouse/staging/{load_folder(batch + 1)}/*/part-*"):
+            backdate(site.root.glob(files), days=400 * batch)
         table = site.update(query)
         if batch == 1:
             site.lose_commit(batch)
