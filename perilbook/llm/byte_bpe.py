@@ -16,10 +16,10 @@ from perilbook.llm.frames import in_python, utf8, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Unicode's White_Space characters, which that pattern means by \s.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # A match always ends where white space begins, and between a letter or digit and punctuation.
-_SAFE_CUT = re.compile(f"[^{_SPACE}](?=[{_SPACE}])|[0-9A-Za-z一-龥](?=[!-/:-@、。，])")
+_SAFE_CUT = re.compile(f"[^{_SPACE}](?=[{_SPACE}])|[0-9A-Za-z\u4e00-\u9fa5](?=[!-/:-@、。，])")
 
 # The library's pattern matcher overflows its stack on very long runs of white space.
 _LONG_SPACE = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{1000,}}(?![^{_SPACE}])")

@@ -93,7 +93,7 @@ def text_blocks(html: str) -> list[Block]:
     """The blocks in page order. Unclosed and stray tags are borne as a browser roughly would."""
     reader = _BlockReader()
     # The standard parser raises on some marked sections, which browsers take for comments.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    reader.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     return reader.blocks

@@ -10,7 +10,7 @@ from perilbook.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, with_decoded_bytes, w
 from perilbook.llm.queries import BPE_RANKS, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0　'a1.!é中。\U0001f30b", "'ll", "'s", "the", "  ", " " * 1001, "\n" * 1000]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u3000'a1.!é中。\U0001f30b", "'ll", "'s", "the", "  ", " " * 1001, "\n" * 1000]
 
 
 @pytest.fixture(scope="module")
