@@ -47,11 +47,12 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, record: Callable[[Column], Column]) -> DataFrame:
     """Add the fields that ``record`` makes of each document's row of findings, which may be null.
 
-    The findings have at most one row per ``KEY``.
+    The findings have at most one short row per ``KEY``. They grow with the corpus and take many times their
+    stored size in memory, so they are never broadcast; hashing them by partition spares the texts a sort.
     """
     spare = spare_name()
     same_key = [mine == F.col(spare)[name] for mine, name in zip(document_key(), KEY)]
-    joined = docs.join(findings.select(F.struct("*").alias(spare)), same_key, "left")
+    joined = docs.join(findings.select(F.struct("*").alias(spare)).hint("shuffle_hash"), same_key, "left")
     return with_fields(joined, record(F.col(spare))).drop(spare)
 
 
