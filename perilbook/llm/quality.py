@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.llm.frames import KEY, document_key, spare_name
 from perilbook.llm.label_model import ABSTAIN, GOOD, JUNK, fit_label_model
 from perilbook.llm.quality_signals import with_quality_signals
-from perilbook.sources.scratch import materialize, stored
+from perilbook.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -74,9 +73,6 @@ def with_quality_verdicts(
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[RatioRule] = PROSE_RULES, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows that ``with_quality_verdicts`` keeps, unchanged."""
-    signals = with_quality_signals(docs.select(*document_key(), "text")).drop("text")
-    verdicts = with_quality_verdicts(signals, rules, min_probability)
-    names = [spare_name() for _ in KEY]
-    rejected = stored(verdicts.where("NOT kept").select(*KEY)).toDF(*names)
-    return docs.join(rejected, [mine == F.col(name) for mine, name in zip(document_key(), names)], "anti")
+    """The rows that ``with_quality_verdicts`` keeps, unchanged and without a shuffle."""
+    signals = with_quality_signals(docs.select("text", F.struct("*").alias("row"))).drop("text")
+    return with_quality_verdicts(signals, rules, min_probability).where("kept").select("row.*")

@@ -5,9 +5,18 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import tiktoken
+
+from perilbook.llm.byte_bpe import SPLIT_PATTERN
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def whole_text_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The library's own encoder, which takes a text in one piece."""
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def greedy_pieces(word: str, beginning: set[str], continuing: set[str]) -> int:
     """How many longest matches cover the word, or 0."""
     pieces, position = 0, 0

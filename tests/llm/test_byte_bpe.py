@@ -1,16 +1,16 @@
 """Texts encode as they would in one piece, and decode to their own bytes."""
 
-import numpy as np
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from perilbook.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, with_decoded_bytes, with_token_ids
+from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes, with_token_ids
 from perilbook.llm.queries import BPE_RANKS, tokenizer_file
+from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0\u3000'a1.!é中。\U0001f30b", "'ll", "'s", "the", "  ", " " * 1001, "\n" * 1000]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u3000'a1.!é中。\U0001f30b", "'ll", "'s", "the", "  "]
+FRAGMENTS += [" " * 1001, "\n" * 1000]
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +20,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def in_one_piece(vocabulary):
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return whole.encode_ordinary
+    return plain.whole_text_encoder(vocabulary.ranks).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -50,5 +49,6 @@ def test_millions_of_characters_without_a_boundary(vocabulary, filler):
 
 def test_decoding_keeps_half_a_character_and_refuses_unknown_ids(spark, vocabulary):
     lists = [[vocabulary.ranks[b"\xc3"]], [], None, [10**6], [-1], [5, None]]
-    decoded = with_decoded_bytes(spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>"), vocabulary)
+    rows = spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>")
+    decoded = with_decoded_bytes(rows, vocabulary)
     assert_rows(decoded.select("n", "decoded"), enumerate([b"\xc3", b"", b"", None, None, None]))

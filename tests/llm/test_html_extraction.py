@@ -17,7 +17,7 @@ BODY = f"<h1>Title</h1><p>{FIRST}<p>Short<p>{SECOND}"
 PAGES = {
     "semantic": f"""<title>T</title><header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><p>{OTHER}</p>
         <main><article>{BODY}</article><aside><p>{OTHER}</aside></main><footer>{OTHER}</footer>""",
-    "furniture inside the article": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{FIRST}</p>
+    "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{FIRST}</p>
         <div class="ad-slot">{OTHER}</div><p>Short</p><ul>{LINKS}</ul><p>{SECOND}<span hidden>x</span></p>
         <section id="comments"><article><p>{OTHER * 9}</p></article></section>
         <form><label>Name</label><textarea>Write</textarea></form></article>""",

@@ -36,7 +36,8 @@ def test_edited_notices_match_exactly_when_enough_shingles_are_left():
 
 
 def test_scattered_words_and_neighbouring_texts_make_no_notice(index):
-    assert licenses_of(index, f"all rights {prose(30, 1)} rights reserved", "All", "rights reserved") == [[]] * 3
+    scattered = f"all rights {prose(30, 1)} rights reserved"
+    assert licenses_of(index, scattered, "All", "rights reserved") == [[]] * 3
 
 
 def test_odd_rows_and_the_spans_of_matches(spark, index):
