@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame
 from perilbook.config import load_rules
 from perilbook.jobs.catalog import publish_tables
 from perilbook.jobs.daily_rollup import run_daily_job
-from perilbook.jobs.dashboards import REPORTS
+from perilbook.jobs.dashboards import REPORTS, cost
 from perilbook.jobs.feed_ingest import ingest_feeds
 from perilbook.jobs.full_run import reconciliation, run_environment
 from perilbook.jobs.live import update_live_tables
-from perilbook.jobs.storm_load import run_storm_job
+from perilbook.jobs.storm_load import run_storm_job, update_cleaned
+from perilbook.jobs.storm_repair import purge_withdrawn, replay_quarantine
+from perilbook.operators.rules import Rule
 from perilbook.plans.activity.rollup import counted_once
+from perilbook.plans.costs.billing import HAZARD_WORKLOADS, Workloads
+from perilbook.plans.costs.budget import BUDGET_CAP_USD
 from perilbook.plans.views import Views
 from perilbook.registry import named_queries
 from perilbook.session import build_session
-from perilbook.sources.extracts import read_published_extracts, stage_extracts
+from perilbook.sources.extracts import stage_extracts
 from perilbook.sources.tables import VersionedTable
 from perilbook.warehouse import Warehouse
 
@@ -60,12 +64,24 @@ def _ingest(options: Namespace) -> None:
 
 
 def _storms(options: Namespace) -> None:
-    """Load the storm extracts and rebuild the cleaned storm table."""
+    """Load the storm extracts and update the cleaned storm table."""
     warehouse = _warehouse(options)
     if options.data:
         stage_extracts(Views(warehouse.spark, options.data).storm_lines(), warehouse.staging())
-    lines = read_published_extracts(warehouse.spark, options.published) if options.published else None
-    run_storm_job(warehouse, load_rules(options.rules), options.as_of, options.century_split, lines)
+    run_storm_job(warehouse, _rules(options), options.as_of, options.century_split, options.published)
+
+
+def _replay(options: Namespace) -> None:
+    """Release the quarantined storm lines that pass the rules now."""
+    warehouse = _warehouse(options)
+    replay_quarantine(warehouse, _rules(options))
+    update_cleaned(warehouse, options.as_of, options.century_split)
+
+
+def _purge(options: Namespace) -> None:
+    """Take the storm events that the publisher has withdrawn out of the tables."""
+    warehouse = _warehouse(options)
+    purge_withdrawn(warehouse, warehouse.storm_lines().read(), options.as_of, options.century_split)
 
 
 def _rollup(options: Namespace) -> None:
@@ -81,10 +97,15 @@ def _live(options: Namespace) -> None:
 
 
 def _report(options: Namespace) -> None:
-    """Compute a dashboard's figures from the stored tables."""
+    """Compute a dashboard's figures."""
     _deliver(REPORTS[options.name](_warehouse(options)), options)
 
 
+def _report_cost(options: Namespace) -> None:
+    billing = Views(build_session(options.master), options.data).billing()
+    _deliver(cost(billing, Workloads(options.jobs, options.flows), options.cap), options)
+
+
 def _publish(options: Namespace) -> None:
     """Register the stored tables in the SQL catalog."""
     for name in publish_tables(_warehouse(options), options.prefix):
@@ -94,7 +115,7 @@ def _publish(options: Namespace) -> None:
 def _superseded(options: Namespace) -> None:
     """List the folders that only earlier versions of the tables use."""
     warehouse = _warehouse(options)
-    for layer in map(warehouse.folder, ("bronze", "silver", "gold", "live")):
+    for layer in map(warehouse.folder, ("bronze", "silver", "gold", "live", "audit")):
         for name in layer.names():
             for path in VersionedTable(layer / name).superseded_folders():
                 print(path)
@@ -104,6 +125,11 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse, options.landing, options.staging)
 
 
+def _rules(options: Namespace) -> list[Rule]:
+    rules = load_rules(options.rules)
+    return changed_rules(rules, options.rule_changes) if options.rule_changes else rules
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -126,25 +152,27 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    inputs, stored, result, clock = (ArgumentParser(add_help=False) for _ in range(4))
+    inputs, stored, result, clock, checks, century = (ArgumentParser(add_help=False) for _ in range(6))
     inputs.add_argument("--data", required=True, help="folder of the input tables")
     stored.add_argument("--warehouse", required=True, help="root folder of the environment")
     stored.add_argument("--landing", help="folder of the feed snapshots, if not under the root")
     stored.add_argument("--staging", help="folder of the staged extracts, if not under the root")
     result.add_argument("--output", help="new folder for the whole result; otherwise a preview is shown")
     clock.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="the present; default: now")
+    checks.add_argument("--rules", help="TOML, JSON or YAML file of quality rules")
+    checks.add_argument("--rule-changes", help="file of settings that override those of the rules it names")
+    century.add_argument("--century-split", type=int, help="read this two-digit year and later ones as 19xx")
 
     command("list", _list)
     command("query", _query, inputs, result).add_argument("name", choices=named_queries(), metavar="NAME")
     command("run", _run, inputs, stored, clock)
     command("ingest", _ingest, stored).add_argument("--data", help="input tables whose polls to land first")
 
-    storms = command("storms", _storms, stored, clock)
-    origin = storms.add_mutually_exclusive_group()
-    origin.add_argument("--data", help="input tables whose storm lines to stage first")
-    origin.add_argument("--published", help="pattern of the publisher's files, read instead of staged ones")
-    storms.add_argument("--rules", help="TOML, JSON or YAML file of quality rules")
-    storms.add_argument("--century-split", type=int, help="read this two-digit year and later ones as 19xx")
+    storms = command("storms", _storms, stored, clock, checks, century)
+    storms.add_argument("--data", help="input tables whose storm lines to stage first")
+    storms.add_argument("--published", help="folder of the publisher's own files, to load as well")
+    command("replay", _replay, stored, clock, checks, century)
+    command("purge", _purge, stored, clock, century)
 
     rollup = command("rollup", _rollup, stored)
     rollup.add_argument("--states", required=True, help="CSV file of the states")
@@ -152,7 +180,15 @@ def _parser() -> ArgumentParser:
     rollup.add_argument("--count-once", action="store_true", help="rebuild from the newest sightings only")
 
     command("live", _live, stored)
-    command("report", _report, stored, result).add_argument("name", choices=REPORTS)
+    reports = command("report", _report).add_subparsers(required=True, dest="name")
+    for name, report in REPORTS.items():
+        reports.add_parser(name, parents=[stored, result], help=report.__doc__)
+    spending = reports.add_parser("cost", parents=[inputs, result], help=cost.__doc__)
+    spending.add_argument("--jobs", default=HAZARD_WORKLOADS.jobs, help="pattern of the job names to cover")
+    spending.add_argument("--flows", default=HAZARD_WORKLOADS.flows, help="pattern of the flow names")
+    spending.add_argument("--cap", type=float, default=BUDGET_CAP_USD, help="the budget in dollars")
+    spending.set_defaults(command=_report_cost)
+
     command("publish", _publish, stored).add_argument("--prefix", default="", help="start of schema names")
     command("superseded", _superseded, stored)
     return parser

@@ -2,7 +2,8 @@
 
 import json
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from importlib import resources
 from pathlib import Path
 
@@ -24,6 +25,14 @@ def load_rules(path: str | Path | None = None) -> list[Rule]:
     return rules
 
 
+def changed_rules(rules: Sequence[Rule], path: str | Path | None = None) -> list[Rule]:
+    """The rules with the settings that a file gives by rule name; see ``storm_rule_changes.toml``."""
+    changes = _read(path, "storm_rule_changes.toml")
+    if unknown := changes.keys() - {rule.name for rule in rules}:
+        raise ValueError(f"there are no such rules to change: {sorted(unknown)}")
+    return [_checked(replace(rule, **changes.get(rule.name, {}))) for rule in rules]
+
+
 def load_dataset(name: str, path: str | Path | None = None, **parameters: float) -> ReportDataset:
     """A report dataset, with the parameters filled into the ``{placeholders}`` of its measures."""
     entry = _read(path, "datasets.toml")[name]
@@ -38,7 +47,10 @@ def _rule(entry: Mapping) -> Rule:
         check, settings = check["function"], settings | check["arguments"]
     settings["column"] = settings["column"].lower()
     settings.setdefault("name", f"{settings['column']}_{check}")
-    rule = Rule(check=check, where=where, **settings)
+    return _checked(Rule(check=check, where=where, **settings))
+
+
+def _checked(rule: Rule) -> Rule:
     if rule.check not in CHECKS:
         raise ValueError(f"rule {rule.name}: check must be one of {sorted(CHECKS)}")
     if rule.criticality not in FLAG_COLUMNS:

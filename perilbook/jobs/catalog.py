@@ -1,6 +1,7 @@
 """Making the stored tables known to SQL, for dashboards and people who work by table name."""
 
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from perilbook.sources.tables import LOAD, AppendTable, load_folder
 from perilbook.warehouse import Warehouse
 
+PARTITIONS_PER_STATEMENT = 500
+
 
 def publish_tables(warehouse: Warehouse, prefix: str = "") -> list[str]:
     """Register every written table as it is now, with one schema per layer, and return the names.
@@ -51,9 +54,9 @@ def _register(
         spark.sql(f"{definition} {_location(root, *folders.values())}")
         return
     spark.sql(f"{definition} PARTITIONED BY ({partition_by}) {_location(root)}")
-    if folders:
-        parts = (f"PARTITION ({partition_by} = {n}) {_location(root, path)}" for n, path in folders.items())
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
+    parts = (f"PARTITION ({partition_by} = {n}) {_location(root, path)}" for n, path in folders.items())
+    while some := " ".join(islice(parts, PARTITIONS_PER_STATEMENT)):
+        spark.sql(f"ALTER TABLE {name} ADD {some}")
 
 
 def _location(*steps: str) -> str:

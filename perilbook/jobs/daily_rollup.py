@@ -48,7 +48,8 @@ def refresh_rollup(warehouse: Warehouse, in_full: bool = False) -> None:
     if in_full or not seen or seen["states"] != marks["states"]:
         _replace(warehouse, _news(warehouse, {}, marks), marks)
     elif seen != marks:
-        days = changed_days(table.read(), _news(warehouse, seen, marks), states)
+        years = _changed_storm_years(warehouse, seen, marks)
+        days = changed_days(table.read(), _news(warehouse, seen, marks), years, states)
         table.upsert(_stored_form(days, states), marks, keep=has_activity())
 
 
@@ -70,10 +71,14 @@ def _news(warehouse: Warehouse, seen: Marks, marks: Marks) -> Cleaned:
         feed.source: warehouse.sightings(feed).read(seen.get(feed.source, NO_LOAD), marks[feed.source])
         for feed in FEEDS
     }
-    if seen.get("storms") != marks["storms"]:
-        storms = warehouse.storms()
-        news["storms"] = storms.read(storms.version(marks["storms"]))
-    return news
+    storms, years = warehouse.storms(), _changed_storm_years(warehouse, seen, marks)
+    return news | {"storms": storms.read(storms.version(marks["storms"]), years)}
+
+
+def _changed_storm_years(warehouse: Warehouse, seen: Marks, marks: Marks) -> list[int]:
+    storms = warehouse.storms()
+    since = storms.version(seen["storms"]) if seen else None
+    return storms.partitions_changed(since, until=storms.version(marks["storms"]))
 
 
 def _replace(warehouse: Warehouse, cleaned: Cleaned, marks: Marks) -> None:

@@ -1,10 +1,12 @@
-"""The figures behind the activity and data-quality dashboards, read from a warehouse's tables."""
+"""The figures behind the dashboards: activity and data quality from a warehouse, cost from the billing."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from perilbook.plans.activity import reports
+from perilbook.plans.costs.billing import HAZARD_WORKLOADS, Billing, Workloads, cost_facts
+from perilbook.plans.costs.budget import BUDGET_CAP_USD, dashboard_panels
 from perilbook.plans.storms import quality
 from perilbook.warehouse import Warehouse
 
@@ -36,6 +38,14 @@ def flags_by_check(warehouse: Warehouse) -> DataFrame:
     return quality.flags_by_check(warehouse.storm_quarantine().read())
 
 
+def cost(
+    billing: Billing, workloads: Workloads = HAZARD_WORKLOADS, cap_usd: float = BUDGET_CAP_USD
+) -> DataFrame:
+    """What the workloads have cost and their share of the cap: in all, by resource and by day."""
+    return dashboard_panels(cost_facts(billing, ["usage_date"], workloads), cap_usd)
+
+
+# The reports on a warehouse's tables.
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "top_storm_states": top_storm_states,
     "top_earthquake_states": top_earthquake_states,

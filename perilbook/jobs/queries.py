@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.config import load_rules
+from perilbook.config import changed_rules, load_rules
 from perilbook.functions.columns import comma_list
-from perilbook.jobs import daily_rollup, feed_ingest, full_run, storm_load
+from perilbook.jobs import daily_rollup, dashboards, feed_ingest, full_run, storm_load, storm_repair
 from perilbook.jobs.parallel import side_by_side
-from perilbook.operators.keyed import without_bookkeeping
+from perilbook.operators.keyed import stack, without_bookkeeping
 from perilbook.plans.activity.sketches import distinct_by_state_and_month
+from perilbook.plans.costs.billing import HAZARD_WORKLOADS, Workloads
 from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS, Feed
 from perilbook.plans.storms.quality import quarantine_listing
 from perilbook.plans.views import Views, per_feed
@@ -63,7 +64,8 @@ def storm_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table, after staging all extracts as CSV and loading them."""
     warehouse = Warehouse.scratch(spark)
     stage_extracts(Views(spark, data_dir).storm_lines(), warehouse.staging())
-    storm_load.load_lines(warehouse, read_extracts(warehouse.staging()), load_rules(), run=1)
+    storm_load.take_in_extracts(warehouse)
+    storm_load.load_lines(warehouse, load_rules(), storm_load.begin_run(warehouse))
     events = without_bookkeeping(warehouse.storm_events().read())
     return events.select("event_id", *events.drop("event_id").columns)
 
@@ -89,6 +91,26 @@ def storm_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_bookkeeping(warehouse.storms().read())
 
 
+def storm_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the quarantined lines once a wrong state number is only a warning."""
+    lines, warehouse, rules = Views(spark, data_dir).storm_lines(), Warehouse.scratch(spark), load_rules()
+    storm_load.merge_lines(warehouse, lines, rules)
+    storm_load.quarantine_lines(warehouse, lines, rules, run=1)
+    before = warehouse.storm_events().read()
+    storm_repair.replay_quarantine(warehouse, changed_rules(rules))
+    return storm_repair.replay_outcomes(warehouse, before)
+
+
+def storm_withdrawal_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly state totals that go, and those that stay, when withdrawn events are deleted."""
+    views, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)
+    storm_load.merge_lines(warehouse, views.storm_lines(), load_rules())
+    storm_load.update_cleaned(warehouse, views.as_of)
+    before = warehouse.storms().read()
+    storm_repair.purge_withdrawn(warehouse, views.storm_lines(), views.as_of)
+    return storm_repair.purge_effects(before, warehouse.storms().read())
+
+
 def state_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state dimension, loaded from a CSV file into both layers."""
     warehouse = Warehouse.scratch(spark)
@@ -111,6 +133,14 @@ def approx_distinct_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_by_state_and_month(warehouse.id_sketches().read())
 
 
+def cost_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost dashboard for the project's budget, and for one of 100 dollars on its production part."""
+    billing = Views(spark, data_dir).billing()
+    production = Workloads(f"({HAZARD_WORKLOADS.jobs})_prod", f"({HAZARD_WORKLOADS.flows})_prod")
+    budgets = {"project": dashboards.cost(billing), "prod": dashboards.cost(billing, production, cap_usd=100)}
+    return stack(panels.select(F.lit(name).alias("budget"), "*") for name, panels in budgets.items())
+
+
 def full_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job, and count each source's records in every layer."""
     views, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)

@@ -1,68 +1,184 @@
 """The storm job: extracts into the event table and the quarantine, then the cleaned table.
 
-Meant to be run on demand, after new extracts have been staged.
+Meant to be run on demand, after new extracts have arrived. Each CSV file is parsed once, into the table
+of lines. The notes of the event table and the cleaned table tell how far each has got.
 """
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import totals
+from perilbook.functions.times import from_storm_text, utc_date
 from perilbook.operators.keyed import stack
 from perilbook.operators.rules import ERROR, Rule, fails_any, flagged_rows, valid_rows
-from perilbook.plans.storms.cleaning import clean_storms
-from perilbook.sources.extracts import read_extracts
-from perilbook.sources.scratch import cached
+from perilbook.plans.storms.cleaning import clean_storms, with_file_order
+from perilbook.sources.extracts import last_staged_load, read_extracts
+from perilbook.sources.folders import Folder
+from perilbook.sources.published import published_files, read_published_extracts
+from perilbook.sources.tables import NO_LOAD, PARTITION, no_rows
 from perilbook.warehouse import Warehouse
 
+_STAGED = "staged loads up to "
+
+
+class Run(NamedTuple):
+    """A run of the job, which covers the table of lines up to a load."""
+
+    number: int
+    up_to: int
+
 
 def run_storm_job(
     warehouse: Warehouse,
     rules: Sequence[Rule],
     as_of: datetime | None = None,
     century_split: int | None = None,
-    lines: DataFrame | None = None,
+    published: str | None = None,
 ) -> None:
-    """Load the lines, by default those of all staged files, and then rebuild the cleaned table.
+    """Load the staged extracts and any in a folder of ``published`` ones, and update the cleaned table.
 
-    A run counts as finished when the cleaned table bears its number. After a stop the job therefore
-    takes the same number again, and the quarantine gets each run's lines exactly once.
+    A run that was stopped is first completed on the lines that it began with. If more have arrived since,
+    another run follows, so the quarantine gets the flagged lines of every run exactly once.
     """
-    run = warehouse.storms().notes().get("run", 0) + 1
-    load_lines(warehouse, read_extracts(warehouse.staging()) if lines is None else lines, rules, run)
-    rebuild_cleaned(warehouse, as_of, century_split, run)
-
-
-def load_lines(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], run: int) -> None:
-    """Upsert the valid lines and quarantine the flagged ones, reading their files only once."""
-    with cached(lines):
-        merge_lines(warehouse, lines, rules)
-        quarantine_lines(warehouse, lines, rules, run)
-
-
-def merge_lines(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule]) -> None:
+    take_in_extracts(warehouse, published)
+    while True:
+        run = begin_run(warehouse)
+        load_lines(warehouse, rules, run)
+        update_cleaned(warehouse, as_of, century_split, run.number)
+        if run.up_to == warehouse.storm_lines().last_load():
+            return
+
+
+def take_in_extracts(warehouse: Warehouse, published: str | None = None) -> None:
+    """Append the lines of files that have not been read before to the table of lines."""
+    spark, table = warehouse.spark, warehouse.storm_lines()
+
+    def append(lines: DataFrame, origin: str) -> None:
+        table.append(stack([no_rows(spark, table.schema()), lines]), table.last_load() + 1, origin)
+
+    origins = map(table.origin, reversed(table.loads()))
+    taken = next((int(origin.removeprefix(_STAGED)) for origin in origins if origin.startswith(_STAGED)), 0)
+    staged = last_staged_load(warehouse.staging())
+    if staged < taken:
+        raise ValueError(f"{warehouse.staging().path} has lost load {taken}, and would reuse its number")
+    if not (arrived := read_extracts(warehouse.staging(), taken, staged)).isEmpty():
+        append(arrived, f"{_STAGED}{staged}")
+    if published and (files := published_files(Folder(spark, published), known=table.read())):
+        append(read_published_extracts(spark, files), f"published in {published}")
+
+
+def begin_run(warehouse: Warehouse) -> Run:
+    """The run after the last finished one, whose number the cleaned table bears."""
+    number = warehouse.storms().notes().get("run", 0) + 1
+    runs, name = Folder(warehouse.spark, warehouse.checkpoint("storms")), f"run-{number:010d}"
+    if not runs.holds(name):
+        runs.write_text(name, str(warehouse.storm_lines().last_load()))
+    return Run(number, int(runs.read_text(name)))
+
+
+def load_lines(warehouse: Warehouse, rules: Sequence[Rule], run: Run) -> None:
+    """Upsert the valid ones of the run's new lines, and quarantine the flagged ones of all its lines."""
+    merge_new_lines(warehouse, rules, run.up_to)
+    quarantine_lines(warehouse, warehouse.storm_lines().read(up_to=run.up_to), rules, run.number)
+
+
+def merge_new_lines(warehouse: Warehouse, rules: Sequence[Rule], up_to: int) -> None:
+    """Merge the loads that the event table has not seen under these rules."""
+    seen = warehouse.storm_events().notes()
+    marks = {"lines": up_to, "rules": hashlib.sha256(repr(list(rules)).encode()).hexdigest()}
+    if seen != marks:
+        after = seen["lines"] if seen.get("rules") == marks["rules"] else NO_LOAD
+        merge_lines(warehouse, warehouse.storm_lines().read(after, up_to), rules, marks)
+
+
+def merge_lines(
+    warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], notes: Mapping | None = None
+) -> None:
     """Upsert the valid lines into the event table. A line never replaces a newer one."""
-    warehouse.storm_events().upsert(valid_rows(lines, rules))
+    valid = valid_rows(lines, with_reading_rule(rules, lines))
+    warehouse.storm_events().upsert(with_file_order(valid), notes)
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], run: int) -> None:
     """Append the flagged lines to the quarantine, unless that run already has."""
-    warehouse.storm_quarantine().append(flagged_rows(lines, rules), run)
+    warehouse.storm_quarantine().append(flagged_rows(lines, with_reading_rule(rules, lines)), run)
+
+
+def with_reading_rule(rules: Sequence[Rule], lines: DataFrame) -> list[Rule]:
+    """Whatever the rules, a published line with an ``unreadable`` value has an error."""
+    reading = Rule("value_unreadable", ERROR, "is_in_list", "unreadable", allowed=[])
+    return [*rules, reading] if reading.column in lines.columns else list(rules)
 
 
 def rebuild_cleaned(
+    warehouse: Warehouse, as_of: datetime | None = None, century_split: int | None = None
+) -> None:
+    """Replace the cleaned table from the event table, dropping what begins after ``as_of`` or now."""
+    table = warehouse.storms()
+    storms = _cleaned(warehouse.storm_events().read(), as_of or datetime.now(UTC), century_split)
+    table.replace(storms, {"run": table.notes().get("run", 0)})
+
+
+def update_cleaned(
     warehouse: Warehouse,
     as_of: datetime | None = None,
     century_split: int | None = None,
     run: int | None = None,
 ) -> None:
-    """Replace the cleaned table from the event table, dropping what begins after ``as_of`` or now."""
-    table = warehouse.storms()
-    storms = clean_storms(warehouse.storm_events().read(), as_of or datetime.now(UTC), century_split)
-    notes = table.notes() if run is None else {"run": run}
-    table.replace(storms.withColumn("_processed_at", F.current_timestamp()), notes)
+    """Give the cleaned table the content of a rebuild, writing only the years that may have changed.
+
+    Those are the years of the event table's changed partitions, before and after, and those that the
+    present has moved through. The notes keep each partition's years, so that only theirs are read.
+    """
+    events, table = warehouse.storm_events(), warehouse.storms()
+    as_of, seen = (as_of or datetime.now(UTC)).astimezone(UTC), table.notes()
+    marks = {"run": run or seen.get("run", 0), "events": events.current().number}
+    marks |= {"as_of": as_of.isoformat(), "century_split": century_split}
+    if marks.items() <= seen.items():
+        return
+
+    can_build_on = "years" in seen and seen["century_split"] == century_split
+    before = seen["years"] if can_build_on else {}
+    changed = events.partitions_changed(events.version(seen["events"]) if can_build_on else None)
+    now = {key: years for key, years in before.items() if int(key) not in changed}
+    now |= _years_by_partition(events.read(partitions=changed), century_split)
+    if not can_build_on:
+        table.replace(_cleaned(events.read(), as_of, century_split), marks | {"years": now})
+        return
+
+    touched = {year for known in (before, now) for key in changed for year in known.get(str(key), ())}
+    if seen["as_of"] != marks["as_of"]:
+        first, last = sorted([datetime.fromisoformat(seen["as_of"]).year, as_of.year])
+        touched.update(range(first, last + 1))
+    sources = [int(key) for key, years in now.items() if touched.intersection(years)]
+    storms = _cleaned(events.read(partitions=sources), as_of, century_split)
+    table.replace_partitions(storms.where(F.col("event_year").isin(touched)), touched, marks | {"years": now})
+
+
+def _cleaned(events: DataFrame, as_of: datetime, century_split: int | None) -> DataFrame:
+    return clean_storms(events, as_of, century_split).withColumn("_processed_at", F.current_timestamp())
+
+
+def _years_by_partition(events: DataFrame, century_split: int | None) -> dict[str, list[int]]:
+    year = F.year(utc_date(from_storm_text(F.col("begin_date_time"), century_split)))
+    found = events.groupBy(PARTITION).agg(F.collect_set(year)).collect()
+    return {str(partition): sorted(years) for partition, years in found}
+
+
+def line_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Every line with its ``outcome``: rejected by the last run, stored for its event, or superseded."""
+    quarantine, keys = warehouse.storm_quarantine(), ["source_file", "line_id"]
+    rejected = quarantine.read(after=quarantine.last_load() - 1).where("size(_errors) > 0")
+    lines = warehouse.storm_lines().read()
+    for name, rows in {"rejected": rejected, "stored": warehouse.storm_events().read()}.items():
+        lines = lines.join(rows.select(*keys, F.lit(name).alias(name)), keys, "left")
+    outcome = F.coalesce("rejected", "stored", F.lit("superseded"))
+    return lines.withColumn("outcome", outcome).drop("rejected", "stored")
 
 
 def merge_by_publication(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -44,6 +44,14 @@ def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame
     return rows.join(as_lookup(rows.groupBy(key).agg(*figures)), key)
 
 
+def join_around_nulls(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join in which rows with a null key, which match nothing, are dealt out by another column."""
+    mine = F.struct(F.col(key).alias("key"), F.nvl2(key, F.lit(0), F.hash(spread_by)).alias("salt"))
+    theirs = F.struct(F.col(key).alias("key"), F.lit(0).alias("salt"))
+    keyed = lookup.where(F.col(key).isNotNull()).withColumn("_key", theirs).drop(key)
+    return rows.join(keyed, mine == F.col("_key"), "left").drop("_key")
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -130,12 +130,12 @@ def has_activity() -> Column:
     return any_of(F.col(name) > 0 for name in COUNTS)
 
 
-def changed_days(stored: DataFrame, news: Cleaned, states: DataFrame) -> DataFrame:
+def changed_days(stored: DataFrame, news: Cleaned, storm_years: list[int], states: DataFrame) -> DataFrame:
     """The new ``daily_measures`` of the states and dates on which the news change the stored ones.
 
     The news are the sightings of both feeds since then, which add to what is stored, so the older
-    ones are never read again. Corrections can move or spoil a storm event, so ``storms``, if given,
-    are all cleaned storms and replace the stored figures. That may leave a day without activity.
+    ones are never read again. Corrections can move or spoil a storm event, so ``storms`` are all
+    those of the ``storm_years``, and replace those years' figures. That may leave a day without activity.
     """
     arrived, types = daily_measures(news, states), dict(stored.dtypes)
     old, new = F.col("old"), F.col("new")
@@ -145,8 +145,9 @@ def changed_days(stored: DataFrame, news: Cleaned, states: DataFrame) -> DataFra
 
     added = ("earthquake_count", "_magnitude_sum", "alert_count", "severe_alert_count")
     figures = {name: (figure(old, name) + figure(new, name)).cast(types[name]) for name in added}
+    recounted = F.year("activity_date").isin(storm_years)
     for name in HAZARDS["storms"].measures:
-        figures[name] = figure(new if "storms" in news else old, name)
+        figures[name] = F.when(recounted, figure(new, name)).otherwise(figure(old, name))
 
     return (
         stored.select(*KEYS, F.struct(*MEASURES).alias("old"))

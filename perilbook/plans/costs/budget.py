@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perilbook.config import load_dataset
 from perilbook.functions.columns import total
+from perilbook.operators.keyed import stack
 from perilbook.operators.measures import ReportDataset
 from perilbook.operators.ordered import rows_so_far
 from perilbook.sources.scratch import materialize
@@ -22,6 +23,19 @@ def cost_by(facts: DataFrame, *dimensions: str) -> DataFrame:
     return cost_dataset().by(facts, dimensions, ["total_cost_usd"])
 
 
+def dashboard_panels(facts: DataFrame, cap_usd: float = BUDGET_CAP_USD) -> DataFrame:
+    """All cost measures for the ``panel`` of the total, and per ``label`` for those of resources and days."""
+    dataset, amounts = cost_dataset(cap_usd), [F.sum(name).alias(name) for name in ("cost_usd", "records")]
+    sums = materialize(facts.groupBy("resource_name", "usage_date").agg(*amounts))
+
+    def panel(name: str, *dimension: str) -> DataFrame:
+        label = F.col(*dimension).cast("string") if dimension else F.lit("all")
+        figures = dataset.by(sums, dimension)
+        return figures.select(F.lit(name).alias("panel"), label.alias("label"), *dataset.measures)
+
+    return stack([panel("total"), panel("resource", "resource_name"), panel("day", "usage_date")])
+
+
 def running_total(facts: DataFrame, cap_usd: float = BUDGET_CAP_USD) -> DataFrame:
     """Daily and cumulative cost per resource and for ``(all)``, marking the first day at the cap."""
     keys = ["resource_name", "usage_date"]

@@ -21,6 +21,9 @@ EDITION = ("file_year", "file_created")
 # An event's lines from oldest to newest.
 LINE_ORDER = ("file_created", "line_id")
 
+# The same for lines ``with_file_order``, as the event table holds them.
+STORED_ORDER = ("file_created", "_file_order", "line_id")
+
 CASUALTY_COLUMNS = ("deaths_direct", "deaths_indirect", "injuries_direct", "injuries_indirect")
 
 
@@ -29,6 +32,12 @@ def current_events(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return latest_per_key(valid_rows(lines, rules), ["event_id"], LINE_ORDER)
 
 
+def with_file_order(lines: DataFrame) -> DataFrame:
+    """The ids of the publisher's own lines rise only within a file, so the file's name counts before them."""
+    published = F.col("line_no").isNotNull() if "line_no" in lines.columns else F.lit(False)
+    return lines.withColumn("_file_order", F.when(published, F.col("source_file")))
+
+
 def _times(century_split: int | None) -> dict[str, Column]:
     return {
         f"{edge}_time": from_storm_text(F.col(f"{edge}_date_time"), century_split)

@@ -22,7 +22,7 @@ CSV_FORMAT = {
 
 # Values may span lines, and a file with other columns fails instead of being read by position.
 _READING = {**CSV_FORMAT, "multiLine": "true", "enforceSchema": "false"}
-_READING_ANY_LINE_END = {name: value for name, value in _READING.items() if name != "lineSep"}
+READING_ANY_LINE_END = {name: value for name, value in _READING.items() if name != "lineSep"}
 
 # A gzip file is read by one task, so a large extract is staged as several.
 LINES_PER_FILE = 500_000
@@ -49,57 +49,45 @@ def stage_extracts(lines: DataFrame, staging: Folder) -> None:
         names = staged.select(F.col("source_file").cast("string")).distinct()
         lines = lines.join(names, "source_file", "left_anti")
     writer = (
-        lines.select(*_line_schema().names)
+        lines.select(*line_schema().names)
         .hint("rebalance", "source_file")
         .write.partitionBy("source_file")
         .options(**CSV_FORMAT, compression="gzip", maxRecordsPerFile=LINES_PER_FILE)
         .option("zlib.compress.level", "BEST_SPEED")
     )
-    load = (staging.highest_number(f"{LOAD}=") or 0) + 1
-    with staging.draft_of(load_folder(load)) as draft:
+    with staging.draft_of(load_folder(last_staged_load(staging) + 1)) as draft:
         writer.csv(draft)
 
 
-def read_extracts(staging: Folder) -> DataFrame:
-    """The typed lines of all staged files."""
-    return _staged_lines(staging.spark.read, staging)
+def last_staged_load(staging: Folder) -> int:
+    """The number of the newest load; 0 before the first."""
+    return staging.highest_number(f"{LOAD}=") or 0
+
+
+def read_extracts(staging: Folder, after: int = 0, up_to: int | None = None) -> DataFrame:
+    """The typed lines of all staged files, or of a range of loads."""
+    lines = _staged_lines(staging.spark.read, staging).where(F.col(LOAD) > after)
+    if up_to is not None:
+        lines = lines.where(F.col(LOAD) <= up_to)
+    return lines.drop(LOAD)
 
 
 def stream_extracts(staging: Folder) -> DataFrame:
     """The typed lines of newly staged files, as a stream."""
-    return _staged_lines(stream_reader(staging.spark), staging)
+    return _staged_lines(stream_reader(staging.spark), staging).drop(LOAD)
 
 
 def _staged_lines(reader: DataFrameReader | DataStreamReader, staging: Folder) -> DataFrame:
     staging.create()
-    lines = reader.schema(_line_schema().add(LOAD, "long")).options(**_READING).csv(staging.path)
-    return lines.select(*_line_schema().names)
+    schema = line_schema().add(LOAD, "long")
+    return reader.schema(schema).options(**_READING).csv(staging.path).select(*schema.names)
 
 
-def _line_schema() -> StructType:
+def line_schema() -> StructType:
+    """The columns of a storm line."""
     return StructType.fromDDL(SCHEMAS["storm_rows"])
 
 
-def read_published_extracts(spark: SparkSession, pattern: str) -> DataFrame:
-    """The lines of files as the publisher names and fills them: ``*_d2023_c20240315.csv.gz``.
-
-    The files share one header, whose names are read in lower case and may come in any order. Known
-    columns get their types, and are null if absent or unreadable; all others are kept as text.
-    ``line_id`` rises within each file.
-    """
-    files = spark.read.options(**_READING_ANY_LINE_END).csv(pattern)
-    file_name = F.col("_metadata.file_name")
-    values = {header.lower(): files[f"`{header}`"] for header in files.columns} | {
-        "line_id": F.monotonically_increasing_id(),
-        "source_file": file_name,
-        "file_year": F.regexp_extract(file_name, _EDITION_IN_NAME, 1),
-        "file_created": F.to_date(F.regexp_extract(file_name, _EDITION_IN_NAME, 2), "yyyyMMdd"),
-    }
-    types = {field.name: field.dataType for field in _line_schema()}
-    known = [values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()]
-    return files.select(*known, *(value.alias(name) for name, value in values.items() if name not in types))
-
-
 def stage_state_list(codes: DataFrame) -> str:
     """Write a table of states as CSV into a new shared folder, and return its path."""
     path = new_scratch_folder(codes.sparkSession)
@@ -109,4 +97,4 @@ def stage_state_list(codes: DataFrame) -> str:
 
 def read_state_list(spark: SparkSession, path: str) -> DataFrame:
     """The list of states from CSV with the header ``state_fips,state_abbr,state_name``, as text."""
-    return spark.read.schema(SCHEMAS["state_codes"]).options(**_READING_ANY_LINE_END).csv(path)
+    return spark.read.schema(SCHEMAS["state_codes"]).options(**READING_ANY_LINE_END).csv(path)

@@ -8,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def escaped(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder that need not exist yet."""
 
@@ -29,7 +34,7 @@ class Folder:
 
     def pattern(self, inside: str) -> str:
         """A pattern for paths inside, in which the folder's own special characters mean nothing."""
-        return re.sub(r"([*?\[\]{}])", r"\\\1", self.path) + f"/{inside}"
+        return f"{escaped(self.path)}/{inside}"
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -67,6 +72,15 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 file, unzipped if its name ends in ``.gz``; none of an empty one."""
+        java, stream = self.spark._jvm.java, self._system.open(self._entry(name))
+        try:
+            content = java.util.zip.GZIPInputStream(stream) if name.endswith(".gz") else stream
+            return java.io.BufferedReader(java.io.InputStreamReader(content, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which readers see whole or not at all."""
         with self.draft_of(name) as draft:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perilbook.operators.keyed import latest_per_key, upsert_rows
+from perilbook.operators.keyed import as_lookup, latest_per_key, stack, upsert_rows
 from perilbook.sources.folders import Folder
 from perilbook.sources.inputs import stream_reader
 from perilbook.sources.scratch import materialize
@@ -155,9 +155,9 @@ class VersionedTable:
         """The partitions that hold rows."""
         return sorted(map(int, self.current().folders))
 
-    def partitions_changed(self, since: Version | None) -> list[int]:
-        """The partitions that were added, rewritten or emptied after the given version."""
-        before, now = (version.folders if version else {} for version in (since, self.version()))
+    def partitions_changed(self, since: Version | None, until: Version | None = None) -> list[int]:
+        """The partitions that were added, rewritten or emptied after one version, up to another or now."""
+        before, now = (version.folders if version else {} for version in (since, until or self.version()))
         return sorted(int(key) for key in before | now if before.get(key) != now.get(key))
 
     def superseded_folders(self) -> list[str]:
@@ -190,11 +190,14 @@ class VersionedTable:
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[int], notes: Mapping | None = None
     ) -> None:
-        """Make the rows the content of the listed partitions; those left without rows vanish."""
+        """Make the rows the content of the listed partitions; those left without rows vanish.
+
+        Without new notes, the old ones stay.
+        """
         current, replaced = self.version(), set(map(str, partitions))
         stored = current.folders if current else {}
         kept = {key: path for key, path in stored.items() if key not in replaced}
-        self._commit(rows, kept, current, notes)
+        self._commit(rows, kept, current, notes or self.notes())
 
     def _commit(
         self, rows: DataFrame, kept: dict[str, str], base: Version | None, notes: Mapping | None
@@ -271,5 +274,8 @@ class LatestTable(KeyedTable):
 
     def _changes(self, incoming: DataFrame) -> DataFrame:
         age, held = F.struct(*self._newest_by), F.col("_held")
-        stored = self.read().select(*self.keys, age.alias("_held"), F.col(PARTITION).alias("_leaves"))
+        # A few arriving keys are broadcast, so that the stored ones are only scanned and not shuffled.
+        arrived = as_lookup(incoming.select(*self.keys))
+        stored = stack([self.read(), incoming.limit(0)]).join(arrived, self.keys, "left_semi")
+        stored = stored.select(*self.keys, age.alias("_held"), F.col(PARTITION).alias("_leaves"))
         return incoming.join(stored, self.keys, "left").where(held.isNull() | (age > held)).drop("_held")

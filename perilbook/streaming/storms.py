@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from perilbook.functions.columns import totals
 from perilbook.operators.rules import Rule, flagged_rows, valid_rows
-from perilbook.plans.storms.cleaning import clean_storms
+from perilbook.plans.storms.cleaning import clean_storms, with_file_order
 from perilbook.plans.storms.impact import yearly_state_totals
 from perilbook.sources.extracts import read_extracts, stream_extracts
 from perilbook.sources.scratch import cached
@@ -31,12 +31,12 @@ def update_yearly_totals(
     def load(lines: DataFrame, batch: int) -> None:
         with cached(lines):
             append_batch(quarantine, flagged_rows(lines, rules), batch, checkpoint)
-            events.upsert(valid_rows(lines, rules))
+            events.upsert(with_file_order(valid_rows(lines, rules)))
         _recount(subtotals, events, states, as_of)
 
     for_each_batch(stream_extracts(warehouse.staging()), load, checkpoint)
     if events.version() is None:
-        events.upsert(read_extracts(warehouse.staging()).limit(0))
+        events.upsert(with_file_order(read_extracts(warehouse.staging()).limit(0)))
     _recount(subtotals, events, states, as_of)
     years = subtotals.read().groupBy("state_abbr", "event_year")
     return years.agg(*totals("events", "deaths_direct", "damage_total_usd"))

@@ -1,7 +1,8 @@
 """The folders and tables of one environment.
 
 ``bronze`` holds what arrived, ``quarantine`` what failed a check, ``silver`` the cleaned records,
-``gold`` the reporting tables and ``live`` the tables that streams keep current.
+``gold`` the reporting tables, ``live`` the tables that streams keep current, and ``audit`` the record
+of released lines and purged events.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from perilbook.operators.rules import flagged_rows
 from perilbook.plans.activity.rollup import KEYS, Cleaned
 from perilbook.plans.feeds.cleaning import FEEDS, Feed
 from perilbook.plans.feeds.raw import declared_schema, raw_documents
-from perilbook.plans.storms.cleaning import LINE_ORDER
+from perilbook.plans.storms.cleaning import STORED_ORDER
 from perilbook.sources.folders import Folder
 from perilbook.sources.inputs import SCHEMAS
 from perilbook.sources.scratch import new_scratch_folder
@@ -64,15 +65,25 @@ class Warehouse:
         """The features that did not."""
         return self._features("quarantine", feed, feed.rejects)
 
+    def storm_lines(self) -> AppendTable:
+        """The typed lines of every extract that has arrived."""
+        folder = self.folder("bronze/storm_lines")
+        return AppendTable(folder, lambda: no_rows(self.spark, SCHEMAS["storm_rows"]))
+
     def storm_events(self, layer: str = "bronze") -> LatestTable:
         """The newest valid line of each storm event. A republished year rewrites its own partition."""
         folder = self.folder(f"{layer}/storm_events")
-        return LatestTable(folder, ["event_id"], F.zeroifnull("file_year"), LINE_ORDER)
+        return LatestTable(folder, ["event_id"], F.zeroifnull("file_year"), STORED_ORDER)
 
     def storm_quarantine(self, name: str = "storm_lines") -> AppendTable:
         """The flagged lines of every load."""
         folder = self.folder(f"quarantine/{name}")
-        return AppendTable(folder, lambda: flagged_rows(no_rows(self.spark, SCHEMAS["storm_rows"]), []))
+        return AppendTable(folder, lambda: flagged_rows(self.storm_lines().template(), []))
+
+    def storm_releases(self) -> AppendTable:
+        """The quarantined lines that a change of the rules has let through since."""
+        columns = "line_id bigint, event_id bigint, _released_at timestamp"
+        return AppendTable(self.folder("audit/storm_releases"), lambda: no_rows(self.spark, columns))
 
     def storms(self) -> VersionedTable:
         """The cleaned storm events. They come from the event table already grouped by year."""
@@ -98,7 +109,8 @@ class Warehouse:
     def tables(self) -> dict[str, AppendTable | VersionedTable]:
         """The tables of the scheduled jobs by layer and name, such as ``gold.daily_activity``."""
         tables = [table(feed) for table in (self.raw, self.sightings, self.rejects) for feed in FEEDS]
-        tables += [self.storm_events(), self.storm_quarantine(), self.storms()]
+        tables += [self.storm_lines(), self.storm_events(), self.storm_quarantine(), self.storms()]
+        tables += [self.storm_releases(), self.storm_events("audit")]
         tables += [self.states("silver"), self.states("gold"), self.rollup(), self.id_sketches()]
         return {".".join(table.folder.path.split("/")[-2:]): table for table in tables}
 

@@ -9,7 +9,7 @@ from perilbook.jobs.catalog import publish_tables
 from perilbook.operators.keyed import without_bookkeeping
 from perilbook.registry import named_queries
 from perilbook.sources.extracts import stage_state_list
-from tests.builders import STATES, frame
+from tests.builders import JUNE, STATES, frame, line, price, usage, write_tables
 from tests.comparison import assert_same_rows, sql_result, tuples
 
 
@@ -56,6 +56,28 @@ def test_reports_on_the_stored_tables_equal_their_sql(spark, root, odd_dir, tmp_
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), sql_result(name, odd_dir))
 
 
+def test_the_cost_report_takes_its_workloads_and_cap(spark, tmp_path):
+    names = [{"job_id": "1", "pipeline_id": "1", "name": "nightly"}]
+    records = [usage(1, 0), usage(2, 0, job=None, flow="1")]
+    tables = {"compute_usage": records, "job_names": names, "flow_names": names}
+    data = write_tables(tmp_path / "tables", tables | {"list_prices": [price("BATCH", 0, None, 2.5)]})
+    choices = ["--jobs", "^night", "--flows", "^day", "--cap", "20"]
+    main(["report", "cost", "--data", data, *choices, "--output", str(tmp_path / "result")])
+    labels = [("day", "2024-06-30"), ("resource", "nightly"), ("total", "all")]
+    panels = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(panels) == [(*label, 5.0, 25.0, 1) for label in labels]
+
+
+def test_released_lines_enter_the_cleaned_table_and_withdrawn_events_leave_it(warehouse, tmp_path):
+    data = write_tables(tmp_path / "tables", {"storm_rows": [line(1, 1), line(2, 2, JUNE, state_fips=100)]})
+    changes = tmp_path / "changes.toml"
+    changes.write_text("[state_fips_range]\nmax_limit = 100")
+    steps = [["storms", "--data", data], ["replay", "--rule-changes", str(changes)], ["purge"]]
+    for step, events in zip(steps, [[(1,)], [(1,), (2,)], [(2,)]]):
+        main([*step, "--warehouse", warehouse.root])
+        assert tuples(warehouse.storms().read(), "event_id") == events
+
+
 def test_a_whole_run_can_be_recounted_without_repeated_sightings(warehouse, odd_dir, states_csv):
     main(["run", "--warehouse", warehouse.root, "--data", odd_dir, "--as-of", "2025-01-01"])
     main(["rollup", "--warehouse", warehouse.root, "--states", states_csv, "--count-once"])

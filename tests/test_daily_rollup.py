@@ -1,6 +1,7 @@
 """The stored rollup: its figures, and refreshing it for what has changed."""
 
 from datetime import UTC, date, datetime
+from unittest.mock import Mock
 
 from perilbook.jobs import daily_rollup
 from perilbook.operators.keyed import without_bookkeeping
@@ -68,6 +69,17 @@ def test_a_correction_takes_a_storm_out_of_its_old_day(warehouse):
     assert days == [("EL", DAY, 1), ("TV", DAY.replace(year=2021), 1), ("TV", DAY, 0)]
 
 
+def test_a_refresh_reads_only_the_storm_years_that_changed(warehouse, monkeypatch):
+    set_storms(warehouse, line(1, 1, year=2020), line(2, 2), line(3, 3))
+    run_job(warehouse)
+    storms = warehouse.storms()
+    storms.replace_partitions(storms.read(partitions=[2024]).where("event_id = 2"), [2024])
+    monkeypatch.setattr(daily_rollup, "changed_days", spy := Mock(wraps=daily_rollup.changed_days))
+    assert tuples(run_job(warehouse), "storm_event_count") == [(1,), (1,)]
+    files = spy.call_args.args[1]["storms"].inputFiles()
+    assert {file.split("/")[-2] for file in files} == {"event_year=2024"}
+
+
 def test_a_rerun_writes_nothing_unless_the_states_have_changed(warehouse):
     set_storms(warehouse, line(1, 1), line(2, 2, state="ÉLAN CÔTE"))
     for _ in range(2):

@@ -8,7 +8,13 @@ import pytest
 
 from perilbook.session import tuned_for_streams
 from perilbook.sources.inputs import stream_table
-from perilbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from perilbook.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    shared_folder,
+    stored,
+    working_tables,
+)
 from perilbook.streaming.sinks import for_each_batch
 
 OPEN_COST = "spark.sql.files.openCostInBytes"
@@ -22,6 +28,16 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert numbers.count() == 3
 
 
+def test_working_tables_go_with_their_block_and_nothing_else_does(spark):
+    folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(folder.glob("perilbook-*"))
+    with working_tables(spark) as store:
+        result = stored(store(spark.range(3)))
+        assert len(set(folder.glob("perilbook-*")) - before) == 2
+    assert len(set(folder.glob("perilbook-*")) ^ before) == 1
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -8,8 +8,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from perilbook.config import load_rules
-from perilbook.jobs import dashboards, storm_load
+from perilbook.config import changed_rules, load_rules
+from perilbook.jobs import dashboards, storm_load, storm_repair
+from perilbook.operators.keyed import without_bookkeeping
 from perilbook.sources import extracts
 from tests.builders import JUNE, MARCH, SEPTEMBER, frame, line
 from tests.comparison import assert_same_rows, tuples
@@ -58,25 +59,6 @@ def test_staging_that_was_broken_off_leaves_no_lines(spark, warehouse, monkeypat
     assert_same_rows(extracts.read_extracts(warehouse.staging()), lines)
 
 
-def test_published_files_load_with_all_their_columns(spark, warehouse, tmp_path):
-    header = "EVENT_TYPE,EVENT_ID,STATE,BEGIN_DATE_TIME,MAGNITUDE,TOR_F_SCALE,EPISODE_NARRATIVE\r\n"
-    editions = {
-        MARCH: "Hail,1,TAVIRA,01-JAN-24 00:00:00,1.5,,\r\nHail,2,TAVIRA,01-JAN-24 00:00:00,big,,\r\n",
-        JUNE: 'Tornado,1,TAVIRA,01-JAN-24 00:00:00,,EF2,"A ""rope"", then rain"\r\n',
-    }
-    for created, text in editions.items():
-        file = tmp_path / f"details_d2024_c{created:%Y%m%d}.csv.gz"
-        file.write_bytes(gzip.compress((header + text).encode()))
-
-    lines = extracts.read_published_extracts(spark, f"{tmp_path}/*.csv.gz")
-    storm_load.run_storm_job(warehouse, load_rules(), AS_OF, lines=lines)
-    columns = ("event_id", "file_created", "magnitude", "tor_f_scale", "episode_narrative")
-    assert tuples(warehouse.storm_events().read(), *columns) == [
-        (1, JUNE, None, "EF2", 'A "rope", then rain'),
-        (2, MARCH, None, None, None),
-    ]
-
-
 def test_corrections_replace_events_unless_they_are_invalid_or_older(warehouse, load):
     load(*(line(n, n, JUNE, deaths_direct=5) for n in (1, 2, 3, 4)))
     load(
@@ -96,7 +78,7 @@ def test_a_republished_year_leaves_the_other_years_files_alone(warehouse, load):
     assert warehouse.storm_events().partitions_changed(first) == [2023]
 
 
-@pytest.mark.parametrize("step", ["merge_lines", "quarantine_lines", "rebuild_cleaned"])
+@pytest.mark.parametrize("step", ["merge_lines", "quarantine_lines", "update_cleaned"])
 def test_a_run_that_stops_at_any_step_is_completed_by_the_next(warehouse, load, monkeypatch, step):
     load(line(1, 1, cz_fips=None))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -111,6 +93,62 @@ def test_a_run_that_stops_at_any_step_is_completed_by_the_next(warehouse, load,
     assert tuples(dashboards.last_run_quarantine_rate(warehouse)) == [(2, 2, 50.0)]
 
 
+@pytest.mark.parametrize("step", ["merge_lines", "quarantine_lines", "update_cleaned"])
+def test_a_file_staged_before_the_restart_gets_a_run_of_its_own(warehouse, load, monkeypatch, step):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storm_load, step, Mock(side_effect=ConnectionError("made-up outage")))
+        load(line(1, 1), line(2, 2, state=None))
+    load(line(3, 3, JUNE), line(4, 4, JUNE, state=None))
+
+    assert tuples(warehouse.storms().read(), "event_id") == [(1,), (3,)]
+    runs = [tuples(warehouse.storm_quarantine().read(run - 1, run), "line_id") for run in (1, 2, 3)]
+    assert runs == [[(2,)], [(2,), (4,)], []]
+
+
+def test_only_new_lines_are_merged_and_only_their_old_and_new_years_are_cleaned(warehouse, load, monkeypatch):
+    stray = {"begin_date_time": "01-JAN-19 00:00:00"}
+    load(line(1, 1, year=2021), line(2, 2, year=2022), line(3, 3, year=2023, **stray), line(4, 4, year=2024))
+    table, first = warehouse.storms(), warehouse.storms().current()
+    monkeypatch.setattr(storm_load, "merge_lines", merge := Mock(wraps=storm_load.merge_lines))
+    load(line(5, 3, JUNE, year=2023, begin_date_time="01-JAN-22 00:00:00"))
+
+    assert tuples(merge.call_args.args[1], "line_id") == [(5,)]
+    assert table.partitions_changed(first) == [2019, 2022]
+    updated = without_bookkeeping(table.read())
+    storm_load.rebuild_cleaned(warehouse, AS_OF)
+    assert_same_rows(updated, without_bookkeeping(table.read()))
+
+
+def test_other_rules_apply_to_the_lines_of_earlier_loads_too(warehouse, load):
+    load(line(1, 1, state_fips=0))
+    storm_load.run_storm_job(warehouse, changed_rules(load_rules()), AS_OF)
+    assert tuples(warehouse.storms().read(), "event_id") == [(1,)]
+
+
+def test_events_enter_the_cleaned_table_as_the_present_passes_them(warehouse, load):
+    load(*(line(year, year, year=year) for year in (2020, 2022, 2024)), as_of=AS_OF.replace(year=2021))
+    load(as_of=AS_OF.replace(year=2023))
+    assert warehouse.storms().partitions() == [2020, 2022]
+
+
+def test_a_stopped_repair_is_completed_and_a_repeated_one_changes_nothing(warehouse, load, monkeypatch):
+    def repair():
+        storm_repair.replay_quarantine(warehouse, changed_rules(load_rules()))
+        storm_repair.purge_withdrawn(warehouse, warehouse.storm_lines().read(), AS_OF)
+        return sorted(Path(warehouse.root).rglob("*"))
+
+    load(line(1, 1, begin_date_time="01-JAN-19 00:00:00"), line(2, 2, JUNE, state_fips=0))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storm_repair, "update_cleaned", Mock(side_effect=ConnectionError("made-up outage")))
+        repair()
+    assert tuples(warehouse.storms().read(), "event_id") == [(1,)]
+    assert repair() == repair()
+    assert tuples(warehouse.storms().read(), "event_id", "event_year") == [(2, 2024)]
+    assert tuples(warehouse.storm_events("audit").read(), "line_id") == [(1,)]
+    assert tuples(warehouse.storm_releases().read(), "line_id") == [(2,)]
+    assert tuples(warehouse.storm_quarantine().read(), "_errors.name") == [(["state_fips_range"],)]
+
+
 def test_the_present_and_the_century_decide_which_events_are_cleaned(warehouse, load):
     load(*(line(year, year, year=year) for year in (1998, 2020, 2024)))
     assert warehouse.storms().partitions() == [2020, 2024]
