@@ -1,6 +1,6 @@
 """Tables that are kept current from streams.
 
 Each function works off what has arrived and returns; the next call goes on from its checkpoint.
-Reports can be weeks late and must still count, so no stream has a watermark. Their state grows with
-the history and is kept in RocksDB, unless the session chooses another store.
+Reports can be weeks late and must still count, so no stream has a watermark. What they remember
+grows with the history, and is kept in tables or in RocksDB, unless the session chooses another store.
 """

@@ -9,7 +9,6 @@ from perilbook.functions.impact import is_severe
 from perilbook.functions.places import areas_of, state_of_place
 from perilbook.functions.times import micros, slot_number
 from perilbook.plans.states import in_known_states, with_state_name
-from perilbook.streaming.repeats import first_occurrences
 from perilbook.streaming.sinks import append_to_log
 from perilbook.warehouse import Warehouse
 
@@ -18,7 +17,7 @@ def emit_severe_notices(warehouse: Warehouse, alerts: DataFrame, states: DataFra
     """Notify each state that a severe alert reaches, once per severity and kind of event."""
     keys = ["id", "state_abbr", "severity", "event"]
     reached = in_known_states(_severe(alerts), states, F.explode(areas_of(F.col("zones"))))
-    notices = with_state_name(first_occurrences(reached.select(*keys)), states)
+    notices = with_state_name(reached.select(*keys).dropDuplicates(), states)
     return _emit(warehouse, "live/severe_notices", notices.select(*keys, "state_name"))
 
 
@@ -29,26 +28,33 @@ def emit_quakes_after_alerts(
     states: DataFrame,
     within: timedelta = timedelta(hours=3),
     min_magnitude: float = 2.0,
+    salts: int = 16,
 ) -> DataFrame:
     """Report once each quake that strikes a state soon after a severe alert took effect there.
 
     Repeated sightings are dropped before the join. The join key includes a slot of time, so that a
-    busy state is spread out and a quake meets only the alerts of the hours around it.
+    quake meets only the alerts of the hours around it. The quakes of one state and slot are dealt to so
+    many ``salts``, each of which gets a copy of the alerts. The first run fixes that number.
     """
     event_time, effective = F.col("event_time"), F.col("effective")
     strong = quakes.where(F.col("mag") >= min_magnitude).withColumnRenamed("id", "quake_id")
     felt = in_known_states(strong, states, state_of_place(F.col("place")))
     warned = in_known_states(_severe(alerts).withColumnRenamed("id", "alert_id"), states, F.col("state_abbr"))
 
-    shocks = first_occurrences(felt.select("state_abbr", "quake_id", event_time))
-    warnings = first_occurrences(warned.select("state_abbr", "alert_id", effective))
+    shocks = felt.select("state_abbr", "quake_id", event_time).dropDuplicates()
+    slot, salt = slot_number(event_time, within), F.pmod(F.hash("quake_id"), F.lit(salts))
+    shocks = shocks.withColumns({"slot": slot, "salt": salt})
     first_slot = slot_number(effective, within)
-    pairs = shocks.withColumn("slot", slot_number(event_time, within)).join(
-        warnings.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))), ["state_abbr", "slot"]
+    warnings = (
+        warned.select("state_abbr", "alert_id", effective)
+        .dropDuplicates()
+        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
+    pairs = shocks.join(warnings, ["state_abbr", "slot", "salt"])
     delay = F.unix_micros(event_time) - F.unix_micros(effective)
     matches = pairs.where(delay.between(0, micros(within))).select("quake_id", "alert_id", "state_abbr")
-    return _emit(warehouse, "live/quakes_after_alerts", first_occurrences(matches))
+    return _emit(warehouse, "live/quakes_after_alerts", matches.dropDuplicates())
 
 
 def _severe(alerts: DataFrame) -> DataFrame:

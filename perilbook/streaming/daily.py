@@ -1,32 +1,49 @@
 """Live daily figures: hazard activity per state, and spend per product."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perilbook.functions.columns import totals
 from perilbook.functions.times import month_number
+from perilbook.operators.keyed import stack, without_bookkeeping
 from perilbook.plans.activity.rollup import KEYS, Cleaned, daily_measures
 from perilbook.plans.costs.prices import price_timeline, spend, with_cost
-from perilbook.sources.tables import KeyedTable
-from perilbook.streaming.repeats import first_occurrences
-from perilbook.streaming.sinks import upsert_changes
+from perilbook.sources.tables import AppendTable, KeyedTable, no_rows
+from perilbook.streaming.sinks import append_batch, for_each_batch, upsert_changes
 from perilbook.warehouse import Warehouse
 
 
 def update_state_activity(warehouse: Warehouse, sightings: Cleaned, states: DataFrame) -> DataFrame:
     """Keep the rollup's quake and alert measures current, from streams of sightings by source."""
-    return _keep(warehouse, "live/daily_activity", daily_measures(sightings, states), KEYS, "activity_date")
+    name = "live/daily_activity"
+    table = KeyedTable(warehouse.folder(name), KEYS, month_number(F.col("activity_date")))
+    return upsert_changes(daily_measures(sightings, states), table, warehouse.checkpoint(name))
 
 
 def update_spend(warehouse: Warehouse, usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Keep the spend per day and product current, counting each usage record once."""
-    keys = ["usage_date", "sku_name"]
-    records = usage.select("record_id", *keys, "usage_start_time", "usage_quantity")
-    priced = with_cost(first_occurrences(records, ["record_id"]), price_timeline(prices))
-    return _keep(warehouse, "live/daily_spend", priced.groupBy(*keys).agg(*spend()), keys, "usage_date")
+    """Keep the spend per day and product current, counting each usage record once.
 
-
-def _keep(warehouse: Warehouse, name: str, figures: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    table = KeyedTable(warehouse.folder(name), keys, month_number(F.col(day)))
-    return upsert_changes(figures, table, warehouse.checkpoint(name))
+    The stream has no state. A ledger holds the records counted so far, and as copies of a record agree in
+    their date, a batch looks for its ids only under the dates that it has.
+    """
+    keys, name = ["usage_date", "sku_name"], "live/daily_spend"
+    records = usage.select("record_id", *keys, "usage_start_time", "usage_quantity")
+    ledger = AppendTable(warehouse.folder("live/usage"), lambda: no_rows(warehouse.spark, records.schema))
+    table = KeyedTable(warehouse.folder(name), keys, month_number(F.col("usage_date")))
+    timeline, checkpoint = price_timeline(prices), warehouse.checkpoint(name)
+
+    def figures(counted: DataFrame) -> DataFrame:
+        return with_cost(counted, timeline).groupBy(*keys).agg(*spend())
+
+    def count(arrived: DataFrame, batch: int) -> None:
+        its_dates = F.col("usage_date").isin(arrived.agg(F.collect_set("usage_date")).first()[0])
+        known = ledger.read(up_to=batch - 1).where(its_dates)
+        new = arrived.distinct().join(known, "record_id", "left_anti")
+        append_batch(ledger, new.sortWithinPartitions("usage_date"), batch, checkpoint)
+        if table.notes().get("batch") != batch:
+            added = figures(ledger.read(after=batch - 1))
+            both = stack([added, table.read().where(its_dates)]) if table.version() else added
+            table.upsert(both.groupBy(*keys).agg(*totals(*added.drop(*keys).columns)), {"batch": batch})
+
+    for_each_batch(records, count, checkpoint)
+    return without_bookkeeping(table.read()) if table.version() else figures(ledger.template())

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.places import state_of_place
-from perilbook.functions.times import month_number, utc_date
-from perilbook.operators.keyed import broadcast_if_small, stack, without_bookkeeping
+from perilbook.functions.times import utc_date
+from perilbook.operators.keyed import as_lookup, stack, without_bookkeeping
 from perilbook.operators.sessions import further_apart, with_session_start
 from perilbook.plans.feeds.cleaning import SIGHTING_ORDER
 from perilbook.plans.states import in_known_states
-from perilbook.sources.scratch import cached, materialize
+from perilbook.sources.scratch import cached
 from perilbook.sources.tables import KeyedTable, LatestTable, VersionedTable, no_rows
-from perilbook.streaming.repeats import first_occurrences
 from perilbook.streaming.sinks import for_each_batch, upsert_changes
 from perilbook.warehouse import Warehouse
 
@@ -21,9 +20,9 @@ from perilbook.warehouse import Warehouse
 def update_catalog(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     """Keep the newest sighting of each quake. A snapshot that comes late replaces no newer one.
 
-    Quakes are stored by the month they were last seen in, so a batch rewrites the recent ones only.
+    Quakes are stored by the day they were last seen on, so a batch rewrites the recent ones only.
     """
-    table = LatestTable(warehouse.folder("live/quakes"), ["id"], _month_of("fetched_at"), SIGHTING_ORDER)
+    table = LatestTable(warehouse.folder("live/quakes"), ["id"], _day_of("fetched_at"), SIGHTING_ORDER)
     return upsert_changes(sightings, table, warehouse.checkpoint("live/quakes"))
 
 
@@ -47,12 +46,12 @@ def update_sliding_windows(
         F.expr("stack(2, id, NULL, NULL, mag) AS (id, mag)"),
     )
     windows = (
-        first_occurrences(facts)
+        facts.dropDuplicates()
         .groupBy("state_abbr", "window_start", "window_end")
         .agg(F.count("id").alias("quakes"), F.max("mag").alias("max_magnitude"))
     )
     name = "live/quake_windows"
-    table = KeyedTable(warehouse.folder(name), ["state_abbr", "window_start"], _month_of("window_start"))
+    table = KeyedTable(warehouse.folder(name), ["state_abbr", "window_start"], _day_of("window_start"))
     return upsert_changes(windows, table, warehouse.checkpoint(name))
 
 
@@ -66,15 +65,15 @@ def update_swarms(
     """Keep each state's sessions of quakes, and return those with enough distinct ones.
 
     Spark's own session window would hold a state's sessions, with all their ids, in one task. Here
-    the distinct shocks are a table, and a batch redoes the sessions from the first that it touches.
+    the distinct shocks are a table, and a batch redoes only the sessions in the span of time that it touches.
     """
-    keys = ["state_abbr", "event_time", "id"]
-    shocks = LatestTable(warehouse.folder("live/quake_shocks"), keys, _month_of("event_time"), ["mag"])
-    sessions = VersionedTable(warehouse.folder("live/quake_sessions"), partition_by="_month")
+    keys = ["state_abbr", "event_time", "id", "mag"]
+    shocks = KeyedTable(warehouse.folder("live/quake_shocks"), keys, _day_of("event_time"))
+    sessions = VersionedTable(warehouse.folder("live/quake_sessions"), partition_by="_day")
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            shocks.upsert(batch)
+            shocks.upsert(batch.distinct())
             if sessions.version() is None:
                 sessions.replace(_sessions(shocks.read(), gap))
             else:
@@ -87,8 +86,8 @@ def update_swarms(
     return without_bookkeeping(sessions.read()).where(F.col("quakes") >= min_quakes)
 
 
-def _month_of(time: str) -> Column:
-    return month_number(utc_date(F.col(time)))
+def _day_of(time: str) -> Column:
+    return F.unix_date(utc_date(F.col(time)))
 
 
 def _in_states(sightings: DataFrame, states: DataFrame) -> DataFrame:
@@ -105,23 +104,27 @@ def _sessions(shocks: DataFrame, gap: timedelta) -> DataFrame:
             F.count_distinct("id").alias("quakes"),
             F.max("mag").alias("max_magnitude"),
         )
-        .withColumn("_month", _month_of("first_time"))
+        .withColumn("_day", _day_of("first_time"))
     )
 
 
 def _redo_sessions(sessions: VersionedTable, shocks: KeyedTable, batch: DataFrame, gap: timedelta) -> None:
-    """Recompute each state's sessions ``since`` the first one that the batch extends or precedes."""
-    arrivals = batch.groupBy("state_abbr").agg(F.min("event_time").alias("since"))
-    in_reach = ~further_apart(F.col("last_time"), F.col("since"), gap)
-    touched = sessions.read().join(arrivals, "state_abbr").where(in_reach)
-    starts = stack([arrivals, touched.select("state_abbr", F.col("first_time").alias("since"))])
-    redo = materialize(starts.groupBy("state_abbr").agg(F.min("since").alias("since")))
-    first_month = redo.agg(F.min(_month_of("since"))).first()[0]
-    if first_month is None:
+    """Recompute each state's sessions over the span of its arrivals and the sessions that they extend."""
+
+    def spans(rows: DataFrame, first: str, last: str) -> DataFrame:
+        return rows.groupBy("state_abbr").agg(F.min(first).alias("since"), F.max(last).alias("until"))
+
+    since, until = F.col("since"), F.col("until")
+    arrivals = as_lookup(spans(batch, "event_time", "event_time"))
+    apart = further_apart(F.col("last_time"), since, gap) | further_apart(until, F.col("first_time"), gap)
+    touched = spans(sessions.read().join(arrivals, "state_abbr").where(~apart), "first_time", "last_time")
+    redo = as_lookup(spans(stack([arrivals, touched]), "since", "until"))
+    bounds = redo.select(_day_of("since"), _day_of("until")).distinct().collect()
+    days = [day for day in shocks.partitions() if any(first <= day <= last for first, last in bounds)]
+    if not days:
         return
 
-    months, redo = [month for month in shocks.partitions() if month >= first_month], broadcast_if_small(redo)
-    stored = sessions.read(partitions=months).join(redo, "state_abbr", "left")
-    kept = stored.where("since IS NULL OR first_time < since").drop("since")
-    again = shocks.read(partitions=months).join(redo, "state_abbr").where("event_time >= since")
-    sessions.replace_partitions(stack([kept, _sessions(again, gap)]), months)
+    stored = sessions.read(partitions=days).join(redo, "state_abbr", "left")
+    kept = stored.where(since.isNull() | ~F.col("first_time").between(since, until)).drop("since", "until")
+    again = shocks.read(partitions=days).join(redo, "state_abbr").where("event_time BETWEEN since AND until")
+    sessions.replace_partitions(stack([kept, _sessions(again, gap)]), days)

@@ -17,10 +17,10 @@ from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES, FEEDS
 from perilbook.plans.views import Views
 from perilbook.sources.extracts import stage_extracts
 from perilbook.sources.inputs import stream_table
-from perilbook.sources.tables import load_folder
+from perilbook.sources.tables import VersionedTable, load_folder
 from perilbook.streaming import alerts, daily, quakes, storms
 from perilbook.warehouse import Warehouse
-from tests.builders import JUNE, MARCH, SEPTEMBER, arrow_table, backdate, frame, poll, quake
+from tests.builders import JUNE, MARCH, SEPTEMBER, alert, arrow_table, backdate, frame, poll, quake
 from tests.comparison import assert_same_rows, sql_result, tuples
 from tests.odd_tables import odd_tables
 
@@ -124,3 +124,30 @@ def test_a_late_quake_joins_two_sessions_across_the_end_of_a_month(spark, empty_
         site.deliver("quake_polls", batch, [poll(batch, 2000, [quake(f"q{n}", n) for n in minutes])])
         sizes.append(tuples(site.update("stream_quake_swarms"), "quakes"))
     assert sizes == [[(3,), (3,)], [(3,), (6,)]]
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [("stream_quake_upsert", ["quakes"]), ("stream_quake_swarms", ["quake_shocks", "quake_sessions"])],
+)
+def test_one_new_quake_rewrites_one_day(spark, empty_dir, tmp_path, query, tables):
+    site, noons = Site(Views(spark, empty_dir), tmp_path), [720 + 1440 * day for day in (1, 2, 3)]
+    site.deliver("quake_polls", 0, [poll(noon, noon, [quake(f"q{noon}", noon)]) for noon in noons])
+    site.update(query)
+    site.deliver("quake_polls", 1, [poll(1, noons[1], [quake("new", noons[1])])])
+    site.update(query)
+    for name in tables:
+        table = VersionedTable(site.warehouse.folder(f"live/{name}"))
+        assert table.partitions_changed(table.version(1)) == table.partitions()[1:2]
+
+
+def test_the_quakes_of_one_state_and_slot_are_joined_in_several_tasks(spark, empty_dir, tmp_path):
+    site = Site(Views(spark, empty_dir), tmp_path)
+    site.deliver("quake_polls", 0, [poll(1, 10, [quake(f"q{n}", 5) for n in range(100)])])
+    site.deliver("alert_polls", 0, [poll(1, 10, [alert("a")])])
+    assert site.update("stream_quakes_near_alerts").count() == 100
+
+    checkpoint = site.warehouse.checkpoint("live/quakes_after_alerts")
+    join = spark.read.load(checkpoint, "state-metadata").where("operatorName LIKE '%Join'").first()
+    held = spark.read.load(checkpoint, "statestore", operatorId=join.operatorId, joinSide="left")
+    assert held.select("partition_id").distinct().count() == join.numPartitions
