@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilbook.functions.sphere import EARTH_RADIUS_KM
+from perilbook.functions.sphere import AXES, EARTH_RADIUS_KM
 from perilbook.functions.times import HOUR, slot_number
 from perilbook.models.triggering import (
     BACKGROUND,
@@ -29,6 +29,7 @@ from perilbook.models.triggering import (
     TriggerModel,
 )
 from perilbook.operators.keyed import as_lookup, stack
+from perilbook.operators.predecessors import stronger_predecessors
 from perilbook.operators.proximity import earlier_neighbours, point
 from perilbook.plans.feeds.health import with_success
 from perilbook.sources.scratch import materialize
@@ -37,8 +38,6 @@ from perilbook.sources.scratch import materialize
 # swarm is, a group therefore has a bounded number of neighbours.
 GROUP_DEGREES = 0.05
 
-MAX_ITERATIONS = 25
-
 # The fit ends once less than this share of the quakes changes its cause.
 TOLERANCE = 0.01
 
@@ -58,13 +57,15 @@ def forecast_aftershocks(
     min_magnitude: float = 4.0,
     radius_km: float = 25.0,
     training_share: float = 0.8,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """For each strong quake, the aftershocks to expect within the radius on the following day.
 
     ``watched`` comes from ``watched_slots``. The model learns from the first ``training_share`` of
     that time; later quakes have the role ``test``. ``expected_aftershocks`` counts all generations
     that the quake sets off. ``expected_nearby`` adds the background and what earlier quakes still
-    trigger, and counts only the ``watched_hours``, so it can be held against ``observed_nearby``.
+    trigger, and counts only the ``watched_hours``, so it can be held against ``observed_nearby``, an
+    exact count. ``converged`` tells whether the fit settled within ``max_iterations``.
     """
     watched = materialize(watched)
     last_training_slot = watched.agg(F.percentile_approx("slot", training_share)).first()[0]
@@ -75,13 +76,12 @@ def forecast_aftershocks(
     groups = materialize(_groups(members, watched, is_training))
     background = _background(groups, is_training, watched.where(is_training).count(), radius_km)
     explained = materialize(groups.join(_causes(groups, background, radius_km), "group"))
-    model = _fit(explained.where(is_training))
+    model, converged = _fit(explained.where(is_training), max_iterations)
 
     strong = members.where(F.col("mag") >= min_magnitude)
-    followers = _followers(groups, groups.join(strong, _GROUP_KEYS, "left_semi"), radius_km)
     return (
-        strong.join(explained, _GROUP_KEYS)
-        .join(followers, "group", "left")
+        _with_followers(strong, members.join(watched, "slot", "left_semi"), radius_km)
+        .join(explained, _GROUP_KEYS)
         .select(
             *columns,
             F.when(is_training, "train").otherwise("test").alias("role"),
@@ -89,6 +89,7 @@ def forecast_aftershocks(
             F.zeroifnull("followers").alias("observed_nearby"),
             F.lit(model.exponent).alias("productivity_exponent"),
             F.lit(model.branching_ratio()).alias("branching_ratio"),
+            F.lit(converged).alias("converged"),
         )
     )
 
@@ -107,9 +108,10 @@ def _with_group_keys(quakes: DataFrame) -> DataFrame:
 def _groups(members: DataFrame, watched: DataFrame, is_training: Column) -> DataFrame:
     """Each group's number, ``quakes``, ``point`` and square degree, and the watched time after it."""
     latitude, longitude = F.avg("latitude"), F.avg("longitude")
+    mean_time = F.timestamp_micros(F.floor(F.avg(F.unix_micros("event_time"))))
     counted = members.groupBy(*_GROUP_KEYS).agg(
         F.count("*").alias("quakes"),
-        point(latitude, longitude, F.timestamp_seconds(F.col("slot") * SLOT.seconds)).alias("point"),
+        point(latitude, longitude, mean_time).alias("point"),
         (F.least(F.floor(latitude), F.lit(89)) + 0.5).alias("north"),
         F.floor(longitude).alias("east"),
     )
@@ -149,32 +151,39 @@ def _background(groups: DataFrame, is_training: Column, training_slots: int, rad
     )
 
 
-def _pairs(later: DataFrame, earlier: DataFrame, radius_km: float) -> DataFrame:
-    columns = ("group", "slot", "size", "quakes")
-    parents = earlier.selectExpr("point AS other", *(f"{name} AS parent_{name}" for name in columns))
-    return earlier_neighbours(later.select("point", *columns), parents, radius_km, SLOT * HORIZON)
-
-
 def _causes(groups: DataFrame, background: DataFrame, radius_km: float) -> DataFrame:
     """Each group's possible ``causes`` with their amounts; one entry per class and step at the most."""
+    parents = groups.selectExpr("point AS other", "slot AS parent_slot", "size", "quakes AS amount")
+    later = groups.select("group", "point", "slot")
+    pairs = earlier_neighbours(later, parents, radius_km, SLOT * (HORIZON + 1))
+    # A quake follows half of the others in its own group, on average.
+    mates = groups.selectExpr("group", "slot", "slot AS parent_slot", "size", "(quakes - 1) / 2 AS amount")
     delay = F.col("slot") - F.col("parent_slot")
     step = sum((delay > int(edge)).cast("int") for edge in DELAY_EDGES[1:-1])
     earlier = (
-        _pairs(groups, groups, radius_km)
-        .groupBy("group", (F.col("parent_size") * STEPS + step).alias("cause"))
-        .agg(F.sum("parent_quakes").alias("amount"))
+        stack([pairs.where(delay <= HORIZON), mates.where("amount > 0")])
+        .groupBy("group", (F.col("size") * STEPS + step).alias("cause"))
+        .agg(F.sum("amount").alias("amount"))
     )
     causes = F.collect_list(F.struct("cause", "amount")).alias("causes")
     return stack([background, earlier]).groupBy("group").agg(causes)
 
 
-def _followers(groups: DataFrame, leaders: DataFrame, radius_km: float) -> DataFrame:
-    pairs = _pairs(groups.where("is_watched"), leaders, radius_km)
-    return pairs.groupBy(F.col("parent_group").alias("group")).agg(F.sum("quakes").alias("followers"))
+def _with_followers(leaders: DataFrame, quakes: DataFrame, radius_km: float) -> DataFrame:
+    """Add the number of ``followers``, which are a leader's predecessors when time runs backwards."""
+    spot = point(F.col("latitude"), F.col("longitude"), F.timestamp_micros(-F.unix_micros("event_time")))
+    leaders = leaders.withColumn("spot", spot)
+    counted = quakes.groupBy(spot.alias("point")).agg(F.count("*").alias("weight"))
+    # Any magnitude counts, so all quakes get a greater strength than the leaders.
+    events = materialize(counted.selectExpr("*", "1d AS strength", "0L AS rank"))
+    asking = leaders.selectExpr("spot AS point", "0d AS strength").distinct()
+    found = stronger_predecessors(events, radius_km, SLOT * HORIZON, asking=asking)
+    followers = found.select(F.struct(*AXES, "t").alias("spot"), F.col("weight").alias("followers"))
+    return leaders.join(followers, "spot", "left")
 
 
-def _fit(training: DataFrame) -> TriggerModel:
-    """Alternate between sharing the quakes out among their causes and refitting to that."""
+def _fit(training: DataFrame, max_iterations: int) -> tuple[TriggerModel, bool]:
+    """Alternate between sharing the quakes out among their causes and refitting; tell if that settled."""
     exposure, per_class = np.zeros((len(MAGNITUDES), STEPS)), np.zeros(len(MAGNITUDES))
     steps = training.select("size", "quakes", F.posexplode("training_after").alias("step", "slots"))
     sums = steps.groupBy("size", "step").agg(F.sum(F.col("quakes") * F.col("slots")), F.sum("quakes"))
@@ -183,12 +192,12 @@ def _fit(training: DataFrame) -> TriggerModel:
 
     model = TriggerModel.first_guess(per_class / max(1, per_class.sum()))
     observed, credit = training.where("is_watched"), np.zeros(BACKGROUND + 1)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         previous, credit = credit, _share_out(observed, model)
         model = model.refitted(credit, exposure)
         if np.abs(credit - previous).sum() <= TOLERANCE * credit.sum():
-            break
-    return model
+            return model, True
+    return model, False
 
 
 def _share_out(observed: DataFrame, model: TriggerModel) -> np.ndarray:
@@ -210,10 +219,11 @@ def _expectations(model: TriggerModel) -> list[Column]:
     own, outlook = model.with_offspring(direct), _constant(model.outlook() / STEP_WIDTHS)
     from_itself = productivity * _dot(_constant(own / STEP_WIDTHS), exposure)
     from_others = _sum_over(F.col("causes"), lambda c: c["amount"] * _dot(outlook[c["cause"]], exposure))
+    slots_ahead = _sum_over(exposure, lambda slots: slots) - exposure[0] / 2
     return [
         (productivity * float(own.sum())).alias("expected_aftershocks"),
         (-F.expm1(-productivity * float(direct.sum()))).alias("aftershock_probability"),
-        (_sum_over(exposure, lambda slots: slots) * (SLOT / HOUR)).alias("watched_hours"),
+        (slots_ahead * (SLOT / HOUR)).alias("watched_hours"),
         (from_itself + from_others).alias("expected_nearby"),
     ]
 

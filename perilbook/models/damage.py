@@ -4,7 +4,7 @@ Both models are ridge regressions on the event's kind, state, month, strength an
 learn from the years up to ``last_training_year`` only, so later years are a fair test.
 """
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from perilbook.sources.scratch import cached, materialize
 
 LAST_TRAINING_YEAR = 2022
 
-# Only the most common categories get an effect of their own, however many spellings turn up.
-MAX_CATEGORIES = 500
+# Categories are hashed to so many features, however many turn up. Each takes two of them, so that
+# sharing one with another category does not make the two alike.
+HASHED_FEATURES = 1024
 
 # Pulls the effect of a rare category towards none, about as much as this many average events would.
 SHRINKAGE = 1.0
@@ -86,16 +87,12 @@ def _with_features(storms: DataFrame, last_training_year: int) -> DataFrame:
         return _clip(F.zeroifnull(score), -4.0, 4.0)
 
     scaled = events.join(as_lookup(norms), "kind", "left").withColumns({s: unusualness(s) for s in _SIZES})
-    categories = [F.concat_ws("=", F.lit(name), name) for name in ("kind", "state", "event_month")]
+    names = ("kind", "state", "event_month")
+    categories = [F.concat_ws("=", F.lit(f"{name} {copy}"), name) for name in names for copy in (1, 2)]
     described = scaled.withColumn("categories", F.array(*categories))
     assembler = VectorAssembler(inputCols=["indicators", *_SIZES], outputCol="features")
-    return assembler.transform(_category_encoder(described.where("is_past")).transform(described))
-
-
-def _category_encoder(past: DataFrame) -> CountVectorizerModel:
-    counts = past.select(F.explode("categories").alias("category")).groupBy("category").count()
-    common = [row.category for row in counts.orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)]
-    return CountVectorizerModel.from_vocabulary(common or ["none"], "categories", "indicators")
+    hasher = HashingTF(numFeatures=HASHED_FEATURES, inputCol="categories", outputCol="indicators")
+    return assembler.transform(hasher.transform(described))
 
 
 def _clip(value: Column, least: float, most: float) -> Column:

@@ -10,11 +10,12 @@ from datetime import timedelta
 
 import numpy as np
 
-# Time runs in slots. A forecast covers the day that follows the slot of its quake.
+# Time runs in slots. A forecast covers the rest of its quake's own slot and the day that follows.
 SLOT = timedelta(minutes=5)
 
-# The steps of the decay: delays of more than one edge and up to the next, in slots.
-DELAY_EDGES = np.array([0, 1, 3, 6, 12, 24, 48, 96, 288])
+# The steps of the decay: delays of more than one edge and up to the next, in slots. The first step is
+# the quake's own slot.
+DELAY_EDGES = np.array([-1, 0, 1, 3, 6, 12, 24, 48, 96, 288])
 STEP_WIDTHS = np.diff(DELAY_EDGES)
 STEPS, HORIZON = len(STEP_WIDTHS), int(DELAY_EDGES[-1])
 
@@ -24,9 +25,6 @@ MAGNITUDES = np.arange(-1.75, 10.5, 0.5)
 # A *cause* is an earlier quake, numbered ``class * STEPS + step``, or the background.
 BACKGROUND = len(MAGNITUDES) * STEPS
 
-# A sequence dies out, even if a short and busy history suggests otherwise.
-MAX_BRANCHING_RATIO = 0.95
-
 _EXPONENTS_TRIED = np.linspace(0, 2.5, 251)
 
 
@@ -42,7 +40,7 @@ class TriggerModel:
     @classmethod
     def first_guess(cls, class_shares: np.ndarray) -> "TriggerModel":
         """Omori's law, with half of all quakes in the background."""
-        return cls(0.5, 0.02 / DELAY_EDGES[1:], 0.5, class_shares)
+        return cls(0.5, 0.02 / np.maximum(DELAY_EDGES[1:], 1), 0.5, class_shares)
 
     def refitted(self, credit: np.ndarray, exposure: np.ndarray) -> "TriggerModel":
         """The most likely model, given the quakes that each cause accounts for.
@@ -70,21 +68,22 @@ class TriggerModel:
         return np.append(np.outer(self.productivity(), self.decay), self.background_share)
 
     def remaining(self, age: int) -> np.ndarray:
-        """The decay over the coming slots, for a quake that is so many slots old."""
+        """The decay over this and the coming slots, for a quake that is so many slots old."""
         return np.pad(np.repeat(self.decay, STEP_WIDTHS)[age:], (0, age))
 
     def with_offspring(self, direct: np.ndarray) -> np.ndarray:
         """Quakes per step, given those triggered in each slot and all that they trigger in turn."""
         offspring = self.remaining(0) * (self.class_shares @ self.productivity())
-        offspring /= max(1.0, offspring.sum() / MAX_BRANCHING_RATIO)
         quakes = direct.astype(float)
-        for slot in range(HORIZON - 1):
-            quakes[slot + 1 :] += quakes[slot] * offspring[: HORIZON - slot - 1]
-        return np.add.reduceat(quakes, DELAY_EDGES[:-1])
+        for slot in range(HORIZON + 1):
+            # A slot is short enough to hold only one more generation.
+            quakes[slot] *= 1 + offspring[0]
+            quakes[slot + 1 :] += quakes[slot] * offspring[1 : HORIZON - slot + 1]
+        return np.add.reduceat(quakes, DELAY_EDGES[:-1] + 1)
 
     def outlook(self) -> np.ndarray:
         """Per cause and step, the quakes still to come from one unit of that cause."""
         ages = (DELAY_EDGES[:-1] + DELAY_EDGES[1:] + 1) // 2
         by_age = np.array([self.with_offspring(self.remaining(age)) for age in ages])
-        background = self.with_offspring(np.full(HORIZON, self.background_share))
+        background = self.with_offspring(np.append(0.5, np.ones(HORIZON)) * self.background_share)
         return np.vstack([np.kron(self.productivity()[:, None], by_age), background])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from perilbook.functions.sphere import AXES, chord_length
 from perilbook.functions.times import micros
 from perilbook.operators.keyed import broadcast_if_small
-from perilbook.operators.proximity import GRID_KEYS, is_earlier_neighbour, on_grid
+from perilbook.operators.proximity import GRID_KEYS, in_boxes, is_earlier_neighbour, on_grid
 from perilbook.operators.tiles import TILE_KEYS, deal_into_tiles
 from perilbook.sources.scratch import materialize
 
@@ -49,14 +49,16 @@ def stronger_predecessors(
     window: timedelta,
     crowd_rows: int = CROWD_ROWS,
     tile_rows: int = TILE_ROWS,
+    asking: DataFrame | None = None,
 ) -> DataFrame:
     """For each event that has stronger earlier neighbours, their total ``weight`` and least ``rank``.
 
     Events have a ``point``, a ``strength``, an integer ``weight``, and a ``rank`` that is lower for
-    stronger ones. They are unique in the ``EVENT_KEYS``, and are read several times.
+    stronger ones. They are unique in the ``EVENT_KEYS``, and are read several times. ``asking`` may
+    give other distinct points and strengths to count for than the events' own.
     """
     others = events.withColumnsRenamed({"point": "other", "strength": "other_strength"})
-    probes, homes = on_grid(events.select("point", "strength"), others, radius_km, window)
+    probes, homes = on_grid((asking or events).select("point", "strength"), others, radius_km, window)
     crowded = materialize(homes.groupBy(*GRID_KEYS).count().where(F.col("count") > crowd_rows))
     cells = broadcast_if_small(crowded)
 
@@ -81,13 +83,11 @@ def _count_in_crowds(
         counted = pa.table({name: asking[name] for name in EVENT_KEYS} | {"weight": weight, "rank": rank})
         return counted.filter(weight > 0)
 
-    tiles = deal_into_tiles(
-        probes.select(*GRID_KEYS, "point.*", "strength"),
-        homes.select(*GRID_KEYS, "other.*", F.col("other_strength").alias("strength"), "weight", "rank"),
-        GRID_KEYS,
-        tile_rows,
-    )
-    left, right = (side.groupBy(*GRID_KEYS, *TILE_KEYS) for side in tiles)
+    probes, homes = in_boxes(probes, homes, radius_km, window, tile_rows * 3 // 4)
+    probes = probes.select("_box", "point.*", "strength")
+    homes = homes.select("_box", "other.*", F.col("other_strength").alias("strength"), "weight", "rank")
+    tiles = deal_into_tiles(probes, homes, ["_box"], tile_rows)
+    left, right = (side.groupBy("_box", *TILE_KEYS) for side in tiles)
     schema = "x double, y double, z double, t bigint, strength double, weight bigint, rank bigint"
     return left.cogroup(right).applyInArrow(count_tile, schema)
 

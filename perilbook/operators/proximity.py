@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from perilbook.functions.sphere import AXES, chord_length, squared_chord, unit_vector
 from perilbook.functions.times import micros, slot_number
 from perilbook.operators.components import with_component
+from perilbook.operators.keyed import as_lookup
 from perilbook.operators.tiles import TILE_ROWS, tiled_join
 from perilbook.sources.scratch import materialize
 
@@ -71,6 +72,28 @@ def on_grid(
     return probes, _at_home(others, there, reach, window)
 
 
+def in_boxes(
+    probes: DataFrame, homes: DataFrame, radius_km: float, window: timedelta, box_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the cells of ``on_grid`` by place, then time, into a ``_box`` per about ``box_rows`` homes.
+
+    A probe is repeated only for the boxes that may hold an earlier neighbour. Most of those lie wholly
+    within its radius, since the rim of a circle crosses few.
+    """
+    here, there, reach, fields = F.col("point"), F.col("other"), _reach(radius_km), (*AXES, "t")
+    # Ever finer cubes order the points along a curve that keeps near ones together.
+    curve = [_cube(there, reach * _SLACK / 2**depth) for depth in range(8)]
+    runs = homes.repartitionByRange(homes.count() // max(box_rows, 1) + 1, *GRID_KEYS, *curve, there["t"])
+    homes = materialize(runs.withColumn("_box", F.concat_ws(":", F.spark_partition_id(), *GRID_KEYS)))
+    boxes = homes.groupBy(*GRID_KEYS, F.col("_box").alias("_box")).agg(
+        F.struct(*(F.min(there[name]).alias(name) for name in fields)).alias("low"),
+        F.struct(*(F.max(there[name]).alias(name) for name in fields)).alias("high"),
+    )
+    low, high = F.col("low"), F.col("high")
+    may_hold = (low["t"] < here["t"]) & _boxes_in_reach(here, here, low, high, reach, window)
+    return probes.join(as_lookup(boxes), GRID_KEYS).where(may_hold).drop("low", "high"), homes
+
+
 def is_earlier_neighbour(radius_km: float, window: timedelta) -> Column:
     """Whether ``other`` lies within the radius of ``point``, and before it by at most the window."""
     here, there = F.col("point"), F.col("other")

@@ -17,8 +17,8 @@ from perilbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Rules become expressions of one plan, which sets a limit to their number.
-MAX_RULES = 2_000
+# Rules become expressions. A larger set is applied in several scans, so that each still compiles.
+RULES_PER_SCAN = 200
 
 
 def quarantine_listing(quarantine: DataFrame) -> DataFrame:
@@ -128,9 +128,6 @@ def damage_spellings(events: DataFrame) -> DataFrame:
 
 def rules_from_table(table: DataFrame) -> list[Rule]:
     """Read a rule set that is kept as a table. It is configuration, written by hand and small."""
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule set may have {MAX_RULES} rules; apply a larger one in parts")
     return [
         Rule(
             name=row.rule_name,
@@ -142,12 +139,25 @@ def rules_from_table(table: DataFrame) -> list[Rule]:
             allowed=row.allowed,
             where=None if row.only_event_type is None else F.col("event_type") == row.only_event_type,
         )
-        for row in rows
+        for row in table.collect()
     ]
 
 
 def rule_failures(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per line and rule that it fails. Rules that cannot be applied are logged and skipped."""
+    return stack(_failures(lines, some) for some in _by_scan(rules))
+
+
+def rule_trial(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per rule, whether it can be applied, and how many lines it would test and flag."""
+    return stack(_trial(lines, some) for some in _by_scan(rules))
+
+
+def _by_scan(rules: Sequence[Rule]) -> list[Sequence[Rule]]:
+    return [rules[start : start + RULES_PER_SCAN] for start in range(0, len(rules) or 1, RULES_PER_SCAN)]
+
+
+def _failures(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     schema, failures = lines.schema, {}
     for rule in rules:
         if obstacle := rule.obstacle(schema):
@@ -164,8 +174,7 @@ def rule_failures(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def rule_trial(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per rule, whether it can be applied, and how many lines it would test and flag."""
+def _trial(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     schema = lines.schema
 
     def outcome(rule: Rule) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.config import load_rules
+from perilbook.operators.rules import valid_rows
 from perilbook.plans.storms import cleaning, editions, impact, plausibility, quality
 from perilbook.plans.views import Views
 
@@ -10,7 +11,8 @@ from perilbook.plans.views import Views
 def quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of quarantined storm lines and their share of everything stored."""
     views = Views(spark, data_dir)
-    return quality.quarantine_rate(views.storm_events(), views.storm_quarantine())
+    events = valid_rows(views.storm_lines(), load_rules()).select("event_id").distinct()
+    return quality.quarantine_rate(events, views.storm_quarantine())
 
 
 def flags_by_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from perilbook.models import aftershocks, damage, queries
 from perilbook.models.storm_counts import yearly_trend
 from perilbook.models.triggering import SLOT
+from perilbook.plans.storms.cleaning import clean_storms
 from perilbook.plans.views import Views
-from tests.builders import START, at
-from tests.comparison import sql_result
+from tests.builders import START, at, frame, line
+from tests.comparison import sql_result, tuples
 
 
 def table(rows):
@@ -45,6 +46,18 @@ def test_damage_risk_ignores_what_later_storms_did(spark, sample_dir):
     np.testing.assert_allclose(one.probability, other.probability, atol=1e-6)
 
 
+def test_the_damage_models_learn_from_the_rarest_of_600_kinds(spark):
+    common = [{"event_type": f"kind {n % 599}", "damage_property": f"{n % 2}K"} for n in range(599 * 10)]
+    rare = [{"event_type": "rare", "damage_property": "1M"}] * 9
+    lines = [line(n, n, year=2020, **report) for n, report in enumerate(common + rare)]
+    lines += [line(-1, -1, event_type="rare"), line(-2, -2, event_type="kind 0")]
+    storms = clean_storms(frame(spark, "storm_rows", lines), at(60))
+    (_, even), (_, likely) = tuples(damage.damage_risk(storms), "event_id", "probability")
+    assert even < 0.6 < 0.75 < likely
+    (_, usual), (_, large) = tuples(damage.damage_estimates(storms), "event_id", "estimated_usd")
+    assert usual < 2000 < 300_000 < large
+
+
 def test_estimated_losses_beat_the_average_loss(spark, sample_dir, storms):
     found = table(queries.storm_damage_imputation(spark, sample_dir))
     unreported = storms.damage_property_raw.isna() | storms.damage_property_usd.isna()
@@ -133,6 +146,25 @@ def test_aftershock_forecasts_beat_a_constant_rate_on_later_quakes(spark, large_
     errors, naive_errors = (test.observed_nearby - guess for guess in (test.expected_nearby, constant))
     assert (errors**2).mean() < (naive_errors**2).mean()
     assert test.expected_nearby.sum() == pytest.approx(test.observed_nearby.sum(), rel=0.35)
+    assert found.converged.all()
+
+    watched = table(aftershocks.watched_slots(Views(spark, large_dir).table("quake_polls"))).slot
+    seconds = quakes.event_time.to_numpy("datetime64[us]").astype(np.int64) / 1e6
+    north, east = np.radians(quakes.latitude.to_numpy()), np.radians(quakes.longitude.to_numpy())
+    is_watched, counted = np.isin(seconds // SLOT.seconds, watched), {}
+    for n in np.flatnonzero(quakes.mag >= 4):
+        cosine = np.sin(north[n]) * np.sin(north) + np.cos(north[n]) * np.cos(north) * np.cos(east - east[n])
+        follows = (seconds > seconds[n]) & (seconds <= seconds[n] + 86_400)
+        counted[quakes.id[n]] = (is_watched & follows & (cosine >= math.cos(25 / 6371))).sum()
+    assert dict(zip(found.id, found.observed_nearby)) == counted
+
+
+def test_a_fit_that_was_cut_short_says_so(spark):
+    catalog = [(f"q{n}", 4.5, at(n), 10.0, 20.0) for n in (1, 2, 3)]
+    quakes = spark.createDataFrame(catalog, ["id", "mag", "event_time", "latitude", "longitude"])
+    watched = spark.createDataFrame([(int(START.timestamp()) // SLOT.seconds,)], "slot bigint")
+    found = aftershocks.forecast_aftershocks(quakes, watched, max_iterations=1)
+    assert tuples(found, "observed_nearby", "converged") == [(0, False), (1, False), (2, False)]
 
 
 def test_the_aftershock_model_recovers_a_known_law(spark):
@@ -150,7 +182,7 @@ def test_the_aftershock_model_recovers_a_known_law(spark):
         magnitude = min(2 + random.expovariate(2.0), 6.4)
         catalog.append((f"q{len(catalog)}", magnitude, at(minute), north, float(east)))
         for _ in range(draws.poisson(direct_aftershocks(magnitude))):
-            pending.append((minute + 5 + random.expovariate(1 / 60), north + random.gauss(0, 0.01), east))
+            pending.append((minute + random.expovariate(1 / 60), north + random.gauss(0, 0.01), east))
 
     quakes = spark.createDataFrame(catalog, ["id", "mag", "event_time", "latitude", "longitude"])
     first_slot = int(START.timestamp()) // SLOT.seconds

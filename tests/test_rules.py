@@ -7,7 +7,7 @@ import pytest
 from perilbook.config import load_dataset, load_rules
 from perilbook.operators.expectations import failing, passing
 from perilbook.operators.rules import ERROR, WARN, Rule, flagged_rows, valid_rows, with_flags
-from perilbook.plans.storms.quality import flag_listing, rule_failures
+from perilbook.plans.storms.quality import flag_listing, rule_failures, rule_trial
 from tests.builders import frame, line
 from tests.comparison import tuples
 
@@ -59,6 +59,13 @@ def test_a_trial_reports_a_rule_on_an_unknown_column(lines, caplog):
     assert "typo was not applied: unknown_column" in caplog.text
 
 
+def test_a_rule_set_may_have_any_size(spark):
+    lines = frame(spark, "storm_rows", [line(1, 1, deaths_direct=0), line(2, 2, deaths_direct=2000)])
+    rules = [Rule(f"at least {n}", WARN, "is_in_range", "deaths_direct", min_limit=n) for n in range(1, 2002)]
+    assert tuples(rule_failures(lines, rules).groupBy("line_id").count()) == [(1, 2001), (2, 1)]
+    assert tuples(rule_trial(lines, rules).groupBy("failed").count()) == [(1, 2000), (2, 1)]
+
+
 def test_yaml_rules_may_nest_their_check_and_spell_columns_in_capitals(lines, tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "rules.yaml").write_text(
