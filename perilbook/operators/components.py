@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     renamings = []
     while True:
         edges = materialize(edges.distinct())
-        renaming = materialize(_contract(edges, len(renamings), edges_at_once))
+        # The more edges a task holds, the longer the paths that it follows, so none should be near empty.
+        gathered = edges.coalesce(8 * edges.count() // edges_at_once + 1)
+        renaming = materialize(_contract(gathered, len(renamings), edges_at_once))
         labels = renaming.drop("settled")
         if renaming.where("NOT settled").isEmpty():
             break
