@@ -32,8 +32,12 @@ def slot_number(instant: Column, length: timedelta) -> Column:
 
 def slots_touched(start: Column, end: Column, length: timedelta) -> Column:
     """Numbers of the slots that overlap ``[start, end)``; only the first if that is empty or open."""
-    last_instant = F.greatest(start, end - F.lit(timedelta(microseconds=1)))
-    return F.sequence(slot_number(start, length), slot_number(last_instant, length))
+    return F.sequence(slot_number(start, length), last_slot_touched(start, end, length))
+
+
+def last_slot_touched(start: Column, end: Column, length: timedelta) -> Column:
+    """The last of the ``slots_touched``."""
+    return slot_number(F.greatest(start, end - F.lit(timedelta(microseconds=1))), length)
 
 
 def utc_date(instant: Column) -> Column:

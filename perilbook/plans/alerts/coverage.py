@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from perilbook.functions.columns import totals
 from perilbook.functions.impact import is_severe
 from perilbook.functions.places import areas_of, distinct_zones
-from perilbook.functions.times import DAY, slots_touched
+from perilbook.functions.times import DAY, last_slot_touched, slot_number
 from perilbook.operators.intervals import merge_intervals, peak_overlap
 from perilbook.plans.states import in_known_states
 
+STRETCH_DAYS = 32
+
 
 def periods(alerts: DataFrame) -> DataFrame:
     """The alerts that are in force for some time, as intervals from ``start`` to ``end``."""
@@ -25,20 +27,20 @@ def zone_periods(alerts: DataFrame) -> DataFrame:
 def in_force_by_state_and_day(alerts: DataFrame, states: DataFrame) -> DataFrame:
     """Per state and UTC date: the alerts in force, the severe and the new ones, and their zones."""
     zones, area = F.col("zones"), F.left("ugc", F.lit(2))
-    per_zone = alerts.withColumn("zones", distinct_zones(zones)).select(
+    per_zone = _in_stretches(alerts).withColumn("zones", distinct_zones(zones)).select(
         "*", F.posexplode_outer(zones).alias("index", "ugc")
     )
     # The zones are sorted, so an alert counts in a state through the first zone that it has there.
     counts = ~area.eqNullSafe(F.left(F.get(zones, F.col("index") - 1), F.lit(2)))
-    days = slots_touched(F.col("effective"), F.col("expires"), DAY)
+    is_new = F.col("day") == slot_number(F.col("effective"), DAY)
     zone_days = (
         in_known_states(per_zone.withColumn("counts", counts), states, area)
-        .select("*", F.posexplode(days).alias("age", "day"))
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
         .groupBy("state_abbr", "day", "ugc")
         .agg(
             F.count_if("counts").alias("alerts"),
             F.count_if(F.col("counts") & is_severe(F.col("severity"))).alias("severe_alerts"),
-            F.count_if(F.col("counts") & (F.col("age") == 0)).alias("new_alerts"),
+            F.count_if(F.col("counts") & is_new).alias("new_alerts"),
         )
     )
     activity_date = F.date_from_unix_date(F.col("day").cast("int")).alias("activity_date")
@@ -47,6 +49,15 @@ def in_force_by_state_and_day(alerts: DataFrame, states: DataFrame) -> DataFrame
     )
 
 
+def _in_stretches(alerts: DataFrame) -> DataFrame:
+    """Cut the days of each alert into stretches and deal them out, as an expiry may be centuries away."""
+    effective = F.col("effective")
+    first, last = slot_number(effective, DAY), last_slot_touched(effective, F.col("expires"), DAY)
+    stretches = alerts.withColumn("first_day", F.explode(F.sequence(first, last, F.lit(STRETCH_DAYS))))
+    stretches = stretches.withColumn("last_day", F.least(last, F.col("first_day") + STRETCH_DAYS - 1))
+    return stretches.hint("rebalance", "id", "first_day")
+
+
 def zone_spells(alerts: DataFrame) -> DataFrame:
     """The unbroken spells that each zone spent under some alert."""
     weights = {"alerts": F.lit(1), "severe_alerts": is_severe(F.col("severity")).cast("int")}

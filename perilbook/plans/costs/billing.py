@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.columns import total, totals
 from perilbook.functions.times import HOUR, first_of_month, slot_number
+from perilbook.operators.keyed import broadcast_if_small, join_around_nulls
 from perilbook.operators.ordered import as_of_join
 from perilbook.plans.costs.prices import price_periods, price_timeline, spend, with_cost
 from perilbook.sources.scratch import materialize
@@ -48,7 +49,13 @@ HAZARD_WORKLOADS = Workloads(
 def priced_usage(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
     """The budget view: one row per usage record, version of its names, and price in force."""
     jobs, flows = (names.drop("change_time") for names in (billing.job_names, billing.flow_names))
-    named = _of_workloads(_with_ids(billing.usage), jobs, flows, workloads)
+    # The covered ids are few, so other usage is mostly dropped in the scan, before it meets all names.
+    usage = _with_ids(billing.usage)
+    for names, key, pattern in ((jobs, "job_id", workloads.jobs), (flows, "pipeline_id", workloads.flows)):
+        covered = names.where(F.col("name").rlike(pattern)).select(key, F.lit(True).alias(f"covered_{key}"))
+        usage = join_around_nulls(usage, broadcast_if_small(covered.distinct()), key, spread_by="record_id")
+    usage = usage.where("covered_job_id OR covered_pipeline_id")
+    named = _of_workloads(usage, jobs, flows, workloads, spread_by="record_id")
     columns = ["record_id", "usage_date", "usage_start_time", "sku_name", "usage_quantity"]
     return with_cost(named.select(*columns, "resource_name"), price_periods(billing.prices))
 
@@ -123,17 +130,17 @@ def _with_ids(usage: DataFrame) -> DataFrame:
     return usage.select("*", "usage_metadata.job_id", "usage_metadata.pipeline_id").drop("usage_metadata")
 
 
-def _of_workloads(usage: DataFrame, jobs: DataFrame, flows: DataFrame, workloads: Workloads) -> DataFrame:
+def _of_workloads(
+    usage: DataFrame, jobs: DataFrame, flows: DataFrame, workloads: Workloads, spread_by: str
+) -> DataFrame:
     """Pair usage with its job's and flow's names, and keep the pairs that a budget covers."""
     name = F.col("name")
     jobs = jobs.withColumn("job_covered", name.rlike(workloads.jobs))
     flows = flows.withColumn("flow_covered", name.rlike(workloads.flows))
-    return (
-        usage.join(jobs.withColumnRenamed("name", "job_name"), "job_id", "left")
-        .join(flows.withColumnRenamed("name", "flow_name"), "pipeline_id", "left")
-        .where("job_covered OR flow_covered")
-        .withColumn("resource_name", F.coalesce("job_name", "flow_name"))
-    )
+    usage = join_around_nulls(usage, jobs.withColumnRenamed("name", "job_name"), "job_id", spread_by)
+    usage = join_around_nulls(usage, flows.withColumnRenamed("name", "flow_name"), "pipeline_id", spread_by)
+    covered = usage.where("job_covered OR flow_covered")
+    return covered.withColumn("resource_name", F.coalesce("job_name", "flow_name"))
 
 
 def _with_counted_names(usage: DataFrame, billing: Billing, workloads: Workloads) -> DataFrame:
@@ -141,7 +148,9 @@ def _with_counted_names(usage: DataFrame, billing: Billing, workloads: Workloads
     jobs = billing.job_names.groupBy("job_id", "name").agg(F.count("*").alias("job_versions"))
     flows = billing.flow_names.groupBy("pipeline_id", "name").agg(F.count("*").alias("flow_versions"))
     versions = F.coalesce("job_versions", F.lit(1)) * F.coalesce("flow_versions", F.lit(1))
-    return _of_workloads(usage, jobs, flows, workloads).withColumn("versions", versions)
+    resources = usage.withColumn("resource", F.hash("job_id", "pipeline_id"))
+    named = _of_workloads(resources, jobs, flows, workloads, spread_by="resource")
+    return named.withColumn("versions", versions).drop("resource")
 
 
 def _with_name_at_use(usage: DataFrame, names: DataFrame, key: str, column: str) -> DataFrame:

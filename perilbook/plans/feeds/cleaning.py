@@ -5,7 +5,7 @@ is a *sighting*, identified by the poll and its position there. Cleaning keeps t
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,3 +147,25 @@ ALERTS = Feed(
 )
 
 FEEDS = (EARTHQUAKES, ALERTS)
+
+
+def _brief_alert_columns() -> list[Column]:
+    zones, effective = _properties("geocode.UGC", "effective")
+    return [
+        *_properties("id", "event", "severity"),
+        state_of_zone(F.get(zones, 0)).alias("state_abbr"),
+        evaluated_once(effective=from_iso_text(effective)),
+    ]
+
+
+# The same sightings as ``ALERTS`` with only what it takes to count them, so that the parser skips the rest.
+BRIEF_ALERTS = replace(
+    ALERTS,
+    feature_type="""struct<
+        properties: struct<
+            id: string, event: string, severity: string, effective: string,
+            geocode: struct<UGC: array<string>>
+        >
+    >""",
+    columns=_brief_alert_columns,
+)

@@ -13,7 +13,7 @@ from perilbook.operators.keyed import stack
 from perilbook.operators.rules import flagged_rows
 from perilbook.plans.activity.rollup import Cleaned, daily_activity
 from perilbook.plans.costs.billing import Billing
-from perilbook.plans.feeds.cleaning import FEEDS, Feed, newest_sightings
+from perilbook.plans.feeds.cleaning import BRIEF_ALERTS, EARTHQUAKES, FEEDS, Feed, newest_sightings
 from perilbook.plans.states import state_dimension
 from perilbook.plans.storms.cleaning import clean_storms, current_events
 from perilbook.sources.extracts import empty_text_as_null
@@ -89,8 +89,9 @@ class Views:
         return clean_storms(self.storm_events(), self.as_of, keep=keep)
 
     def cleaned(self) -> Cleaned:
-        """The cleaned rows of all three sources."""
-        return {feed.source: self.sightings(feed) for feed in FEEDS} | {"storms": self.storms()}
+        """The cleaned rows of all three sources, with the columns that are needed to count them."""
+        sightings = {feed.source: self.sightings(feed) for feed in (EARTHQUAKES, BRIEF_ALERTS)}
+        return sightings | {"storms": self.storms()}
 
     def rollup(self) -> DataFrame:
         """Hazard activity by state and day."""

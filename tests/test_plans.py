@@ -8,7 +8,9 @@ from perilbook.operators.keyed import broadcast_if_small
 from perilbook.plans.costs.queries import priced_usage, usage_pricing_audit
 from perilbook.plans.storms.queries import flags_by_check
 from perilbook.plans.views import Views
-from tests.comparison import plan_of
+from perilbook.session import tuned
+from perilbook.sources.inputs import SPREAD_POLLS_SETTING
+from tests.comparison import assert_same_rows, plan_of
 
 
 def count(operator, plan):
@@ -59,3 +61,19 @@ def test_a_filter_on_the_year_skips_partitions_of_the_cleaned_storms(spark, ware
     warehouse.storms().replace(Views(spark, odd_dir).storms())
     plan = plan_of(warehouse.storms().read().where(F.col("event_year") == 2022))
     assert re.search(r"PartitionFilters: .*event_year#\d+ = 2022", plan)
+
+
+def test_other_workloads_are_dropped_before_usage_is_shuffled_to_meet_the_names(spark, sample_dir):
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(priced_usage(spark, sample_dir))
+    # Operators are listed from the scan of the usage upwards.
+    workload_filter = re.search(r"Condition : \(covered_job_id#\d+ OR covered_pipeline_id", plan)
+    assert workload_filter.start() < re.search(r"^\(\d+\) Exchange\nInput .*record_id", plan, re.M).start()
+
+
+def test_polls_give_the_same_rollup_whether_or_not_they_are_spread(spark, sample_dir):
+    spread = Views(spark, sample_dir).rollup()
+    with tuned(spark, {SPREAD_POLLS_SETTING: "0"}):
+        as_scanned = Views(spark, sample_dir).rollup()
+    assert [plan_of(rows).count("hashpartitioning(poll_id") for rows in (spread, as_scanned)] == [2, 0]
+    assert_same_rows(as_scanned, spread)
