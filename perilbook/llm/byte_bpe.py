@@ -89,6 +89,22 @@ def with_token_ids(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return with_fields(docs, in_python(encode, "token_ids array<int>, n_tokens bigint", utf8()))
 
 
+def with_round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """Encode as ``with_token_ids`` does and decode again, in one Python worker per task.
+
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, which is how training files hold
+    them, ``n_tokens``, and the ``decoded`` bytes.
+    """
+
+    def encode_and_decode(texts: list[bytes]) -> Iterator[tuple[bytes, int, bytes]]:
+        for text in texts:
+            ids = vocabulary.encode(text.decode(errors="replace"))
+            yield ids.astype("<u4").tobytes(), len(ids), vocabulary.decode(ids)
+
+    fields = "packed_ids binary, n_tokens bigint, decoded binary"
+    return with_fields(docs, in_python(encode_and_decode, fields, utf8()))
+
+
 def with_decoded_bytes(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``decoded``, the raw bytes of ``token_ids``, so that a cut inside a character loses nothing.
 

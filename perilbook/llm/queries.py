@@ -1,15 +1,13 @@
 """Each operator applied to a whole corpus table. The functions take a session and the tables' folder."""
 
-import hashlib
 import os
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes, with_token_ids
+from perilbook.llm.byte_bpe import ByteBpe, with_round_trip
 from perilbook.llm.decontamination import with_benchmark_overlap
-from perilbook.llm.frames import in_python, utf8
+from perilbook.llm.frames import utf8
 from perilbook.llm.html_extraction import fit_shape_weights, with_main_text
 from perilbook.llm.licenses import TemplateIndex, load_templates, with_licenses
 from perilbook.llm.near_duplicates import near_duplicate_classes
@@ -101,15 +99,11 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
-
-    def digests(lists: list[np.ndarray]) -> list[str]:
-        return [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists]
-
     vocabulary = ByteBpe.from_file(tokenizer_file(BPE_RANKS, tokenizer_dir))
-    return with_decoded_bytes(with_token_ids(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return with_round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         "n_tokens",
-        in_python(digests, "string", F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,10 +1,11 @@
 """Texts encode as they would in one piece, and decode to their own bytes."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes, with_token_ids
+from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes, with_round_trip, with_token_ids
 from perilbook.llm.queries import BPE_RANKS, tokenizer_file
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents
@@ -40,6 +41,9 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, in_one_piece):
     expected = [(doc_id, in_one_piece(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert_rows(result.select("doc_id", "token_ids", "decoded"), expected)
 
+    packed = [(doc_id, np.array(ids, "<u4").tobytes(), data) for doc_id, ids, data in expected]
+    assert_rows(with_round_trip(documents(spark, rows), vocabulary).drop("text", "n_tokens"), packed)
+
 
 @pytest.mark.parametrize("filler", [" ", "a"])
 def test_millions_of_characters_without_a_boundary(vocabulary, filler):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes, with_token_ids
+from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes, with_round_trip, with_token_ids
 from perilbook.llm.decontamination import drop_contaminated, with_benchmark_overlap
 from perilbook.llm.html_extraction import with_main_text
 from perilbook.llm.licenses import TemplateIndex, load_templates, with_licenses
@@ -36,7 +36,8 @@ ADDING = {
     "shards": lambda docs: shuffle_into_shards(docs, 2),
     "quality": lambda docs: with_quality_verdicts(with_quality_signals(docs)),
     "passages": with_repeated_passages,
-    "round trip": lambda docs: with_decoded_bytes(with_token_ids(docs, BYTES), BYTES),
+    "round trip": lambda docs: with_round_trip(docs, BYTES),
+    "token ids": lambda docs: with_decoded_bytes(with_token_ids(docs, BYTES), BYTES),
     "bytes": with_repeated_bytes,
 }
 FILTERING = {
