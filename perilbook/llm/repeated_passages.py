@@ -35,7 +35,7 @@ WINDOW_WORDS = 50
 
 # A document's passages in which every window is still a candidate, and the byte at which each begins.
 _CANDIDATES = "doc bigint, variant bigint, offsets array<bigint>, passages array<binary>"
-_PROBES = "seed bigint, hash bigint, doc bigint"
+_PROBES = "doc bigint, variant bigint, seed bigint, hash bigint"
 _REMOVAL = """n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, stop: bigint>>,
     kept_text binary"""
 
@@ -84,10 +84,10 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         *document_key(), F.array(F.lit(0).cast("bigint")).alias("offsets"), F.array(utf8()).alias("passages")
     )
     level = _Level(window, lengths=(-(-window // 4),))
+    ids_repeat = not candidates.groupBy("doc").count().where("count > 1").isEmpty()
     with working_tables(docs.sparkSession) as store:
         while True:
-            with_own = candidates.join(_own_probes(candidates, level), "doc", "left")
-            with_own = with_own.withColumn("own", F.coalesce("own", F.array().cast("array<bigint>")))
+            with_own = _with_own_probes(candidates, level, ids_repeat)
             candidates = store(with_own.mapInArrow(level.survivors, _CANDIDATES))
             if level.is_last or candidates.isEmpty():
                 break
@@ -96,15 +96,19 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         return stored(candidates.select(*KEY, "offsets", sizes.alias("sizes")).distinct())
 
 
-def _own_probes(candidates: DataFrame, level: "_Level") -> DataFrame:
-    """Per document, the probes that no other has; at the last level, those that no earlier one has.
+def _with_own_probes(candidates: DataFrame, level: "_Level", ids_repeat: bool) -> DataFrame:
+    """Add the probes that no other document has; at the last level, those that no earlier one has.
 
     Naming these instead of the repeated ones takes aggregations only, however common a probe is.
     """
-    probes = candidates.select("doc", "passages").mapInArrow(level.probes, _PROBES)
+    probes = candidates.select(*KEY, "passages").mapInArrow(level.probes, _PROBES)
     holders = probes.groupBy("hash", "seed").agg(F.min("doc").alias("doc"), F.max("doc").alias("last_doc"))
-    own = holders if level.is_last else holders.where("doc = last_doc")
-    return own.groupBy("doc").agg(F.collect_list("hash").alias("own"))
+    own, key = holders if level.is_last else holders.where("doc = last_doc"), ["doc"]
+    if ids_repeat:
+        # Any number of texts may share an id, so each is told only of the probes that it has itself.
+        own, key = probes.distinct().join(own, ["hash", "seed", "doc"], "left_semi"), KEY
+    listed = candidates.join(own.groupBy(*key).agg(F.collect_list("hash").alias("own")), key, "left")
+    return listed.withColumn("own", F.coalesce("own", F.array().cast("array<bigint>")))
 
 
 @dataclass(frozen=True)
@@ -141,8 +145,8 @@ class _Level:
         """One row per probe of the candidate windows."""
         for chunk in _chunks(batches):
             found = self._probe(chunk)
-            docs = chunk["doc"].take(found.rows)
-            yield pa.record_batch({"seed": found.seeds, "hash": found.hashes, "doc": docs})
+            keys = {name: chunk[name].take(found.rows) for name in KEY}
+            yield pa.record_batch({**keys, "seed": found.seeds, "hash": found.hashes})
 
     def survivors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut the passages down to the windows whose probe is not among the document's ``own``."""

@@ -20,11 +20,11 @@ def test_odd_rows(spark):
     check(spark, ODD_ROWS)
 
 
-@pytest.mark.parametrize("window", [1, 2, 5, 9, 12])
-def test_texts_of_two_words_that_repeat_in_every_way(spark, window):
+@pytest.mark.parametrize(("window", "ids"), [(1, 60), (2, 40), (5, 60), (9, 3), (12, 60), (12, 40)])
+def test_texts_of_two_words_that_repeat_in_every_way(spark, window, ids):
     choose = random.Random(window)
     texts = [" ".join(choose.choices("ab", [3, 1], k=choose.randrange(60))) for _ in range(60)]
-    check(spark, [(choose.randrange(40), text) for text in texts], window)
+    check(spark, [(number % ids, text) for number, text in enumerate(texts)], window)
 
 
 def test_fifty_shared_words_go_and_forty_nine_stay(spark):
