@@ -1,7 +1,5 @@
 """Each operator applied to a whole corpus table. The functions take a session and the tables' folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from perilbook.llm.byte_bpe import ByteBpe, with_round_trip
 from perilbook.llm.decontamination import with_benchmark_overlap
 from perilbook.llm.frames import utf8
 from perilbook.llm.html_extraction import fit_shape_weights, with_main_text
+from perilbook.llm.inputs import BPE_RANKS, PIECE_MODEL, read_corpus_table, tokenizer_file
 from perilbook.llm.licenses import TemplateIndex, load_templates, with_licenses
 from perilbook.llm.near_duplicates import near_duplicate_classes
 from perilbook.llm.quality import with_quality_verdicts
@@ -17,23 +16,10 @@ from perilbook.llm.repeated_bytes import with_repeated_bytes
 from perilbook.llm.repeated_passages import with_repeated_passages
 from perilbook.llm.sharding import shuffle_into_shards
 from perilbook.llm.token_counts import PieceCounter, with_token_counts
-from perilbook.sources.folders import Folder
 
-PIECE_MODEL = "piece_bpe_32k.model"
-BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``benchmark`` or ``pages``, as ``<name>.parquet`` in the folder."""
-    return spark.read.parquet(Folder(spark, data_dir).pattern(f"{name}.parquet"))
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """A file in the folder of vocabularies, which by default the variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Words, greedy word pieces and unknown words per document."""
     counter = PieceCounter.from_sentencepiece(tokenizer_file(PIECE_MODEL, tokenizer_dir))

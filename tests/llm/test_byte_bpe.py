@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes, with_round_trip, with_token_ids
-from perilbook.llm.queries import BPE_RANKS, tokenizer_file
+from perilbook.llm.inputs import BPE_RANKS, tokenizer_file
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents
 

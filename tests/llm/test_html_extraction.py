@@ -6,8 +6,8 @@ from itertools import product
 import pytest
 
 from perilbook.llm.html_extraction import DEFAULT_WEIGHTS, fit_shape_weights, main_text, with_main_text
+from perilbook.llm.inputs import read_corpus_table
 from perilbook.llm.min_cut import source_side
-from perilbook.llm.queries import read_corpus_table
 from tests.llm.corpora import assert_rows, prose
 
 # Made-up pages.

@@ -12,7 +12,9 @@ import pytest
 
 import corpus_pipeline
 from perilbook.llm import queries
+from perilbook.llm.__main__ import main
 from perilbook.llm.byte_bpe import ByteBpe, with_decoded_bytes
+from perilbook.llm.inputs import BPE_RANKS, read_corpus_table, tokenizer_file
 from perilbook.sources.scratch import stored
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, prose, sample_rows
@@ -25,15 +27,17 @@ def rows(sample_dir):
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return ByteBpe.from_file(queries.tokenizer_file(queries.BPE_RANKS))
+    return ByteBpe.from_file(tokenizer_file(BPE_RANKS))
 
 
 def digest(value: str | bytes) -> str:
     return sha256(value.encode() if isinstance(value, str) else value).hexdigest()
 
 
-def test_word_piece_counts(spark, sample_dir, rows):
-    counts = queries.word_piece_counts(spark, sample_dir).where("n_tokens >= n_words")
+def test_word_piece_counts_from_the_command_line(spark, sample_dir, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("perilbook.llm.__main__.build_session", lambda master: spark)
+    main(["word_piece_counts", "--data", sample_dir, "--output", str(tmp_path / "counts")])
+    counts = spark.read.parquet(str(tmp_path / "counts")).where("n_tokens >= n_words")
     assert_rows(counts.select("doc_id", "n_words"), [(doc_id, len(text.split())) for doc_id, text in rows])
 
 
@@ -104,7 +108,7 @@ def test_repeated_byte_removal(spark, sample_dir, rows):
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, rows, vocabulary):
-    tables = [queries.read_corpus_table(spark, sample_dir, "documents")]
+    tables = [read_corpus_table(spark, sample_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(stored(stage(spark, tables[-1], sample_dir)))
     *cleaned, encoded = tables

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
-from perilbook.llm.queries import PIECE_MODEL, tokenizer_file
+from perilbook.llm.inputs import PIECE_MODEL, tokenizer_file
 from perilbook.llm.token_counts import PieceCounter, with_token_counts
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents, prose
