@@ -5,13 +5,15 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from perilbook.config import load_rules
+from perilbook.config import changed_rules, load_rules
 from perilbook.jobs.catalog import publish_tables
 from perilbook.jobs.daily_rollup import run_daily_job
 from perilbook.jobs.dashboards import REPORTS, cost
+from perilbook.jobs.feed_archive import archive_snapshots, removable_files, restore_feeds
 from perilbook.jobs.feed_ingest import ingest_feeds
 from perilbook.jobs.full_run import reconciliation, run_environment
 from perilbook.jobs.live import update_live_tables
@@ -21,7 +23,8 @@ from perilbook.operators.rules import Rule
 from perilbook.plans.activity.rollup import counted_once
 from perilbook.plans.costs.billing import HAZARD_WORKLOADS, Workloads
 from perilbook.plans.costs.budget import BUDGET_CAP_USD
-from perilbook.plans.views import Views
+from perilbook.plans.feeds.cleaning import FEEDS
+from perilbook.plans.views import Views, per_feed
 from perilbook.registry import named_queries
 from perilbook.session import build_session
 from perilbook.sources.extracts import stage_extracts
@@ -63,6 +66,20 @@ def _ingest(options: Namespace) -> None:
     ingest_feeds(warehouse, polls, keep_rejects=True)
 
 
+def _archive(options: Namespace) -> None:
+    """Pack the snapshots of finished days, and list the landed files that may then be removed."""
+    warehouse = _warehouse(options)
+    for feed in FEEDS:
+        archive_snapshots(warehouse, feed)
+    _deliver(per_feed(partial(removable_files, warehouse)), options)
+
+
+def _restore(options: Namespace) -> None:
+    """Build the feed tables of a new environment from the archived and landed snapshots."""
+    warehouse = _warehouse(options)
+    restore_feeds(warehouse, Warehouse(warehouse.spark, options.into))
+
+
 def _storms(options: Namespace) -> None:
     """Load the storm extracts and update the cleaned storm table."""
     warehouse = _warehouse(options)
@@ -167,6 +184,8 @@ def _parser() -> ArgumentParser:
     command("query", _query, inputs, result).add_argument("name", choices=named_queries(), metavar="NAME")
     command("run", _run, inputs, stored, clock)
     command("ingest", _ingest, stored).add_argument("--data", help="input tables whose polls to land first")
+    command("archive", _archive, stored, result)
+    command("restore", _restore, stored).add_argument("--into", required=True, help="root of the new tables")
 
     storms = command("storms", _storms, stored, clock, checks, century)
     storms.add_argument("--data", help="input tables whose storm lines to stage first")

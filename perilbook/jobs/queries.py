@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from perilbook.config import changed_rules, load_rules
 from perilbook.functions.columns import comma_list
-from perilbook.jobs import daily_rollup, dashboards, feed_ingest, full_run, storm_load, storm_repair
+from perilbook.jobs import (
+    daily_rollup,
+    dashboards,
+    feed_archive,
+    feed_ingest,
+    full_run,
+    storm_load,
+    storm_repair,
+)
 from perilbook.jobs.parallel import side_by_side
 from perilbook.operators.keyed import stack, without_bookkeeping
 from perilbook.plans.activity.sketches import distinct_by_state_and_month
@@ -53,6 +61,15 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(lambda feed: warehouse.rejects(feed).read().select("poll_id", "pos", "id", rules))
 
 
+def feed_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both feeds, archive the finished days, and count what a restore from that gives back."""
+    warehouse, restored = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    land_snapshots(per_feed(Views(spark, data_dir).polls), warehouse.landing())
+    side_by_side(spark, [partial(feed_archive.archive_snapshots, warehouse, feed) for feed in FEEDS])
+    feed_archive.restore_feeds(warehouse, restored)
+    return per_feed(partial(feed_archive.archive_account, warehouse, restored))
+
+
 def storm_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All storm lines as the load sees them: staged as gzip CSV, and read back into typed columns."""
     staging = Warehouse.scratch(spark).staging()

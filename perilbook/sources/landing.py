@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 from perilbook.functions.documents import UNREAD, is_whole_object, with_array_member
 from perilbook.functions.times import utc_date
 from perilbook.session import tuned_for_streams
-from perilbook.sources.folders import Folder
+from perilbook.sources.folders import Folder, escaped
 from perilbook.sources.inputs import stream_reader
 from perilbook.sources.scratch import materialize
 
 _FILE_NAME = "poll_%d_at_%d.json"
 _FILE_NAME_PARTS = r"/poll_(-?\d+)_at_(-?\d+)\.json\z"
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_DAYS = "raw/year=*/month=*/day=*"
+_JSON_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _RECEIPT = "source string, poll_id bigint, landed boolean, folder string, feature_count int"
 
+# What identifies a snapshot of ``read_snapshots``, wherever the landing zone lies.
+SNAPSHOT_KEYS = ["_name", "_fetched_at"]
+
 # A stream works off a backlog in batches of this many snapshots.
 FILES_PER_BATCH = 200_000
 
@@ -62,11 +67,22 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
     Files that other tools put there have no poll id, and count as fetched when they were written.
     """
     reader = stream_reader(landing.spark, FILES_PER_BATCH)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     with tuned_for_streams(landing.spark):
         # Given the folders of the days rather than their root, Spark has the executors list them.
-        files = reader.load(landing.pattern(f"{source}/raw/year=*/month=*/day=*"), "binaryFile", _FILE)
+        files = reader.load(landing.pattern(f"{source}/{_DAYS}"), "binaryFile", _FILE, **_JSON_FILES)
+    return _snapshots(files, F.current_timestamp().alias("_ingest_timestamp"))
+
+
+def read_snapshots(landing: Folder, source: str) -> DataFrame:
+    """All the source's snapshots like ``stream_snapshots``, each with its ``_name`` below the source."""
+    root = landing / f"{source}/raw"
+    root.create()
+    with tuned_for_streams(landing.spark):
+        files = landing.spark.read.load(escaped(root.path), "binaryFile", **_JSON_FILES)
+    return _snapshots(files, F.substring_index("path", f"/{source}/raw/", -1).alias("_name"))
+
 
+def _snapshots(files: DataFrame, extra: Column) -> DataFrame:
     def name_part(index: int) -> Column:
         return F.regexp_extract("path", _FILE_NAME_PARTS, index).try_cast("bigint")
 
@@ -74,7 +90,7 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
         name_part(1).alias("_poll_id"),
         F.coalesce(F.timestamp_micros(name_part(2)), "modificationTime").alias("_fetched_at"),
         F.col("path").alias("_ingest_file"),
-        F.current_timestamp().alias("_ingest_timestamp"),
+        extra,
         F.col("content").cast("string").alias("payload"),
     )
     # A poll was checked when it was landed, so only the other files are parsed for that.

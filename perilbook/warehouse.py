@@ -2,7 +2,7 @@
 
 ``bronze`` holds what arrived, ``quarantine`` what failed a check, ``silver`` the cleaned records,
 ``gold`` the reporting tables, ``live`` the tables that streams keep current, and ``audit`` the record
-of released lines and purged events.
+of released lines and purged events. ``archive`` holds packed snapshots.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilbook.functions.times import utc_date
 from perilbook.operators.rules import flagged_rows
 from perilbook.plans.activity.rollup import KEYS, Cleaned
 from perilbook.plans.feeds.cleaning import FEEDS, Feed
@@ -18,6 +19,7 @@ from perilbook.plans.feeds.raw import declared_schema, raw_documents
 from perilbook.plans.storms.cleaning import STORED_ORDER
 from perilbook.sources.folders import Folder
 from perilbook.sources.inputs import SCHEMAS
+from perilbook.sources.landing import SNAPSHOT_KEYS
 from perilbook.sources.scratch import new_scratch_folder
 from perilbook.sources.tables import AppendTable, KeyedTable, LatestTable, VersionedTable, no_rows
 
@@ -52,6 +54,11 @@ class Warehouse:
         """Where storm extracts arrive."""
         return Folder(self.spark, self.staging_root or f"{self.root}/staging")
 
+    def archive(self, feed: Feed) -> KeyedTable:
+        """The snapshots of finished days, partitioned by the day's number since 1970."""
+        day = F.unix_date(utc_date(F.col("_fetched_at")))
+        return KeyedTable(self.folder(f"archive/{feed.source}"), SNAPSHOT_KEYS, day)
+
     def raw(self, feed: Feed) -> AppendTable:
         """One row per snapshot, with a column for every field seen so far."""
         folder = self.folder(f"bronze/{feed.source}")

@@ -33,12 +33,17 @@ def plan_of(rows: DataFrame) -> str:
 
 def sql_result(name: str, data_dir: str | Path) -> pa.Table:
     """What the named ``.sql`` file gives over the input tables of a folder."""
+    return statement_result(sql_files.statement(name), data_dir)
+
+
+def statement_result(statement: str, data_dir: str | Path) -> pa.Table:
+    """What a DuckDB statement gives over the input tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = glob.escape(f"{data_dir}/{table}.parquet")
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-        return database.sql(sql_files.statement(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Mapping]) -> None:
