@@ -2,7 +2,8 @@
 
 The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless one says
 otherwise, it returns every input row with all its columns and adds its own, which replace input columns
-of the same name. A null text counts as empty, and an empty table gives an empty result.
+of the same name. A null text counts as empty, and an empty table gives an empty result. Texts of any
+length are worked on whole, so a task needs memory for a bounded chunk or some times its longest text.
 """
 
 import sys

@@ -44,6 +44,7 @@ _MAIN_WORDS = set("article articlebody content entry main post story".split())
 # Classes that begin so tell what an element has or is about, not what it is.
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -92,7 +93,8 @@ class Block:
 def text_blocks(html: str) -> list[Block]:
     """The blocks in page order. Unclosed and stray tags are borne as a browser roughly would."""
     reader = _BlockReader()
-    # The standard parser raises on some marked sections, which browsers take for comments.
+    # The standard parser raises on endless numbers, and on some sections that browsers take for comments.
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
     reader.close()
     reader.end_block()

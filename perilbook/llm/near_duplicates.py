@@ -149,14 +149,18 @@ def _remaining_links(
 
 
 def _sign(similarity: Similarity, vectors: Iterator[Vector]) -> pa.Table:
-    """The rows of ``_SIGNED``. A text that shares too little of its weight cannot reach the threshold."""
+    """The rows of ``_SIGNED``, which list only the shingles that other texts have too.
+
+    A text that has too little of its weight in those cannot reach the threshold, and gets no row.
+    """
     rows = []
-    for vector in vectors:
-        shared = vector.weights.sum()
-        if shared and shared / vector.total >= similarity.threshold - _ROUNDING:
-            count = similarity.bands * similarity.samples_per_band
-            buckets = band_keys(weighted_samples(vector.shingles, vector.weights, count), similarity.bands)
-            rows.append(dict(vector._asdict(), shared=shared, size=len(vector.shingles), buckets=buckets))
+    for digest, shingles, weights, is_shared in vectors:
+        total, shared = weights.sum(), weights[is_shared].sum()
+        if shared and shared / total >= similarity.threshold - _ROUNDING:
+            samples = weighted_samples(shingles, weights, similarity.bands * similarity.samples_per_band)
+            sums = {"digest": digest, "total": total, "shared": shared, "size": is_shared.sum()}
+            listed = {"shingles": shingles[is_shared], "weights": weights[is_shared]}
+            rows.append(sums | listed | {"buckets": band_keys(samples, similarity.bands)})
     whole, real = pa.int64(), pa.float64()
     scalars = {"digest": pa.binary(), "total": real, "shared": real, "size": whole}
     lists = {"buckets": pa.list_(whole), "shingles": pa.list_(whole), "weights": pa.list_(real)}

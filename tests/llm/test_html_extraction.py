@@ -63,7 +63,7 @@ def test_odd_pages(spark):
         (2, "", ""),
         (None, "<nav>Home</nav>", ""),
         *[(3, markup, "A&b <i> été x y 1 < 2")] * 2,
-        (4, FIRST, FIRST),
+        (4, f"{FIRST}&#{'1' * 5000};", f"{FIRST}\N{REPLACEMENT CHARACTER}"),
         (5, "<div>" * 20_000 + FIRST, FIRST),
         (6, "<article>" + "<p>Line.<div class=ad>Buy</div>" * 20_000, " ".join(["Line."] * 20_000)),
     ]
