@@ -67,7 +67,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one unchanged row of each of the ``near_duplicate_classes``: one with the least id."""
+    """Exactly one unchanged row of each of the ``near_duplicate_classes``: one with the least id.
+
+    Of different texts with that id, the one with the least SHA-256 stays.
+    """
     digest = spare_name()
     with working_tables(docs.sparkSession) as store:
         firsts = docs.groupBy(_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"))
@@ -95,19 +98,14 @@ def _components(docs: DataFrame, similarity: Similarity, store: Store) -> DataFr
         sign = partial(_sign, similarity)
         signed = store(map_vectors(texts, similarity.shingle_words, sign, _SIGNED, store_briefly))
     vectors = signed.select("digest", F.struct("total", "shingles", "weights").alias("vector"))
-    private = (F.col("total") - F.col("shared")) / F.col("total")
-    entries = signed.select(F.explode("buckets").alias("bucket"), "digest", "size", private.alias("private"))
-
-    # The text with the least wording of its own is the likeliest to be close to the others.
-    pivots = top_per_key(entries, ["bucket"], ["private", "digest"], 1)
-    pivots = store(pivots.select("bucket", F.col("digest").alias("pivot")))
-    others = store(entries.join(pivots, "bucket").where("digest != pivot").drop("private"))
+    others = store(_beside_pivots(signed, store))
     pairs = others.select(F.col("digest").alias("a"), F.col("pivot").alias("b")).distinct()
     for end in "ab":
         pairs = pairs.join(vectors.toDF(end, f"vector_{end}"), end)
     around_pivots = pairs.mapInArrow(partial(_link_pairs, similarity.threshold), _LINKS)
     components = store(connected_components(around_pivots).toDF("digest", "component"))
 
+    # The remaining links join these components, and texts that are in none yet, into larger ones.
     labelled = store(_with_component(others, components))
     merged = connected_components(_remaining_links(labelled, vectors, similarity, store))
     merged = store(merged.toDF("component", "merged"))
@@ -116,6 +114,18 @@ def _components(docs: DataFrame, similarity: Similarity, store: Store) -> DataFr
     return newcomers.union(moved)
 
 
+def _beside_pivots(signed: DataFrame, store: Store) -> DataFrame:
+    """The members of each ``bucket`` other than its ``pivot``.
+
+    That is the text with the least wording of its own, which is the likeliest to be close to the others.
+    """
+    shared = (F.col("shared") / F.col("total")).alias("shared")
+    entries = signed.select(F.explode("buckets").alias("bucket"), "digest", "size", shared)
+    pivots = top_per_key(entries, ["bucket"], [F.desc("shared"), "digest"], 1)
+    pivots = store(pivots.select("bucket", F.col("digest").alias("pivot")))
+    return entries.join(pivots, "bucket").where("digest != pivot").drop("shared")
+
+
 def _with_component(texts: DataFrame, components: DataFrame) -> DataFrame:
     """A text without links is a component of its own."""
     return texts.join(components, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
@@ -124,7 +134,10 @@ def _with_component(texts: DataFrame, components: DataFrame) -> DataFrame:
 def _remaining_links(
     members: DataFrame, vectors: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """Links between the components that still share a bucket."""
+    """Links between the components that still share a bucket.
+
+    Its strays are dealt to the rows of a grid of tiles, and all its members to the columns.
+    """
     classes = members.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
     buckets = classes.groupBy("bucket").agg(
         F.max(F.struct("size", "component"))["component"].alias("largest"),
