@@ -30,13 +30,8 @@ def slot_number(instant: Column, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(instant) / length.total_seconds())
 
 
-def slots_touched(start: Column, end: Column, length: timedelta) -> Column:
-    """Numbers of the slots that overlap ``[start, end)``; only the first if that is empty or open."""
-    return F.sequence(slot_number(start, length), last_slot_touched(start, end, length))
-
-
 def last_slot_touched(start: Column, end: Column, length: timedelta) -> Column:
-    """The last of the ``slots_touched``."""
+    """The last slot that overlaps ``[start, end)``; that of the start if the interval is empty or open."""
     return slot_number(F.greatest(start, end - F.lit(timedelta(microseconds=1))), length)
 
 
