@@ -70,7 +70,7 @@ def _through_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     # Once the table is written, nothing needs the shuffle files that led to it.
     with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(f"{path}/rows")
+        rows.write.parquet(f"{path}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(Folder(spark, path).pattern("rows"))
 
 
