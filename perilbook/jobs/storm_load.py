@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from perilbook.functions.columns import totals
 from perilbook.functions.times import from_storm_text, utc_date
 from perilbook.operators.keyed import stack
-from perilbook.operators.rules import ERROR, Rule, fails_any, flagged_rows, valid_rows
-from perilbook.plans.storms.cleaning import clean_storms, with_file_order
+from perilbook.operators.rules import ERROR, Rule, fails_any, flagged_rows
+from perilbook.plans.storms.cleaning import accepted_lines, clean_storms, with_reading_rule
 from perilbook.sources.extracts import last_staged_load, read_extracts
 from perilbook.sources.folders import Folder
 from perilbook.sources.published import published_files, read_published_extracts
-from perilbook.sources.tables import NO_LOAD, PARTITION, no_rows
+from perilbook.sources.tables import NO_LOAD, PARTITION
 from perilbook.warehouse import Warehouse
 
 _STAGED = "staged loads up to "
@@ -57,19 +57,15 @@ def run_storm_job(
 def take_in_extracts(warehouse: Warehouse, published: str | None = None) -> None:
     """Append the lines of files that have not been read before to the table of lines."""
     spark, table = warehouse.spark, warehouse.storm_lines()
-
-    def append(lines: DataFrame, origin: str) -> None:
-        table.append(stack([no_rows(spark, table.schema()), lines]), table.last_load() + 1, origin)
-
     origins = map(table.origin, reversed(table.loads()))
     taken = next((int(origin.removeprefix(_STAGED)) for origin in origins if origin.startswith(_STAGED)), 0)
     staged = last_staged_load(warehouse.staging())
     if staged < taken:
         raise ValueError(f"{warehouse.staging().path} has lost load {taken}, and would reuse its number")
     if not (arrived := read_extracts(warehouse.staging(), taken, staged)).isEmpty():
-        append(arrived, f"{_STAGED}{staged}")
+        table.append(arrived, table.last_load() + 1, f"{_STAGED}{staged}")
     if published and (files := published_files(Folder(spark, published), known=table.read())):
-        append(read_published_extracts(spark, files), f"published in {published}")
+        table.append(read_published_extracts(spark, files), table.last_load() + 1, f"published in {published}")
 
 
 def begin_run(warehouse: Warehouse) -> Run:
@@ -100,8 +96,7 @@ def merge_lines(
     warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], notes: Mapping | None = None
 ) -> None:
     """Upsert the valid lines into the event table. A line never replaces a newer one."""
-    valid = valid_rows(lines, with_reading_rule(rules, lines))
-    warehouse.storm_events().upsert(with_file_order(valid), notes)
+    warehouse.storm_events().upsert(accepted_lines(lines, rules), notes)
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], run: int) -> None:
@@ -109,12 +104,6 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rul
     warehouse.storm_quarantine().append(flagged_rows(lines, with_reading_rule(rules, lines)), run)
 
 
-def with_reading_rule(rules: Sequence[Rule], lines: DataFrame) -> list[Rule]:
-    """Whatever the rules, a published line with an ``unreadable`` value has an error."""
-    reading = Rule("value_unreadable", ERROR, "is_in_list", "unreadable", allowed=[])
-    return [*rules, reading] if reading.column in lines.columns else list(rules)
-
-
 def rebuild_cleaned(
     warehouse: Warehouse, as_of: datetime | None = None, century_split: int | None = None
 ) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import total
-from perilbook.jobs.storm_load import merge_lines, update_cleaned, with_reading_rule
+from perilbook.jobs.storm_load import merge_lines, update_cleaned
 from perilbook.operators.keyed import as_lookup, broadcast_if_small, join_around_nulls, stack
-from perilbook.operators.rules import FLAG_COLUMNS, Rule, valid_rows
-from perilbook.plans.storms.cleaning import EDITION
+from perilbook.operators.rules import FLAG_COLUMNS, Rule
+from perilbook.plans.storms.cleaning import EDITION, accepted_lines
 from perilbook.sources.scratch import materialize
 from perilbook.sources.tables import PARTITION
 from perilbook.warehouse import Warehouse
@@ -24,8 +24,7 @@ def replay_quarantine(warehouse: Warehouse, rules: Sequence[Rule]) -> None:
 
     The extracts are not read, the quarantine stays as it is, and no line replaces a newer one.
     """
-    releases, rejected = warehouse.storm_releases(), _rejected_lines(warehouse)
-    passing = valid_rows(rejected, with_reading_rule(rules, rejected))
+    releases, passing = warehouse.storm_releases(), accepted_lines(_rejected_lines(warehouse), rules)
     new = materialize(passing.join(releases.read(), "line_id", "left_anti"))
     if not new.isEmpty():
         merge_lines(warehouse, new, rules)

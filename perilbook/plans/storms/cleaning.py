@@ -14,14 +14,14 @@ from perilbook.functions.columns import evaluated_once
 from perilbook.functions.impact import damage_dollars, severity_score
 from perilbook.functions.times import from_storm_text, utc_date
 from perilbook.operators.keyed import latest_per_key
-from perilbook.operators.rules import Rule, valid_rows
+from perilbook.operators.rules import ERROR, Rule, valid_rows
 
 EDITION = ("file_year", "file_created")
 
 # An event's lines from oldest to newest.
 LINE_ORDER = ("file_created", "line_id")
 
-# The same for lines ``with_file_order``, as the event table holds them.
+# The same for ``accepted_lines``, as the event table holds them.
 STORED_ORDER = ("file_created", "_file_order", "line_id")
 
 CASUALTY_COLUMNS = ("deaths_direct", "deaths_indirect", "injuries_direct", "injuries_indirect")
@@ -32,10 +32,20 @@ def current_events(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return latest_per_key(valid_rows(lines, rules), ["event_id"], LINE_ORDER)
 
 
-def with_file_order(lines: DataFrame) -> DataFrame:
-    """The ids of the publisher's own lines rise only within a file, so the file's name counts before them."""
+def with_reading_rule(rules: Sequence[Rule], lines: DataFrame) -> list[Rule]:
+    """Whatever the rules, a published line with an ``unreadable`` value has an error."""
+    reading = Rule("value_unreadable", ERROR, "is_in_list", "unreadable", allowed=[])
+    return [*rules, reading] if reading.column in lines.columns else list(rules)
+
+
+def accepted_lines(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The valid lines, ready for the event table.
+
+    The ids of the publisher's own lines rise only within a file, so the file's name counts before them.
+    """
     published = F.col("line_no").isNotNull() if "line_no" in lines.columns else F.lit(False)
-    return lines.withColumn("_file_order", F.when(published, F.col("source_file")))
+    valid = valid_rows(lines, with_reading_rule(rules, lines))
+    return valid.withColumn("_file_order", F.when(published, F.col("source_file")))
 
 
 def _times(century_split: int | None) -> dict[str, Column]:

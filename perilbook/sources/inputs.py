@@ -37,6 +37,9 @@ SCHEMAS = {
         price_end_time timestamp, pricing struct<default: double>""",
 }
 
+# What Spark tells of a whole file. A stream has to declare it.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 # A stream works off a backlog in batches of this size, so a failure repeats only one of them.
 BYTES_PER_BATCH = 256 * 2**30
 

@@ -20,12 +20,11 @@ from perilbook.functions.documents import UNREAD, is_whole_object, with_array_me
 from perilbook.functions.times import utc_date
 from perilbook.session import tuned_for_streams
 from perilbook.sources.folders import Folder, escaped
-from perilbook.sources.inputs import stream_reader
+from perilbook.sources.inputs import BINARY_FILE, stream_reader
 from perilbook.sources.scratch import materialize
 
 _FILE_NAME = "poll_%d_at_%d.json"
 _FILE_NAME_PARTS = r"/poll_(-?\d+)_at_(-?\d+)\.json\z"
-_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _DAYS = "raw/year=*/month=*/day=*"
 _JSON_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _RECEIPT = "source string, poll_id bigint, landed boolean, folder string, feature_count int"
@@ -69,7 +68,7 @@ def stream_snapshots(landing: Folder, source: str) -> DataFrame:
     reader = stream_reader(landing.spark, FILES_PER_BATCH)
     with tuned_for_streams(landing.spark):
         # Given the folders of the days rather than their root, Spark has the executors list them.
-        files = reader.load(landing.pattern(f"{source}/{_DAYS}"), "binaryFile", _FILE, **_JSON_FILES)
+        files = reader.load(landing.pattern(f"{source}/{_DAYS}"), "binaryFile", BINARY_FILE, **_JSON_FILES)
     return _snapshots(files, F.current_timestamp().alias("_ingest_timestamp"))
 
 

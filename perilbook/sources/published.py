@@ -23,11 +23,14 @@ from pyspark.sql.types import (
 from perilbook.operators.keyed import stack
 from perilbook.sources.extracts import READING_ANY_LINE_END, empty_text_as_null, line_schema
 from perilbook.sources.folders import Folder, escaped
+from perilbook.sources.inputs import BINARY_FILE, stream_reader
 from perilbook.sources.tables import no_rows
 
 # The year covered and the day published, as they end the name of an extract.
 _EDITION_IN_NAME = r"_d(\d{4})_c(\d{8})\b"
 
+_CSV_FILES = {"pathGlobFilter": "*.{csv,csv.gz}"}
+
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _WHOLE_VALUED = r"^\s*([+-]?\d+)(\.0*)?\s*\z"
 
@@ -36,13 +39,22 @@ Headers = tuple[str, ...]
 
 def published_files(folder: Folder, known: DataFrame | None = None) -> dict[Headers, list[str]]:
     """The paths of the folder's CSV files by their headers, but for those whose ``source_file`` is known."""
-    spark = folder.spark
-    files = spark.read.load(escaped(folder.path), "binaryFile", pathGlobFilter="*.{csv,csv.gz}")
-    files = files.select("path", F.substring_index("path", "/", -1).alias("source_file"))
+    files = _with_names(folder.spark.read.load(escaped(folder.path), "binaryFile", **_CSV_FILES))
     if known is not None:
         files = files.join(known.select("source_file").distinct(), "source_file", "left_anti")
+    return by_headers(folder, files)
+
+
+def stream_published_files(folder: Folder) -> DataFrame:
+    """The folder's new CSV files as a stream, whose batches ``by_headers`` takes."""
+    reader = stream_reader(folder.spark)
+    return _with_names(reader.load(folder.pattern("*"), "binaryFile", BINARY_FILE, **_CSV_FILES))
+
+
+def by_headers(folder: Folder, files: DataFrame) -> dict[Headers, list[str]]:
+    """Look at the first line of each listed file. Files without any are left out."""
     by_header = defaultdict(list)
-    for file in sorted(files.select("source_file", "path").collect()):
+    for file in sorted(files.collect()):
         if line := folder.first_line(file.source_file):
             (headers,) = csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])
             by_header[tuple(headers)].append(file.path)
@@ -87,6 +99,10 @@ def read_published_extracts(
     return records.select(*(value.alias(column) for column, value in columns.items()))
 
 
+def _with_names(files: DataFrame) -> DataFrame:
+    return files.select(F.substring_index("path", "/", -1).alias("source_file"), "path")
+
+
 def _texts(spark: SparkSession, headers: Headers, paths: Sequence[str]) -> DataFrame:
     """The numbered records of files with the same headers. A file is read by one task, in order."""
     schema = StructType([StructField(header, StringType()) for header in headers])

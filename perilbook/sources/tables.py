@@ -48,7 +48,7 @@ class AppendTable:
     """A table that grows by numbered loads, each of which is stored at most once.
 
     ``template`` gives a DataFrame with the columns that the table has before its first load. Later
-    loads may bring more columns, which older rows read as null.
+    loads may bring more columns, which older rows read as null, or lack some, which are null in theirs.
     """
 
     def __init__(self, folder: Folder, template: Callable[[], DataFrame]):
@@ -86,6 +86,8 @@ class AppendTable:
                 )
             log.info("%s already has load %d", self.folder.path, load)
             return
+        if self.last_load() != NO_LOAD and not set(self.schema().names) <= set(rows.columns):
+            rows = stack([no_rows(rows.sparkSession, self.schema()), rows])
         with self.folder.draft_of(load_folder(load)) as draft:
             rows.write.parquet(draft)
             Folder(self.folder.spark, draft).write_text("_schema.json", rows.schema.json())

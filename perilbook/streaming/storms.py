@@ -1,15 +1,17 @@
 """Loading storm extracts as they are staged, and keeping yearly state totals right."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from perilbook.functions.columns import totals
-from perilbook.operators.rules import Rule, flagged_rows, valid_rows
-from perilbook.plans.storms.cleaning import clean_storms, with_file_order
+from perilbook.operators.rules import Rule, flagged_rows
+from perilbook.plans.storms.cleaning import accepted_lines, clean_storms, with_reading_rule
 from perilbook.plans.storms.impact import yearly_state_totals
 from perilbook.sources.extracts import read_extracts, stream_extracts
+from perilbook.sources.folders import Folder
+from perilbook.sources.published import by_headers, read_published_extracts, stream_published_files
 from perilbook.sources.scratch import cached
 from perilbook.sources.tables import KeyedTable, VersionedTable
 from perilbook.streaming.sinks import append_batch, for_each_batch
@@ -17,26 +19,41 @@ from perilbook.warehouse import Warehouse
 
 
 def update_yearly_totals(
-    warehouse: Warehouse, rules: Sequence[Rule], states: DataFrame, as_of: datetime
+    warehouse: Warehouse,
+    rules: Sequence[Rule],
+    states: DataFrame,
+    as_of: datetime,
+    published: Folder | None = None,
 ) -> DataFrame:
-    """Load the newly staged extracts, and return events, deaths and damage per state and year.
+    """Load the newly staged or ``published`` extracts; return events, deaths and damage per state and year.
 
     The totals are stored apart for each partition of the event table. A batch recounts just the
     partitions it rewrote, which takes back whatever a corrected event had added before.
     """
-    events, quarantine = warehouse.storm_events("live"), warehouse.storm_quarantine("live_storm_lines")
+    events = warehouse.storm_events("live")
     subtotals = VersionedTable(warehouse.folder("live/storm_totals"), events.partition_by)
-    checkpoint = warehouse.checkpoint("live/storm_events")
 
-    def load(lines: DataFrame, batch: int) -> None:
-        with cached(lines):
-            append_batch(quarantine, flagged_rows(lines, rules), batch, checkpoint)
-            events.upsert(with_file_order(valid_rows(lines, rules)))
-        _recount(subtotals, events, states, as_of)
+    def follow(arrivals: DataFrame, kind: str, read: Callable[[DataFrame], DataFrame]) -> None:
+        quarantine = warehouse.storm_quarantine(f"live_{kind}_lines")
+        checkpoint = warehouse.checkpoint(f"live/{kind}_events")
 
-    for_each_batch(stream_extracts(warehouse.staging()), load, checkpoint)
+        def load(arrived: DataFrame, batch: int) -> None:
+            with cached(read(arrived)) as lines:
+                flagged = flagged_rows(lines, with_reading_rule(rules, lines))
+                append_batch(quarantine, flagged, batch, checkpoint)
+                events.upsert(accepted_lines(lines, rules))
+            _recount(subtotals, events, states, as_of)
+
+        for_each_batch(arrivals, load, checkpoint)
+
+    def read_published(files: DataFrame) -> DataFrame:
+        return read_published_extracts(warehouse.spark, by_headers(published, files))
+
+    follow(stream_extracts(warehouse.staging()), "storm", lambda lines: lines)
+    if published:
+        follow(stream_published_files(published), "published_storm", read_published)
     if events.version() is None:
-        events.upsert(with_file_order(read_extracts(warehouse.staging()).limit(0)))
+        events.upsert(accepted_lines(read_extracts(warehouse.staging()).limit(0), rules))
     _recount(subtotals, events, states, as_of)
     years = subtotals.read().groupBy("state_abbr", "event_year")
     return years.agg(*totals("events", "deaths_direct", "damage_total_usd"))

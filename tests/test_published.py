@@ -10,9 +10,11 @@ from perilbook.jobs import extract_types, storm_load
 from perilbook.sources.folders import Folder
 from perilbook.sources.published import published_files, read_published_extracts
 from perilbook.sources.tables import VersionedTable
+from perilbook.streaming.storms import update_yearly_totals
 from tests.builders import JUNE, MARCH
 from tests.comparison import tuples
 
+AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
 HEADER, VALID = "EVENT_ID,STATE,EVENT_TYPE,BEGIN_DATE_TIME,CZ_FIPS", "TAVIRA,Hail,01-JAN-24 00:00:00,13"
 
 
@@ -33,8 +35,7 @@ def publish(folder):
 
 @pytest.fixture
 def load(warehouse, folder):
-    as_of = datetime(2025, 1, 1, tzinfo=UTC)
-    return lambda: storm_load.run_storm_job(warehouse, load_rules(), as_of, published=folder.path)
+    return lambda: storm_load.run_storm_job(warehouse, load_rules(), AS_OF, published=folder.path)
 
 
 def test_files_are_matched_by_header_and_load_with_all_their_columns(warehouse, publish, load):
@@ -88,6 +89,19 @@ def test_the_last_record_of_the_last_file_by_name_wins_and_no_file_is_read_twice
     ]
 
 
+def test_the_live_totals_follow_published_files_too(warehouse, folder, publish, states):
+    def totals():
+        return tuples(update_yearly_totals(warehouse, load_rules(), states, AS_OF, folder))
+
+    assert totals() == []
+    publish("a", MARCH, f"{HEADER},DEATHS_DIRECT", f"1,{VALID},1", f"2,{VALID},2.0")
+    assert totals() == [("TV", 2024, 2, 3, 0.0)]
+    publish("a", JUNE, f"DEATHS_DIRECT,{HEADER}", f"5,1,{VALID}", f"many,2,{VALID}")
+    assert totals() == totals() == [("TV", 2024, 2, 7, 0.0)]
+    quarantine = warehouse.storm_quarantine("live_published_storm_lines")
+    assert tuples(quarantine.read(), "unreadable") == [("deaths_direct=many",)]
+
+
 def test_each_column_gets_the_narrowest_type_that_holds_it_in_all_files(warehouse, folder, publish):
     publish("a", MARCH, "SMALL,LARGE,DECIMAL,MIXED,EMPTY", "-1,1,1,1,", "2,2147483648,3.0,2,")
     publish("a", JUNE, "MIXED,SMALL,YEAR", "abc,,2024")
