@@ -96,7 +96,8 @@ def text_blocks(html: str) -> list[Block]:
     # The standard parser raises on endless numbers, and on some sections that browsers take for comments.
     html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
-    reader.close()
+    # This flushes the last text and drops an unfinished tag, which ``close`` would retry in quadratic time.
+    reader.feed("<br>")
     reader.end_block()
     return reader.blocks
 

@@ -72,5 +72,10 @@ def test_odd_pages(spark):
     assert_rows(extracted, [(page_id, text, len(text)) for page_id, _, text in cases])
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", '<a b="', "</", "<?", "<![", "<script>"])
+def test_what_is_never_closed_runs_to_the_end_of_the_page(opening):
+    assert main_text(f"<article>{FIRST} R&D{opening * 100_000}") == f"{FIRST} R&D"
+
+
 def test_without_labelled_blocks_the_default_weights_stay(spark):
     assert fit_shape_weights(spark.createDataFrame([], "html string")) == list(DEFAULT_WEIGHTS.values())
