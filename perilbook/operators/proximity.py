@@ -85,6 +85,7 @@ def in_boxes(
     curve = [_cube(there, reach * _SLACK / 2**depth) for depth in range(8)]
     runs = homes.repartitionByRange(homes.count() // max(box_rows, 1) + 1, *GRID_KEYS, *curve, there["t"])
     homes = materialize(runs.withColumn("_box", F.concat_ws(":", F.spark_partition_id(), *GRID_KEYS)))
+    # The alias gives the probes a column of their own, so that the two sides can be grouped together.
     boxes = homes.groupBy(*GRID_KEYS, F.col("_box").alias("_box")).agg(
         F.struct(*(F.min(there[name]).alias(name) for name in fields)).alias("low"),
         F.struct(*(F.max(there[name]).alias(name) for name in fields)).alias("high"),
