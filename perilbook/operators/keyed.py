@@ -30,6 +30,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def is_broadcast_by_size(rows: DataFrame) -> bool:
+    """Whether Spark itself would broadcast rows that it reads from files. This starts no job."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute a summary that is to be joined with much larger rows, and broadcast it if it is small."""
     return broadcast_if_small(materialize(rows))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.columns import total, totals
 from perilbook.functions.times import HOUR, first_of_month, slot_number
-from perilbook.operators.keyed import broadcast_if_small, join_around_nulls
+from perilbook.operators.keyed import broadcast_if_small, is_broadcast_by_size, join_around_nulls
 from perilbook.operators.ordered import as_of_join
 from perilbook.plans.costs.prices import price_periods, price_timeline, spend, with_cost
 from perilbook.sources.scratch import materialize
@@ -49,12 +49,9 @@ HAZARD_WORKLOADS = Workloads(
 def priced_usage(billing: Billing, workloads: Workloads = HAZARD_WORKLOADS) -> DataFrame:
     """The budget view: one row per usage record, version of its names, and price in force."""
     jobs, flows = (names.drop("change_time") for names in (billing.job_names, billing.flow_names))
-    # The covered ids are few, so other usage is mostly dropped in the scan, before it meets all names.
     usage = _with_ids(billing.usage)
-    for names, key, pattern in ((jobs, "job_id", workloads.jobs), (flows, "pipeline_id", workloads.flows)):
-        covered = names.where(F.col("name").rlike(pattern)).select(key, F.lit(True).alias(f"covered_{key}"))
-        usage = join_around_nulls(usage, broadcast_if_small(covered.distinct()), key, spread_by="record_id")
-    usage = usage.where("covered_job_id OR covered_pipeline_id")
+    if not (is_broadcast_by_size(jobs) and is_broadcast_by_size(flows)):
+        usage = _of_covered_ids(usage, jobs, flows, workloads)
     named = _of_workloads(usage, jobs, flows, workloads, spread_by="record_id")
     columns = ["record_id", "usage_date", "usage_start_time", "sku_name", "usage_quantity"]
     return with_cost(named.select(*columns, "resource_name"), price_periods(billing.prices))
@@ -130,6 +127,14 @@ def _with_ids(usage: DataFrame) -> DataFrame:
     return usage.select("*", "usage_metadata.job_id", "usage_metadata.pipeline_id").drop("usage_metadata")
 
 
+def _of_covered_ids(usage: DataFrame, jobs: DataFrame, flows: DataFrame, workloads: Workloads) -> DataFrame:
+    """The covered ids are few, so other usage is dropped in the scan instead of being shuffled."""
+    for names, key, pattern in ((jobs, "job_id", workloads.jobs), (flows, "pipeline_id", workloads.flows)):
+        covered = names.where(F.col("name").rlike(pattern)).select(key, F.lit(True).alias(f"covered_{key}"))
+        usage = join_around_nulls(usage, broadcast_if_small(covered.distinct()), key, spread_by="record_id")
+    return usage.where("covered_job_id OR covered_pipeline_id")
+
+
 def _of_workloads(
     usage: DataFrame, jobs: DataFrame, flows: DataFrame, workloads: Workloads, spread_by: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from perilbook.plans.storms.queries import flags_by_check
 from perilbook.plans.views import Views
 from perilbook.session import tuned
 from perilbook.sources.inputs import SPREAD_POLLS_SETTING
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, plan_of, sql_result
 
 
 def count(operator, plan):
@@ -65,7 +65,8 @@ def test_a_filter_on_the_year_skips_partitions_of_the_cleaned_storms(spark, ware
 
 def test_other_workloads_are_dropped_before_usage_is_shuffled_to_meet_the_names(spark, sample_dir):
     with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(priced_usage(spark, sample_dir))
+        plan = plan_of(shuffled := priced_usage(spark, sample_dir))
+        assert_same_rows(shuffled, sql_result("priced_usage", sample_dir))
     # Operators are listed from the scan of the usage upwards.
     workload_filter = re.search(r"Condition : \(covered_job_id#\d+ OR covered_pipeline_id", plan)
     assert workload_filter.start() < re.search(r"^\(\d+\) Exchange\nInput .*record_id", plan, re.M).start()
