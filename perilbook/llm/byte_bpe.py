@@ -10,7 +10,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.llm.frames import in_python, utf8, with_fields
+from perilbook.llm.columns import utf8, with_fields
+from perilbook.llm.frames import in_python
 
 # The pre-tokenizer of the rank files. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -13,16 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.llm.arrays import gram_hashes, least_positions, portions, ranges, runs
-from perilbook.llm.frames import (
-    KEY,
-    chunks,
-    document_key,
-    in_python,
-    spare_name,
-    utf8,
-    with_fields,
-    with_findings,
-)
+from perilbook.llm.columns import KEY, document_key, spare_name, utf8, with_fields, with_findings
+from perilbook.llm.frames import chunks, in_python
 from perilbook.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 from perilbook.sources.scratch import stored
 

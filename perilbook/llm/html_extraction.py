@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.llm.frames import in_python, utf8, with_fields
+from perilbook.llm.columns import utf8, with_fields
+from perilbook.llm.frames import in_python
 from perilbook.llm.html_blocks import Block, text_blocks
 from perilbook.llm.min_cut import source_side
 

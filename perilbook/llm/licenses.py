@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from perilbook.llm.arrays import GOLDEN, gram_hashes, mixed, owners, ranges
-from perilbook.llm.frames import in_python, utf8, with_fields
+from perilbook.llm.columns import utf8, with_fields
+from perilbook.llm.frames import in_python
 from perilbook.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 
 # Sizes in shingles, which are pairs of consecutive words.

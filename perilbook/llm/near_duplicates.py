@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from perilbook.llm.frames import flat, lengths, spare_name, utf8
+from perilbook.llm.columns import spare_name, utf8
+from perilbook.llm.frames import flat, lengths
 from perilbook.llm.shingle_weights import Vector, map_vectors
 from perilbook.llm.weighted_minhash import band_keys, weighted_jaccard, weighted_samples
 from perilbook.operators.components import connected_components

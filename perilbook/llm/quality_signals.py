@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.llm.frames import with_fields
+from perilbook.llm.columns import with_fields
 
 # The marks of running text. A word with anything else beside its letters is irregular.
 _PROSE_MARKS = r""".,'"()\-:;?!¿¡„…、。，！？\p{M}\p{Pi}\p{Pf}\p{Pd}"""

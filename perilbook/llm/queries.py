@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilbook.llm.byte_bpe import ByteBpe, with_round_trip
 from perilbook.llm.decontamination import with_benchmark_overlap
-from perilbook.llm.frames import utf8
+from perilbook.llm.columns import utf8
 from perilbook.llm.html_extraction import fit_shape_weights, with_main_text
 from perilbook.llm.inputs import BPE_RANKS, PIECE_MODEL, read_corpus_table, tokenizer_file
 from perilbook.llm.licenses import TemplateIndex, load_templates, with_licenses
@@ -61,12 +61,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot in a uniform shuffle, with its size and a checksum of its text."""
-    size, checksum = F.length(utf8()).cast("bigint") + 1, F.crc32(utf8())
-    manifest = _texts(spark, data_dir).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
-    # Shards are balanced by rows. Another shard count deals all anew, so there is no grown shard to name.
-    sharded = shuffle_into_shards(manifest.withColumn("law", F.lit("rows")), SHARDS)
-    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
+    """Each document's shard and slot in a uniform shuffle, with the size and checksum of what arrived."""
+    return shuffle_into_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        (F.length(utf8()).cast("bigint") + 1).alias("size"),
+        F.crc32(utf8()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        # Another shard count deals all rows anew, so there is no grown shard to name.
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

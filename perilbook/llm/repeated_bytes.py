@@ -31,7 +31,8 @@ from perilbook.llm.arrays import (
     runs,
     sliding,
 )
-from perilbook.llm.frames import KEY, chunks, document_key, in_python, lengths, utf8, with_findings
+from perilbook.llm.columns import KEY, document_key, utf8, with_findings
+from perilbook.llm.frames import chunks, in_python, lengths
 from perilbook.llm.suffix_arrays import suffix_arrays
 from perilbook.sources.scratch import Store, stored, working_tables
 

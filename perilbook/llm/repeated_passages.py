@@ -16,18 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.llm.arrays import gram_hashes, least_positions, merged_spans, mixed, owners, portions, runs
-from perilbook.llm.frames import (
-    CHUNK_BYTES,
-    KEY,
-    as_lists,
-    document_key,
-    flat,
-    in_python,
-    lengths,
-    spare_name,
-    utf8,
-    with_findings,
-)
+from perilbook.llm.columns import KEY, document_key, spare_name, utf8, with_findings
+from perilbook.llm.frames import CHUNK_BYTES, as_lists, flat, in_python, lengths
 from perilbook.llm.words import AS_WRITTEN, Words
 from perilbook.sources.scratch import stored, working_tables
 

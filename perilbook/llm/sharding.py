@@ -1,59 +1,71 @@
 """A uniform shuffle into shards of exact sizes, with one exchange and no global sort.
 
 Every input partition is permuted where it lies. A communication matrix, drawn from the hypergeometric
-law that a uniform permutation would follow, says how many of its rows go to each receiving task. The
-receivers permute once more (Gustedt, "Efficient sampling of random permutations", 2008). A shard is
-received in several cells of consecutive slots, so that no task has to hold a whole shard.
+law that a uniform permutation would follow, says how many of its rows go to each shard. The shards are
+permuted once more (Gustedt, "Efficient sampling of random permutations", 2008). For that a shard's rows
+fall at random into cells, which are laid end to end, so that no task has to hold a whole shard.
 """
 
+import json
 import math
-from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilbook.llm.arrays import owners
-from perilbook.llm.frames import spare_name
-from perilbook.sources.scratch import materialize
+from perilbook.llm.columns import spare_name, stored_whole
+from perilbook.sources.folders import Folder
+from perilbook.sources.scratch import new_scratch_folder, stored
 
 # Spark numbers the rows of a partition in the lower 33 bits of ``monotonically_increasing_id``.
 _RANK_BITS = 33
 
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int, seed: int = 0, rows_per_cell: int = 50_000, max_entries: int = 2**23
+    rows: DataFrame, shards: int, seed: int = 0, rows_per_cell: int = 20_000, max_entries: int = 2**20
 ) -> DataFrame:
     """Add a ``shard`` from 0 and a gapless ``slot`` within it from 0, replacing columns of those names.
 
     The shards' row counts are at most one apart, the lower shards being the larger. No value is looked
     at, so nulls, long texts, repeated rows and hot keys are dealt like any other row, and an empty table
-    stays empty. The same seed and the same input partitions give the same result.
+    stays empty. The same seed and the same input partitions give the same result, whose partitions
+    are in the order of shard and slot.
 
-    The matrix is broadcast. It has at most ``max_entries`` numbers or one row: beyond that, neighbouring
-    partitions share a row and cells grow past ``rows_per_cell``, which leaves the shuffle as uniform.
+    The matrix and the list of cells are broadcast. Each has at most ``max_entries`` entries, or one per
+    shard: beyond that, neighbouring partitions share a row of the matrix and cells grow past
+    ``rows_per_cell``, which leaves the shuffle as uniform.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ticket, cell, first_slot = spare_name(), spare_name(), spare_name()
+    ticket, shard, cell, first_slot = (spare_name() for _ in range(4))
     permuted = rows.withColumn(ticket, F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
     numbered = permuted.sortWithinPartitions(ticket).withColumn(ticket, F.monotonically_increasing_id())
-    # The checkpoint fixes every row's ticket, so a repeated task deals its rows as it did before.
-    numbered = materialize(numbered)
+    # The table fixes every row's ticket, so a repeated task deals its rows as it did before.
+    numbered = stored_whole(numbered)
     counts = dict(sorted(numbered.groupBy(F.shiftright(ticket, _RANK_BITS)).count().collect())) or {0: 0}
+    senders = min(len(counts), max(1, max_entries // shards))
+    dealt = _deal(numbered, ticket, counts, senders, shards, shard, np.random.default_rng(seed))
 
     total, tasks = sum(counts.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells_per_shard = math.ceil(min(max(total / rows_per_cell, tasks), math.isqrt(max_entries)) / shards)
-    cell_sizes = np.array([_even_parts(size, cells_per_shard) for size in _even_parts(total, shards)])
-    senders = min(len(counts), max(1, max_entries // cell_sizes.size))
-    dealt = _deal(numbered, ticket, counts, senders, cell_sizes.ravel(), cell, np.random.default_rng(seed))
+    cells = max(1, min(math.ceil(max(total / rows_per_cell, tasks) / shards), max_entries // shards))
+    lot = F.xxhash64(ticket, F.lit(seed))
+    dealt = dealt.withColumn(cell, (F.col(shard) * cells + F.pmod(F.xxhash64(lot), F.lit(cells))).cast("int"))
+    # Counting the cells reads the tickets alone.
+    earlier = F.sum("count").over(Window.partitionBy(shard).orderBy(cell)) - F.col("count")
+    first_slots = stored(dealt.groupBy(shard, cell).count().select(cell, earlier.alias(first_slot)))
 
-    first_slots = (np.cumsum(cell_sizes, axis=1) - cell_sizes).ravel()
-    exchanged = _look_up(dealt, F.col(cell), range(cell_sizes.size), {first_slot: first_slots})
-    arrival = F.row_number().over(Window.partitionBy(cell).orderBy(F.xxhash64(ticket, F.lit(seed)), ticket))
-    shard, slot = F.floor(F.col(cell) / cells_per_shard).cast("int"), F.col(first_slot) + arrival - 1
-    return exchanged.withColumns({"shard": shard, "slot": slot}).drop(ticket, cell, first_slot)
+    exchanged = dealt.join(F.broadcast(first_slots), cell, "left").repartitionById(shards * cells, cell)
+    slot = F.col(first_slot) + F.row_number().over(Window.partitionBy(shard, cell).orderBy(lot, ticket)) - 1
+    return exchanged.withColumns({"shard": F.col(shard), "slot": slot}).drop(ticket, shard, cell, first_slot)
+
+
+def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
+    """Shuffle the rows into Parquet folders ``shard=0``, ``shard=1``, ... of a new folder.
+
+    A shard's files, read by ascending number, give its slots in order. An empty shard has no folder.
+    """
+    in_order = shuffle_into_shards(rows, shards, seed).sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _deal(
@@ -61,29 +73,31 @@ def _deal(
     ticket: str,
     counts: dict[int, int],
     senders: int,
-    cell_sizes: np.ndarray,
-    cell: str,
+    shards: int,
+    shard: str,
     random: np.random.Generator,
 ) -> DataFrame:
-    """Cut each sender's permuted rows into the runs that the matrix prescribes, and name each row's cell."""
-    sender, offset, stops = spare_name(), spare_name(), spare_name()
+    """Cut each sender's permuted rows into the runs that the matrix prescribes, and name each row's shard."""
     groups = np.array_split(np.array(list(counts.values()), np.int64), senders)
-    matrix = communication_matrix([group.sum() for group in groups], cell_sizes, random)
-    by_partition = {
-        sender: owners(np.array([len(group) for group in groups])),
-        offset: np.concatenate([np.cumsum(group) - group for group in groups]),
-    }
-    rows = _look_up(rows, F.shiftright(ticket, _RANK_BITS), counts, by_partition)
-    rows = _look_up(rows, F.col(sender), range(senders), {stops: list(np.cumsum(matrix, axis=1))})
+    each, larger = divmod(sum(counts.values()), shards)
+    sizes = each + (np.arange(shards) < larger)
+    matrix = communication_matrix([group.sum() for group in groups], sizes, random)
+
+    # A partition's place is its sender and the number of that sender's rows before its own.
+    offsets = ((np.cumsum(group) - group).tolist() for group in groups)
+    places = [[sender, offset] for sender, own in enumerate(offsets) for offset in own]
+    place, stops = spare_name(), spare_name()
+    rows = _look_up(rows, F.shiftright(ticket, _RANK_BITS), dict(zip(counts, places)), place)
+    rows = _look_up(rows, F.col(place)[0], dict(enumerate(np.cumsum(matrix, axis=1).tolist())), stops)
 
     # A binary search for the number of runs that end at or before the row.
-    rank = F.col(offset) + F.col(ticket).bitwiseAND(2**_RANK_BITS - 1)
-    rows = rows.withColumn(cell, F.lit(0))
-    for bit in reversed(range(len(cell_sizes).bit_length())):
-        further = F.col(cell) + (1 << bit)
+    rank = F.col(place)[1] + F.col(ticket).bitwiseAND(2**_RANK_BITS - 1)
+    rows = rows.withColumn(shard, F.lit(0))
+    for bit in reversed(range((shards - 1).bit_length())):
+        further = F.col(shard) + (1 << bit)
         passed = F.get(stops, further - 1) <= rank
-        rows = rows.withColumn(cell, F.when(passed, further).otherwise(F.col(cell)))
-    return rows.drop(sender, offset, stops)
+        rows = rows.withColumn(shard, F.when(passed, further).otherwise(F.col(shard)))
+    return rows.drop(place, stops)
 
 
 def communication_matrix(sent: list[int], received: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -112,12 +126,11 @@ def _hypergeometric(room: np.ndarray, count: int, random: np.random.Generator) -
     return chosen
 
 
-def _even_parts(total: int, parts: int) -> np.ndarray:
-    return total // parts + (np.arange(parts) < total % parts)
-
-
-def _look_up(rows: DataFrame, key: Column, keys: Iterable[int], columns: dict[str, Iterable]) -> DataFrame:
-    """Add columns from a table that is no larger than the matrix or the list of partitions."""
-    name = spare_name()
-    table = rows.sparkSession.createDataFrame(pa.table({name: list(keys), **columns}))
-    return rows.join(F.broadcast(table), key == F.col(name), "left").drop(name)
+def _look_up(rows: DataFrame, key: Column, lists: dict[int, list[int]], name: str) -> DataFrame:
+    """Add each key's list of numbers. There are no more of them than the matrix or the partitions have."""
+    spark, listed = rows.sparkSession, spare_name()
+    folder = Folder(spark, new_scratch_folder(spark))
+    lines = (json.dumps({"key": number, "numbers": numbers}) for number, numbers in lists.items())
+    folder.write_text("lists.json", "\n".join(lines))
+    table = spark.read.json(folder.pattern("lists.json"), "key bigint, numbers array<bigint>")
+    return rows.join(F.broadcast(table.toDF(listed, name)), key == F.col(listed), "left").drop(listed)

@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from perilbook.llm.frames import in_python, utf8, with_fields
+from perilbook.llm.columns import utf8, with_fields
+from perilbook.llm.frames import in_python
 
 _CONTINUING, _BEGINNING = 0, 1
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"

@@ -1,9 +1,11 @@
 """Shards have exact sizes and gapless slots, and the shuffle is uniform."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from perilbook.llm.sharding import communication_matrix, shuffle_into_shards
+from perilbook.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.comparison import plan_of, tuples
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents
 
@@ -48,3 +50,20 @@ def test_the_matrix_has_exact_totals_and_hypergeometric_spread(scale):
 def test_the_rows_are_exchanged_once_and_never_leave_the_jvm(spark):
     plan = plan_of(shuffle_into_shards(spark.range(100), 4))
     assert plan.count(") Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_shard_is_received_by_many_tasks(spark):
+    sharded = shuffle_into_shards(spark.range(0, 6000, 1, 3), 2, rows_per_cell=200)
+    sizes = [row["count"] for row in sharded.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 30 and max(sizes) < 270
+
+
+def test_the_files_of_a_shard_hold_its_rows_in_order(spark, tmp_path):
+    write_shards(documents(spark, ODD_ROWS * 3), str(tmp_path / "shards"), 2)
+    written = []
+    for shard, size in enumerate([20, 19]):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert [row["slot"] for row in rows] == list(range(size))
+        written += [(row["doc_id"], row["text"]) for row in rows]
+    assert_rows(documents(spark, written), ODD_ROWS * 3)
