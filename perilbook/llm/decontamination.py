@@ -6,6 +6,7 @@ Equal fingerprints are joined, and each such hit is extended word by word to see
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from perilbook.llm.arrays import gram_hashes, least_positions, portions, ranges, runs
 from perilbook.llm.columns import KEY, document_key, spare_name, utf8, with_fields, with_findings
-from perilbook.llm.frames import chunks, in_python
+from perilbook.llm.frames import chunks, flat, in_python
 from perilbook.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
-from perilbook.sources.scratch import stored
+from perilbook.sources.scratch import stored, working_tables
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -25,6 +26,8 @@ CONTAMINATED_PERCENT = 5
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 _HITS_AT_ONCE = 2**18
+_KEY = "doc bigint, variant bigint"
+_ITEM_WINDOWS = "size bigint, fingerprint bigint, hash bigint, item_id string, text binary"
 _OVERLAP = """n_words bigint, n_hit bigint, hit_spans array<struct<start: bigint, stop: bigint>>,
     item_ids array<string>, contaminated boolean"""
 
@@ -85,14 +88,14 @@ def _with_overlap(
         return with_fields(docs, fields(in_python(index.overlaps, _OVERLAP, utf8())))
 
     def overlaps(texts: list[bytes], candidates: list[list[dict] | None]) -> Iterator[tuple]:
-        for text, excerpts in zip(texts, candidates):
-            own = [(excerpt["item_id"], excerpt["text"]) for excerpt in excerpts or ()]
+        for text, windows in zip(texts, candidates):
+            own = [(found["item_id"], found["text"]) for found in windows or ()]
             yield from _ItemIndex(own, window).overlaps([text])
 
     def overlap(found: Column) -> Column:
-        return fields(in_python(overlaps, _OVERLAP, utf8(), found["excerpts"]))
+        return fields(in_python(overlaps, _OVERLAP, utf8(), found["windows"]))
 
-    return with_findings(docs, _candidate_excerpts(docs, items, window), overlap)
+    return with_findings(docs, _occurring_windows(docs, items, window), overlap)
 
 
 def _guarantees(item_words: np.ndarray, window: int) -> np.ndarray:
@@ -106,10 +109,16 @@ def _guarantees(item_words: np.ndarray, window: int) -> np.ndarray:
 
 def _winnow(words: Words, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of k-grams, at least one within every ``guarantee`` consecutive words."""
+    positions, hashes = _least_grams(words, guarantee, words.windows(guarantee))
+    changes = runs(positions)[0]
+    return positions[changes], hashes[changes]
+
+
+def _least_grams(words: Words, guarantee: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position and hash of the least k-gram within the ``guarantee`` words from each start."""
     gram = guarantee // 2 + 1
     hashes = gram_hashes(words.hashes, gram)
-    chosen = least_positions(hashes, guarantee - gram + 1)[words.windows(guarantee)]
-    positions = chosen[runs(chosen)[0]]
+    positions = least_positions(hashes, guarantee - gram + 1)[starts]
     return positions, hashes[positions].view(np.int64)
 
 
@@ -190,39 +199,78 @@ class _ItemIndex:
         return (here - before)[whole], sizes[whole], items[whole]
 
 
-def _candidate_excerpts(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Per document, the items' words around each fingerprint that it shares with them."""
-
-    def excerpts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            texts = chunk["text"].to_pylist()
-            words = Words(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
-            for guarantee, positions, hashes in _winnow_items(words, window):
-                rows = words.texts[positions]
-                starts = words.starts[np.maximum(positions - window + 1, words.firsts[rows])]
-                stops = words.stops[np.minimum(positions + window, (words.firsts + words.counts)[rows]) - 1]
-                yield pa.record_batch(
-                    {
-                        "guarantee": np.full(len(rows), guarantee),
-                        "fingerprint": hashes,
-                        "item_id": chunk["item_id"].take(rows),
-                        "text": [texts[row][start:stop] for row, start, stop in zip(rows, starts, stops)],
-                    }
-                )
-
-    schema = "guarantee bigint, fingerprint bigint, item_id string, text binary"
-    excerpts = stored(items.mapInArrow(excerpts_of, schema).distinct())
-    guarantees = [row.guarantee for row in excerpts.select("guarantee").distinct().collect()] or [window]
-
-    def fingerprints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            words = Words(chunk["text"].to_pylist(), LOWER_CASE_WITHOUT_PUNCTUATION)
-            for guarantee in guarantees:
-                positions, hashes = _winnow(words, guarantee)
-                rows, hashes = np.unique([words.texts[positions], hashes], axis=1)
-                yield chunk.select(KEY).take(rows).append_column("fingerprint", pa.array(hashes))
+def _occurring_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Per document, the ``windows`` of items that its hits extend to, each with its ``item_id`` and ``text``.
 
+    A fingerprint only tells a document where to look. It meets an item through a whole window, so a
+    phrase that is common on both sides makes no pairs.
+    """
     texts = docs.select(*document_key(), utf8().alias("text"))
-    fingerprints = texts.mapInArrow(fingerprints_of, "doc bigint, variant bigint, fingerprint bigint")
-    hits = fingerprints.join(excerpts, "fingerprint")
-    return stored(hits.groupBy(*KEY).agg(F.collect_set(F.struct("item_id", "text")).alias("excerpts")))
+    with working_tables(docs.sparkSession) as store:
+        windows = store(items.mapInArrow(partial(_item_windows, window), _ITEM_WINDOWS).distinct())
+        sizes = [size for (size,) in windows.select("size").distinct().collect()] or [window]
+
+        fingerprints = texts.mapInArrow(partial(_fingerprints, sizes, window), f"{_KEY}, fingerprint bigint")
+        shared = fingerprints.join(store(windows.select("fingerprint").distinct()), "fingerprint", "semi")
+        hits = store(shared.groupBy(*KEY).agg(F.collect_set("fingerprint").alias("hits")))
+
+        suspects = texts.join(hits.hint("shuffle_hash"), KEY)
+        extended = suspects.mapInArrow(partial(_extended_hits, sizes, window), f"{_KEY}, hash bigint")
+        found = F.collect_set(F.struct("item_id", "text")).alias("windows")
+        return stored(extended.join(windows, "hash").groupBy(*KEY).agg(found))
+
+
+def _windows(words: Words, size: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every ``size`` consecutive words: the first, the fingerprint they are sure to have, and a hash."""
+    starts = words.windows(size)
+    _, fingerprints = _least_grams(words, int(_guarantees(np.array(size), window)), starts)
+    return starts, fingerprints, gram_hashes(words.hashes, size)[starts].view(np.int64)
+
+
+def _item_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text"):
+        texts = chunk["text"].to_pylist()
+        words = Words(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
+        sizes = np.minimum(words.counts, window)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            firsts, fingerprints, hashes = _windows(words, size, window)
+            own = sizes[words.texts[firsts]] == size
+            rows = words.texts[firsts[own]]
+            spans = zip(rows, words.starts[firsts[own]], words.stops[firsts[own] + size - 1])
+            yield pa.record_batch(
+                {
+                    "size": np.full(len(rows), size),
+                    "fingerprint": fingerprints[own],
+                    "hash": hashes[own],
+                    "item_id": chunk["item_id"].take(rows),
+                    "text": [texts[row][start:stop] for row, start, stop in spans],
+                }
+            )
+
+
+def _fingerprints(
+    sizes: list[int], window: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text"):
+        words = Words(chunk["text"].to_pylist(), LOWER_CASE_WITHOUT_PUNCTUATION)
+        for guarantee in np.unique(_guarantees(np.array(sizes), window)).tolist():
+            positions, hashes = _winnow(words, guarantee)
+            yield _per_document(chunk, words.texts[positions], "fingerprint", hashes)
+
+
+def _extended_hits(
+    sizes: list[int], window: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The hashes of the windows whose fingerprint is among the ``hits``."""
+    for chunk in chunks(batches, "text"):
+        words = Words(chunk["text"].to_pylist(), LOWER_CASE_WITHOUT_PUNCTUATION)
+        for size in sizes:
+            firsts, fingerprints, hashes = _windows(words, size, window)
+            hit = np.isin(fingerprints, flat(chunk["hits"]))
+            yield _per_document(chunk, words.texts[firsts[hit]], "hash", hashes[hit])
+
+
+def _per_document(chunk: pa.RecordBatch, rows: np.ndarray, name: str, values: np.ndarray) -> pa.RecordBatch:
+    """The ``KEY`` of each row beside each of its distinct values."""
+    rows, values = np.unique([rows, values], axis=1)
+    return chunk.select(KEY).take(rows).append_column(name, pa.array(values))
