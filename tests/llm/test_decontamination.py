@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from perilbook.llm import decontamination
 from perilbook.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, with_benchmark_overlap
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents, prose
@@ -42,3 +43,13 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     docs = documents(spark, [*rows, (4, None)])
     assert_rows(drop_contaminated(docs, benchmark), [*rows[1:], (4, None)])
     assert with_benchmark_overlap(docs, benchmark).where("contaminated").first().hit_spans == [(247, 260)]
+
+
+def test_a_phrase_common_to_both_sides_pairs_nothing(spark):
+    phrase = prose(12, 1)
+    items = [(number, f"before{number} {phrase} after{number}") for number in range(200)]
+    rows = [(number, f"left{number} {phrase} right{number}") for number in range(200)]
+    docs = documents(spark, [*rows, (200, f"{phrase} after7")])
+    benchmark = documents(spark, items, "item_id").selectExpr("string(item_id) item_id", "binary(text) text")
+    found = decontamination._occurring_windows(docs, benchmark, 13)
+    assert_rows(found.select("doc", "windows.item_id"), [(200, ["7"])])
