@@ -5,8 +5,9 @@ that agree in a band of samples share a bucket, and two texts of a bucket are li
 weighted Jaccard similarity reaches the threshold. Classes are the connected components of the links.
 
 A bucket is never expanded into pairs. Its members are compared with one pivot, which connects most of
-them. Whoever then is outside the bucket's largest class is compared with all the others, tile by tile
-inside tasks, so that no link is lost however large the bucket is.
+them. An exact bound then sets aside the near misses that have too much wording of their own for any
+partner left. Whoever remains outside the bucket's largest class is compared with all the others, tile by
+tile inside tasks, so that no link is lost however large the bucket is.
 """
 
 from collections.abc import Iterator
@@ -99,7 +100,7 @@ def _components(docs: DataFrame, similarity: Similarity, store: Store) -> DataFr
         sign = partial(_sign, similarity)
         signed = store(map_vectors(texts, similarity.shingle_words, sign, _SIGNED, store_briefly))
     vectors = signed.select("digest", F.struct("total", "shingles", "weights").alias("vector"))
-    others = store(_beside_pivots(signed, store))
+    others = store(_beside_pivots(signed, similarity.threshold, store))
     pairs = others.select(F.col("digest").alias("a"), F.col("pivot").alias("b")).distinct()
     for end in "ab":
         pairs = pairs.join(vectors.toDF(end, f"vector_{end}"), end)
@@ -107,21 +108,26 @@ def _components(docs: DataFrame, similarity: Similarity, store: Store) -> DataFr
     components = store(connected_components(around_pivots).toDF("digest", "component"))
 
     # The remaining links join these components, and texts that are in none yet, into larger ones.
-    labelled = store(_with_component(others, components))
-    merged = connected_components(_remaining_links(labelled, vectors, similarity, store))
+    hopeful = store(_within_reach(store(_with_component(others, components)), store))
+    merged = connected_components(_remaining_links(hopeful, vectors, similarity, store))
     merged = store(merged.toDF("component", "merged"))
     moved = components.join(merged, "component", "left").select("digest", F.coalesce("merged", "component"))
     newcomers = merged.toDF("digest", "component").join(components, "digest", "anti")
     return newcomers.union(moved)
 
 
-def _beside_pivots(signed: DataFrame, store: Store) -> DataFrame:
+def _beside_pivots(signed: DataFrame, threshold: float, store: Store) -> DataFrame:
     """The members of each ``bucket`` other than its ``pivot``.
 
     That is the text with the least wording of its own, which is the likeliest to be close to the others.
+
+    To reach a similarity of t, two texts need 2t / (1 + t) of their mean weight in common, and neither can
+    give more than it shares with any text at all. So their ``surplus`` adds up to zero or more.
     """
     shared = (F.col("shared") / F.col("total")).alias("shared")
-    entries = signed.select(F.explode("buckets").alias("bucket"), "digest", "size", shared)
+    needed = 2 * (threshold - _ROUNDING) / (1 + threshold) * F.col("total")
+    surplus = (F.col("shared") - needed).alias("surplus")
+    entries = signed.select(F.explode("buckets").alias("bucket"), "digest", "size", shared, surplus)
     pivots = top_per_key(entries, ["bucket"], [F.desc("shared"), "digest"], 1)
     pivots = store(pivots.select("bucket", F.col("digest").alias("pivot")))
     return entries.join(pivots, "bucket").where("digest != pivot").drop("shared")
@@ -132,6 +138,20 @@ def _with_component(texts: DataFrame, components: DataFrame) -> DataFrame:
     return texts.join(components, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
 
 
+def _within_reach(members: DataFrame, store: Store) -> DataFrame:
+    """The members whose ``surplus`` is enough for the best partner in another component of their bucket."""
+    classes = members.groupBy("bucket", "component").agg(F.max("surplus").alias("surplus"))
+    two_best = top_per_key(classes, ["bucket"], [F.desc("surplus"), "component"], 2)
+    leader, second = F.max(F.struct("surplus", "component")), F.min("surplus")
+    buckets = two_best.groupBy("bucket").agg(
+        leader.alias("leader"), F.when(F.count("*") == 2, second).alias("second")
+    )
+    partner = F.when(F.col("component") == F.col("leader.component"), F.col("second"))
+    contested = members.join(store(buckets.where("second IS NOT NULL")), "bucket")
+    reaching = contested.where(F.col("surplus") + partner.otherwise(F.col("leader.surplus")) >= 0)
+    return reaching.select("bucket", "digest", "component", "size")
+
+
 def _remaining_links(
     members: DataFrame, vectors: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:

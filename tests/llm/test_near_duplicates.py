@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from perilbook.llm import near_duplicates
 from perilbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from perilbook.llm.weighted_minhash import weighted_samples
 from tests.llm import plain
@@ -43,3 +44,17 @@ def test_exactly_one_row_of_each_class_stays(spark):
     rows = [(None, text), *[(3, edited(text, 1, 1))] * 2, (4, text), *[(None, other)] * 2]
     kept = drop_near_duplicates(documents(spark, [*rows, (6, ""), (5, None)]))
     assert_rows(kept, [rows[1], (None, other), (5, None)])
+
+
+def test_near_misses_are_not_compared_with_each_other(spark, monkeypatch):
+    # Each text shares 83 percent of its weight with all the others, which gives a similarity of 0.71.
+    rows = [(number, f"{prose(304, 1)} {prose(12, 10 + number)}") for number in range(120)]
+    compare, compared = near_duplicates._remaining_links, []
+
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_links", counting)
+    assert_rows(near_duplicate_classes(documents(spark, rows)), plain.duplicate_classes(rows))
+    assert compared == [0]
