@@ -102,7 +102,11 @@ def duplicate_classes(rows: list[tuple], threshold: float = 0.8) -> list[tuple]:
         for shingle in own:
             holders[shingle].append(text)
     idf = {key: 1 + math.log((1 + len(counts)) / (1 + len(texts))) for key, texts in holders.items()}
-    weights = {text: Counter({key: n * idf[key] for key, n in own.items()}) for text, own in counts.items()}
+    weights = {}
+    for text, own in counts.items():
+        middle = sorted(idf[key] for key in own)[len(own) // 4 : len(own) - len(own) // 4]
+        typical = sum(middle) / max(len(middle), 1)
+        weights[text] = Counter({key: n * min(idf[key], typical) for key, n in own.items()})
 
     classes = {text: frozenset([text]) for text in counts}
     for one, other in {pair for texts in holders.values() for pair in combinations(texts, 2)}:

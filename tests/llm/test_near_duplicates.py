@@ -47,7 +47,7 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 
 def test_near_misses_are_not_compared_with_each_other(spark, monkeypatch):
-    # Each text shares 83 percent of its weight with all the others, which gives a similarity of 0.71.
+    # Each text shares 96 percent of its weight with all the others, so the pivots alone connect them.
     rows = [(number, f"{prose(304, 1)} {prose(12, 10 + number)}") for number in range(120)]
     compare, compared = near_duplicates._remaining_links, []
 
@@ -58,3 +58,31 @@ def test_near_misses_are_not_compared_with_each_other(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_remaining_links", counting)
     assert_rows(near_duplicate_classes(documents(spark, rows)), plain.duplicate_classes(rows))
     assert compared == [0]
+
+
+def test_texts_with_too_much_wording_of_their_own_stay_apart_without_being_compared(spark, monkeypatch):
+    # Each text shares 83 percent of its weight with all the others, which gives a similarity of 0.71.
+    rows = [(number, f"{prose(304, 1)} {prose(60, 10 + number)}") for number in range(120)]
+    compare, compared = near_duplicates._remaining_links, []
+
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_links", counting)
+    assert_rows(near_duplicate_classes(documents(spark, rows)), [(number, number, 1) for number, _ in rows])
+    assert compared == [0]
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_the_same_edits_make_near_copies_however_many_there_are(spark, copies):
+    family = [(number, edited(prose(300, 1), 3, number)) for number in range(copies)]
+    others = [(1000 + number, prose(300, 10 + number)) for number in range(50)]
+    expected = [(number, 0, copies) for number, _ in family] + [(number, number, 1) for number, _ in others]
+    assert_rows(near_duplicate_classes(documents(spark, family + others)), expected)
+
+
+def test_a_footer_that_many_texts_have_weighs_less_than_their_own_wording(spark):
+    rows = [(number, f"{prose(200, 10 + number)} {prose(70, 1)}") for number in range(100)]
+    expected = [(0, 0, 2), (100, 0, 2), *((number, number, 1) for number in range(1, 100))]
+    assert_rows(near_duplicate_classes(documents(spark, [*rows, (100, prose(200, 10))])), expected)
