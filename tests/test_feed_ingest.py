@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from perilbook.jobs.feed_ingest import ingest_feed, ingest_feeds, store_raw
 from perilbook.plans.feeds.cleaning import ALERTS, EARTHQUAKES
+from perilbook.session import tuned
+from perilbook.sources import landing
 from perilbook.sources.landing import land_snapshots
+from perilbook.sources.small_files import ARROW_SCHEMES_SETTING, FILES_PER_PART
 from perilbook.sources.tables import AppendTable
+from perilbook.warehouse import Warehouse
 from tests.builders import alert, backdate, frame, poll, quake
 from tests.comparison import records, tuples
 from tests.odd_tables import BROKEN_PAYLOADS
+from tests.stages import stages_run
 
 
 @pytest.fixture
@@ -145,3 +150,42 @@ def test_the_raw_table_grows_new_fields_and_rescues_conflicting_values(warehouse
     ]
     ingest_feed(warehouse, EARTHQUAKES)
     assert tuples(warehouse.sightings(EARTHQUAKES).read(), "id") == [("drifted",), ("plain",), ("wider",)]
+
+
+def test_the_names_of_landed_files_stay_off_the_driver(spark, tmp_path, polls):
+    def bytes_to_driver(count):
+        warehouse = Warehouse(spark, str(tmp_path / str(count)))
+        with stages_run(spark) as stages:
+            store_raw(warehouse, EARTHQUAKES, polls(*(poll(n, n % 40 * 1440, []) for n in range(count))))
+        assert warehouse.raw(EARTHQUAKES).read().count() == count
+        return sum(stage.resultSize() for stage in stages)
+
+    assert bytes_to_driver(4200) - bytes_to_driver(200) < 4000 * 25
+
+
+def test_spark_and_arrow_find_the_same_files_and_a_change_to_arrow_repeats_none(spark, warehouse, tmp_path):
+    day = Path(warehouse.landing().path, "alerts/raw/year=2024/month=06/day=30")
+    wanted = ["plain.json", "deeper/é 100%.json"]
+    for name in [*wanted, ".draft.json", "_notes.json", "_work/part.json", "other.txt", "../astray.json"]:
+        (day / name).parent.mkdir(parents=True, exist_ok=True)
+        (day / name).write_text(json.dumps({"features": [alert(name)]}))
+    (day / "poll_1_at_0.json").touch()
+
+    by_spark = Warehouse(spark, str(tmp_path / "by spark"), landing_root=warehouse.landing().path)
+    with tuned(spark, {ARROW_SCHEMES_SETTING: "none"}):
+        store_raw(by_spark, ALERTS)
+    for site in (by_spark, warehouse):
+        ingest_feed(site, ALERTS)
+        assert tuples(site.sightings(ALERTS).read(), "id") == [(name,) for name in sorted(wanted)]
+    raws = [tuples(site.raw(ALERTS).read(), "_ingest_file", "_fetched_at") for site in (by_spark, warehouse)]
+    assert raws[0] == raws[1]
+
+
+def test_a_backlog_is_worked_off_in_batches_and_an_idle_run_stores_nothing(warehouse, polls, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_BATCH", FILES_PER_PART)
+    store_raw(warehouse, EARTHQUAKES, polls(*(poll(n, 0, []) for n in range(FILES_PER_PART + 1))))
+    raw = warehouse.raw(EARTHQUAKES)
+    loads = raw.loads()
+    store_raw(warehouse, EARTHQUAKES)
+    assert len(loads) > 1 and raw.loads() == loads
+    assert sorted(tuples(raw.read(), "_poll_id")) == [(n,) for n in range(FILES_PER_PART + 1)]
