@@ -2,7 +2,7 @@
 
 import pytest
 
-from perilbook.jobs import queries
+from perilbook.jobs import queries, rehearsals
 from perilbook.session import tuned
 from perilbook.sources import landing
 from perilbook.sources.inputs import SPREAD_POLLS_SETTING
@@ -32,3 +32,8 @@ def long_polls(spark, tmp_path, monkeypatch):
 def test_a_full_run_accounts_for_every_long_payload(spark, long_polls):
     account = queries.full_run_reconciliation(spark, long_polls).where("source = 'alerts'")
     assert tuples(account, "input_rows", "bronze_rows", "silver_rows", "gold_records") == [(POLLS,) * 4]
+
+
+def test_the_fields_of_long_payloads_are_counted_over_both_deliveries(spark, long_polls):
+    fields = rehearsals.feed_schema_evolution(spark, long_polls).where("field = 'headline'")
+    assert tuples(fields, "source", "level", "filled_count") == [("alerts", "properties", POLLS)]
