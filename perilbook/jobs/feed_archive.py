@@ -34,9 +34,7 @@ def archive_snapshots(warehouse: Warehouse, feed: Feed) -> None:
 
 def removable_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The ``path`` of each landed file whose snapshot is in the archive."""
-    landed = read_snapshots(warehouse.landing(), feed.source)
-    safe = landed.join(_archived(warehouse, feed), SNAPSHOT_KEYS, "left_semi")
-    return safe.select(F.col("_ingest_file").alias("path"))
+    return _landed(warehouse, feed, "left_semi").select(F.col("_ingest_file").alias("path"))
 
 
 def restore_feeds(warehouse: Warehouse, target: Warehouse) -> None:
@@ -76,8 +74,14 @@ def _archived(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 
 def _unarchived(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    landed = read_snapshots(warehouse.landing(), feed.source)
-    return landed.join(_archived(warehouse, feed), SNAPSHOT_KEYS, "left_anti")
+    return _landed(warehouse, feed, "left_anti")
+
+
+def _landed(warehouse: Warehouse, feed: Feed, how: str) -> DataFrame:
+    """The landed snapshots that this kind of join with the archive leaves."""
+    # A broadcast would take the archived names through the driver.
+    keys = _archived(warehouse, feed).select(SNAPSHOT_KEYS).hint("merge")
+    return read_snapshots(warehouse.landing(), feed.source, lambda rows: rows.join(keys, SNAPSHOT_KEYS, how))
 
 
 def _fetch_date() -> Column:

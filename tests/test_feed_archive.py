@@ -3,14 +3,18 @@
 import json
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from perilbook.jobs.feed_archive import archive_snapshots, removable_files, restore_feeds
 from perilbook.plans.feeds.cleaning import EARTHQUAKES
+from perilbook.session import tuned
 from perilbook.sources.landing import land_snapshots
+from perilbook.sources.small_files import ARROW_SCHEMES_SETTING
 from perilbook.warehouse import Warehouse
 from tests.builders import frame, poll, quake
 from tests.comparison import tuples
+from tests.stages import stages_run
 
 DAY = 1440
 
@@ -42,3 +46,30 @@ def test_a_restore_is_whole_whether_or_not_archived_files_have_been_removed(spar
     restored = Warehouse(spark, str(tmp_path / "restored"))
     restore_feeds(warehouse, restored)
     assert tuples(restored.sightings(EARTHQUAKES).read(), "poll_id", "id") == [(n, f"q{n}") for n in range(3)]
+
+
+def test_archiving_keeps_the_names_of_landed_files_off_the_driver(spark, tmp_path):
+    def bytes_to_driver(count):
+        warehouse = Warehouse(spark, str(tmp_path / str(count)))
+        # Spark has the executors list a folder once it holds more than 32 others.
+        for n in range(count):
+            day = Path(warehouse.landing().path, f"earthquakes/raw/year={1970 + n % 40}/month=01/day=01")
+            day.mkdir(parents=True, exist_ok=True)
+            (day / f"poll_{n}_at_{n % 40 * 31_557_600 * 10**6}.json").write_text("{}")
+        with stages_run(spark) as stages:
+            archive_snapshots(warehouse, EARTHQUAKES)
+        assert warehouse.archive(EARTHQUAKES).read().count() == count - count // 40
+        return sum(stage.resultSize() for stage in stages)
+
+    assert bytes_to_driver(8200) - bytes_to_driver(200) < 8000 * 25
+
+
+@pytest.mark.parametrize("schemes", ["file", "none"])
+def test_a_whole_file_from_another_tool_is_archived_wherever_it_lies(spark, warehouse, schemes):
+    root = Path(warehouse.landing().path, "earthquakes/raw")
+    root.mkdir(parents=True)
+    (root / "whole.json").write_text("{}")
+    (root / "cut off.json").write_text("{")
+    with tuned(spark, {ARROW_SCHEMES_SETTING: schemes}):
+        assert land_and_archive(warehouse, poll(1, 36_500 * DAY, [])) == [(None,)]
+        assert tuples(removable_files(warehouse, EARTHQUAKES)) == [(f"file:{root}/whole.json",)]
