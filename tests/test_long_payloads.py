@@ -37,3 +37,8 @@ def test_a_full_run_accounts_for_every_long_payload(spark, long_polls):
 def test_the_fields_of_long_payloads_are_counted_over_both_deliveries(spark, long_polls):
     fields = rehearsals.feed_schema_evolution(spark, long_polls).where("field = 'headline'")
     assert tuples(fields, "source", "level", "filled_count") == [("alerts", "properties", POLLS)]
+
+
+def test_long_alerts_reach_the_cleaned_table_whole(spark, long_polls):
+    sightings = queries.alert_feed_ingest(spark, long_polls).selectExpr("poll_id", "length(headline) AS size")
+    assert sorted(tuples(sightings)) == [(n, 300_000) for n in range(POLLS)]
