@@ -17,6 +17,7 @@ from perilbook.functions.times import from_storm_text, utc_date
 from perilbook.operators.keyed import stack
 from perilbook.operators.rules import ERROR, Rule, fails_any, flagged_rows
 from perilbook.plans.storms.cleaning import accepted_lines, clean_storms, with_reading_rule
+from perilbook.session import tuned_for_sorting
 from perilbook.sources.extracts import last_staged_load, read_extracts
 from perilbook.sources.folders import Folder
 from perilbook.sources.published import published_files, read_published_extracts
@@ -96,7 +97,8 @@ def merge_lines(
     warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], notes: Mapping | None = None
 ) -> None:
     """Upsert the valid lines into the event table. A line never replaces a newer one."""
-    warehouse.storm_events().upsert(accepted_lines(lines, rules), notes)
+    with tuned_for_sorting(warehouse.spark, lines.count()):
+        warehouse.storm_events().upsert(accepted_lines(lines, rules), notes)
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], run: int) -> None:

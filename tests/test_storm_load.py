@@ -7,14 +7,17 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from perilbook import session
 from perilbook.config import changed_rules, load_rules
 from perilbook.jobs import dashboards, storm_load, storm_repair
 from perilbook.operators.keyed import without_bookkeeping
-from perilbook.sources import extracts
+from perilbook.sources import extracts, tables
 from tests.builders import JUNE, MARCH, SEPTEMBER, frame, line
 from tests.comparison import assert_same_rows, tuples
 from tests.odd_tables import AWKWARD_TEXTS
+from tests.stages import stages_run
 
 AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -155,3 +158,22 @@ def test_the_present_and_the_century_decide_which_events_are_cleaned(warehouse,
     load(as_of=datetime(2021, 1, 1, tzinfo=UTC), century_split=50)
     assert warehouse.storms().partitions() == [1998, 2020]
     assert warehouse.storms().read().where("_processed_at IS NULL").isEmpty()
+
+
+def test_more_lines_are_sorted_by_more_tasks_not_by_larger_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_SORT", 1000)
+    monkeypatch.setattr(tables, "ROWS_PER_GROUP", 250)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    own = spark.range(1000 * tasks).selectExpr(
+        "id AS line_id", "id AS event_id", "sha2(string(id), 512) AS event_narrative"
+    )
+    lines = own.crossJoin(F.broadcast(frame(spark, "storm_rows", [line(0, 0)]).drop(*own.columns)))
+
+    extracts.stage_extracts(lines, warehouse.staging())
+    assert len(list(Path(warehouse.staging().path).rglob("part-*.csv.gz"))) >= tasks
+    storm_load.take_in_extracts(warehouse)
+    with stages_run(spark) as stages:
+        storm_load.merge_new_lines(warehouse, load_rules(), up_to=0)
+    (sorting,) = [stage for stage in stages if stage.shuffleWriteRecords() == 1000 * tasks]
+    assert sorting.numTasks() >= 0.75 * tasks
+    assert warehouse.storm_events().read().count() == 1000 * tasks
