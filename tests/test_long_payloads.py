@@ -10,6 +10,7 @@ from tests.builders import alert, poll, write_tables
 from tests.comparison import tuples
 
 POLLS = 60
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -29,6 +30,14 @@ def long_polls(spark, tmp_path, monkeypatch):
         yield write_tables(tmp_path / "tables", {"alert_polls": polls})
 
 
+@pytest.fixture
+def large_batches(spark):
+    """The session asks for large Arrow batches, as the defaults of a cluster may."""
+    spark.conf.set(BATCH_BYTES, "256m")
+    yield
+    spark.conf.unset(BATCH_BYTES)
+
+
 def test_a_full_run_accounts_for_every_long_payload(spark, long_polls):
     account = queries.full_run_reconciliation(spark, long_polls).where("source = 'alerts'")
     assert tuples(account, "input_rows", "bronze_rows", "silver_rows", "gold_records") == [(POLLS,) * 4]
@@ -42,3 +51,9 @@ def test_the_fields_of_long_payloads_are_counted_over_both_deliveries(spark, lon
 def test_long_alerts_reach_the_cleaned_table_whole(spark, long_polls):
     sightings = queries.alert_feed_ingest(spark, long_polls).selectExpr("poll_id", "length(headline) AS size")
     assert sorted(tuples(sightings)) == [(n, 300_000) for n in range(POLLS)]
+
+
+def test_both_feeds_land_in_small_batches_whatever_the_session_asks_for(spark, long_polls, large_batches):
+    fields = rehearsals.feed_schema_evolution(spark, long_polls).where("field = 'headline'")
+    assert tuples(fields, "source", "level", "filled_count") == [("alerts", "properties", POLLS)]
+    assert spark.conf.get(BATCH_BYTES) == "256m"

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from perilbook.session import tuned_for_streams
+from perilbook.session import tuned, tuned_for_streams
 from perilbook.sources.inputs import stream_table
 from perilbook.sources.scratch import (
     SHARED_FOLDER_SETTING,
@@ -72,3 +72,14 @@ def test_tuning_yields_to_the_callers_own_choice(spark, request):
     with tuned_for_streams(spark):
         assert spark.conf.get(OPEN_COST) == "1000"
     assert spark.conf.get(OPEN_COST) == "1000"
+
+
+def test_an_overruled_choice_comes_back_when_the_last_of_two_blocks_ends(spark, request):
+    spark.conf.set(OPEN_COST, "1000")
+    request.addfinalizer(lambda: spark.conf.unset(OPEN_COST))
+    with ExitStack() as first:
+        first.enter_context(tuned(spark, {OPEN_COST: "5"}, overrule=True))
+        with tuned(spark, {OPEN_COST: "5"}, overrule=True):
+            first.close()
+            assert spark.conf.get(OPEN_COST) == "5"
+    assert spark.conf.get(OPEN_COST) == "1000"
