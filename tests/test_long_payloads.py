@@ -57,3 +57,8 @@ def test_both_feeds_land_in_small_batches_whatever_the_session_asks_for(spark, l
     fields = rehearsals.feed_schema_evolution(spark, long_polls).where("field = 'headline'")
     assert tuples(fields, "source", "level", "filled_count") == [("alerts", "properties", POLLS)]
     assert spark.conf.get(BATCH_BYTES) == "256m"
+
+
+def test_long_alerts_are_ingested_whole_whatever_the_session_asks_for(spark, long_polls, large_batches):
+    sightings = queries.alert_feed_ingest(spark, long_polls).selectExpr("poll_id", "length(headline) AS size")
+    assert sorted(tuples(sightings)) == [(n, 300_000) for n in range(POLLS)]
