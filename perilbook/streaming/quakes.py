Stop multiplying state and files in stream_quake_sliding_windows

Symptom: stream_quake_sliding_windows took 4,281 CPU seconds per input GB, little of it for parsing the polls.
Evidence: On 16,000 polls, 2,010,472 rows entered the deduplication (12 CPU s), half of them magnitudes copied for each window. Every state task then wrote its own file for each day (13 CPU s), and reading those back took 585 tasks (10 CPU s).
Fix: A magnitude is deduplicated once and only then spread over its windows, and the windows are gathered by day before they are stored. A day has one row per state and window, so no task grows with the quakes. Existing checkpoints go on working.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 478 s, shuffle 0.34 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 2034 -> 1050 s, shuffle 1.84 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.47 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 1353 -> 430 s, shuffle 0.34 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.08 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -36,23 +36,22 @@ def update_sliding_windows(
     """Keep each state's exact number of distinct quakes, and greatest magnitude, per window.
 
     A stream cannot count distinct values, but it can count what a deduplication lets through. Each
-    sighting therefore contributes its id and its magnitude as two separate facts.
+    sighting therefore contributes its id and its magnitude as separate facts, and a fact counts in
+    every window that covers it.
     """
-    windowed = _in_states(sightings, states).withColumn("span", F.window("event_time", length, slide))
-    facts = windowed.select(
-        "state_abbr",
-        F.col("span.start").alias("window_start"),
-        F.col("span.end").alias("window_end"),
-        F.expr("stack(2, id, NULL, NULL, mag) AS (id, mag)"),
-    )
+    facts = _facts(_in_states(sightings, states), length, slide)
     windows = (
         facts.dropDuplicates()
-        .groupBy("state_abbr", "window_start", "window_end")
+        .withColumn("span", F.window("since", length, slide))
+        .where("until <= span.end")
+        .groupBy("state_abbr", F.expr("span.start AS window_start"), F.expr("span.end AS window_end"))
         .agg(F.count("id").alias("quakes"), F.max("mag").alias("max_magnitude"))
     )
-    name = "live/quake_windows"
-    table = KeyedTable(warehouse.folder(name), ["state_abbr", "window_start"], _day_of("window_start"))
-    return upsert_changes(windows, table, warehouse.checkpoint(name))
+    name, day = "live/quake_windows", _day_of("window_start")
+    table = KeyedTable(warehouse.folder(name), ["state_abbr", "window_start"], day)
+    # A stateful stream has no adaptive execution to gather the table's days, so every task would write a
+    # file for each. However many quakes a day has, it has only one row per state and window.
+    return upsert_changes(windows.repartition(day), table, warehouse.checkpoint(name))
 
 
 def update_swarms(
@@ -95,6 +94,22 @@ def _in_states(sightings: DataFrame, states: DataFrame) -> DataFrame:
     return located.select("state_abbr", "event_time", "id", "mag")
 
 
+def _facts(shocks: DataFrame, length: str, slide: str) -> DataFrame:
+    """A sighting's id for each of its whole windows, and its magnitude once, for its own instant.
+
+    A revised time can move a quake out of some windows and into others, so ids are told apart by window.
+    A maximum needs no such care, which saves shuffling and remembering a magnitude for every window.
+    """
+    facts = "stack(2, span.start, span.end, id, NULL, event_time, event_time, NULL, mag)"
+    return (
+        shocks.withColumn("step", F.window("event_time", slide))
+        .withColumn("span", F.window("event_time", length, slide))
+        .selectExpr("state_abbr", f"{facts} AS (since, until, id, mag)", "span.start = step.start AS is_last")
+        .where("mag IS NULL OR is_last")
+        .drop("is_last")
+    )
+
+
 def _sessions(shocks: DataFrame, gap: timedelta) -> DataFrame:
     return (
         with_session_start(shocks, ["state_abbr"], "event_time", gap)

@@ -20,9 +20,10 @@ from perilbook.sources.inputs import stream_table
 from perilbook.sources.tables import VersionedTable, load_folder
 from perilbook.streaming import alerts, daily, quakes, storms
 from perilbook.warehouse import Warehouse
-from tests.builders import JUNE, MARCH, SEPTEMBER, alert, arrow_table, backdate, frame, poll, quake
+from tests.builders import JUNE, MARCH, SEPTEMBER, alert, arrow_table, at, backdate, frame, poll, quake
 from tests.comparison import assert_same_rows, sql_result, tuples
 from tests.odd_tables import odd_tables
+from tests.stages import stages_run
 
 STREAMED = ("quake_polls", "alert_polls", "compute_usage")
 
@@ -141,6 +142,42 @@ def test_one_new_quake_rewrites_one_day(spark, empty_dir, tmp_path, query, table
         assert table.partitions_changed(table.version(1)) == table.partitions()[1:2]
 
 
+def test_a_magnitude_is_shuffled_once_and_not_for_each_window(spark, empty_dir, tmp_path):
+    site, repeats = Site(Views(spark, empty_dir), tmp_path), 200
+    site.deliver("quake_polls", 0, [poll(n, 60, [quake("again", 50)]) for n in range(repeats)])
+    with stages_run(spark) as stages:
+        windows = site.update("stream_quake_sliding_windows")
+    assert tuples(windows, "quakes", "max_magnitude") == [(1, 2.5)] * 4
+    assert max(stage.shuffleWriteRecords() for stage in stages) == (4 + 1) * repeats
+
+
+def test_windows_need_not_last_a_whole_number_of_slides(spark, empty_dir, tmp_path):
+    site = Site(Views(spark, empty_dir), tmp_path)
+    site.deliver("quake_polls", 0, [poll(1, 90, [quake("early", 60, mag=1.0), quake("late", 70, mag=5.0)])])
+    sightings, states = site.sightings(EARTHQUAKES), site.fixed.states()
+    windows = quakes.update_sliding_windows(site.warehouse, sightings, states, "40 minutes", "30 minutes")
+    figures = windows.selectExpr("unix_seconds(window_start) AS start", "quakes", "max_magnitude")
+    assert tuples(figures) == [(at(30).timestamp(), 1, 1.0), (at(60).timestamp(), 2, 5.0)]
+
+
+def test_the_windows_of_a_day_are_stored_in_one_file(spark, empty_dir, tmp_path):
+    site = Site(Views(spark, empty_dir), tmp_path)
+    site.deliver("quake_polls", 0, [poll(1, 2880, [quake(f"q{n}", n) for n in range(60, 2880, 60)])])
+    site.update("stream_quake_sliding_windows")
+    days = tmp_path.glob("warehouse/live/quake_windows/_write=*/_partition=*")
+    assert [len(list(day.glob("*.parquet"))) for day in days] == [1, 1]
+
+
+def test_a_revised_quake_counts_once_in_a_window_and_incomplete_ones_not_at_all(spark, empty_dir, tmp_path):
+    site, first = Site(Views(spark, empty_dir), tmp_path), quake("q", 59, mag=3.0)
+    incomplete = [quake(None, 59, mag=9), quake("a", 59, mag=None), quake("b", 59, place=None)]
+    site.deliver("quake_polls", 0, [poll(1, 60, [first, first, *incomplete]), poll(2, 60, None)])
+    site.update("stream_quake_sliding_windows")
+    site.deliver("quake_polls", 1, [poll(3, 75, [first, quake("q", 59, mag=4.0), quake("q", 60, mag=2.0)])])
+    windows = tuples(site.update("stream_quake_sliding_windows"), "window_start", "quakes", "max_magnitude")
+    assert [window[1:] for window in sorted(windows)] == [(1, 4.0)] * 4 + [(1, 2.0)]
+
+
 def test_the_quakes_of_one_state_and_slot_are_joined_in_several_tasks(spark, empty_dir, tmp_path):
     site = Site(Views(spark, empty_dir), tmp_path)
     site.deliver("quake_polls", 0, [poll(1, 10, [quake(f"q{n}", 5) for n in range(100)])])
