@@ -34,7 +34,7 @@ def run_environment(warehouse: Warehouse, inputs: Views) -> None:
 
 def reconciliation(warehouse: Warehouse, inputs: Views) -> DataFrame:
     """Per source, its number of rows in the input and in each stored layer."""
-    one, activity = F.lit(1), warehouse.rollup().read()
+    one = F.lit(1)
     tallies = [
         _tally("storms", inputs.storm_lines(), input_rows=F.count("*")),
         _tally("storms", warehouse.storm_events().read(), bronze_rows=one, bronze_records=one),
@@ -44,10 +44,8 @@ def reconciliation(warehouse: Warehouse, inputs: Views) -> DataFrame:
         tallies.append(_tally(feed.source, inputs.polls(feed), input_rows=F.count("*")))
         tallies.append(_tally(feed.source, raw, bronze_rows=one, bronze_records=feature_count()))
     for source, rows in warehouse.cleaned().items():
-        records = F.col(HAZARDS[source].count)
-        days = activity.where(records > 0)
         tallies.append(_tally(source, rows, silver_rows=one))
-        tallies.append(_tally(source, days, gold_records=records, gold_rows=one, state=F.col("state_abbr")))
+    tallies.append(_gold_tally(warehouse.rollup().read()))
 
     layers = ("input_rows", "bronze_rows", "bronze_records", "silver_rows", "gold_records", "gold_rows")
     return stack(tallies).groupBy("source").agg(*totals(*layers), F.count_distinct("state").alias("states"))
@@ -57,3 +55,10 @@ def _tally(source: str, rows: DataFrame, **amounts: Column) -> DataFrame:
     """What the rows add to the source's figures. An aggregate gives a row even if there are none."""
     columns = [amount.alias(name) for name, amount in amounts.items()]
     return rows.select(F.lit(source).alias("source"), *columns)
+
+
+def _gold_tally(activity: DataFrame) -> DataFrame:
+    """What each row of the rollup adds to the figures of the sources that have records in it."""
+    counts = [F.col(hazard.count).alias(source) for source, hazard in HAZARDS.items()]
+    days = activity.unpivot("state_abbr", counts, "source", "gold_records").where("gold_records > 0")
+    return days.selectExpr("source", "gold_records", "1 AS gold_rows", "state_abbr AS state")

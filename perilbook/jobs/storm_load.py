@@ -5,11 +5,11 @@ of lines. The notes of the event table and the cleaned table tell how far each h
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from perilbook.functions.columns import totals
@@ -26,6 +26,9 @@ from perilbook.warehouse import Warehouse
 
 _STAGED = "staged loads up to "
 
+# How many lines some loads of the table of lines hold, by the load's number.
+LineCounts = Mapping[int, int]
+
 
 class Run(NamedTuple):
     """A run of the job, which covers the table of lines up to a load."""
@@ -46,27 +49,34 @@ def run_storm_job(
     A run that was stopped is first completed on the lines that it began with. If more have arrived since,
     another run follows, so the quarantine gets the flagged lines of every run exactly once.
     """
-    take_in_extracts(warehouse, published)
+    counts = take_in_extracts(warehouse, published)
     while True:
         run = begin_run(warehouse)
-        load_lines(warehouse, rules, run)
+        load_lines(warehouse, rules, run, counts)
         update_cleaned(warehouse, as_of, century_split, run.number)
         if run.up_to == warehouse.storm_lines().last_load():
             return
 
 
-def take_in_extracts(warehouse: Warehouse, published: str | None = None) -> None:
-    """Append the lines of files that have not been read before to the table of lines."""
-    spark, table = warehouse.spark, warehouse.storm_lines()
+def take_in_extracts(warehouse: Warehouse, published: str | None = None) -> LineCounts:
+    """Append the lines of files that have not been read before to the table of lines, and count them."""
+    spark, table, counts = warehouse.spark, warehouse.storm_lines(), {}
+
+    def append(lines: DataFrame, origin: str) -> None:
+        load, written = table.last_load() + 1, Observation()
+        table.append(lines.observe(written, F.count("*").alias("lines")), load, origin)
+        counts[load] = written.get["lines"]
+
     origins = map(table.origin, reversed(table.loads()))
     taken = next((int(origin.removeprefix(_STAGED)) for origin in origins if origin.startswith(_STAGED)), 0)
     staged = last_staged_load(warehouse.staging())
     if staged < taken:
         raise ValueError(f"{warehouse.staging().path} has lost load {taken}, and would reuse its number")
     if not (arrived := read_extracts(warehouse.staging(), taken, staged)).isEmpty():
-        table.append(arrived, table.last_load() + 1, f"{_STAGED}{staged}")
+        append(arrived, f"{_STAGED}{staged}")
     if published and (files := published_files(Folder(spark, published), known=table.read())):
-        table.append(read_published_extracts(spark, files), table.last_load() + 1, f"published in {published}")
+        append(read_published_extracts(spark, files), f"published in {published}")
+    return counts
 
 
 def begin_run(warehouse: Warehouse) -> Run:
@@ -78,26 +88,39 @@ def begin_run(warehouse: Warehouse) -> Run:
     return Run(number, int(runs.read_text(name)))
 
 
-def load_lines(warehouse: Warehouse, rules: Sequence[Rule], run: Run) -> None:
+def load_lines(
+    warehouse: Warehouse, rules: Sequence[Rule], run: Run, counts: LineCounts | None = None
+) -> None:
     """Upsert the valid ones of the run's new lines, and quarantine the flagged ones of all its lines."""
-    merge_new_lines(warehouse, rules, run.up_to)
+    merge_new_lines(warehouse, rules, run.up_to, counts)
     quarantine_lines(warehouse, warehouse.storm_lines().read(up_to=run.up_to), rules, run.number)
 
 
-def merge_new_lines(warehouse: Warehouse, rules: Sequence[Rule], up_to: int) -> None:
+def merge_new_lines(
+    warehouse: Warehouse, rules: Sequence[Rule], up_to: int, counts: LineCounts | None = None
+) -> None:
     """Merge the loads that the event table has not seen under these rules."""
     seen = warehouse.storm_events().notes()
     marks = {"lines": up_to, "rules": hashlib.sha256(repr(list(rules)).encode()).hexdigest()}
     if seen != marks:
         after = seen["lines"] if seen.get("rules") == marks["rules"] else NO_LOAD
-        merge_lines(warehouse, warehouse.storm_lines().read(after, up_to), rules, marks)
+        sizes = [(counts or {}).get(load) for load in range(after + 1, up_to + 1)]
+        count = None if None in sizes else sum(sizes)
+        merge_lines(warehouse, warehouse.storm_lines().read(after, up_to), rules, marks, count)
 
 
 def merge_lines(
-    warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule], notes: Mapping | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    rules: Sequence[Rule],
+    notes: Mapping | None = None,
+    count: int | None = None,
 ) -> None:
-    """Upsert the valid lines into the event table. A line never replaces a newer one."""
-    with tuned_for_sorting(warehouse.spark, lines.count()):
+    """Upsert the valid lines into the event table. A line never replaces a newer one.
+
+    The tasks are sized by the ``count`` of the lines, which takes a scan unless it is given.
+    """
+    with tuned_for_sorting(warehouse.spark, lines.count() if count is None else count):
         warehouse.storm_events().upsert(accepted_lines(lines, rules), notes)
 
 
@@ -133,15 +156,17 @@ def update_cleaned(
     if marks.items() <= seen.items():
         return
 
-    can_build_on = "years" in seen and seen["century_split"] == century_split
-    before = seen["years"] if can_build_on else {}
-    changed = events.partitions_changed(events.version(seen["events"]) if can_build_on else None)
-    now = {key: years for key, years in before.items() if int(key) not in changed}
-    now |= _years_by_partition(events.read(partitions=changed), century_split)
-    if not can_build_on:
-        table.replace(_cleaned(events.read(), as_of, century_split), marks | {"years": now})
+    pairs = _partition_and_year_pairs(century_split).alias("pairs")
+    if "years" not in seen or seen["century_split"] != century_split:
+        # With nothing to build on, all events pass through the write, which finds their years on the way.
+        found = Observation()
+        storms = _cleaned(events.read().observe(found, pairs), as_of, century_split)
+        table.replace(storms, lambda: marks | {"years": _years_by_partition(found.get["pairs"])})
         return
 
+    before, changed = seen["years"], events.partitions_changed(events.version(seen["events"]))
+    now = {key: years for key, years in before.items() if int(key) not in changed}
+    now |= _years_by_partition(events.read(partitions=changed).agg(pairs).first()["pairs"])
     touched = {year for known in (before, now) for key in changed for year in known.get(str(key), ())}
     if seen["as_of"] != marks["as_of"]:
         first, last = sorted([datetime.fromisoformat(seen["as_of"]).year, as_of.year])
@@ -155,10 +180,16 @@ def _cleaned(events: DataFrame, as_of: datetime, century_split: int | None) -> D
     return clean_storms(events, as_of, century_split).withColumn("_processed_at", F.current_timestamp())
 
 
-def _years_by_partition(events: DataFrame, century_split: int | None) -> dict[str, list[int]]:
+def _partition_and_year_pairs(century_split: int | None) -> Column:
     year = F.year(utc_date(from_storm_text(F.col("begin_date_time"), century_split)))
-    found = events.groupBy(PARTITION).agg(F.collect_set(year)).collect()
-    return {str(partition): sorted(years) for partition, years in found}
+    return F.collect_set(F.struct(PARTITION, year.alias("year")))
+
+
+def _years_by_partition(pairs: Iterable[tuple[int, int | None]]) -> dict[str, list[int]]:
+    found = {}
+    for partition, year in pairs:
+        found.setdefault(str(partition), set()).add(year)
+    return {partition: sorted(years - {None}) for partition, years in found.items()}
 
 
 def line_outcomes(warehouse: Warehouse) -> DataFrame:

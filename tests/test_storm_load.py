@@ -160,6 +160,46 @@ def test_the_present_and_the_century_decide_which_events_are_cleaned(warehouse,
     assert warehouse.storms().read().where("_processed_at IS NULL").isEmpty()
 
 
+def test_a_first_run_has_no_scan_that_only_counts_lines_or_finds_years(spark, warehouse):
+    # Every line has a warning, so that the quarantine's scan can skip none.
+    lines = frame(spark, "storm_rows", [line(n, n, cz_fips=None) for n in range(500)])
+    extracts.stage_extracts(lines, warehouse.staging())
+    with stages_run(spark) as stages:
+        storm_load.run_storm_job(warehouse, load_rules(), AS_OF)
+    # One scan for each table that is written: lines, events, quarantine and cleaned storms.
+    assert [stage.inputRecords() for stage in stages].count(500) == 4
+    assert warehouse.storms().read().count() == 500
+
+
+def test_the_merge_is_sized_by_all_its_lines_even_if_a_stopped_run_took_some_in(
+    spark, warehouse, load, monkeypatch
+):
+    monkeypatch.setattr(storm_load, "tuned_for_sorting", sized := Mock(wraps=session.tuned_for_sorting))
+    load(line(1, 1), line(2, 1), line(3, None))
+    extracts.stage_extracts(frame(spark, "storm_rows", [line(4, 4, JUNE)]), warehouse.staging())
+    storm_load.take_in_extracts(warehouse)
+    load(line(5, 5, SEPTEMBER))
+    assert [call.args[1] for call in sized.call_args_list] == [3, 2]
+
+
+def test_a_first_run_notes_future_years_but_none_for_unreadable_times(warehouse):
+    # The second and third times are spoilt on purpose.
+    begins = [(2020, "01-JAN-19 00:00:00"), (2020, "31-FEB-18 00:00:00"), (2021, "soon"), (2021, None)]
+    rows = [line(n, n, year=year, begin_date_time=text) for n, (year, text) in enumerate(begins)]
+    rows += [line(8, 8, year=2030), line(9, 9, year=2030)]
+    storm_load.merge_lines(warehouse, frame(warehouse.spark, "storm_rows", rows), [])
+    storm_load.update_cleaned(warehouse, AS_OF)
+    assert warehouse.storms().notes()["years"] == {"2020": [2019], "2021": [], "2030": [2030]}
+    assert warehouse.storms().partitions() == [2019]
+
+
+def test_a_first_run_without_lines_can_be_built_on(warehouse, load):
+    load()
+    assert warehouse.storms().notes()["years"] == {}
+    load(line(1, 1))
+    assert tuples(warehouse.storms().read(), "event_id") == [(1,)]
+
+
 def test_more_lines_are_sorted_by_more_tasks_not_by_larger_ones(spark, warehouse, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_SORT", 1000)
     monkeypatch.setattr(tables, "ROWS_PER_GROUP", 250)
