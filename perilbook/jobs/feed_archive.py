@@ -23,7 +23,7 @@ _ARCHIVED = "_name string, _fetched_at timestamp, _poll_id bigint, payload strin
 def archive_snapshots(warehouse: Warehouse, feed: Feed) -> None:
     """Add the snapshots of all days but the latest to the archive. A late one joins its day, however old."""
     table = warehouse.archive(feed)
-    with cached(_unarchived(warehouse, feed)) as waiting:
+    with cached(_unarchived(warehouse, feed, _archived(warehouse, feed))) as waiting:
         day = F.unix_date(_fetch_date())
         latest = waiting.agg(F.max(day)).first()[0]
         if latest is not None:
@@ -34,34 +34,48 @@ def archive_snapshots(warehouse: Warehouse, feed: Feed) -> None:
 
 def removable_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The ``path`` of each landed file whose snapshot is in the archive."""
-    return _landed(warehouse, feed, "left_semi").select(F.col("_ingest_file").alias("path"))
+    files = _landed(warehouse, feed, _archived(warehouse, feed), "left_semi")
+    return files.select(F.col("_ingest_file").alias("path"))
 
 
-def restore_feeds(warehouse: Warehouse, target: Warehouse) -> None:
+def stored_snapshots(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Every snapshot once: from the archive if it ``is_archived``, and otherwise from its landed file.
+
+    Both places are listed and compared now. Each use of the rows then only reads what was found.
+    """
+    archived = _archived(warehouse, feed)
+    places = {True: archived, False: _unarchived(warehouse, feed, archived)}
+    return stack(rows.withColumn("is_archived", F.lit(is_archived)) for is_archived, rows in places.items())
+
+
+def restore_feeds(warehouse: Warehouse, target: Warehouse) -> dict[Feed, DataFrame]:
     """Build another environment's feed tables from the archive and the other landed files alone.
 
-    A file that another tool landed gets a poll id made from its name.
+    A file that another tool landed gets a poll id made from its name. Returns the ``stored_snapshots`` that
+    each feed was built from.
     """
+    restored_from = {}
 
     def polls(feed: Feed) -> DataFrame:
-        snapshots = stack([_archived(warehouse, feed), _unarchived(warehouse, feed)])
+        snapshots = restored_from[feed] = stored_snapshots(warehouse, feed)
         poll_id = F.coalesce("_poll_id", F.xxhash64("_name"))
         return snapshots.select(poll_id.alias("poll_id"), F.col("_fetched_at").alias("fetched_at"), "payload")
 
     ingest_feeds(target, polls, keep_rejects=True)
+    return restored_from
 
 
-def archive_account(warehouse: Warehouse, restored: Warehouse, feed: Feed) -> DataFrame:
-    """Per fetch date, the snapshots in and outside the archive, their features, and the restored rows."""
-    archived = _archived(warehouse, feed).withColumn("archived_snapshots", F.lit(1))
-    snapshots = stack([archived, _unarchived(warehouse, feed).withColumn("landed_files", F.lit(1))])
+def archive_account(snapshots: DataFrame, restored: Warehouse, feed: Feed) -> DataFrame:
+    """Per fetch date, the archived and other ``stored_snapshots``, their features, and the restored rows."""
     counted = with_features(snapshots).withColumn("features", F.array_size("features"))
     cleaned = restored.sightings(feed).read().select("id", F.col("fetched_at").alias("_fetched_at"))
     return (
         stack([counted, cleaned])
         .groupBy(_fetch_date().alias("fetch_date"))
         .agg(
-            *totals("archived_snapshots", "landed_files", "features"),
+            F.count_if("is_archived").alias("archived_snapshots"),
+            F.count_if(~F.col("is_archived")).alias("landed_files"),
+            *totals("features"),
             F.count("id").alias("cleaned_rows"),
             F.count_distinct("id").alias("distinct_ids"),
         )
@@ -73,14 +87,14 @@ def _archived(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return table.read() if table.version() else no_rows(warehouse.spark, _ARCHIVED)
 
 
-def _unarchived(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    return _landed(warehouse, feed, "left_anti")
+def _unarchived(warehouse: Warehouse, feed: Feed, archived: DataFrame) -> DataFrame:
+    return _landed(warehouse, feed, archived, "left_anti")
 
 
-def _landed(warehouse: Warehouse, feed: Feed, how: str) -> DataFrame:
-    """The landed snapshots that this kind of join with the archive leaves."""
+def _landed(warehouse: Warehouse, feed: Feed, archived: DataFrame, how: str) -> DataFrame:
+    """The landed snapshots that this kind of join with the archived ones leaves."""
     # A broadcast would take the archived names through the driver.
-    keys = _archived(warehouse, feed).select(SNAPSHOT_KEYS).hint("merge")
+    keys = archived.select(SNAPSHOT_KEYS).hint("merge")
     return read_snapshots(warehouse.landing(), feed.source, lambda rows: rows.join(keys, SNAPSHOT_KEYS, how))
 
 

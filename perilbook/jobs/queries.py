@@ -66,8 +66,8 @@ def feed_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, restored = Warehouse.scratch(spark), Warehouse.scratch(spark)
     land_snapshots(per_feed(Views(spark, data_dir).polls), warehouse.landing())
     side_by_side(spark, [partial(feed_archive.archive_snapshots, warehouse, feed) for feed in FEEDS])
-    feed_archive.restore_feeds(warehouse, restored)
-    return per_feed(partial(feed_archive.archive_account, warehouse, restored))
+    snapshots = feed_archive.restore_feeds(warehouse, restored)
+    return per_feed(lambda feed: feed_archive.archive_account(snapshots[feed], restored, feed))
 
 
 def storm_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:

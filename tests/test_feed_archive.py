@@ -2,17 +2,20 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from perilbook.jobs import queries
 from perilbook.jobs.feed_archive import archive_snapshots, removable_files, restore_feeds
 from perilbook.plans.feeds.cleaning import EARTHQUAKES
 from perilbook.session import tuned
+from perilbook.sources import landing
 from perilbook.sources.landing import land_snapshots
 from perilbook.sources.small_files import ARROW_SCHEMES_SETTING
 from perilbook.warehouse import Warehouse
-from tests.builders import frame, poll, quake
+from tests.builders import frame, poll, quake, write_tables
 from tests.comparison import tuples
 from tests.stages import stages_run
 
@@ -48,6 +51,28 @@ def test_a_restore_is_whole_whether_or_not_archived_files_have_been_removed(spar
     assert tuples(restored.sightings(EARTHQUAKES).read(), "poll_id", "id") == [(n, f"q{n}") for n in range(3)]
 
 
+def test_a_restore_and_its_account_share_one_listing(spark, tmp_path, monkeypatch):
+    finished = [poll(n, 0, [quake("a"), quake("a"), quake(None)]) for n in range(3)]
+    polls = [*finished, poll(3, DAY, []), poll(4, DAY, [quake("b")]), poll(5, 2 * DAY, None)]
+    monkeypatch.setattr(landing, "list_files", listing := Mock(wraps=landing.list_files))
+    account = queries.feed_snapshot_archive(spark, write_tables(tmp_path, {"quake_polls": polls}))
+
+    assert tuples(account.drop("source", "fetch_date")) == [(0, 2, 1, 1, 1), (3, 0, 9, 6, 1)]
+    # Each feed is listed to archive it, to find what remains, and to ingest what was restored.
+    assert listing.call_count == 2 * 3
+
+
+def test_chosen_files_are_counted_while_they_are_listed(spark, warehouse, monkeypatch):
+    fetched = frame(spark, "quake_polls", [poll(n, n, []) for n in range(50)])
+    land_snapshots(fetched.withColumn("source", F.lit(EARTHQUAKES.source)), warehouse.landing())
+    monkeypatch.setattr(landing, "in_parts", dealing := Mock(wraps=landing.in_parts))
+    with stages_run(spark) as stages:
+        snapshots = landing.read_snapshots(warehouse.landing(), EARTHQUAKES.source, lambda rows: rows)
+    # One stage finds the folders of the days, and the other their files.
+    assert sum(stage.numCompleteTasks() > 0 for stage in stages) == 2
+    assert dealing.call_args.args[1] == snapshots.count() == 50
+
+
 def test_archiving_keeps_the_names_of_landed_files_off_the_driver(spark, tmp_path):
     def bytes_to_driver(count):
         warehouse = Warehouse(spark, str(tmp_path / str(count)))
